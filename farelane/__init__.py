@@ -1,0 +1,30 @@
+"""Load, clean and analyse taxi trip records with Apache Spark."""
+
+from farelane.plans.cleaning.jobs import CleaningReport, clean_database_table, clean_table, run_cleaning
+from farelane.plans.end_to_end import StageTables, run_all_stages
+from farelane.plans.ingest.load import load_trip_files, load_trip_files_into_database, read_trip_files
+from farelane.plans.revenue.trend import labelled_trend, table_trend
+from farelane.plans.trips import clean, typed_trips, with_features
+from farelane.schema import TRIP_SCHEMA
+from farelane.session import build_session
+from farelane.sources.database import Database
+
+__all__ = [
+    "TRIP_SCHEMA",
+    "CleaningReport",
+    "Database",
+    "StageTables",
+    "build_session",
+    "clean",
+    "clean_database_table",
+    "clean_table",
+    "labelled_trend",
+    "load_trip_files",
+    "load_trip_files_into_database",
+    "read_trip_files",
+    "run_all_stages",
+    "run_cleaning",
+    "table_trend",
+    "typed_trips",
+    "with_features",
+]

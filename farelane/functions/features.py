@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from farelane.functions.times import seconds_between
+from farelane.functions.times import hour_of, seconds_between, weekday_of
 from farelane.functions.values import ColumnOrName, as_column
 
 # Parts of the day as (name, first hour, last hour); all other hours are night.
@@ -30,12 +30,11 @@ def speed_mph(miles: ColumnOrName, minutes: ColumnOrName) -> Column:
 
 def time_of_day(time: ColumnOrName = "pickup_datetime") -> Column:
     """``morning``, ``afternoon``, ``evening`` or ``night``."""
-    by_hour = [NIGHT] * 24
-    for name, first, last in DAY_PARTS:
-        by_hour[first : last + 1] = [name] * (last + 1 - first)
-    return F.get(F.split(F.lit(" ".join(by_hour)), " "), F.hour(as_column(time)))
+    hour = hour_of(time)
+    parts = [F.when(hour.isin(*range(first, last + 1)), name) for name, first, last in DAY_PARTS]
+    return F.coalesce(*parts, F.when(hour.isNotNull(), NIGHT))
 
 
 def is_weekend(time: ColumnOrName = "pickup_datetime") -> Column:
     """True on Saturdays and Sundays."""
-    return F.weekday(as_column(time)).isin(*WEEKEND_DAYS)
+    return weekday_of(time).isin(*WEEKEND_DAYS)

@@ -22,11 +22,8 @@ def json_object(payload: ColumnOrName) -> Column:
     payload = as_column(payload)
     seal = F.xxhash64(payload)
     sealed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(","), seal.cast("string"), F.lit("]")))
-    unsealed = F.transform(
-        F.array(sealed),
-        lambda pair: F.when(F.try_variant_get(pair, "$[1]", "long") == seal, F.variant_get(pair, "$[0]", "variant")),
-    )
-    return F.when(payload.rlike(r"\A\s*\{"), unsealed[0])
+    intact = F.filter(F.array(sealed), lambda pair: F.try_variant_get(pair, "$[1]", "long") == seal)
+    return F.when(payload.rlike(r"\A\s*\{"), F.variant_get(F.get(intact, 0), "$[0]", "variant"))
 
 
 def json_field(document: ColumnOrName, name: str) -> Column:

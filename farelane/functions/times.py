@@ -1,7 +1,8 @@
 """Wall-clock time arithmetic that gives the same answer in every session time zone.
 
 ``timestamp_diff`` and ``date_trunc`` are avoided on purpose: both pass through the session time
-zone, which moves the times that daylight saving skips.
+zone, which moves the times that daylight saving skips. Plain arithmetic on microseconds does not,
+and it is several times faster because it builds no date objects.
 """
 
 from pyspark.sql import Column
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 
 from farelane.functions.values import ColumnOrName, as_column
 
+_HOUR_MICROS = 3_600_000_000
+_DAY_MICROS = 24 * _HOUR_MICROS
+
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?"
 
@@ -34,19 +38,32 @@ def to_datetime(text: ColumnOrName) -> Column:
     return F.coalesce(try_to_datetime(text), F.when(~is_blank(text), F.raise_error(complaint)))
 
 
-def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """Signed seconds on the wall clock from ``start`` to ``end``, to the microsecond."""
-    return (as_column(end) - as_column(start)).cast("decimal(18,6)").cast("double")
+def epoch_micros(time: ColumnOrName) -> Column:
+    """Microseconds on the wall clock since the start of 1970."""
+    # Given a format, to_timestamp_ltz relabels a wall-clock time as UTC and ignores the format.
+    return F.unix_micros(F.to_timestamp_ltz(as_column(time).cast("timestamp_ntz"), F.lit("y")))
 
 
-def epoch_seconds(time: ColumnOrName) -> Column:
-    """Seconds on the wall clock since the start of 1970."""
-    return seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), time)
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Signed seconds on the wall clock from ``start`` to ``end``, to the microsecond."""
+    return (epoch_micros(end) - epoch_micros(start)) / 1e6
 
 
 def date_of(time: ColumnOrName) -> Column:
     """The calendar date of a time."""
-    return as_column(time).cast("date")
+    micros = epoch_micros(time)
+    midnight = micros - F.pmod(micros, F.lit(_DAY_MICROS))
+    return F.date_from_unix_date(F.call_function("div", midnight, F.lit(_DAY_MICROS)).cast("int"))
+
+
+def hour_of(time: ColumnOrName) -> Column:
+    """The hour of a time, from 0 to 23."""
+    return F.call_function("div", F.pmod(epoch_micros(time), F.lit(_DAY_MICROS)), F.lit(_HOUR_MICROS)).cast("int")
+
+
+def weekday_of(time: ColumnOrName) -> Column:
+    """The day of the week of a time, from 0 for Monday to 6 for Sunday."""
+    return F.weekday(date_of(time))
 
 
 def month_of(time: ColumnOrName) -> Column:

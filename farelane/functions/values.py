@@ -16,7 +16,7 @@ ColumnOrName = Column | str
 
 def as_column(value: ColumnOrName) -> Column:
     """Return ``value`` as a column; a name is taken literally, dots and all."""
-    return F.col(sql_name(value)) if isinstance(value, str) else value
+    return F.expr(sql_name(value)) if isinstance(value, str) else value
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
@@ -44,12 +44,14 @@ def finite_or_null(value: ColumnOrName) -> Column:
     return F.when(is_finite(value), as_column(value))
 
 
+def is_floating(df: DataFrame, name: str) -> bool:
+    """Whether column ``name`` of ``df`` can hold NaN."""
+    return isinstance(df.schema[name].dataType, (DoubleType, FloatType))
+
+
 def nan_to_null(df: DataFrame, name: str) -> Column:
     """Column ``name`` of ``df``, of any type, with NaN turned into null."""
-    data_type = df.schema[name].dataType
-    if isinstance(data_type, (DoubleType, FloatType)):
-        return F.expr(f"nanvl({sql_name(name)}, CAST(NULL AS {data_type.simpleString()}))")
-    return as_column(name)
+    return F.expr(f"nanvl({sql_name(name)}, NULL)") if is_floating(df, name) else as_column(name)
 
 
 def is_missing(df: DataFrame, name: str) -> Column:

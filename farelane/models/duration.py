@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions.features import is_weekend
+from farelane.functions.times import hour_of
 from farelane.models.effects import HOLDOUT_START, category, fit_effects, log_band, picked_up_before
 from farelane.plans.trips import LONGEST_RIDE_MINUTES, cleaned_rides
 from farelane.schema import ROUTE_COLUMNS
@@ -48,5 +49,5 @@ def _inputs() -> dict[str, Column]:
         "distance_band": category(log_band("trip_distance", 5)),
         "pickup_zone": category("pickup_location_id"),
         "dropoff_zone": category("dropoff_location_id"),
-        "hour_kind": F.concat_ws(" ", category(F.hour("pickup_datetime")), category(is_weekend())),
+        "hour_kind": F.concat_ws(" ", category(hour_of("pickup_datetime")), category(is_weekend())),
     }

@@ -46,10 +46,12 @@ def changed_rows(rows: DataFrame, latest: DataFrame, key: str = "trip_id") -> Da
 def apply_changes(rows: DataFrame, latest: DataFrame, key: str = "trip_id") -> DataFrame:
     """Return ``rows`` after the changes of :func:`latest_changes`, which should be pinned.
 
-    Only the changed keys meet the table, so it is not shuffled while they fit a broadcast.
+    Only the changed keys meet the table, so it is not shuffled while they fit a broadcast. An
+    upserted row is null in the columns that the log lacks.
     """
     untouched = rows.join(broadcast_if_small(latest.select(key)), key, "left_anti").select(*rows.columns)
-    return untouched.unionByName(latest.where(is_upsert()).select(*rows.columns))
+    upserts = latest.where(is_upsert()).select(*(name for name in rows.columns if name in latest.columns))
+    return untouched.unionByName(upserts, allowMissingColumns=True)
 
 
 def count_changes(rows: DataFrame, latest: DataFrame, key: str = "trip_id") -> ChangeCounts:

@@ -4,14 +4,13 @@ MLlib's k-means ignores weights when it picks its first centres. On aggregated i
 them on a handful of stray points, so Lloyd's algorithm runs here as a series of Spark aggregates.
 """
 
-import math
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelane.functions.quoting import sql_name
+
 Point = tuple[float, ...]
 
 
@@ -24,28 +23,35 @@ def nearest_centre(columns: Sequence[str], centres: Sequence[Point]) -> Column:
 def k_means(
     points: DataFrame, columns: Sequence[str], weight: str, k: int, tolerance: float = 0.02, max_iterations: int = 100
 ) -> list[Point]:
-    """Return ``k`` centres of pinned points, or fewer if there are fewer different points. Nothing is random."""
-    means = [F.sum(F.col(name) * F.col(weight)) / F.sum(weight) for name in columns]
+    """Return ``k`` centres of pinned points, or fewer if there are fewer different points. Nothing is random.
+
+    The search ends when at most the share ``tolerance`` of the weight changes its cluster.
+    """
+    mean = F.array(*(F.sum(F.col(name) * F.col(weight)) / F.sum(weight) for name in columns))
     centres: list[Point] = []
+    earlier = F.lit(-1)
     for _ in range(max_iterations):
         while len(centres) < k and (seed := _worst_served(points, columns, weight, centres)):
             centres.append(seed)
-        if not centres:
-            break
-        clusters = points.groupBy(nearest_centre(columns, centres).alias("cluster")).agg(*means).collect()
-        earlier, centres = centres, [tuple(cluster[1:]) for cluster in sorted(clusters)]
-        if len(centres) == len(earlier) and max(map(math.dist, centres, earlier)) <= tolerance:
+        cluster = nearest_centre(columns, centres)
+        arrivals = F.sum(F.when(cluster != earlier, F.col(weight)).otherwise(0))
+        totals = [mean.alias("centre"), F.sum(weight).alias("weight"), arrivals.alias("arrivals")]
+        clusters = sorted(points.groupBy(cluster.alias("cluster")).agg(*totals).collect())
+        is_settled = sum(row.arrivals for row in clusters) <= tolerance * sum(row.weight for row in clusters)
+        if is_settled and len(clusters) == len(centres):
             break
+        earlier, centres = cluster, [tuple(row.centre) for row in clusters]
     return centres
 
 
 def _worst_served(points: DataFrame, columns: Sequence[str], weight: str, centres: Sequence[Point]) -> Point | None:
     """The point that adds most to the squared error, which seeds a new or an emptied cluster."""
     error = F.col(weight) * (F.array_min(_squared_distances(columns, centres)) if centres else 1)
-    worst = points.where(error > 0).orderBy(error.desc(), *columns).select(*columns).first()
-    return tuple(worst) if worst else None
+    worst = points.select(*columns, error.alias("_error")).orderBy(F.desc("_error"), *columns).first()
+    return tuple(worst[:-1]) if worst and worst[-1] > 0 else None
 
 
 def _squared_distances(columns: Sequence[str], centres: Sequence[Point]) -> Column:
-    gaps = [[F.col(name) - value for name, value in zip(columns, centre, strict=True)] for centre in centres]
-    return F.array(*(reduce(operator.add, (gap * gap for gap in to_centre)) for to_centre in gaps)).cast("array<double>")
+    gaps = [[f"({sql_name(name)} - {at!r}D)" for name, at in zip(columns, centre, strict=True)] for centre in centres]
+    distances = [" + ".join(f"{gap} * {gap}" for gap in to_centre) for to_centre in gaps]
+    return F.expr(f"CAST(array({', '.join(distances)}) AS array<double>)")

@@ -43,6 +43,11 @@ def as_rows(records: Iterable[Mapping[str, Column]]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def with_computed_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns through a one-row generator, so Spark cannot copy them into later filters and aggregates."""
+    return df.select("*", F.stack(F.lit(1), *columns.values()).alias(*columns))
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """Stack frames by column name; repeated rows stay."""
     if not frames:

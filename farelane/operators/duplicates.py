@@ -1,30 +1,31 @@
 """Repeated rows. Everything here is an aggregate, so masses of copies shrink before the shuffle."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelane.functions.values import as_column, nan_to_null
+from farelane.functions.values import as_column, is_floating, nan_to_null
 from farelane.operators.columns import nans_to_nulls
 
 
-def first_copies(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Keep the row with the least ``key`` among those that are equal in ``columns``.
+def first_copies(df: DataFrame, key: str) -> DataFrame:
+    """Keep the row with the least ``key`` among those that are equal in all other columns.
 
-    Null equals NaN and 0 equals -0, but the kept row has its own values. It also gets the greatest
-    key of its set, as ``last_<key>``, and the number of ``copies``.
+    Null equals NaN and 0 equals -0. The kept row also gets the greatest key of its set, as
+    ``last_<key>``, and the number of ``copies``.
     """
-    floating = [name for name, kind in df.dtypes if name in columns and kind in ("double", "float")]
-    exact = [name for name in columns if name not in floating]
-    carried = [name for name in df.columns if name not in (key, *exact)]
-    sets = df.groupBy(*exact, *(nan_to_null(df, name).alias(f"_compared_{name}") for name in floating)).agg(
+    compared = [name for name in df.columns if name != key]
+    # Copies differ only in which missing values are NaN, so one bit per column restores the first copy.
+    bits = {name: 1 << bit for bit, name in enumerate(name for name in compared if is_floating(df, name))}
+    nan_mask = sum((F.when(F.isnan(as_column(name)), bit).otherwise(0) for name, bit in bits.items()), F.lit(0))
+    sets = df.groupBy(*(nan_to_null(df, name).alias(name) for name in compared)).agg(
         F.min(key).alias(key),
         F.max(key).alias(f"last_{key}"),
         F.count("*").alias("copies"),
-        *(F.min_by(as_column(name), key).alias(name) for name in carried),
+        F.min_by(nan_mask, key).alias("_nan_mask"),
     )
-    return sets.select(*df.columns, f"last_{key}", "copies")
+    nan = F.expr("float('NaN')")
+    restored = {name: F.when(F.expr(f"_nan_mask & {bit} != 0"), nan).otherwise(as_column(name)) for name, bit in bits.items()}
+    return sets.withColumns(restored).select(*df.columns, f"last_{key}", "copies")
 
 
 def unseen_rows(arriving: DataFrame, held: DataFrame) -> DataFrame:

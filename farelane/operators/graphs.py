@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.operators.columns import union_all
-from farelane.operators.joins import join_null_safe
+from farelane.operators.joins import broadcast_if_small, join_null_safe
 from farelane.workspace import pin, pin_and_measure
 
 DAMPING = 0.85
@@ -45,10 +45,12 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     Edges are unique and not negative. Each iteration extends the paths that have just improved by
     all known paths, which doubles the longest chain covered, until no path improves.
     """
+    tasks = edges.sparkSession.sparkContext.defaultParallelism
     paths, improved = pin_and_measure(edges.selectExpr("source", "target", "length", "true AS improved"), F.count("*"))
     while improved:
-        heads = paths.where("improved").selectExpr("source", "target AS via", "length AS head")
-        tails = paths.selectExpr("source AS via", "target", "length AS tail")
+        # The join yields far more rows than it reads, so its parallelism must not follow the input's size.
+        heads = paths.where("improved").selectExpr("source", "target AS via", "length AS head").repartition(tasks, "source")
+        tails = broadcast_if_small(paths.selectExpr("source AS via", "target", "length AS tail"))
         extended = heads.join(tails, "via").where("source != target").selectExpr("source", "target", "head + tail AS length")
         known = paths.selectExpr("source", "target", "length", "length AS known")
         best = (

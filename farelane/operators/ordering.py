@@ -9,11 +9,11 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from farelane.functions.times import epoch_seconds
+from farelane.functions.times import epoch_micros
 from farelane.functions.values import as_column
 from farelane.operators.joins import join_null_safe
 
@@ -21,42 +21,44 @@ ROWS_PER_RANGE = 20_000
 MAX_RANGES = 32_768
 _SAMPLES_PER_RANGE = 20
 
-KEY_RANGE = "_key_range"
 
-
-def with_key_range(df: DataFrame, key: str) -> DataFrame:
-    """Add ``KEY_RANGE``, which rises with a non-null numeric or time ``key`` and spreads rows evenly."""
-    is_time = isinstance(df.schema[key].dataType, TimestampNTZType)
-    keyed = df.withColumn("_key", epoch_seconds(key) if is_time else as_column(key).cast("double"))
-    cuts = _sampled_cuts(keyed.select("_key"))
-    if not cuts:
-        return df.withColumn(KEY_RANGE, F.lit(0))
-    ranged = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_key", outputCol=KEY_RANGE).transform(keyed)
-    return ranged.withColumn(KEY_RANGE, F.col(KEY_RANGE).cast("int")).drop("_key")
+def key_cuts(df: DataFrame, key: str) -> list[float]:
+    """Fewer than ``MAX_RANGES`` points that split a numeric or time ``key`` evenly; none if one range holds all rows."""
+    rows = df.count()
+    ranges = min(math.ceil(rows / ROWS_PER_RANGE), MAX_RANGES)
+    if ranges <= 1:
+        return []
+    fraction = min(1.0, ranges * _SAMPLES_PER_RANGE / rows)
+    sample = sorted(row[0] for row in df.select(_as_number(df, key)).sample(fraction, seed=0).collect())
+    step = max(1, math.ceil(len(sample) / ranges))
+    return sorted(set(sample[step::step]))
 
 
-def running_total(ranged: DataFrame, value: Column, key: str, name: str, by: Sequence[str] = ()) -> DataFrame:
+def running_total(
+    df: DataFrame, value: Column, key: str, name: str, by: Sequence[str] = (), cuts: Sequence[float] | None = None
+) -> DataFrame:
     """Add the sum of ``value`` over each row and those before it in its group.
 
-    ``ranged`` comes from :func:`with_key_range`, and ``key`` is unique within a group.
+    ``key`` is not null and unique within a group. ``cuts`` may come from :func:`key_cuts` on a table
+    that is cheaper to sample, such as the rows that ``df`` aggregates.
     """
-    earlier_ranges = Window.partitionBy(*by).orderBy(KEY_RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        ranged.groupBy(*by, KEY_RANGE)
-        .agg(F.sum(value).alias("_offset"))
-        .withColumn("_offset", F.zeroifnull(F.sum("_offset").over(earlier_ranges)))
-    )
-    so_far = Window.partitionBy(*by, KEY_RANGE).orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
-    summed = ranged.withColumn(name, F.sum(value).over(so_far))
+    cuts = key_cuts(df, key) if cuts is None else cuts
+    if not cuts:
+        return df.withColumn(name, F.sum(value).over(_rows_up_to(0, key, by)))
+    bucketizer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_key", outputCol="_range")
+    ranged = bucketizer.transform(df.withColumn("_key", _as_number(df, key)))
+    ranged = ranged.withColumn("_range", F.col("_range").cast("int")).drop("_key")
+    totals = ranged.groupBy(*by, "_range").agg(F.sum(value).alias("_offset"))
+    offsets = totals.withColumn("_offset", F.zeroifnull(F.sum("_offset").over(_rows_up_to(-1, "_range", by))))
+    summed = ranged.withColumn(name, F.sum(value).over(_rows_up_to(0, key, [*by, "_range"])))
     # Without groups there are at most MAX_RANGES offsets.
-    joined = join_null_safe(summed, offsets if by else F.broadcast(offsets), [*by, KEY_RANGE])
-    return joined.withColumn(name, F.col(name) + F.col("_offset")).drop("_offset", KEY_RANGE)
+    joined = join_null_safe(summed, offsets if by else F.broadcast(offsets), [*by, "_range"])
+    return joined.withColumn(name, F.col(name) + F.col("_offset")).drop("_offset", "_range")
 
 
 def with_position(df: DataFrame, key: str, by: Sequence[str] = (), name: str = "row_position") -> DataFrame:
     """Number the rows of each group from 0 in the order of a unique, non-null ``key``."""
-    counted = running_total(with_key_range(df, key), F.lit(1), key, name, by)
-    return counted.withColumn(name, F.col(name) - 1)
+    return running_total(df, F.lit(1), key, name, by).withColumn(name, F.col(name) - 1)
 
 
 def assign_batches(df: DataFrame, key: str, size: int) -> DataFrame:
@@ -66,13 +68,10 @@ def assign_batches(df: DataFrame, key: str, size: int) -> DataFrame:
     return with_position(df, key).withColumn("batch_id", F.expr(f"row_position DIV {size:d}"))
 
 
-def _sampled_cuts(keys: DataFrame) -> list[float]:
-    """Fewer than ``MAX_RANGES`` keys that split the rest evenly; none if one range holds them all."""
-    rows = keys.count()
-    ranges = min(math.ceil(rows / ROWS_PER_RANGE), MAX_RANGES)
-    if ranges <= 1:
-        return []
-    fraction = min(1.0, ranges * _SAMPLES_PER_RANGE / rows)
-    sample = sorted(row[0] for row in keys.sample(fraction, seed=0).collect())
-    step = max(1, math.ceil(len(sample) / ranges))
-    return sorted(set(sample[step::step]))
+def _as_number(df: DataFrame, key: str) -> Column:
+    is_time = isinstance(df.schema[key].dataType, TimestampNTZType)
+    return (epoch_micros(key) if is_time else as_column(key)).cast("double")
+
+
+def _rows_up_to(last: int, order: str, by: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, last)

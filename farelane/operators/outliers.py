@@ -6,12 +6,13 @@ earlier passes left.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelane.functions.quoting import sql_name
-from farelane.functions.values import ColumnOrName, all_of, as_column, double_literal, nan_to_null
+from farelane.functions.values import ColumnOrName, all_of, as_column, is_floating, nan_to_null
 from farelane.operators.joins import join_lookup
 from farelane.operators.quantiles import OUTER_QUARTILES, quartiles, table_quantiles
 
@@ -23,6 +24,8 @@ FENCE_TOLERANCE = 1e-9
 
 MISSING = "missing"
 
+Number = TypeVar("Number", float, Column)
+
 
 @dataclass(frozen=True)
 class Fences:
@@ -35,19 +38,19 @@ class Fences:
     k: float = FENCE_MULTIPLIER
 
     @property
-    def limits(self) -> tuple[Column, Column]:
-        return fence_limits(double_literal(self.q1), double_literal(self.q3), self.k)
+    def limits(self) -> tuple[float | None, float | None]:
+        return (None, None) if self.q1 is None else fence_limits(self.q1, self.q3, self.k)
 
     @property
     def inside(self) -> Column:
-        return is_inside(self.column, *self.limits)
+        return is_inside(self.column, *map(F.lit, self.limits))
 
     @property
     def below(self) -> Column:
-        return is_below(self.column, self.limits[0])
+        return is_below(self.column, F.lit(self.limits[0]))
 
 
-def fence_limits(q1: Column, q3: Column, k: float | Column = FENCE_MULTIPLIER) -> tuple[Column, Column]:
+def fence_limits(q1: Number, q3: Number, k: float | Number = FENCE_MULTIPLIER) -> tuple[Number, Number]:
     """The lower and the upper fence for given quartiles."""
     reach = (q3 - q1) * k
     return q1 - reach, q3 + reach
@@ -70,9 +73,8 @@ def inside_all(fences: Sequence[Fences]) -> Column:
 
 def is_complete(df: DataFrame, columns: Sequence[str]) -> Column:
     """True for rows without null or NaN in ``columns``."""
-    types = dict(df.dtypes)
     tests = [f"{sql_name(name)} IS NOT NULL" for name in columns]
-    tests += [f"NOT isnan({sql_name(name)})" for name in columns if types[name] in ("double", "float")]
+    tests += [f"NOT isnan({sql_name(name)})" for name in columns if is_floating(df, name)]
     return F.expr(" AND ".join(tests))
 
 

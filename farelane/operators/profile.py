@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelane.functions.values import as_column
+from farelane.functions.values import as_column, is_floating
 from farelane.operators.columns import as_rows
 
 
@@ -24,9 +24,7 @@ def profile(df: DataFrame) -> DataFrame:
             "data_type": F.lit(data_type),
             "row_count": F.count("*"),
             "null_count": F.count("*") - F.count(as_column(name)),
-            "infinite_count": F.count_if(
-                F.abs(as_column(name)) == math.inf if data_type in ("double", "float") else F.lit(False)
-            ),
+            "infinite_count": F.count_if(F.abs(as_column(name)) == math.inf if is_floating(df, name) else F.lit(False)),
         }
         for position, (name, data_type) in enumerate(df.dtypes, start=1)
     ]

@@ -39,11 +39,11 @@ def table_quantiles(
     counts, for input that is already aggregated.
     """
     values = _values(df, column, (), weight)
-    found = _locate(_coarse_slices(values, ()), (), probabilities).first()
+    found = _locate(_coarse_slices(values, ()), (), probabilities).collect()[0]
     while found.open_slices:
         open_slices = [{name: F.lit(value) for name, value in row.asDict().items()} for row in found.open_slices]
         paired = values.select("*", F.lit(found.row_count).alias("row_count"), as_rows(open_slices))
-        found = _locate(_finer_slices(paired, ()), (), probabilities).first()
+        found = _locate(_finer_slices(paired, ()), (), probabilities).collect()[0]
     return Row(**{name: found[name] for name in ("row_count", *probabilities)})
 
 
@@ -88,17 +88,16 @@ def _coarse_slices(values: DataFrame, by: Sequence[str]) -> DataFrame:
     shifted = f"({scaled} * {2.0 ** (53 - _SIGNIFICANT_BITS) + 1}D)"
     rounded = F.expr(f"nanvl({shifted} - ({shifted} - {scaled}), _value)")
     group = Window.partitionBy(*by).orderBy("_low")
-    return _count_slices(values, by, rounded).select(
-        "*",
-        (F.sum("_rows").over(group) - F.col("_rows")).alias("_below"),
-        F.sum("_rows").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("row_count"),
-    )
+    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counts = {"_below": F.sum("_rows").over(group) - F.col("_rows"), "row_count": F.sum("_rows").over(whole_group)}
+    return _count_slices(values, by, rounded).withColumns(counts)
 
 
 def _finer_slices(paired: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Cut the open slices evenly, given each value paired with the few open slices of its group."""
+    """Cut large open slices evenly and small ones by value, given each value with its group's open slices."""
     inside = paired.where("_value BETWEEN _low AND _high")
-    part = F.expr(f"rint(try_divide(_value - _low, _high - _low) * {_CUTS_PER_SLICE})")
+    even_part = f"rint(try_divide(_value - _low, _high - _low) * {_CUTS_PER_SLICE})"
+    part = F.expr(f"IF(_size <= {_CUTS_PER_SLICE}, _value, {even_part})")
     parent = Window.partitionBy(*by, "_below").orderBy("_low")
     parts = _count_slices(inside, [*by, "row_count", "_below"], part)
     return parts.withColumn("_below", F.col("_below") + F.sum("_rows").over(parent) - F.col("_rows"))
@@ -124,7 +123,7 @@ def _locate(slices: DataFrame, by: Sequence[str], probabilities: Mapping[str, fl
         .agg(
             F.expr("coalesce(max(row_count), 0L) AS row_count"),
             *(F.expr(f"{_interpolated(at)} AS {name}") for name, at in positions.items()),
-            F.expr("collect_list(struct(_below, _low, _high)) AS open_slices"),
+            F.expr("collect_list(struct(_below, _low, _high, _rows AS _size)) AS open_slices"),
         )
     )
     return found.withColumn("open_slices", F.expr(f"IF({unsettled}, open_slices, NULL)"))

@@ -23,7 +23,7 @@ def describe_fences(complete: DataFrame, fences: Sequence[Fences]) -> DataFrame:
     records = []
     for position, step in enumerate(fences):
         q1, q3 = double_literal(step.q1), double_literal(step.q3)
-        lower, upper = step.limits
+        lower, upper = map(double_literal, step.limits)
         dropped = inside_all(fences[:position]) & ~step.inside
         records.append(
             {

@@ -51,14 +51,14 @@ def compare_multipliers(trips: DataFrame, multipliers: Sequence[float] = COMPARE
 
 def stable_fences(trips: DataFrame) -> list[Fences]:
     """The fences of alternating distance and fare passes, up to the first pair that removes nothing."""
-    pairs = pin(_pair_counts(trips).drop("amount"))
-    fences = fit_fences(pairs, OUTLIER_COLUMNS, weight="trips")
+    remaining, fences = pin(_pair_counts(trips).drop("amount")), []
     while True:
-        remaining = pairs.where(inside_all(fences))
         (distance,) = fit_fences(remaining, ["trip_distance"], weight="trips")
-        if distance.row_count == fences[-2].row_count:
+        if fences and distance.row_count == fences[-2].row_count:
             return fences
-        fences += [distance, *fit_fences(remaining.where(distance.inside), ["fare_amount"], weight="trips")]
+        (fare,) = fit_fences(remaining.where(distance.inside), ["fare_amount"], weight="trips")
+        remaining = remaining.where(inside_all([distance, fare]))
+        fences += [distance, fare]
 
 
 def clean_until_stable(trips: DataFrame, target: str, keep: Sequence[str] = ()) -> DataFrame:

@@ -1,10 +1,10 @@
 """Estimated numbers of different trips: a cheap alarm for files that were sent twice."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions.values import row_hash
-from farelane.operators.columns import nans_to_nulls
+from farelane.operators.columns import nans_to_nulls, with_computed_once
 from farelane.operators.outliers import is_complete
 from farelane.plans.trips import standard_names, with_pickup_month
 from farelane.schema import ROUTE_COLUMNS, TRIP_COLUMNS
@@ -16,22 +16,15 @@ REGISTER_BITS = 14
 
 def estimate_distinct(trips: DataFrame) -> DataFrame:
     """Per pickup month, the exact number of rows and the estimated numbers of different trips and routes."""
-    route = F.when(is_complete(trips, ROUTE_COLUMNS), F.xxhash64(*ROUTE_COLUMNS))
-    return (
-        with_pickup_month(nans_to_nulls(trips))
-        .groupBy("pickup_month")
-        .agg(
-            F.count("*").alias("row_count"),
-            _different(row_hash(TRIP_COLUMNS)).alias("distinct_trips"),
-            _different(route).alias("distinct_routes"),
-        )
-    )
+    hashes = {
+        "distinct_trips": row_hash(TRIP_COLUMNS),
+        "distinct_routes": F.when(is_complete(trips, ROUTE_COLUMNS), F.xxhash64(*ROUTE_COLUMNS)),
+    }
+    hashed = with_computed_once(with_pickup_month(nans_to_nulls(trips)), hashes)
+    estimates = [F.hll_sketch_estimate(F.hll_sketch_agg(name, REGISTER_BITS)).alias(name) for name in hashes]
+    return hashed.groupBy("pickup_month").agg(F.count("*").alias("row_count"), *estimates)
 
 
 def approx_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the different trips and routes in each month of the delivered files."""
     return estimate_distinct(standard_names(read_dataset(spark, data_dir, "raw_trips")))
-
-
-def _different(hashed: Column) -> Column:
-    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, REGISTER_BITS))

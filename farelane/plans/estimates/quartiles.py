@@ -32,12 +32,13 @@ def estimate_quartiles(
     """Per group and measure with a finite value, the exact count and estimated quartiles, in one pass."""
     summaries = [
         F.struct(
-            F.count(finite_or_null(name)).alias("value_count"),
-            F.percentile_approx(finite_or_null(name), list(QUARTILES.values()), round(1 / rank_error)).alias("found"),
+            F.count(name).alias("value_count"),
+            F.percentile_approx(name, list(QUARTILES.values()), round(1 / rank_error)).alias("found"),
         ).alias(name)
         for name in measures
     ]
-    rows = df.groupBy(*by).agg(*summaries).unpivot(list(by), list(measures), "measure", "summary")
+    finite = df.select(*by, *(finite_or_null(name).alias(name) for name in measures))
+    rows = finite.groupBy(*by).agg(*summaries).unpivot(list(by), list(measures), "measure", "summary")
     estimates = [F.col("summary.found")[position].alias(name) for position, name in enumerate(QUARTILES)]
     return rows.select(*by, "measure", "summary.value_count", *estimates).where("value_count > 0")
 

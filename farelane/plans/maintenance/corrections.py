@@ -14,7 +14,7 @@ from farelane.operators.changes import (
     latest_changes,
 )
 from farelane.plans.months import Month, in_months, monthly_totals, pickup_months
-from farelane.plans.trips import clean, with_pickup_month
+from farelane.plans.trips import clean, with_features, with_pickup_month
 from farelane.sources.files import dataset_path, read_dataset
 from farelane.sources.tables import partition_columns, read_table, register_parquet, replace_partitions, replace_table
 from farelane.workspace import Workspace, stage
@@ -32,13 +32,13 @@ def rewrite_changed_trips(latest: DataFrame, table: str) -> None:
     """Apply winning changes to a trip table; repeating the call changes nothing.
 
     Of a table that is partitioned by ``pickup_month`` only the touched months are rewritten. Any
-    other table is rewritten whole and swapped in at once.
+    other table is rewritten whole and swapped in at once. Feature columns are filled for upserted trips.
     """
     trips, partitioning = read_table(latest.sparkSession, table), partition_columns(latest.sparkSession, table)
+    latest = with_features(with_pickup_month(latest))
     if partitioning == ["pickup_month"]:
         months = touched_months(trips, latest)
-        merged = apply_changes(in_months(trips, months), with_pickup_month(latest))
-        replace_partitions(merged, table, "pickup_month", months)
+        replace_partitions(apply_changes(in_months(trips, months), latest), table, "pickup_month", months)
     else:
         replace_table(apply_changes(trips, latest), table, partitioning)
 

@@ -7,7 +7,7 @@ from farelane.operators.duplicates import first_copies
 from farelane.operators.joins import broadcast_if_small
 from farelane.operators.ordering import with_position
 from farelane.operators.outliers import drop_incomplete
-from farelane.schema import ROUTE_COLUMNS, TIME_COLUMNS, TRIP_COLUMNS
+from farelane.schema import ROUTE_COLUMNS, TIME_COLUMNS
 from farelane.sources.files import read_dataset
 from farelane.sources.tables import read_table, replace_table
 from farelane.workspace import Workspace, pin
@@ -18,7 +18,7 @@ _SAME_RIDE = ("vendor_id", *TIME_COLUMNS, *ROUTE_COLUMNS)
 
 def store_first_copies(trips: DataFrame, table: str) -> None:
     """Write the first copy of each trip, with ``last_trip_id`` and ``copies`` as a record of the repair."""
-    replace_table(first_copies(trips, "trip_id", TRIP_COLUMNS), table)
+    replace_table(first_copies(trips, "trip_id"), table)
 
 
 def pair_refunds(trips: DataFrame) -> DataFrame:

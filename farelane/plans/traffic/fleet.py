@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelane.functions.times import date_of
-from farelane.operators.ordering import KEY_RANGE, running_total, with_key_range
+from farelane.functions.times import date_of, seconds_between
+from farelane.operators.ordering import key_cuts, running_total
 from farelane.sources.files import read_dataset
 
+_LONGEST_TRIP_SECONDS = 24 * 3600
+
 
 def daily_peak_load(trips: DataFrame) -> DataFrame:
     """Per pickup date, the most trips under way at once and the first pickup that reaches that number.
@@ -14,16 +16,13 @@ def daily_peak_load(trips: DataFrame) -> DataFrame:
     A trip is under way from its pickup up to its dropoff, which must follow within 24 hours. Pickups
     add one and dropoffs take one away, so the running total over time is the number under way.
     """
-    timed = trips.where("dropoff_datetime > pickup_datetime AND dropoff_datetime - pickup_datetime <= INTERVAL 24 HOURS")
+    seconds = seconds_between("pickup_datetime", "dropoff_datetime")
+    timed = trips.where((seconds > 0) & (seconds <= _LONGEST_TRIP_SECONDS))
     events = timed.selectExpr("stack(2, pickup_datetime, 1, dropoff_datetime, -1) AS (instant, step)")
-    instants = (
-        with_key_range(events, "instant")
-        .groupBy(KEY_RANGE, "instant")
-        .agg(F.sum("step").alias("step"), F.count_if(F.col("step") > 0).alias("pickups"))
-    )
-    load = running_total(instants, F.col("step"), "instant", "under_way").where("pickups > 0")
+    instants = events.groupBy("instant").agg(F.sum("step").alias("step"), F.count_if(F.col("step") > 0).alias("pickups"))
+    load = running_total(instants, F.col("step"), "instant", "under_way", cuts=key_cuts(events, "instant"))
     busiest_first = F.struct((-F.col("under_way")).alias("negated"), "instant")
-    days = load.groupBy(date_of("instant").alias("pickup_date")).agg(
+    days = load.where("pickups > 0").groupBy(date_of("instant").alias("pickup_date")).agg(
         F.sum("pickups").alias("trip_count"), F.min(busiest_first).alias("peak")
     )
     return days.selectExpr("pickup_date", "trip_count", "-peak.negated AS peak_trips", "peak.instant AS peak_at")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions.money import exact_sum
+from farelane.functions.times import hour_of, weekday_of
 from farelane.operators.columns import decimals_to_doubles
 from farelane.operators.joins import join_null_safe
 from farelane.operators.outliers import drop_incomplete
@@ -43,7 +44,7 @@ def summarize_periods(cleaned: DataFrame) -> DataFrame:
 def speed_profile(cleaned: DataFrame, zones: DataFrame) -> DataFrame:
     """Exact speed quartiles per pickup district, weekday (Monday is 0) and hour, of trips that took some time."""
     moving = with_zone(cleaned.where("dropoff_datetime > pickup_datetime"), zones, "district").withColumns(
-        {"pickup_weekday": F.weekday("pickup_datetime"), "pickup_hour": F.hour("pickup_datetime")}
+        {"pickup_weekday": weekday_of("pickup_datetime"), "pickup_hour": hour_of("pickup_datetime")}
     )
     probabilities = {f"speed_{name}": p for name, p in QUARTILES.items()}
     found = group_quantiles(moving, "speed", probabilities, ["district", "pickup_weekday", "pickup_hour"])

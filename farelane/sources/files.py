@@ -4,10 +4,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# With these options microseconds, infinities, nulls, padding and quotes survive a round trip.
+CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
+# With these options infinities, nulls, padding and quotes survive a round trip.
 CSV_OPTIONS = {
     "header": True,
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "positiveInf": "Infinity",
     "negativeInf": "-Infinity",
     "escape": '"',
@@ -44,7 +45,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     foreign = [name for name in list_names(df.sparkSession, path) if not _belongs_to_export(name)]
     if foreign:
         raise FileExistsError(f"{path} is not an earlier CSV export: it holds {foreign[0]}")
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS, timestampNTZFormat=CSV_TIME_FORMAT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

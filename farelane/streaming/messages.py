@@ -16,7 +16,7 @@ from farelane.functions.messages import has_value, json_field, json_object, type
 from farelane.functions.money import exact_sum
 from farelane.functions.times import date_of, hour_start
 from farelane.functions.values import any_of
-from farelane.operators.columns import decimals_to_doubles, union_all
+from farelane.operators.columns import decimals_to_doubles, union_all, with_computed_once
 from farelane.plans.revenue.trend import REVENUE_COLUMNS
 from farelane.schema import MESSAGE_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
 from farelane.sources.tables import read_table, replace_table
@@ -46,9 +46,9 @@ def parse_messages(messages: DataFrame, columns: Sequence[str] = TRIP_COLUMNS) -
     A payload is ``malformed`` unless it is one complete JSON object, and ``invalid`` if one of the
     columns holds a value of the wrong kind. Absent fields are null, and unknown ones are ignored.
     """
-    documents = messages.withColumn("_document", json_object("payload"))
+    documents = with_computed_once(messages, {"_document": json_object("payload")})
     items = documents.withColumns({f"_item_{name}": json_field("_document", name) for name in columns})
-    typed = items.withColumns({name: typed_value(f"_item_{name}", TRIP_SCHEMA[name]) for name in columns})
+    typed = with_computed_once(items, {name: typed_value(f"_item_{name}", TRIP_SCHEMA[name]) for name in columns})
     misfit = any_of(F.col(name).isNull() & has_value(f"_item_{name}") for name in columns)
     status = F.when(F.col("_document").isNull(), MALFORMED).when(misfit, INVALID).otherwise(LOADED)
     values = [F.when(F.col("status") == LOADED, F.col(name)).alias(name) for name in columns]

@@ -11,10 +11,12 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from farelane.functions.quoting import sql_string
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SINGLE_TASK_ROWS = 50_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,16 +37,20 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def pin(df: DataFrame) -> DataFrame:
-    """Compute an aggregated result once and cut its lineage with a reliable checkpoint."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    """Compute an aggregated result once and cut its lineage with a reliable checkpoint.
+
+    A result that proves to be small is put in one partition, so that further steps need no shuffles.
+    """
+    return pin_and_measure(df, F.count("*"))[0]
 
 
 def pin_and_measure(df: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """Pin ``df`` and evaluate the aggregate ``measure`` over it in the same pass."""
+    """Like :func:`pin`, and also evaluate the aggregate ``measure`` in the same pass."""
+    shared_folder(df.sparkSession)
     observation = Observation()
-    pinned = pin(df.observe(observation, measure.alias("measure")))
-    return pinned, observation.get["measure"]
+    pinned = df.observe(observation, F.count("*").alias("rows"), measure.alias("measure")).checkpoint()
+    observed = observation.get
+    return pinned.coalesce(1) if observed["rows"] <= SINGLE_TASK_ROWS else pinned, observed["measure"]
 
 
 def stage(df: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 """Helpers that the tests share: data folders, made-up trips and comparisons with DuckDB."""
 
 import os
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -51,7 +53,7 @@ def frame(spark: SparkSession, rows: list, schema: StructType | str) -> DataFram
     """A DataFrame of dicts or tuples; keys that a dict lacks are null."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)))
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
 def trips_frame(spark: SparkSession, trips: list[dict]) -> DataFrame:
@@ -81,6 +83,13 @@ def values_of(df: DataFrame, column: str) -> list:
     return [value for (value,) in rows_of(df, column)]
 
 
+def physical_plan(df: DataFrame) -> str:
+    """The text of ``explain``, which shows the final plan once ``df`` has run."""
+    with redirect_stdout(StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a DuckDB statement over the datasets of a folder."""
     with duckdb.connect() as connection:
