@@ -1,54 +1,61 @@
-"""Strict reading of the JSON payloads that meters send."""
+"""Strict reading of the JSON payloads that meters send.
+
+Spark's parser stops at the end of the first value and ignores what follows. A payload is therefore
+parsed as the first element of an array whose second element holds the payload's own hash. That
+seal is found in its place only if the payload is exactly one value.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegralType, StructField, TimestampNTZType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType, TimestampNTZType, VariantType
 
 from farelane.functions.times import MESSAGE_TIME_PATTERN, try_to_datetime
 from farelane.functions.values import ColumnOrName, as_column
 from farelane.schema import MAX_LENGTH
 
-# JSON allows a key to repeat. With this setting the last value counts; without it the parse fails.
-JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
-
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
-def json_object(payload: ColumnOrName) -> Column:
-    """Parse a payload into a variant; null unless it is exactly one complete JSON object.
-
-    Spark's parser stops at the end of the first value and ignores what follows. The payload is
-    therefore parsed as the first element of an array whose second element is the payload's own
-    hash, which is found in that place only if nothing stands between them.
-    """
-    payload = as_column(payload)
-    seal = F.xxhash64(payload)
-    sealed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(","), seal.cast("string"), F.lit("]")))
-    intact = F.filter(F.array(sealed), lambda pair: F.try_variant_get(pair, "$[1]", "long") == seal)
-    return F.when(payload.rlike(r"\A\s*\{"), F.variant_get(F.get(intact, 0), "$[0]", "variant"))
+# The parser is strict about numbers, but it guesses at times and turns any value into text.
+_PARSED_AS = {TimestampNTZType(): StringType(), StringType(): VariantType()}
 
 
-def json_field(document: ColumnOrName, name: str) -> Column:
-    """The top-level field with exactly this name, as a variant; null if it is absent."""
-    return F.try_variant_get(as_column(document), f"$.{name}", "variant")
+def json_fields(payload: ColumnOrName, fields: Sequence[StructField]) -> Column:
+    """A struct of a payload's top-level ``fields``, to be finished by :func:`typed_value`.
 
-
-def has_value(item: ColumnOrName) -> Column:
-    """False for an absent field and for JSON's null."""
-    item = as_column(item)
-    return item.isNotNull() & ~F.is_variant_null(item)
-
-
-def typed_value(item: ColumnOrName, field: StructField) -> Column:
-    """A JSON value as the type of ``field``; null if it is of another kind or out of range.
-
-    Nothing is coerced: ``"12"`` is not a number and ``1.0`` is not an integer.
+    It is null unless the payload is one complete JSON object whose numeric fields are of the right
+    kind. Nothing is coerced: ``"12"`` is not a number and ``1.0`` is not an integer.
     """
-    item = as_column(item)
-    kind = F.schema_of_variant(item)
-    if isinstance(field.dataType, IntegralType):
-        return F.when(kind == "BIGINT", item.try_cast(field.dataType))
-    if isinstance(field.dataType, DoubleType):
-        return F.when(kind.startswith("DECIMAL") | kind.isin("BIGINT", "DOUBLE"), item.try_cast("double"))
-    text = F.when(kind == "STRING", item.try_cast("string"))
-    if isinstance(field.dataType, TimestampNTZType):
-        return try_to_datetime(text, MESSAGE_TIME_PATTERN)
-    return F.when(F.length(text) <= field.metadata[MAX_LENGTH], text)
+    payload = as_column(payload)
+    seal = F.xxhash64(payload).cast("string")
+    items = [StructField(field.name, _PARSED_AS.get(field.dataType, field.dataType)) for field in fields]
+    schema = StructType().add("pair", ArrayType(StructType(items).add("_seal", "string"))).add("error", "string")
+    sealed = F.concat(F.lit('{"pair":['), payload, F.lit(',{"_seal":'), seal, F.lit("}]}"))
+    intact = F.filter(
+        F.array(F.from_json(sealed, schema, _STRICT_JSON)),
+        lambda parsed: parsed["error"].isNull() & (F.get(parsed["pair"], 1)["_seal"] == seal),
+    )
+    return F.get(F.get(intact, 0)["pair"], 0)
+
+
+def is_json_object(payload: ColumnOrName) -> Column:
+    """True if a payload is exactly one complete JSON object."""
+    return json_fields(payload, []).isNotNull()
+
+
+def typed_value(document: Column, field: StructField) -> Column:
+    """A field of :func:`json_fields` in its own type; null for a malformed time or unfit text."""
+    item = document[field.name]
+    if field.dataType == TimestampNTZType():
+        return try_to_datetime(item, MESSAGE_TIME_PATTERN)
+    if field.dataType == StringType():
+        text = item.try_cast("string")
+        return F.when((F.schema_of_variant(item) == "STRING") & (F.length(text) <= field.metadata[MAX_LENGTH]), text)
+    return item
+
+
+def has_value(document: Column, field: StructField) -> Column:
+    """False if a field of :func:`json_fields` is absent or JSON's null."""
+    item = document[field.name]
+    return item.isNotNull() & ~F.is_variant_null(item) if field.dataType == StringType() else item.isNotNull()

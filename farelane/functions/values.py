@@ -34,6 +34,11 @@ def double_literal(value: float | None) -> Column:
     return F.lit(value).cast("double")
 
 
+def sum_where(condition: Column, value: ColumnOrName) -> Column:
+    """Aggregate: the sum of ``value`` over the rows that meet ``condition``; 0 if there are none."""
+    return F.zeroifnull(F.sum(F.when(condition, as_column(value))))
+
+
 def is_finite(value: ColumnOrName) -> Column:
     """False for NaN and the infinities, null for null."""
     return F.abs(as_column(value)) < math.inf

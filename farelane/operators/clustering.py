@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.quoting import sql_name
+from farelane.functions.values import sum_where
 
 Point = tuple[float, ...]
 
@@ -34,7 +35,7 @@ def k_means(
         while len(centres) < k and (seed := _worst_served(points, columns, weight, centres)):
             centres.append(seed)
         cluster = nearest_centre(columns, centres)
-        arrivals = F.sum(F.when(cluster != earlier, F.col(weight)).otherwise(0))
+        arrivals = sum_where(cluster != earlier, weight)
         totals = [mean.alias("centre"), F.sum(weight).alias("weight"), arrivals.alias("arrivals")]
         clusters = sorted(points.groupBy(cluster.alias("cluster")).agg(*totals).collect())
         is_settled = sum(row.arrivals for row in clusters) <= tolerance * sum(row.weight for row in clusters)

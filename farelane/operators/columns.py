@@ -4,9 +4,9 @@ from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, StructType
 
 from farelane.functions.values import as_column, nan_to_null
 
@@ -43,6 +43,15 @@ def as_rows(records: Iterable[Mapping[str, Column]]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def literal_table(spark: SparkSession, rows: Sequence[Sequence[object]], schema: str) -> DataFrame:
+    """A few computed values as a table. Unlike ``createDataFrame``, this starts no Python workers."""
+    fields = StructType.fromDDL(schema)
+    records = [
+        {field.name: F.lit(value).cast(field.dataType) for field, value in zip(fields, row, strict=True)} for row in rows
+    ]
+    return spark.range(1, numPartitions=1).select(as_rows(records))
+
+
 def with_computed_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add costly columns through a one-row generator, so Spark cannot copy them into later filters and aggregates."""
     return df.select("*", F.stack(F.lit(1), *columns.values()).alias(*columns))

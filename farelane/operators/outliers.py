@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from farelane.functions.quoting import sql_name
 from farelane.functions.values import ColumnOrName, all_of, as_column, is_floating, nan_to_null
+from farelane.operators.columns import project
 from farelane.operators.joins import join_lookup
 from farelane.operators.quantiles import OUTER_QUARTILES, quartiles, table_quantiles
+from farelane.workspace import pin
 
 # The fences lie this many interquartile ranges outside the quartiles.
 FENCE_MULTIPLIER = 1.5
@@ -83,21 +85,50 @@ def drop_incomplete(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     return df.where(is_complete(df, columns or df.columns))
 
 
-def fit_fences(
-    df: DataFrame, columns: Sequence[str], k: float = FENCE_MULTIPLIER, weight: str | None = None
-) -> list[Fences]:
-    """Find the exact table-wide fences of each pass. ``weight`` counts the rows of aggregated input."""
+def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Pin the ``count`` of each combination of values, so that any number of passes costs one scan of ``df``."""
+    return pin(df.groupBy(*columns).count())
+
+
+def fit_fences(counts: DataFrame, columns: Sequence[str], k: float = FENCE_MULTIPLIER) -> list[Fences]:
+    """Find the exact table-wide fences of each pass from :func:`value_counts`."""
     fences = []
     for column in columns:
-        found = table_quantiles(df.where(inside_all(fences)), column, OUTER_QUARTILES, weight)
+        found = table_quantiles(counts.where(inside_all(fences)), column, OUTER_QUARTILES, weight="count")
         fences.append(Fences(column, found.row_count, found.q1, found.q3, k))
     return fences
 
 
+def fit_group_fences(
+    counts: DataFrame, columns: Sequence[str], by: Sequence[str], k: float = FENCE_MULTIPLIER
+) -> list[DataFrame]:
+    """Like :func:`fit_fences`, with a table of ``<column>_lower`` and ``<column>_upper`` per group for each pass."""
+    fences = []
+    for done, column in enumerate(columns):
+        remaining = inside_group_fences(counts, columns[:done], fences, by)
+        found = iqr_fences(remaining, column, k, by, weight="count")
+        fences.append(found.select(*by, "lower_fence", "upper_fence").toDF(*by, *limit_names(column)))
+    return fences
+
+
+def inside_group_fences(
+    df: DataFrame, columns: Sequence[str], fences: Sequence[DataFrame], by: Sequence[str]
+) -> DataFrame:
+    """Keep the rows inside the fences of :func:`fit_group_fences`, with those fences attached."""
+    for column, limits in zip(columns, fences, strict=True):
+        df = join_lookup(df, limits, by, "inner").where(is_inside(column, *limit_names(column)))
+    return df
+
+
+def limit_names(column: str) -> tuple[str, str]:
+    """The names under which a column's fences are attached to rows."""
+    return f"{column}_lower", f"{column}_upper"
+
+
 def estimate_fences(
     df: DataFrame, columns: Sequence[str], rank_error: float, k: float = FENCE_MULTIPLIER
 ) -> list[Fences]:
-    """Like :func:`fit_fences`, from sketches whose quartiles are off by at most ``rank_error`` in rank."""
+    """The fences of each pass over ``df``, from sketches whose quartiles are off by at most ``rank_error`` in rank."""
     fences = []
     for column in columns:
         value = nan_to_null(df, column)
@@ -116,21 +147,19 @@ def iqr_fences(
     return quartiles(df, column, by, weight).withColumns({"iqr": q3 - q1, "lower_fence": lower, "upper_fence": upper})
 
 
-def filter_iqr(df: DataFrame, column: str, k: float = FENCE_MULTIPLIER, by: Sequence[str] = ()) -> DataFrame:
-    """Keep the rows inside their group's fences for one column. Groups may be of any size."""
-    if not by:
-        return df.where(inside_all(fit_fences(df, [column], k)))
-    fences = iqr_fences(df, column, k, by).select(*by, "lower_fence", "upper_fence")
-    return join_lookup(df, fences, by, "inner").where(is_inside(column)).drop("lower_fence", "upper_fence")
-
-
 def remove_outliers(
     df: DataFrame, columns: Sequence[str], k: float = FENCE_MULTIPLIER, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Apply :func:`filter_iqr` to each column in turn."""
-    for column in columns:
-        df = filter_iqr(df, column, k, by)
-    return df
+    """Keep the rows inside their group's fences, for each column in turn. Groups may be of any size."""
+    counts = value_counts(df, [*by, *columns])
+    if not by:
+        return df.where(inside_all(fit_fences(counts, columns, k)))
+    return project(inside_group_fences(df, columns, fit_group_fences(counts, columns, by, k), by), df.columns)
+
+
+def filter_iqr(df: DataFrame, column: str, k: float = FENCE_MULTIPLIER, by: Sequence[str] = ()) -> DataFrame:
+    """A single pass of :func:`remove_outliers`."""
+    return remove_outliers(df, [column], k, by)
 
 
 def first_failed(tests: Mapping[str, Column]) -> Column:

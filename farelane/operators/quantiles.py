@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from farelane.functions.values import ColumnOrName, as_column
-from farelane.operators.columns import as_rows, union_all
+from farelane.operators.columns import as_rows, literal_table, union_all
 from farelane.operators.joins import join_lookup
 from farelane.workspace import pin_and_measure
 
@@ -57,7 +57,7 @@ def group_quantiles(
     """Like :func:`table_quantiles`, with one row per group that has values. The result is pinned."""
     if not by:
         schema = ", ".join(["row_count long", *(f"{name} double" for name in probabilities)])
-        return df.sparkSession.createDataFrame([table_quantiles(df, column, probabilities, weight)], schema)
+        return literal_table(df.sparkSession, [table_quantiles(df, column, probabilities, weight)], schema)
     values = _values(df, column, by, weight)
     is_open = F.col("open_slices").isNotNull()
     slices, settled = _coarse_slices(values, by), []

@@ -6,21 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions.money import exact_sum
-from farelane.functions.values import double_literal, is_missing
-from farelane.operators.columns import as_rows
-from farelane.operators.outliers import MISSING, Fences, first_failed, inside_all, with_verdict
+from farelane.functions.values import double_literal, is_missing, sum_where
+from farelane.operators.columns import as_rows, decimals_to_doubles
+from farelane.operators.outliers import MISSING, first_failed, fit_fences, inside_all, value_counts, with_verdict
 from farelane.operators.profile import profile
 from farelane.operators.ranking import preview
-from farelane.plans.trips import clean, complete_trips, trip_fences, with_zone
-from farelane.schema import CLEANING_COLUMNS
+from farelane.plans.trips import clean, complete_trips, trip_fences, with_pickup_month, with_zone
+from farelane.schema import CLEANING_COLUMNS, OUTLIER_COLUMNS
 from farelane.sources.files import read_dataset
 from farelane.sources.tables import read_table, replace_table
 from farelane.workspace import Workspace
 
 
-def describe_fences(complete: DataFrame, fences: Sequence[Fences]) -> DataFrame:
-    """One row per pass with its quartiles, its fences and the outliers on each side."""
-    records = []
+def describe_fences(trips: DataFrame) -> DataFrame:
+    """One row per pass with its quartiles, its fences and the outliers on each side, from one scan."""
+    counts = value_counts(complete_trips(trips), OUTLIER_COLUMNS)
+    fences, records = fit_fences(counts, OUTLIER_COLUMNS), []
     for position, step in enumerate(fences):
         q1, q3 = double_literal(step.q1), double_literal(step.q3)
         lower, upper = map(double_literal, step.limits)
@@ -34,11 +35,11 @@ def describe_fences(complete: DataFrame, fences: Sequence[Fences]) -> DataFrame:
                 "iqr": q3 - q1,
                 "lower_fence": lower,
                 "upper_fence": upper,
-                "below": F.count_if(dropped & step.below),
-                "above": F.count_if(dropped & ~step.below),
+                "below": sum_where(dropped & step.below, "count"),
+                "above": sum_where(dropped & ~step.below, "count"),
             }
         )
-    return complete.select(as_rows(records))
+    return counts.select(as_rows(records))
 
 
 def dropped_trips(trips: DataFrame) -> DataFrame:
@@ -72,10 +73,24 @@ def cleaning_losses(trips: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def revenue_by_verdict(trips: DataFrame) -> DataFrame:
+    """Per pickup month, the billed revenue and the exact parts of it that each rule removes or that stay."""
+    dropped_by = F.col("dropped_by")
+    judged = with_pickup_month(with_verdict(trips, CLEANING_COLUMNS, trip_fences(trips)))
+    parts = judged.groupBy("pickup_month", dropped_by).agg(exact_sum("total_amount").alias("amount"))
+    months = parts.groupBy("pickup_month").agg(
+        F.sum("amount").alias("billed_amount"),
+        sum_where(dropped_by == MISSING, "amount").alias("incomplete_amount"),
+        sum_where(dropped_by == "trip_distance", "amount").alias("distance_outlier_amount"),
+        sum_where(dropped_by == "fare_amount", "amount").alias("fare_outlier_amount"),
+        sum_where(dropped_by.isNull(), "amount").alias("cleaned_amount"),
+    )
+    return decimals_to_doubles(months)
+
+
 def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the exact quartiles and fences that cleaning applies to distance and then to fare."""
-    trips = read_dataset(spark, data_dir, "trips")
-    return describe_fences(complete_trips(trips), trip_fences(trips))
+    return describe_fences(read_dataset(spark, data_dir, "trips"))
 
 
 def cleaned_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,3 +115,8 @@ def cleaning_loss_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     losses = cleaning_losses(read_dataset(spark, data_dir, "trips"), ["pickup_location_id"])
     named = with_zone(losses, read_dataset(spark, data_dir, "zones"), "zone_name")
     return named.select("pickup_location_id", "zone_name", *losses.columns[1:])
+
+
+def cleaning_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconcile each month's billed revenue with its cleaned revenue, rule by rule."""
+    return revenue_by_verdict(read_dataset(spark, data_dir, "trips"))

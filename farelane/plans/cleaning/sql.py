@@ -2,6 +2,7 @@
 
 from farelane.plans.sql import (
     CLEANED_LIST,
+    PICKUP_MONTH,
     TYPED_RAW_TRIPS,
     chunked,
     cleaned,
@@ -92,6 +93,14 @@ SELECT pickup_location_id, zone_name, count(*) AS trip_count,
        {money(where="dropped_by IS NOT NULL")}::DOUBLE AS removed_amount
 FROM {judged()} LEFT JOIN zones ON pickup_location_id = location_id GROUP BY 1, 2"""
 
+REVENUE_BRIDGE_SQL = f"""
+SELECT {PICKUP_MONTH} AS pickup_month, {money()}::DOUBLE AS billed_amount,
+       {money(where="dropped_by = 'missing'")}::DOUBLE AS incomplete_amount,
+       {money(where="dropped_by = 'trip_distance'")}::DOUBLE AS distance_outlier_amount,
+       {money(where="dropped_by = 'fare_amount'")}::DOUBLE AS fare_outlier_amount,
+       {money(where="dropped_by IS NULL")}::DOUBLE AS cleaned_amount
+FROM {judged()} GROUP BY 1"""
+
 MULTIPLIER_SWEEP_SQL = " UNION ALL ".join(
     f"""
     SELECT {k}::DOUBLE AS multiplier,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from farelane.functions.money import exact_sum
 from farelane.functions.values import double_literal
-from farelane.operators.columns import as_rows
+from farelane.operators.columns import as_rows, literal_table
 from farelane.operators.joins import join_lookup
 from farelane.operators.outliers import Fences, fence_limits, fit_fences, inside_all, iqr_fences, is_inside
 from farelane.plans.trips import clean_within, complete_trips
@@ -27,36 +27,34 @@ _PASS_SCHEMA = "round_no int, rows_in long, removed_distance long, removed_fare
 
 def compare_multipliers(trips: DataFrame, multipliers: Sequence[float] = COMPARED_MULTIPLIERS) -> DataFrame:
     """Per fence multiplier, the trips that each pass removes and the trips and revenue that stay."""
-    pairs = pin(_pair_counts(trips))
-    (distance,) = fit_fences(pairs, ["trip_distance"], weight="trips")
-    k = F.col("multiplier")
-    distance_fits = is_inside("trip_distance", *fence_limits(double_literal(distance.q1), double_literal(distance.q3), k))
+    totals = [F.count("*").alias("count"), exact_sum("total_amount").alias("amount")]
+    pairs = pin(complete_trips(trips).groupBy(*OUTLIER_COLUMNS).agg(*totals))
+    (distance,) = fit_fences(pairs, ["trip_distance"])
+    k, q1, q3 = F.col("multiplier"), double_literal(distance.q1), double_literal(distance.q3)
+    distance_fits, fare_fits = is_inside("trip_distance", *fence_limits(q1, q3, k)), is_inside("fare_amount")
     trials = pairs.withColumn("multiplier", F.explode(F.lit(sorted({float(value) for value in multipliers}))))
-    fare_fences = iqr_fences(trials.where(distance_fits), "fare_amount", k, by=["multiplier"], weight="trips")
-    fare_fits = is_inside("fare_amount")
-    outcomes = {
-        "removed_distance": (~distance_fits, "trips"),
-        "removed_fare": (distance_fits & ~fare_fits, "trips"),
-        "kept_rows": (distance_fits & fare_fits, "trips"),
-        "kept_amount": (distance_fits & fare_fits, "amount"),
-    }
+    fare_fences = iqr_fences(trials.where(distance_fits), "fare_amount", k, by=["multiplier"], weight="count")
     records = [
-        {"multiplier": double_literal(value)}
-        | {name: F.zeroifnull(F.sum(F.when((k == value) & test, F.col(total)))) for name, (test, total) in outcomes.items()}
+        {
+            "multiplier": double_literal(value),
+            "removed_distance": sum_where((k == value) & ~distance_fits, "count"),
+            "removed_fare": sum_where((k == value) & distance_fits & ~fare_fits, "count"),
+            "kept_rows": sum_where((k == value) & distance_fits & fare_fits, "count"),
+            "kept_amount": sum_where((k == value) & distance_fits & fare_fits, "amount").cast("double"),
+        }
         for value in multipliers
     ]
-    sweep = join_lookup(trials, fare_fences, ["multiplier"]).select(as_rows(records))
-    return sweep.withColumn("kept_amount", F.col("kept_amount").cast("double"))
+    return join_lookup(trials, fare_fences, ["multiplier"]).select(as_rows(records))
 
 
 def stable_fences(trips: DataFrame) -> list[Fences]:
     """The fences of alternating distance and fare passes, up to the first pair that removes nothing."""
-    remaining, fences = pin(_pair_counts(trips).drop("amount")), []
+    remaining, fences = value_counts(complete_trips(trips), OUTLIER_COLUMNS), []
     while True:
-        (distance,) = fit_fences(remaining, ["trip_distance"], weight="trips")
+        (distance,) = fit_fences(remaining, ["trip_distance"])
         if fences and distance.row_count == fences[-2].row_count:
             return fences
-        (fare,) = fit_fences(remaining.where(distance.inside), ["fare_amount"], weight="trips")
+        (fare,) = fit_fences(remaining.where(distance.inside), ["fare_amount"])
         remaining = remaining.where(inside_all([distance, fare]))
         fences += [distance, fare]
 
@@ -70,7 +68,7 @@ def clean_until_stable(trips: DataFrame, target: str, keep: Sequence[str] = ())
         (number, entering, entering - between, between - leaving, leaving)
         for number, (entering, between, leaving) in enumerate(zip(sizes[::2], sizes[1::2], sizes[2::2]), start=1)
     ]
-    return trips.sparkSession.createDataFrame(counts, _PASS_SCHEMA)
+    return literal_table(trips.sparkSession, counts, _PASS_SCHEMA)
 
 
 def fence_multiplier_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +80,3 @@ def iqr_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat the distance and fare passes until they remove nothing more."""
     target = Workspace.create(spark, "stable").table("cleaned_trips")
     return clean_until_stable(read_dataset(spark, data_dir, "trips"), target, keep=["trip_id"])
-
-
-def _pair_counts(trips: DataFrame) -> DataFrame:
-    pairs = complete_trips(trips).groupBy(*OUTLIER_COLUMNS)
-    return pairs.agg(F.count("*").alias("trips"), exact_sum("total_amount").alias("amount"))

@@ -5,8 +5,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelane.functions.money import exact_sum
+from farelane.functions.times import month_of
+from farelane.operators.columns import nans_to_nulls, union_all
 from farelane.operators.joins import join_lookup
-from farelane.plans.months import monthly_totals
+from farelane.plans.months import in_months, monthly_totals
 from farelane.plans.trips import typed_trips, with_pickup_month
 from farelane.schema import FILED_TRIP_SCHEMA, TRIP_COLUMNS
 from farelane.sources.files import read_dataset
@@ -22,8 +25,9 @@ def latest_issues(arriving: DataFrame, deliveries: DataFrame) -> DataFrame:
     A file without such trips is no candidate, so it can never wipe a month.
     """
     covered = arriving.select("file_id", F.col("pickup_month").alias("file_month")).distinct()
-    candidates = covered.join(deliveries.where("delivered_at IS NOT NULL"), ["file_id", "file_month"])
-    return candidates.groupBy("file_month").agg(F.max_by("file_id", F.struct("delivered_at", "file_id")).alias("file_id"))
+    delivered = deliveries.where("delivered_at IS NOT NULL").withColumn("file_month", month_of("file_month"))
+    latest = F.max_by("file_id", F.struct("delivered_at", "file_id"))
+    return covered.join(delivered, ["file_id", "file_month"]).groupBy("file_month").agg(latest.alias("file_id"))
 
 
 def reload_months(raw: DataFrame, deliveries: DataFrame, table: str, set_aside: str) -> DataFrame:
@@ -45,6 +49,39 @@ def reload_months(raw: DataFrame, deliveries: DataFrame, table: str, set_aside:
     return winners.withColumnRenamed("file_month", "pickup_month")
 
 
+def compare_reissues(trips: DataFrame, raw: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per reissued month, the rows that :func:`reload_months` would keep, add and drop, and the change in revenue.
+
+    Rows are compared in all 19 values, copy by copy: a trip that is held twice and reissued once counts
+    as one unchanged and one dropped row.
+    """
+    arriving = with_pickup_month(typed_trips(raw, keep=["file_id"]))
+    winners = pin(latest_issues(arriving, deliveries)).withColumnRenamed("file_month", "pickup_month")
+    sides = {
+        True: join_lookup(arriving, winners, ["file_id", "pickup_month"], "left_semi"),
+        False: nans_to_nulls(in_months(trips, [row.pickup_month for row in winners.collect()])),
+    }
+    row, is_new = ["pickup_month", *TRIP_COLUMNS], F.col("is_new")
+    both = union_all([rows.select(*row, F.lit(side).alias("is_new")) for side, rows in sides.items()])
+    copies = both.groupBy(*row).agg(
+        F.count_if(is_new).alias("new"),
+        F.count_if(~is_new).alias("old"),
+        exact_sum(F.col("total_amount") * F.when(is_new, 1).otherwise(-1)).alias("change"),
+    )
+    months = copies.groupBy("pickup_month").agg(
+        F.expr("sum(least(new, old)) AS unchanged_rows"),
+        F.expr("sum(greatest(new - old, 0)) AS added_rows"),
+        F.expr("sum(greatest(old - new, 0)) AS dropped_rows"),
+        F.sum("change").cast("double").alias("amount_change"),
+    )
+    return winners.join(months, "pickup_month")
+
+
+def reissue_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview what reloading the reissued months would change, without writing anything."""
+    return compare_reissues(*(read_dataset(spark, data_dir, name) for name in ("trips", "raw_trips", "deliveries")))
+
+
 def reload_reissued_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the trip history's reissued months and return each month's file, rows and revenue."""
     workspace = Workspace.create(spark, "reissues")

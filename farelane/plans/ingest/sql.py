@@ -31,12 +31,24 @@ FROM deliveries
 LEFT JOIN (SELECT file_id, count(*) AS row_count, {money()} AS revenue FROM raw_trips GROUP BY 1) USING (file_id)
 WHERE delivered_at IS NOT NULL"""
 
+_REISSUED = f"""(
+    SELECT * FROM (SELECT *, {PICKUP_MONTH} AS pickup_month FROM {TYPED_RAW_TRIPS}) JOIN deliveries USING (file_id)
+    WHERE delivered_at IS NOT NULL AND pickup_month = date_trunc('month', file_month)
+    QUALIFY rank() OVER (PARTITION BY pickup_month ORDER BY delivered_at DESC, file_id DESC) = 1)"""
+
+REISSUE_DIFFERENCES_SQL = f"""
+WITH new AS (SELECT pickup_month, total_amount AS amount, {TRIP_LIST} FROM {_REISSUED}),
+old AS (SELECT {PICKUP_MONTH} AS pickup_month, {present("total_amount")} AS amount, {COMPARABLE_LIST} FROM trips),
+marked AS (
+    SELECT pickup_month, amount, 0 AS sign FROM (FROM new INTERSECT ALL FROM old)
+    UNION ALL SELECT pickup_month, amount, 1 FROM (FROM new EXCEPT ALL FROM old)
+    UNION ALL SELECT pickup_month, amount, -1 FROM (FROM old EXCEPT ALL FROM new))
+SELECT pickup_month, file_id, count(*) FILTER (sign = 0) AS unchanged_rows, count(*) FILTER (sign = 1) AS added_rows,
+       count(*) FILTER (sign = -1) AS dropped_rows, {money("amount * sign")}::DOUBLE AS amount_change
+FROM marked JOIN (SELECT DISTINCT pickup_month, file_id FROM {_REISSUED}) USING (pickup_month) GROUP BY 1, 2"""
+
 REISSUED_MONTHS_SQL = f"""
-WITH reissued AS (
-    SELECT file_month AS pickup_month, file_id, total_amount
-    FROM {TYPED_RAW_TRIPS} JOIN deliveries USING (file_id)
-    WHERE delivered_at IS NOT NULL AND {PICKUP_MONTH} = file_month
-    QUALIFY rank() OVER (PARTITION BY file_month ORDER BY delivered_at DESC, file_id DESC) = 1),
+WITH reissued AS (SELECT pickup_month, file_id, total_amount FROM {_REISSUED}),
 untouched AS (
     SELECT * FROM (SELECT {PICKUP_MONTH} AS pickup_month, NULL::BIGINT AS file_id, total_amount FROM trips)
     ANTI JOIN reissued USING (pickup_month))

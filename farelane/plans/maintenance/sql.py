@@ -22,6 +22,9 @@ EXTENDED_TABLE_PROFILE_SQL = " UNION ALL ".join(
 
 TRIP_FEATURES_SQL = f"SELECT trip_id, {FEATURES} FROM trips"
 
+MONTHLY_TOTALS_SQL = f"""
+SELECT {PICKUP_MONTH} AS pickup_month, count(*) AS row_count, {money()}::DOUBLE AS total_amount FROM trips GROUP BY 1"""
+
 MERGED_TRIPS_SQL = f"SELECT trip_id, {TRIP_LIST} FROM {CORRECTED_TRIPS}"
 
 REFRESHED_MONTHS_SQL = f"""

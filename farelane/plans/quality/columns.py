@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampNTZType
 
-from farelane.functions.values import nan_to_null
+from farelane.functions.values import nan_to_null, sum_where
 from farelane.plans.trips import with_pickup_month
 from farelane.schema import TRIP_COLUMNS
 from farelane.sources.files import read_dataset
@@ -32,7 +32,7 @@ def profile_values(df: DataFrame, columns: Sequence[str], by: Sequence[str]) ->
     profiles = counted.groupBy(*by, "position").agg(
         F.lit(list(columns))[F.col("position")].alias("column_name"),
         F.sum("count").alias("row_count"),
-        F.sum(F.when(missing, F.col("count")).otherwise(0)).alias("missing_rows"),
+        sum_where(missing, "count").alias("missing_rows"),
         F.count_if(~missing).alias("distinct_values"),
         F.min("number").alias("min_value"),
         F.max("number").alias("max_value"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelane.functions.times import month_of
-from farelane.functions.values import is_missing, row_hash
+from farelane.functions.values import is_missing, row_hash, sum_where
 from farelane.operators.columns import as_rows, nans_to_nulls, union_all
 from farelane.plans.trips import standard_names, with_pickup_month
 from farelane.schema import TRIP_SCHEMA
@@ -40,7 +40,7 @@ def check_files(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
     logged = deliveries.select("file_id", month_of("file_month").alias("file_month"))
     is_logged = F.col("file_month").isNotNull()
-    outside = F.sum(F.when(F.col("pickup_month") != F.col("file_month"), F.col("row_count")).otherwise(0))
+    outside = sum_where(F.col("pickup_month") != F.col("file_month"), "row_count")
     files = months.join(logged, "file_id", "full").groupBy("file_id", "file_month").agg(
         is_logged.alias("is_logged"),
         F.zeroifnull(F.sum("row_count")).alias("row_count"),

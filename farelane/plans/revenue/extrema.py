@@ -9,7 +9,7 @@ from farelane.operators.columns import as_rows, decimals_to_doubles
 from farelane.operators.outliers import fence_limits, is_below, is_inside
 from farelane.operators.quantiles import QUARTILES
 from farelane.operators.ranking import top_per_group
-from farelane.operators.series import daily_total, extremum_kind, series_window, with_extrema
+from farelane.operators.series import daily_total, extremum_kind, peaks, series_window, troughs, with_extrema
 from farelane.sources.files import read_dataset
 from farelane.workspace import pin
 
@@ -82,6 +82,18 @@ def unusual_days(daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return unusual.select(*by, "pickup_date", "total_amount", median.alias("median_amount"), side.alias("side"))
 
 
+def revenue_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every day that earned more than both its neighbours, with its trips and revenue."""
+    daily = daily_total(read_dataset(spark, data_dir, "trips"))
+    return decimals_to_doubles(peaks(daily, "total_amount", "pickup_date"))
+
+
+def revenue_troughs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every day that earned less than both its neighbours, with its trips and revenue."""
+    daily = daily_total(read_dataset(spark, data_dir, "trips"))
+    return decimals_to_doubles(troughs(daily, "total_amount", "pickup_date"))
+
+
 def major_revenue_extrema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the ten sharpest revenue peaks and troughs, for annotating a long series."""
     return sharpest_extrema(read_dataset(spark, data_dir, "trips"))

@@ -22,6 +22,10 @@ SELECT {TREND_LIST},
        (CASE WHEN is_peak THEN revenue + 100 WHEN is_trough THEN revenue - 100 END)::DOUBLE AS label_value
 FROM {trend(daily())} ORDER BY pickup_date"""
 
+PEAKS_SQL = f"SELECT pickup_date, trip_count, total_amount FROM {trend(daily())} WHERE is_peak"
+
+TROUGHS_SQL = f"SELECT pickup_date, trip_count, total_amount FROM {trend(daily())} WHERE is_trough"
+
 ZONE_TREND_SQL = f"SELECT pickup_location_id, {TREND_LIST} FROM {trend(_ZONE_DAYS, 'pickup_location_id')}"
 
 CLEANED_TREND_SQL = f"""

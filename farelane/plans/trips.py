@@ -17,6 +17,7 @@ from farelane.operators.outliers import (
     fit_fences,
     inside_all,
     remove_outliers,
+    value_counts,
 )
 from farelane.schema import CLEANING_COLUMNS, OUTLIER_COLUMNS, STANDARD_NAMES, TIME_COLUMNS, TRIP_SCHEMA
 
@@ -52,7 +53,7 @@ def complete_trips(trips: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def trip_fences(trips: DataFrame, k: float = FENCE_MULTIPLIER) -> list[Fences]:
     """The table-wide fences for distance and then for fare."""
-    return fit_fences(complete_trips(trips), OUTLIER_COLUMNS, k)
+    return fit_fences(value_counts(complete_trips(trips), OUTLIER_COLUMNS), OUTLIER_COLUMNS, k)
 
 
 def with_features(trips: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
-"""Spark sessions for the command line, and scoped changes to a session's settings."""
+"""The Spark session of the command line."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -20,19 +19,3 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Return a session with the recommended settings. Results do not depend on them."""
     builder = SparkSession.builder.appName("farelane").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
-
-
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply runtime settings inside a ``with`` block and restore the earlier ones afterwards."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

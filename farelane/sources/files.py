@@ -50,7 +50,9 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read an export with its declared schema. A wrong header or a malformed line fails the job."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS, mode="FAILFAST", enforceSchema=False).csv(path)
+    # With a null marker that never occurs, an empty field is still null but a quoted one is empty text.
+    strict = {"mode": "FAILFAST", "enforceSchema": False, "nullValue": "\0"}
+    return spark.read.schema(schema).options(**CSV_OPTIONS, **strict).csv(path)
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:

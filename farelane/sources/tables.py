@@ -128,11 +128,12 @@ def set_table_property(spark: SparkSession, name: str, key: str, value: str) ->
 
 
 def column_definitions(fields: Iterable[StructField]) -> str:
-    """Columns as in ``CREATE TABLE``; text of limited length is a ``VARCHAR``."""
-    return ", ".join(f"{sql_name(field.name)} {_column_type(field)}" for field in fields)
+    """Columns as in ``CREATE TABLE``."""
+    return ", ".join(f"{sql_name(field.name)} {column_type(field)}" for field in fields)
 
 
-def _column_type(field: StructField) -> str:
+def column_type(field: StructField) -> str:
+    """The SQL type of a column; text of limited length is a ``VARCHAR``."""
     limit = field.metadata.get(MAX_LENGTH)
     return f"VARCHAR({limit})" if limit else field.dataType.simpleString()
 

@@ -1,19 +1,20 @@
 """Cleaning trips as they arrive, against fixed fences or against fences that follow the stream."""
 
 from dataclasses import astuple, dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farelane.functions.times import week_of
-from farelane.operators.joins import join_lookup
-from farelane.operators.outliers import Fences, iqr_fences, is_inside
+from farelane.operators.columns import literal_table
+from farelane.operators.outliers import Fences, fit_group_fences, inside_group_fences, limit_names
 from farelane.plans.trips import clean_within, complete_trips, trip_fences, typed_trips, with_features
 from farelane.schema import OUTLIER_COLUMNS, RAW_TRIP_SCHEMA
 from farelane.sources.files import read_dataset
 from farelane.sources.tables import read_table, replace_table, table_exists
-from farelane.streaming.runner import StreamRun, earlier_batches, stream_dataset, write_batch
+from farelane.streaming.runner import MICRO_BATCH, StreamRun, stream_dataset, write_batch
 from farelane.workspace import Workspace
 
 # Running fences look at a trip's own week and the weeks before it, this many in all.
@@ -35,7 +36,7 @@ def stored_fences(history: DataFrame, table: str) -> list[Fences]:
     spark = history.sparkSession
     if not table_exists(spark, table):
         rows = [(*astuple(step), number) for number, step in enumerate(trip_fences(history))]
-        replace_table(spark.createDataFrame(rows, _FENCE_SCHEMA), table)
+        replace_table(literal_table(spark, rows, _FENCE_SCHEMA), table)
     return [Fences(*row[:-1]) for row in sorted(read_table(spark, table).collect(), key=lambda row: row.pass_no)]
 
 
@@ -57,14 +58,17 @@ def start_cleaning_with_running_fences(
     """
     arriving = complete_trips(typed_trips(raw, keep=["file_id"]), ["file_id"])
     arriving = arriving.withColumn("pickup_week", week_of("pickup_datetime"))
-    limits = {f"{column}_{end}": F.lit(0.0) for column in OUTLIER_COLUMNS for end in ("lower", "upper")}
+    limits = {name: F.lit(0.0) for column in OUTLIER_COLUMNS for name in limit_names(column)}
     run.claim_batched(raw.sparkSession, tables.counts, _weekly_counts(arriving).schema)
     run.claim_batched(raw.sparkSession, tables.cleaned, with_features(arriving).withColumns(limits).schema)
 
     def clean_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(_weekly_counts(batch), tables.counts, batch_id)
-        counts = earlier_batches(batch.sparkSession, tables.counts, batch_id + 1)
-        write_batch(with_features(_within_recent_fences(batch, counts, weeks)), tables.cleaned, batch_id)
+        counts = read_table(batch.sparkSession, tables.counts)
+        arrived = counts.where(F.col(MICRO_BATCH) == batch_id).select("pickup_week").distinct()
+        fences = _recent_fences(counts, [row.pickup_week for row in arrived.collect()], weeks)
+        survivors = inside_group_fences(batch, OUTLIER_COLUMNS, fences, ["pickup_week"])
+        write_batch(with_features(survivors), tables.cleaned, batch_id)
 
     return run.for_each_batch(arriving, clean_batch)
 
@@ -91,15 +95,13 @@ def _weekly_counts(trips: DataFrame) -> DataFrame:
     return trips.groupBy("pickup_week", *OUTLIER_COLUMNS).count()
 
 
-def _within_recent_fences(trips: DataFrame, counts: DataFrame, weeks: int) -> DataFrame:
-    """The trips inside the fences that the counts of the last ``weeks`` weeks give for their own week."""
-    judged_weeks = [row.pickup_week for row in trips.select("pickup_week").distinct().collect()]
+def _recent_fences(counts: DataFrame, judged_weeks: list[date], weeks: int) -> list[DataFrame]:
+    """For each of the judged weeks, the fences from the counts of the ``weeks`` weeks that end with it."""
     informed = F.sequence("pickup_week", F.date_add("pickup_week", 7 * (weeks - 1)), F.expr("INTERVAL 7 DAYS"))
-    history = counts.withColumn("pickup_week", F.explode(informed)).where(F.col("pickup_week").isin(judged_weeks))
-    for column in OUTLIER_COLUMNS:
-        limits = (f"{column}_lower", f"{column}_upper")
-        fences = iqr_fences(history, column, by=["pickup_week"], weight="count")
-        fences = fences.select("pickup_week", "lower_fence", "upper_fence").toDF("pickup_week", *limits)
-        history = join_lookup(history, fences, ["pickup_week"]).where(is_inside(column, *limits))
-        trips = join_lookup(trips, fences, ["pickup_week"]).where(is_inside(column, *limits))
-    return trips
+    needed = {week - timedelta(weeks=back) for week in judged_weeks for back in range(weeks)}
+    history = (
+        counts.where(F.col("pickup_week").isin(needed))
+        .withColumn("pickup_week", F.explode(informed))
+        .where(F.col("pickup_week").isin(judged_weeks))
+    )
+    return fit_group_fences(history, OUTLIER_COLUMNS, ["pickup_week"])

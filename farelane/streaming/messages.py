@@ -4,7 +4,8 @@ A message may be resent at any time, so each micro-batch is checked against the
 that earlier ones wrote. Copies are merged before the shuffle, which streaming state cannot do.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
-from farelane.functions.messages import has_value, json_field, json_object, typed_value
+from farelane.functions.messages import has_value, is_json_object, json_fields, typed_value
 from farelane.functions.money import exact_sum
 from farelane.functions.times import date_of, hour_start
 from farelane.functions.values import any_of
@@ -46,13 +47,14 @@ def parse_messages(messages: DataFrame, columns: Sequence[str] = TRIP_COLUMNS) -
     A payload is ``malformed`` unless it is one complete JSON object, and ``invalid`` if one of the
     columns holds a value of the wrong kind. Absent fields are null, and unknown ones are ignored.
     """
-    documents = with_computed_once(messages, {"_document": json_object("payload")})
-    items = documents.withColumns({f"_item_{name}": json_field("_document", name) for name in columns})
-    typed = with_computed_once(items, {name: typed_value(f"_item_{name}", TRIP_SCHEMA[name]) for name in columns})
-    misfit = any_of(F.col(name).isNull() & has_value(f"_item_{name}") for name in columns)
-    status = F.when(F.col("_document").isNull(), MALFORMED).when(misfit, INVALID).otherwise(LOADED)
+    fields, document = [TRIP_SCHEMA[name] for name in columns], F.col("_document")
+    parsed = with_computed_once(messages, {"_document": json_fields("payload", fields)})
+    typed = with_computed_once(parsed, {field.name: typed_value(document, field) for field in fields})
+    misfit = any_of(F.col(field.name).isNull() & has_value(document, field) for field in fields)
+    status = F.when(document.isNotNull() & ~misfit, LOADED).when(is_json_object("payload"), INVALID)
+    judged = with_computed_once(typed, {"status": status.otherwise(MALFORMED)})
     values = [F.when(F.col("status") == LOADED, F.col(name)).alias(name) for name in columns]
-    return typed.withColumn("status", status).select(*messages.columns, "status", *values)
+    return judged.select(*messages.columns, "status", *values)
 
 
 def start_loading_messages(messages: DataFrame, table: str, quarantine: str, run: StreamRun) -> StreamingQuery:
@@ -61,14 +63,16 @@ def start_loading_messages(messages: DataFrame, table: str, quarantine: str, run
     quarantine_schema = StructType([*MESSAGE_SCHEMA, StructField("status", StringType())])
     run.claim_batched(messages.sparkSession, table, trip_schema)
     run.claim_batched(messages.sparkSession, quarantine, quarantine_schema)
+    is_loaded = F.col("status") == LOADED
+    # Only the payloads that the quarantine needs go through the shuffle.
+    parsed = parse_messages(messages).withColumn("payload", F.when(~is_loaded, F.col("payload")))
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(parse_messages(_first_receipts(batch, batch_id, [table, quarantine]))) as parsed:
-            is_loaded = F.col("status") == LOADED
-            write_batch(parsed.where(is_loaded).select(*trip_schema.names), table, batch_id)
-            write_batch(parsed.where(~is_loaded).select(*quarantine_schema.names), quarantine, batch_id)
+        with _first_receipts(batch, batch_id, [table, quarantine]) as fresh:
+            write_batch(fresh.where(is_loaded).select(*trip_schema.names), table, batch_id)
+            write_batch(fresh.where(~is_loaded).select(*quarantine_schema.names), quarantine, batch_id)
 
-    return run.for_each_batch(messages, load_batch)
+    return run.for_each_batch(parsed, load_batch)
 
 
 def start_daily_close(messages: DataFrame, tables: DailyCloseTables, run: StreamRun) -> StreamingQuery:
@@ -82,7 +86,7 @@ def start_daily_close(messages: DataFrame, tables: DailyCloseTables, run: Stream
     run.claim(spark, tables.daily, _daily_totals(bookings, 0).schema)
 
     def book_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(_bookings(_first_receipts(batch, batch_id, [tables.on_time, tables.adjustments]))) as booked:
+        with _first_receipts(batch, batch_id, [tables.on_time, tables.adjustments]) as booked:
             write_batch(booked.where("NOT is_late"), tables.on_time, batch_id)
             write_batch(booked.where("is_late"), tables.adjustments, batch_id)
             stored = read_table(batch.sparkSession, tables.daily)
@@ -91,7 +95,7 @@ def start_daily_close(messages: DataFrame, tables: DailyCloseTables, run: Stream
                 sums = [F.sum(name).alias(name) for name in _CLOSE_TOTALS]
                 replace_table(days.agg(*sums, F.max(MICRO_BATCH).alias(MICRO_BATCH)), tables.daily)
 
-    return run.for_each_batch(messages, book_batch)
+    return run.for_each_batch(bookings, book_batch)
 
 
 def stream_ingest_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,15 +118,16 @@ def stream_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_to_doubles(read_table(spark, tables.daily, ["pickup_date", *_CLOSE_TOTALS]))
 
 
-def _first_receipts(batch: DataFrame, batch_id: int, tables: Sequence[str]) -> DataFrame:
-    """One copy of each message that no earlier micro-batch wrote to ``tables``."""
-    different = batch.select(*MESSAGE_SCHEMA.names).distinct()
-    if batch_id == 0:
-        return different
-    # The bounds let the scans skip the files whose ids are all far from this batch's.
-    low, high = batch.agg(F.min("message_id"), F.max("message_id")).first()
+@contextmanager
+def _first_receipts(batch: DataFrame, batch_id: int, tables: Sequence[str]) -> Iterator[DataFrame]:
+    """One cached copy of each message that no earlier micro-batch wrote to ``tables``."""
     seen = union_all([earlier_batches(batch.sparkSession, table, batch_id).select("message_id") for table in tables])
-    return different.join(seen.where(F.col("message_id").between(low, high)), "message_id", "left_anti")
+    with cached(batch.distinct()) as different:
+        # The bounds let the scans skip the files whose ids are all far from this batch's.
+        low, high = different.agg(F.min("message_id"), F.max("message_id")).first()
+        nearby = seen.where(F.col("message_id").between(low, high))
+        with cached(different.join(nearby, "message_id", "left_anti")) as fresh:
+            yield fresh
 
 
 def _bookings(messages: DataFrame) -> DataFrame:

@@ -40,9 +40,12 @@ LEFT JOIN zones ON pulocationid = location_id GROUP BY 1, 2"""
 
 CORRECTED_TRIPS_SQL = f"SELECT trip_id, change_id, {TRIP_LIST} FROM {CORRECTED_TRIPS}"
 
-_DOCUMENTS = """(
+# DuckDB also accepts trailing commas, NaN and Infinity, which are not JSON.
+_DOCUMENTS = r"""(
     SELECT message_id, received_at,
-           CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'OBJECT' THEN payload END END AS document
+           CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{')
+                 AND NOT regexp_matches(regexp_replace(payload, '"(\\.|[^"\\])*"', '0', 'g'), '(?i),\s*[}\]]|nan|inf')
+                THEN payload END AS document
     FROM (SELECT DISTINCT * FROM trip_messages))"""
 
 

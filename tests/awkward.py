@@ -77,6 +77,18 @@ _ODD_PAYLOADS = [
     '{"fare_amount": 12, "extra": 1e-2, "tip_amount": 123456789012345678901234567890}',
     '{"fare_amount": "12"}',
     '{"fare_amount": "NaN"}',
+    '{"fare_amount": NaN}',
+    '{"fare_amount": ""}',
+    '{"fare_amount": [1], "extra": 1',
+    '{"fare_amount": {"a": [1]}, "extra": 1}',
+    '{"vendor_id": 1,}',
+    '{"note": "raw\nline break"}',
+    '{"_seal": {}, "error": 1, "pair": 2, "store_and_fwd_flag": null}',
+    '{"store_and_fwd_flag": ""}',
+    '{"pickup_datetime": 5}',
+    '""',
+    '"text"',
+    "7",
     '{"store_and_fwd_flag": 1}',
     '{"store_and_fwd_flag": "🚕"}',
     '{"pickup_datetime": "2023-07-01"}',

@@ -1,7 +1,8 @@
 """Helpers that the tests share: data folders, made-up trips and comparisons with DuckDB."""
 
 import os
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from io import StringIO
 from pathlib import Path
@@ -83,6 +84,19 @@ def values_of(df: DataFrame, column: str) -> list:
     return [value for (value,) in rows_of(df, column)]
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply runtime settings inside a ``with`` block."""
+    earlier = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            spark.conf.set(key, value)
+
+
 def physical_plan(df: DataFrame) -> str:
     """The text of ``explain``, which shows the final plan once ``df`` has run."""
     with redirect_stdout(StringIO()) as printed:

@@ -34,6 +34,7 @@ def test_load_clean_and_trend_in_a_database(spark, raw_path):
         main(["clean", "--to-table", "cleaned", *connection], spark)
         main(["trend", "--to-table", "trend", *connection], spark)
         assert values_of(read_jdbc(spark, database, "cleaned"), "speed") == [12, 12, None]
+        assert values_of(read_jdbc(spark, database, "trips"), "speed") == [None] * 4
         assert values_of(read_jdbc(spark, database, "trend"), "label") == ["Peak: $20.00", None, None]
 
 

@@ -22,8 +22,7 @@ from farelane.operators.profile import shape
 from farelane.operators.ranking import preview
 from farelane.operators.sampling import stratified_sample
 from farelane.schema import TRIP_COLUMNS, TRIP_SCHEMA
-from farelane.session import session_settings
-from tests.support import INF, NAN, frame, physical_plan, rows_of, values_of
+from tests.support import INF, NAN, frame, physical_plan, rows_of, session_settings, values_of
 
 
 def test_names_are_lowered_and_renamed_but_not_trimmed(spark):

@@ -7,6 +7,7 @@ import pytest
 from farelane.operators.changes import ChangeCounts
 from farelane.plans.maintenance.corrections import merge_changes, reclean_touched_months, store_cleaned_months
 from farelane.plans.maintenance.features import fill_features
+from farelane.plans.maintenance.layout import compact_by_month
 from farelane.plans.maintenance.repairs import pair_refunds
 from farelane.plans.revenue.trend import labelled_trend, table_trend
 from farelane.plans.revenue.updates import fold_into_trend, store_trend
@@ -55,6 +56,16 @@ def test_recleaning_rewrites_touched_months_and_removes_emptied_ones(spark, work
     assert untouched and january_files(spark, table) == untouched
 
 
+def test_compacting_some_months_merges_their_files_only(spark, workspace):
+    table, trips = workspace.table("trips"), with_pickup_month(trips_frame(spark, THREE_MONTHS * 8))
+    replace_table(trips.repartition(4), table, ["pickup_month"])
+    files = len(read_table(spark, table).inputFiles()) - len(january_files(spark, table))
+    assert len(january_files(spark, table)) > 1
+    compact_by_month(spark, table, [date(2023, 1, 1)])
+    assert (len(january_files(spark, table)), len(read_table(spark, table).inputFiles())) == (1, files + 1)
+    assert rows_of(read_table(spark, table)) == rows_of(trips)
+
+
 def test_filling_features_twice_changes_nothing_else(spark, workspace):
     table, trips = workspace.table("trips"), trips_frame(spark, [trip("2023-01-07 23:00"), trip(None)])
     replace_table(trips, table)
