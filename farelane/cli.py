@@ -92,7 +92,7 @@ def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--table", required=True, help="the trip table")
     common.add_argument("--master", help="the Spark master, unless spark-submit names one")
-    common.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    common.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting as KEY=VALUE")
 
     files = argparse.ArgumentParser(add_help=False)
     files.add_argument("paths", nargs="+", help="Parquet files, folders or globs")

@@ -43,7 +43,7 @@ def with_estimated_distance(trips: DataFrame, training: DataFrame) -> DataFrame:
     estimated, guesses = _with_bands(trips), []
     for grouping in _GROUPINGS:
         guesses.append(f"guess_{len(guesses)}")
-        trusted = groups.where((F.col("grouping") == _grouping_id(grouping, keys)) & (F.col("trips") >= MIN_GROUP_TRIPS))
+        trusted = groups.where(F.col("grouping") == _grouping_id(grouping, keys)).where(f"trips >= {MIN_GROUP_TRIPS}")
         lookup = trusted.select(*grouping, F.col("log_miles").alias(guesses[-1])).dropna()
         estimated = join_lookup(estimated, lookup, grouping)
     estimate = F.exp(F.coalesce(*guesses, F.lit(overall or 0.0)))
@@ -68,7 +68,8 @@ def impute_trip_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_bands(trips: DataFrame) -> DataFrame:
-    return trips.withColumns({"fare_band": log_band("fare_amount", 8), "duration_band": log_band(duration_minutes(), 4)})
+    bands = {"fare_band": log_band("fare_amount", 8), "duration_band": log_band(duration_minutes(), 4)}
+    return trips.withColumns(bands)
 
 
 def _grouping_id(grouping: tuple[str, ...], keys: list[str]) -> int:

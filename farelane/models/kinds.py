@@ -32,7 +32,8 @@ def find_kinds(rides: DataFrame, k: int = KINDS) -> Clustering:
     """
     standardized = _standardized(rides)
     grid = [F.floor(F.col(name) * _CELLS_PER_DEVIATION).alias(f"cell_{name}") for name in _STANDARDIZED]
-    cells = standardized.groupBy(*grid).agg(F.count("*").alias("rides"), *(F.avg(name).alias(name) for name in _STANDARDIZED))
+    middle = [F.avg(name).alias(name) for name in _STANDARDIZED]
+    cells = standardized.groupBy(*grid).agg(F.count("*").alias("rides"), *middle)
     found = k_means(pin(cells.select("rides", *_STANDARDIZED)), _STANDARDIZED, "rides", k)
     assigned = standardized.withColumn("nearest", nearest_centre(_STANDARDIZED, found))
     means = [F.avg(name).alias(name) for name in MEASURES]

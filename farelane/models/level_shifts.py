@@ -35,7 +35,7 @@ def decompose_revenue(daily: DataFrame) -> DataFrame:
     ``day_kind`` is ``ordinary``, ``one_off`` or ``stray``; stray dates have no parts. ``level_shift`` is
     the relative change of level on the first date of a new level, and null on all others.
     """
-    days = decimals_to_doubles(daily.select("pickup_date", "total_amount")).withColumn("day", F.unix_date("pickup_date"))
+    days = decimals_to_doubles(daily.select("pickup_date", "total_amount", F.unix_date("pickup_date").alias("day")))
     is_dense = F.count("*").over(_days(-LEVEL_REACH, LEVEL_REACH)) >= MIN_NEARBY_DATES
     days = days.withColumn("amount", F.when(is_dense, F.col("total_amount")))
     days = days.transform(_with_weekday_factor).transform(_with_steady_amount).transform(_with_level_shift)

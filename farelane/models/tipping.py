@@ -17,12 +17,13 @@ CARD_PAYMENT = 1
 # The inverse of the variance that an effect on the log odds is expected to have.
 _PRIOR_PRECISION = 5.0
 _MAX_ITERATIONS = 30
+_TOLERANCE = 1e-4
 
 
 def card_payments(trips: DataFrame) -> DataFrame:
     """The trips that were paid by card and not refunded, with ``tipped``."""
     known = drop_incomplete(trips, ["pickup_datetime", "fare_amount", "tip_amount"])
-    paid = known.where((F.col("payment_type") == CARD_PAYMENT) & (F.col("fare_amount") > 0) & (F.col("tip_amount") >= 0))
+    paid = known.where(F.col("payment_type") == CARD_PAYMENT).where("fare_amount > 0 AND tip_amount >= 0")
     return paid.withColumn("tipped", F.col("tip_amount") > 0)
 
 
@@ -34,7 +35,11 @@ def train_tipping_model(payments: DataFrame, path: str) -> PipelineModel:
     if not trip_count:
         raise ValueError("There are no card payments to learn from")
     regression = LogisticRegression(
-        weightCol="count", regParam=_PRIOR_PRECISION / trip_count, standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-4
+        weightCol="count",
+        regParam=_PRIOR_PRECISION / trip_count,
+        standardization=False,
+        maxIter=_MAX_ITERATIONS,
+        tol=_TOLERANCE,
     )
     return fit_effects(cells, list(inputs), regression, path)
 

@@ -47,7 +47,8 @@ def literal_table(spark: SparkSession, rows: Sequence[Sequence[object]], schema:
     """A few computed values as a table. Unlike ``createDataFrame``, this starts no Python workers."""
     fields = StructType.fromDDL(schema)
     records = [
-        {field.name: F.lit(value).cast(field.dataType) for field, value in zip(fields, row, strict=True)} for row in rows
+        {field.name: F.lit(value).cast(field.dataType) for field, value in zip(fields, row, strict=True)}
+        for row in rows
     ]
     return spark.range(1, numPartitions=1).select(as_rows(records))
 

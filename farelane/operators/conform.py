@@ -34,7 +34,9 @@ def conform(df: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> Data
 def first_misfit(df: DataFrame, schema: StructType) -> Column:
     """The name of the first column of ``schema`` whose value does not fit; null if all do."""
     conversions = {field.name: _convert(df, field) for field in schema}
-    misfits = [F.when(given & value.isNull(), name) for name, (value, given) in conversions.items() if given is not None]
+    misfits = [
+        F.when(given & value.isNull(), name) for name, (value, given) in conversions.items() if given is not None
+    ]
     return F.coalesce(*misfits, F.lit(None).cast("string"))
 
 

@@ -24,7 +24,9 @@ def first_copies(df: DataFrame, key: str) -> DataFrame:
         F.min_by(nan_mask, key).alias("_nan_mask"),
     )
     nan = F.expr("float('NaN')")
-    restored = {name: F.when(F.expr(f"_nan_mask & {bit} != 0"), nan).otherwise(as_column(name)) for name, bit in bits.items()}
+    restored = {
+        name: F.when(F.expr(f"_nan_mask & {bit} != 0"), nan).otherwise(as_column(name)) for name, bit in bits.items()
+    }
     return sets.withColumns(restored).select(*df.columns, f"last_{key}", "copies")
 
 

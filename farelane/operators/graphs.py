@@ -31,7 +31,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tole
         later = mass
         for _ in range(_STEPS_PER_CHECKPOINT):
             walked = moves.join(later, F.col("source").eqNullSafe(F.col("node")))
-            later = walked.groupBy(F.col("target").alias("node")).agg(F.sum(F.col("mass") * F.col("chance")).alias("mass"))
+            later = walked.groupBy(F.col("target").alias("node")).agg(F.expr("sum(mass * chance) AS mass"))
         compared = join_null_safe(later, mass.selectExpr("node", "mass AS earlier"), ["node"])
         mass, change = pin_and_measure(compared, F.sum(F.abs(F.col("mass") - F.col("earlier"))))
         mass = mass.drop("earlier")
@@ -49,9 +49,10 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     paths, improved = pin_and_measure(edges.selectExpr("source", "target", "length", "true AS improved"), F.count("*"))
     while improved:
         # The join yields far more rows than it reads, so its parallelism must not follow the input's size.
-        heads = paths.where("improved").selectExpr("source", "target AS via", "length AS head").repartition(tasks, "source")
+        heads = paths.where("improved").repartition(tasks, "source").toDF("source", "via", "head", "improved")
         tails = broadcast_if_small(paths.selectExpr("source AS via", "target", "length AS tail"))
-        extended = heads.join(tails, "via").where("source != target").selectExpr("source", "target", "head + tail AS length")
+        chains = heads.join(tails, "via").where("source != target")
+        extended = chains.selectExpr("source", "target", "head + tail AS length")
         known = paths.selectExpr("source", "target", "length", "length AS known")
         best = (
             known.unionByName(extended, allowMissingColumns=True)

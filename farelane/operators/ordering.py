@@ -23,7 +23,7 @@ _SAMPLES_PER_RANGE = 20
 
 
 def key_cuts(df: DataFrame, key: str) -> list[float]:
-    """Fewer than ``MAX_RANGES`` points that split a numeric or time ``key`` evenly; none if one range holds all rows."""
+    """Fewer than ``MAX_RANGES`` points that split a numeric or time ``key`` evenly; none for few rows."""
     rows = df.count()
     ranges = min(math.ceil(rows / ROWS_PER_RANGE), MAX_RANGES)
     if ranges <= 1:

@@ -44,7 +44,12 @@ def fill_calendar(daily: DataFrame, date: str = "pickup_date", by: Sequence[str]
 
 
 def moving_average(
-    df: DataFrame, value: str, order: str, window: int = MOVING_AVERAGE_ROWS, min_periods: int = 1, by: Sequence[str] = ()
+    df: DataFrame,
+    value: str,
+    order: str,
+    window: int = MOVING_AVERAGE_ROWS,
+    min_periods: int = 1,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``moving_avg`` over the last ``window`` rows; null with fewer than ``min_periods`` values."""
     if not 1 <= min_periods <= window:

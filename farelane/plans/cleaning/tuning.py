@@ -10,10 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions.money import exact_sum
-from farelane.functions.values import double_literal
+from farelane.functions.values import double_literal, sum_where
 from farelane.operators.columns import as_rows, literal_table
 from farelane.operators.joins import join_lookup
-from farelane.operators.outliers import Fences, fence_limits, fit_fences, inside_all, iqr_fences, is_inside
+from farelane.operators.outliers import (
+    Fences,
+    fence_limits,
+    fit_fences,
+    inside_all,
+    iqr_fences,
+    is_inside,
+    value_counts,
+)
 from farelane.plans.trips import clean_within, complete_trips
 from farelane.schema import OUTLIER_COLUMNS
 from farelane.sources.files import read_dataset

@@ -67,7 +67,8 @@ class DeliveryLoader:
             .groupBy("file_id")
             .agg(F.count("*").alias("row_count"), exact_sum("total_amount").cast("double").alias("total_amount"))
         )
-        ordered = self._delivered.select("file_id", F.row_number().over(Window.orderBy(*_LOAD_ORDER)).alias("load_order"))
+        load_order = F.row_number().over(Window.orderBy(*_LOAD_ORDER))
+        ordered = self._delivered.select("file_id", load_order.alias("load_order"))
         return ordered.join(totals, "file_id", "left").fillna(0, ["row_count", "total_amount"])
 
 

@@ -44,7 +44,8 @@ def reload_months(raw: DataFrame, deliveries: DataFrame, table: str, set_aside:
     strays = reissued.where(~in_month).select(*FILED_TRIP_SCHEMA.names)
     ensure_table(raw.sparkSession, set_aside, FILED_TRIP_SCHEMA, partition_by=["file_id"])
     replace_partitions(strays, set_aside, "file_id", file_of_month.values())
-    replace_partitions(reissued.where(in_month).select(*TRIP_COLUMNS, "pickup_month"), table, "pickup_month", file_of_month)
+    replacements = reissued.where(in_month).select(*TRIP_COLUMNS, "pickup_month")
+    replace_partitions(replacements, table, "pickup_month", file_of_month.keys())
     log.info("Reloaded %d months of %s", len(file_of_month), table)
     return winners.withColumnRenamed("file_month", "pickup_month")
 

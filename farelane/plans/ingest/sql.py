@@ -89,7 +89,7 @@ _LEGACY_VALUES = {name: typed_value(name) for name in TRIP_COLUMNS} | {
 
 LEGACY_TRIPS_SQL = f"""
 SELECT record_no, rejected_for,
-       {", ".join(f"CASE WHEN rejected_for IS NULL THEN {value} END AS {name}" for name, value in _LEGACY_VALUES.items())}
+       {", ".join(f"IF(rejected_for IS NULL, {value}, NULL) AS {name}" for name, value in _LEGACY_VALUES.items())}
 FROM (
     SELECT *, CASE WHEN {_overflows("vendor_id")} THEN 'vendor_id'
                    WHEN {_time_status("tpep_pickup_datetime")} = 'malformed' THEN 'pickup_datetime'

@@ -35,7 +35,8 @@ def count_violations(trips: DataFrame, zones: DataFrame, by: str = "vendor_id")
     checked = nans_to_nulls(trips).withColumn("seconds", seconds_between(*TIME_COLUMNS))
     listed = broadcast_if_small(zones.select("location_id"))
     for location in ROUTE_COLUMNS:
-        checked = checked.join(listed.toDF(f"listed_{location}"), F.col(location) == F.col(f"listed_{location}"), "left")
+        match = f"listed_{location}"
+        checked = checked.join(listed.toDF(match), F.col(location) == F.col(match), "left")
     rules = _rules()
     counts = [F.count_if(broken).alias(name) for name, broken in rules.items()]
     totals = checked.groupBy(by).agg(F.count("*").alias("trip_count"), *counts)

@@ -36,7 +36,9 @@ SCHEMA_DRIFT_SQL = " UNION ALL ".join(
     for source, key in (("raw_trips", "file_id"), ("legacy_trips", "record_no"))
 )
 
-_RAW_VALUES = ", ".join(present(raw) if raw == "ratecodeid" else trip_value(name, raw) for name, raw in RAW_NAMES.items())
+_RAW_VALUES = ", ".join(
+    present(raw) if raw == "ratecodeid" else trip_value(name, raw) for name, raw in RAW_NAMES.items()
+)
 
 FILE_CHECKS_SQL = f"""
 WITH files AS (

@@ -52,7 +52,7 @@ def monotone_runs(daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Split each daily series into its longest stretches that go only ``up``, ``down`` or stay ``flat``."""
     series = series_window("pickup_date", by)
     change = F.col("total_amount") - F.lag("total_amount").over(series)
-    steps = daily.select(*by, "pickup_date", F.lag("pickup_date").over(series).alias("from_date"), change.alias("change"))
+    steps = daily.withColumns({"from_date": F.lag("pickup_date").over(series), "change": change})
     direction = F.when(F.col("change") > 0, "up").when(F.col("change") < 0, "down").otherwise("flat")
     numbered = (
         steps.dropna(subset="from_date")

@@ -19,7 +19,7 @@ def daily_peak_load(trips: DataFrame) -> DataFrame:
     seconds = seconds_between("pickup_datetime", "dropoff_datetime")
     timed = trips.where((seconds > 0) & (seconds <= _LONGEST_TRIP_SECONDS))
     events = timed.selectExpr("stack(2, pickup_datetime, 1, dropoff_datetime, -1) AS (instant, step)")
-    instants = events.groupBy("instant").agg(F.sum("step").alias("step"), F.count_if(F.col("step") > 0).alias("pickups"))
+    instants = events.groupBy("instant").agg(F.sum("step").alias("step"), F.expr("count_if(step > 0) AS pickups"))
     load = running_total(instants, F.col("step"), "instant", "under_way", cuts=key_cuts(events, "instant"))
     busiest_first = F.struct((-F.col("under_way")).alias("negated"), "instant")
     days = load.where("pickups > 0").groupBy(date_of("instant").alias("pickup_date")).agg(

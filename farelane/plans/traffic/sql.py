@@ -20,7 +20,8 @@ SELECT time_of_day, is_weekend,
                            ORDER BY revenue DESC, pickup_location_id, dropoff_location_id))::INT AS route_rank,
        pickup_location_id, dropoff_location_id, trip_count, revenue::DOUBLE AS total_amount
 FROM (
-    SELECT time_of_day, is_weekend, pickup_location_id, dropoff_location_id, count(*) AS trip_count, {money()} AS revenue
+    SELECT time_of_day, is_weekend, pickup_location_id, dropoff_location_id,
+           count(*) AS trip_count, {money()} AS revenue
     FROM {cleaned()} WHERE pickup_location_id IS NOT NULL AND dropoff_location_id IS NOT NULL GROUP BY 1, 2, 3, 4)
 QUALIFY route_rank <= 10"""
 

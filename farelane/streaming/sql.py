@@ -34,7 +34,8 @@ COUNTED_TREND_SQL = f"SELECT {TREND_LIST}, trip_count FROM {trend(daily())}"
 
 DISTRICT_WINDOWS_SQL = f"""
 SELECT district, window_start, count(*) AS trip_count, {money()}::DOUBLE AS total_amount
-FROM (SELECT *, time_bucket(INTERVAL 15 MINUTE, tpep_pickup_datetime) - to_minutes(unnest([0, 15, 30, 45])) AS window_start
+FROM (SELECT *, time_bucket(INTERVAL 15 MINUTE, tpep_pickup_datetime)
+                - to_minutes(unnest([0, 15, 30, 45])) AS window_start
       FROM raw_trips WHERE tpep_pickup_datetime IS NOT NULL)
 LEFT JOIN zones ON pulocationid = location_id GROUP BY 1, 2"""
 
@@ -63,7 +64,9 @@ def _field(name: str) -> str:
     return f"CASE WHEN {kind} = 'VARCHAR' AND length({text}) <= 1 THEN {text} END"
 
 
-_MISFIT = " OR ".join(f"(json_type(document, '$.{name}') <> 'NULL' AND {_field(name)} IS NULL)" for name in TRIP_COLUMNS)
+_MISFIT = " OR ".join(
+    f"(json_type(document, '$.{name}') <> 'NULL' AND {_field(name)} IS NULL)" for name in TRIP_COLUMNS
+)
 
 MESSAGE_OUTCOMES_SQL = f"""
 SELECT message_id, status,

@@ -1,6 +1,7 @@
 """The cleaning job, its report and its variants."""
 
 from datetime import datetime
+from functools import reduce
 
 import pandas as pd
 import pytest
@@ -67,11 +68,12 @@ def test_text_times_are_parsed_before_cleaning(spark):
 def test_chunks_are_cut_before_anything_is_dropped_and_cleaned_alone(spark, awkward_dir, as_if_large):
     trips = pd.read_parquet(dataset_path(awkward_dir, "trips")).sort_values("trip_id", ignore_index=True)
     survivors = {
-        batch: chunk.dropna(subset=CLEANING_COLUMNS).pipe(without_outliers, "trip_distance").pipe(without_outliers, "fare_amount")
+        batch: reduce(without_outliers, OUTLIER_COLUMNS, chunk.dropna(subset=CLEANING_COLUMNS))
         for batch, chunk in trips.groupby(trips.index // 300)
     }
     report = run_cleaning(read_dataset(spark, awkward_dir, "trips"), key="trip_id", chunk_rows=300)
-    assert rows_of(report.cleaned, "batch_id", "trip_id") == [(n, id_) for n, kept in survivors.items() for id_ in kept.trip_id]
+    expected = [(batch, trip_id) for batch, kept in survivors.items() for trip_id in kept.trip_id]
+    assert rows_of(report.cleaned, "batch_id", "trip_id") == expected
     assert rows_of(report.chunk_audit, "batch_id", "rows_out") == [(n, len(kept)) for n, kept in survivors.items()]
 
 
@@ -97,7 +99,8 @@ def test_repeated_cleaning_agrees_with_a_loop_in_pandas(spark, workspace):
 
 
 def test_repeated_cleaning_of_nothing_reports_zeros(spark, workspace):
-    assert rows_of(clean_until_stable(trips_frame(spark, [trip(None)]), workspace.table("cleaned"))) == [(1, 0, 0, 0, 0)]
+    counts = clean_until_stable(trips_frame(spark, [trip(None)]), workspace.table("cleaned"))
+    assert rows_of(counts) == [(1, 0, 0, 0, 0)]
 
 
 def test_cleaning_reads_seven_columns_pushes_the_fences_down_and_does_not_shuffle(spark, awkward_dir):

@@ -48,7 +48,7 @@ def test_merge_and_backfill(spark, workspace):
     table, log = workspace.table("trips"), workspace.path("log")
     replace_table(trips_frame(spark, [trip(), trip()]), table)
     changes = [trip(minutes=20, change_id=n, trip_id=n, op=op) for n, op in ((1, "delete"), (3, "upsert"))]
-    frame(spark, [change | {"changed_at": datetime(2023, 2, 1)} for change in changes], CHANGE_SCHEMA).write.parquet(log)
+    frame(spark, [row | {"changed_at": datetime(2023, 2, 1)} for row in changes], CHANGE_SCHEMA).write.parquet(log)
     main(["backfill", "--table", table], spark)
     main(["merge", log, "--table", table], spark)
     assert rows_of(read_table(spark, table), "trip_id", "speed") == [(2, 12), (3, 6)]

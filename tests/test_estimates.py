@@ -4,7 +4,12 @@ import numpy as np
 import pytest
 
 from farelane.plans.estimates.distinct import approx_distinct_trips
-from farelane.plans.estimates.quartiles import MEASURES, approx_monthly_quartiles, approx_quartiles, clean_with_estimates
+from farelane.plans.estimates.quartiles import (
+    MEASURES,
+    approx_monthly_quartiles,
+    approx_quartiles,
+    clean_with_estimates,
+)
 from farelane.plans.estimates.sample import sample_cleaned_trips
 from farelane.plans.sql import FEATURES, PICKUP_DATE, PICKUP_MONTH, cleaned
 from farelane.schema import CLEANING_COLUMNS
@@ -61,7 +66,8 @@ def test_distinct_counts(spark, data_dir):
     month = "coalesce(date_trunc('month', tpep_pickup_datetime)::DATE::VARCHAR, 'None') AS month"
     months = dict(list(sql_frame(f"SELECT * EXCLUDE (file_id), {month} FROM raw_trips", data_dir).groupby("month")))
     estimates = approx_distinct_trips(spark, data_dir).collect()
-    assert {str(row.pickup_month): row.row_count for row in estimates} == {key: len(rows) for key, rows in months.items()}
+    row_counts = {key: len(rows) for key, rows in months.items()}
+    assert {str(row.pickup_month): row.row_count for row in estimates} == row_counts
     for row in estimates:
         rows = months[str(row.pickup_month)]
         routes = rows[["pulocationid", "dolocationid"]].dropna()

@@ -89,7 +89,13 @@ def test_money_is_summed_exactly(spark, amounts):
 
 @pytest.mark.parametrize(
     ("amounts", "total"),
-    [([], "0"), ([0.0000004] * 5, "0"), ([0.9999995], "1"), ([-2.0000015], "-2.000002"), ([4e15, 0.01], "4000000000000000.01")],
+    [
+        ([], "0"),
+        ([0.0000004] * 5, "0"),
+        ([0.9999995], "1"),
+        ([-2.0000015], "-2.000002"),
+        ([4e15, 0.01], "4000000000000000.01"),
+    ],
 )
 def test_each_amount_is_rounded_to_six_decimals_before_summing(spark, amounts, total):
     assert evaluate(spark, [(amount,) for amount in amounts], "x double", exact_sum("x")) == [Decimal(total)]

@@ -79,7 +79,8 @@ def test_overlapping_trips_are_inserted_once(spark, workspace, by_month):
 
 def test_each_delivered_file_is_loaded_once_across_a_stop(spark, workspace):
     raw = raw_frame(spark, [trip(file_id=file_id) for file_id in (1, 1, 2, 3, 4, 9)])
-    log = [(n, date(2023, 1, 1), day and datetime(2023, 2, day)) for n, day in ((1, 5), (2, 1), (3, 9), (4, None), (5, 9))]
+    delivery_days = {1: 5, 2: 1, 3: 9, 4: None, 5: 9}
+    log = [(file_id, date(2023, 1, 1), day and datetime(2023, 2, day)) for file_id, day in delivery_days.items()]
     table, ledger = workspace.table("trips"), workspace.table("ledger")
     loader = DeliveryLoader(raw, frame(spark, log, DELIVERY_SCHEMA), table, ledger)
     assert loader.pending(2) == [2, 1]
@@ -94,7 +95,8 @@ def test_each_delivered_file_is_loaded_once_across_a_stop(spark, workspace):
 def test_only_reissued_months_are_replaced_and_an_empty_file_wipes_nothing(spark, workspace):
     january, february = date(2023, 1, 1), date(2023, 2, 1)
     table, set_aside = workspace.table("trips"), workspace.table("set_aside")
-    history = frame(spark, [trip("2023-01-05", extra=1.0), trip("2023-02-05", extra=2.0), trip(None, extra=3.0)], TRIP_SCHEMA)
+    held = [trip("2023-01-05", extra=1.0), trip("2023-02-05", extra=2.0), trip(None, extra=3.0)]
+    history = frame(spark, held, TRIP_SCHEMA)
     replace_table(with_pickup_month(history), table, partition_by=["pickup_month"])
     untouched_files = {path for path in read_table(spark, table).inputFiles() if "2023-01" not in path}
     delivered = [(1, "2023-01-06", 4.0), (2, "2023-01-07", 5.0), (2, "2023-02-07", 6.0), (2, None, 7.0), (3, None, 8.0)]

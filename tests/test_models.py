@@ -71,7 +71,8 @@ def test_durations_are_predicted_for_missing_and_unseen_inputs(spark, workspace)
 
 def test_held_out_tips_are_ranked_and_calibrated(spark, data_dir):
     trips, scored = sql_frame("FROM trips", data_dir), predict_tipping(spark, data_dir).toPandas()
-    held_out = trips.query("payment_type == 1 and pickup_datetime >= '2023-03-01' and fare_amount > 0 and tip_amount >= 0")
+    payments = trips.query("payment_type == 1 and fare_amount > 0 and tip_amount >= 0")
+    held_out = payments[payments.pickup_datetime >= "2023-03-01"]
     assert sorted(scored.trip_id) == sorted(held_out.trip_id)
     tips, others = scored.tipped.sum(), (~scored.tipped).sum()
     area_under_curve = (scored.probability.rank()[scored.tipped].sum() - tips * (tips + 1) / 2) / (tips * others)
@@ -93,7 +94,8 @@ def test_unsound_distances_fall_back_on_the_route_and_then_on_all_trips(spark):
     sound = [trip(trip_distance=1.0)] * 3 + [trip(trip_distance=16.0, **long_ride)] * 3
     unsound = [trip(trip_distance=0.0), trip(None, trip_distance=NAN, fare_amount=None, dropoff_location_id=9), {}]
     trips = trips_frame(spark, sound + unsound)
-    repaired = rows_of(replace_unsound_distances(with_estimated_distance(trips, trips)), "trip_id", "trip_distance", "distance_imputed")
+    estimated = with_estimated_distance(trips, trips)
+    repaired = rows_of(replace_unsound_distances(estimated), "trip_id", "trip_distance", "distance_imputed")
     assert [row[1] for row in repaired] == pytest.approx([1, 1, 1, 16, 16, 16, 1, 16, 4])
     assert [row[2] for row in repaired] == [False] * 6 + [True] * 3
 
@@ -116,7 +118,8 @@ def test_fewer_different_rides_than_kinds_give_one_cluster_each(spark):
 
 
 def test_scores_are_squared_mahalanobis_distances(spark, awkward_dir):
-    measures = sql_frame(f"SELECT *, {FEATURES} FROM trips", awkward_dir).set_index("trip_id")[list(MEASURES)].sort_index()
+    trips = sql_frame(f"SELECT *, {FEATURES} FROM trips ORDER BY trip_id", awkward_dir)
+    measures = trips.set_index("trip_id")[list(MEASURES)]
     logarithms = np.log(measures[(np.isfinite(measures) & (measures > 0)).all(axis=1)])
     centred = (logarithms - logarithms.mean()).to_numpy()
     expected = (centred @ np.linalg.inv(logarithms.cov()) * centred).sum(axis=1)
@@ -146,7 +149,7 @@ def test_the_held_out_forecast_beats_the_moving_average(spark, data_dir):
 def test_the_forecast_follows_the_recent_level_and_ignores_the_future(spark):
     levels = np.array([100.0] * 210 + [200.0] * 70 + [9e9] * 7)
     forecast = forecast_revenue(daily_series(spark, levels, noise=0), FIRST_DAY + timedelta(days=280), days=7)
-    assert [amount for _, amount in rows_of(forecast, "pickup_date", "forecast_amount")] == pytest.approx(200 * WEEKLY_PATTERN)
+    np.testing.assert_allclose(forecast.orderBy("pickup_date").toPandas().forecast_amount, 200 * WEEKLY_PATTERN)
 
 
 def test_lasting_shifts_are_told_from_spells_one_offs_and_drift(spark):
@@ -167,4 +170,5 @@ def test_the_parts_of_revenue_add_up(spark, awkward_dir):
     days = revenue_level_shifts(spark, awkward_dir).toPandas()
     analysed = days[days.day_kind != "stray"]
     assert len(days) == len(sql_frame(f"FROM {daily()}", awkward_dir)) and len(analysed) > 350
-    np.testing.assert_allclose(analysed.trend + analysed.weekly_effect + analysed.remainder, analysed.total_amount, atol=1e-6)
+    parts = analysed.trend + analysed.weekly_effect + analysed.remainder
+    np.testing.assert_allclose(parts, analysed.total_amount, atol=1e-6)

@@ -19,13 +19,15 @@ def test_zone_ranks_solve_the_walks_equations(spark):
     np.add.at(counts, tuple(ends[:, (ends >= 0).all(axis=0)]), 1)
     followed = np.where(counts.any(axis=1, keepdims=True), counts, 1)
     followed /= followed.sum(axis=1, keepdims=True)
-    np.testing.assert_allclose(ranks.score, np.linalg.solve(np.eye(size) - 0.85 * followed.T, np.full(size, 0.15 / size)))
+    stationary = np.linalg.solve(np.eye(size) - 0.85 * followed.T, np.full(size, 0.15 / size))
+    np.testing.assert_allclose(ranks.score, stationary)
     assert ranks.pickups.tolist() == counts.sum(axis=1).tolist()
     assert ranks.dropoffs.tolist() == counts.sum(axis=0).tolist()
 
 
 def test_without_edges_all_nodes_rank_alike(spark):
-    ranks = page_rank(spark.range(4).toDF("node"), frame(spark, [], "source long, target long, weight long"), tolerance=0.01)
+    no_edges = frame(spark, [], "source long, target long, weight long")
+    ranks = page_rank(spark.range(4).toDF("node"), no_edges, tolerance=0.01)
     assert [score for _, score in rows_of(ranks)] == pytest.approx([0.25] * 4)
 
 

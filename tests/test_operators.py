@@ -64,7 +64,8 @@ def test_conforming_rounds_half_away_from_zero_and_fills_absent_columns(spark):
     [("rate_code_id double", 32767.5), ("rate_code_id double", INF), ("store_and_fwd_flag string", " N")],
 )
 def test_a_value_that_does_not_fit_fails_in_any_sql_mode(spark, column, value, ansi):
-    with session_settings(spark, {"spark.sql.ansi.enabled": ansi}), pytest.raises(SparkRuntimeException, match="not fit"):
+    mode = {"spark.sql.ansi.enabled": ansi}
+    with session_settings(spark, mode), pytest.raises(SparkRuntimeException, match="not fit"):
         conform(frame(spark, [(value,)], column), TRIP_SCHEMA).collect()
 
 
@@ -100,8 +101,9 @@ def test_running_totals_restart_in_each_group(spark, as_if_large):
 def test_a_lookup_is_broadcast_only_if_its_bytes_fit(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
     rows = spark.range(10)
-    assert "BroadcastHashJoin" in physical_plan(join_lookup(rows, frame(spark, [(1, "x")], "id long, s string"), ["id"]))
-    assert "Broadcast" not in physical_plan(join_lookup(rows, frame(spark, [(1, "x" * 999)], "id long, s string"), ["id"]))
+    short, long = (frame(spark, [(1, "x" * length)], "id long, s string") for length in (1, 999))
+    assert "BroadcastHashJoin" in physical_plan(join_lookup(rows, short, ["id"]))
+    assert "Broadcast" not in physical_plan(join_lookup(rows, long, ["id"]))
 
 
 def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, as_if_large):
@@ -126,7 +128,8 @@ def test_the_first_copy_keeps_its_own_missing_values(spark):
 
 def test_unseen_rows_come_once_and_nan_equals_null(spark):
     arriving = frame(spark, [(1, None), (2, 1.0), (2, 1.0), (None, None)], "a int, b double")
-    assert rows_of(unseen_rows(arriving, frame(spark, [(1, NAN), (9, 9.0)], "a int, b double"))) == [(2, 1), (None, None)]
+    held = frame(spark, [(1, NAN), (9, 9.0)], "a int, b double")
+    assert rows_of(unseen_rows(arriving, held)) == [(2, 1), (None, None)]
 
 
 def test_the_latest_change_wins_and_ties_go_to_the_greater_id(spark):
@@ -140,7 +143,8 @@ def test_the_latest_change_wins_and_ties_go_to_the_greater_id(spark):
         (5, 4, "upsert", early, "inserted"),
         (6, 5, "delete", early, None),
     ]
-    latest = latest_changes(frame(spark, log * 2, "change_id long, trip_id long, op string, changed_at timestamp_ntz, v string"))
+    schema = "change_id long, trip_id long, op string, changed_at timestamp_ntz, v string"
+    latest = latest_changes(frame(spark, log * 2, schema))
     rows = frame(spark, [(1, "old"), (2, "old"), (3, "old")], "trip_id long, v string")
     assert rows_of(apply_changes(rows, latest)) == [(1, "updated"), (3, "old"), (4, "inserted")]
     assert count_changes(rows, latest) == ChangeCounts(inserted=1, updated=1, deleted=1)

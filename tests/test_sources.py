@@ -35,7 +35,7 @@ def database(spark) -> Iterator[Database]:
 
 def failing_rows(spark):
     """Rows of which one task's share cannot be computed."""
-    return spark.range(0, 4, 1, 4).select(F.when(F.col("id") == 3, F.raise_error("broken")).otherwise(F.col("id")).alias("id"))
+    return spark.range(0, 4, 1, 4).selectExpr("IF(id = 3, raise_error('broken'), id) AS id")
 
 
 def test_scratch_space_lies_in_the_sessions_shared_folder(spark, workspace):

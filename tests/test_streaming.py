@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import date, datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -61,9 +62,14 @@ class Feed:
         self.deliver(rows[len(rows) // 2 :], replay)
 
 
-def test_files_that_land_during_a_stop_are_loaded_once(spark, workspace, awkward_dir, tmp_path):
+@pytest.fixture
+def new_feed(spark: SparkSession, tmp_path: Path) -> Callable[[StructType, Start], Feed]:
+    return partial(Feed, spark, tmp_path)
+
+
+def test_files_that_land_during_a_stop_are_loaded_once(spark, workspace, awkward_dir, new_feed):
     table = workspace.table("trips")
-    feed = Feed(spark, tmp_path, RAW_TRIP_SCHEMA, lambda raw, run: start_loading(raw, table, run))
+    feed = new_feed(RAW_TRIP_SCHEMA, lambda raw, run: start_loading(raw, table, run))
     feed.deliver_in_halves(awkward_dir, "raw_trips", replay=False)
     with pytest.raises(StreamingQueryException, match="does not fit column store_and_fwd_flag"):
         feed.deliver(raw_frame(spark, [trip(), trip(store_and_fwd_flag="No")]).toArrow())
@@ -77,28 +83,28 @@ def test_a_new_checkpoint_is_refused_for_a_filled_table(spark, workspace, tmp_pa
         start_loading(read_file_stream(spark, str(tmp_path), RAW_TRIP_SCHEMA), table, StreamRun(workspace.path("new")))
 
 
-def test_seen_trips_are_remembered(spark, workspace, awkward_dir, tmp_path):
+def test_seen_trips_are_remembered(spark, workspace, awkward_dir, new_feed):
     table = workspace.table("trips")
-    feed = Feed(spark, tmp_path, RAW_TRIP_SCHEMA, lambda raw, run: start_deduplicating(raw, table, run))
+    feed = new_feed(RAW_TRIP_SCHEMA, lambda raw, run: start_deduplicating(raw, table, run))
     feed.deliver_in_halves(awkward_dir, "raw_trips")
     assert_matches_sql(read_table(spark, table, TRIP_COLUMNS), sql.DIFFERENT_TRIPS_SQL, awkward_dir)
 
 
-def test_stored_fences_outlast_a_change_of_the_history(spark, workspace, awkward_dir, tmp_path):
+def test_stored_fences_outlast_a_change_of_the_history(spark, workspace, awkward_dir, new_feed):
     table, fences = workspace.table("cleaned"), workspace.table("fences")
     histories = iter([read_dataset(spark, awkward_dir, "trips"), trips_frame(spark, [trip(fare_amount=900.0)])])
-    feed = Feed(spark, tmp_path, RAW_TRIP_SCHEMA, lambda raw, run: start_cleaning(raw, next(histories), table, fences, run))
+    feed = new_feed(RAW_TRIP_SCHEMA, lambda raw, run: start_cleaning(raw, next(histories), table, fences, run))
     feed.deliver_in_halves(awkward_dir, "raw_trips", replay=False)
     assert_matches_sql(read_table(spark, table), sql.CLEANED_ARRIVALS_SQL, awkward_dir)
 
 
-def test_running_fences_remember_earlier_batches_and_follow_a_new_tariff(spark, workspace, tmp_path):
+def test_running_fences_remember_earlier_batches_and_follow_a_new_tariff(spark, workspace, new_feed):
     def week(number, fares):
         monday = date(2023, 1, 2) + timedelta(weeks=number)
         return [trip(monday.isoformat(), file_id=number, fare_amount=float(fare)) for fare in fares]
 
     tables = RunningFenceTables(workspace.table("cleaned"), workspace.table("counts"))
-    feed = Feed(spark, tmp_path, RAW_TRIP_SCHEMA, lambda raw, run: start_cleaning_with_running_fences(raw, tables, run, 2))
+    feed = new_feed(RAW_TRIP_SCHEMA, lambda raw, run: start_cleaning_with_running_fences(raw, tables, run, 2))
     feed.deliver(raw_frame(spark, week(0, [10, 11, 12] * 5 + [90]) + [trip(None)]).toArrow())
     feed.deliver(raw_frame(spark, week(1, [11, 30, 31]) + week(2, [30, 31, 32] * 2 + [11])).toArrow(), replay=True)
     kept = rows_of(read_table(spark, tables.cleaned), "file_id", "fare_amount")
@@ -106,9 +112,9 @@ def test_running_fences_remember_earlier_batches_and_follow_a_new_tariff(spark,
     assert sum(values_of(read_table(spark, tables.counts), "count")) == 26
 
 
-def test_resent_messages_are_loaded_or_quarantined_once(spark, workspace, awkward_dir, tmp_path):
+def test_resent_messages_are_loaded_or_quarantined_once(spark, workspace, awkward_dir, new_feed):
     table, quarantine = workspace.table("trips"), workspace.table("quarantine")
-    feed = Feed(spark, tmp_path, MESSAGE_SCHEMA, lambda feed, run: start_loading_messages(feed, table, quarantine, run))
+    feed = new_feed(MESSAGE_SCHEMA, lambda messages, run: start_loading_messages(messages, table, quarantine, run))
     feed.deliver_in_halves(awkward_dir, "trip_messages")
     loaded = f"SELECT * EXCLUDE (status) FROM ({sql.MESSAGE_OUTCOMES_SQL}) WHERE status = 'loaded'"
     assert_matches_sql(read_table(spark, table).drop(MICRO_BATCH), loaded, awkward_dir)
@@ -117,41 +123,43 @@ def test_resent_messages_are_loaded_or_quarantined_once(spark, workspace, awkwar
     assert_matches_sql(read_table(spark, quarantine).drop(MICRO_BATCH), others, awkward_dir)
 
 
-def test_messages_are_booked_once_and_late_ones_are_adjustments(spark, workspace, awkward_dir, tmp_path):
+def test_messages_are_booked_once_and_late_ones_are_adjustments(spark, workspace, awkward_dir, new_feed):
     tables = DailyCloseTables(workspace.table("daily"), workspace.table("on_time"), workspace.table("adjustments"))
-    feed = Feed(spark, tmp_path, MESSAGE_SCHEMA, lambda messages, run: start_daily_close(messages, tables, run))
+    feed = new_feed(MESSAGE_SCHEMA, lambda messages, run: start_daily_close(messages, tables, run))
     feed.deliver_in_halves(awkward_dir, "trip_messages")
     daily = decimals_to_doubles(read_table(spark, tables.daily).drop(MICRO_BATCH))
     assert_matches_sql(daily, sql.DAILY_CLOSE_SQL, awkward_dir)
     assert read_table(spark, tables.adjustments).count() == sum(values_of(daily, "late_trips")) > 0
 
 
-def test_late_trips_revise_the_trend(spark, workspace, awkward_dir, tmp_path):
+def test_late_trips_revise_the_trend(spark, workspace, awkward_dir, new_feed):
     table = workspace.table("trend")
-    feed = Feed(spark, tmp_path, TRIP_SCHEMA, lambda trips, run: start_revenue_trend(trips, table, run))
+    feed = new_feed(TRIP_SCHEMA, lambda trips, run: start_revenue_trend(trips, table, run))
     feed.deliver_in_halves(awkward_dir, "trips")
     assert_matches_sql(decimals_to_doubles(read_table(spark, table)), sql.COUNTED_TREND_SQL, awkward_dir)
 
 
-def test_late_trips_revise_their_windows(spark, workspace, awkward_dir, tmp_path):
+def test_late_trips_revise_their_windows(spark, workspace, awkward_dir, new_feed):
     table, zones = workspace.table("windows"), read_dataset(spark, awkward_dir, "zones")
-    feed = Feed(spark, tmp_path, RAW_TRIP_SCHEMA, lambda raw, run: start_district_windows(standard_names(raw), zones, table, run))
+    feed = new_feed(RAW_TRIP_SCHEMA, lambda raw, run: start_district_windows(standard_names(raw), zones, table, run))
     feed.deliver_in_halves(awkward_dir, "raw_trips")
     windows = decimals_to_doubles(read_table(spark, table).drop("window_month"))
     assert_matches_sql(windows, sql.DISTRICT_WINDOWS_SQL, awkward_dir)
 
 
-def test_an_older_change_neither_overrides_nor_revives(spark, workspace, tmp_path):
+def test_an_older_change_neither_overrides_nor_revives(spark, workspace, new_feed):
     def changes(*entries):
         rows = [
-            trip(f"2023-0{hour}-01", trip_id=trip_id, op=op, change_id=hour * 10 + trip_id, changed_at=datetime(2023, 9, 1, hour))
+            trip(f"2023-0{hour}-01", trip_id=trip_id, op=op, change_id=hour * 10 + trip_id)
+            | {"changed_at": datetime(2023, 9, 1, hour)}
             for trip_id, op, hour in entries
         ]
         return frame(spark, rows, CHANGE_SCHEMA).toArrow()
 
     table, ledger = workspace.table("trips"), workspace.table("ledger")
     replace_table(with_pickup_month(trips_frame(spark, [trip(), trip(None), trip()])), table, ["pickup_month"])
-    feed = Feed(spark, tmp_path, CHANGE_SCHEMA, lambda log, run: start_applying_changes(log, table, ledger, run))
+    feed = new_feed(CHANGE_SCHEMA, lambda log, run: start_applying_changes(log, table, ledger, run))
     feed.deliver(changes((1, "upsert", 5), (2, "delete", 5), (3, "delete", 5)))
     feed.deliver(changes((1, "delete", 4), (2, "upsert", 4), (3, "upsert", 6), (4, "review", 6)), replay=True)
-    assert rows_of(read_table(spark, table), "trip_id", "pickup_month") == [(1, date(2023, 5, 1)), (3, date(2023, 6, 1))]
+    months = rows_of(read_table(spark, table), "trip_id", "pickup_month")
+    assert months == [(1, date(2023, 5, 1)), (3, date(2023, 6, 1))]

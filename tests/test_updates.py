@@ -77,7 +77,8 @@ def test_filling_features_twice_changes_nothing_else(spark, workspace):
 
 def test_a_late_file_moves_the_peak_and_a_retry_adds_only_what_is_new(spark, workspace):
     table = workspace.table("trend")
-    store_trend(trips_frame(spark, [trip("2023-01-01"), trip("2023-01-02", total_amount=15.0), trip("2023-01-03")]), table)
+    history = [trip("2023-01-01"), trip("2023-01-02", total_amount=15.0), trip("2023-01-03")]
+    store_trend(trips_frame(spark, history), table)
     late = [trip("2023-01-03", file_id=1)]
     assert fold_into_trend(standard_names(raw_frame(spark, late)), table) == 1
     assert fold_into_trend(standard_names(raw_frame(spark, late)), table) == 0
