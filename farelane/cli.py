@@ -15,10 +15,14 @@ from farelane.plans.ingest.load import load_trip_files, load_trip_files_into_dat
 from farelane.plans.maintenance.corrections import merge_changes
 from farelane.plans.maintenance.features import fill_features
 from farelane.plans.revenue.trend import table_trend
+from farelane.queries import find_queries
+from farelane.schema import RAW_TRIP_SCHEMA
 from farelane.session import build_session
 from farelane.sources.database import PASSWORD_VARIABLE, Database
 from farelane.sources.files import read_parquet
 from farelane.sources.routing import save_result
+from farelane.streaming.ingest import start_loading
+from farelane.streaming.runner import StreamRun, read_file_stream
 from farelane.workspace import pin
 
 log = logging.getLogger(__name__)
@@ -77,6 +81,19 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     fill_features(spark, args.table)
 
 
+def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    landing = read_file_stream(spark, args.landing, RAW_TRIP_SCHEMA)
+    start_loading(landing, args.table, StreamRun(args.checkpoint, args.interval)).awaitTermination()
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    result = find_queries()[args.name](spark, args.data_dir)
+    if args.to_parquet:
+        result.write.parquet(args.to_parquet)
+    else:
+        result.show(_SHOWN_ROWS, truncate=False)
+
+
 def _database(args: argparse.Namespace) -> Database | None:
     return Database(args.jdbc_url, args.user) if args.jdbc_url else None
 
@@ -90,10 +107,12 @@ def _setting(text: str) -> tuple[str, str]:
 
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--table", required=True, help="the trip table")
     common.add_argument("--master", help="the Spark master, unless spark-submit names one")
     common.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting as KEY=VALUE")
 
+    table = argparse.ArgumentParser(add_help=False)
+    table.add_argument("--table", required=True, help="the trip table")
+
     files = argparse.ArgumentParser(add_help=False)
     files.add_argument("paths", nargs="+", help="Parquet files, folders or globs")
     files.add_argument("--ignore", action="append", default=[], metavar="COLUMN", help="an input column to leave out")
@@ -115,16 +134,26 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command("load", _load, "append Parquet trip files to the typed trip table", files, jdbc)
-    clean = command("clean", _clean, "drop incomplete trips and outliers and add features", jdbc, result)
+    command("load", _load, "append Parquet trip files to the typed trip table", table, files, jdbc)
+    clean = command("clean", _clean, "drop incomplete trips and outliers and add features", table, jdbc, result)
     clean.add_argument("--chunk-rows", type=int, help="give each run of this many trips its own fences")
-    trend = command("trend", _trend, "report daily revenue with its moving average, peaks and troughs", jdbc, result)
+    trend = command("trend", _trend, "report daily revenue with moving average, peaks and troughs", table, jdbc, result)
     trend.add_argument("--window", type=int, default=MOVING_AVERAGE_ROWS, help="rows in the moving average")
-    rebuild = command("rebuild", _rebuild, "rebuild the trip, cleaned and trend tables as one restartable job", files)
+    rebuild = command("rebuild", _rebuild, "rebuild the trip, cleaned and trend tables, restartably", table, files)
     rebuild.add_argument("--cleaned", required=True, help="the cleaned table")
     rebuild.add_argument("--trend", required=True, help="the trend table")
     rebuild.add_argument("--run-id", required=True, help="repeat an id to resume that run")
-    merge = command("merge", _merge, "merge a log of upserts and deletes into the trip table")
+    merge = command("merge", _merge, "merge a log of upserts and deletes into the trip table", table)
     merge.add_argument("changes", help="the Parquet files of the log")
-    command("backfill", _backfill, "add and fill the four feature columns of the trip table")
+    command("backfill", _backfill, "add and fill the four feature columns of the trip table", table)
+    follow = command("follow", _follow, "load each file that lands in a folder exactly once", table)
+    follow.add_argument("landing", help="the folder in which files land")
+    follow.add_argument("--checkpoint", required=True, help="the shared folder that records the progress")
+    follow.add_argument("--interval", help="keep running and look this often, such as '1 minute'")
+    query = command("query", _query, "run a query on a data folder")
+    query.epilog = "\n".join(f"{name:28} {run.__doc__}" for name, run in find_queries().items())
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.add_argument("name", choices=find_queries(), metavar="NAME", help="one of the queries below")
+    query.add_argument("data_dir", help="the folder with trips.parquet and the other datasets")
+    query.add_argument("--to-parquet", help="write the result to this new folder instead of printing it")
     return parser

@@ -10,13 +10,20 @@ from farelane.functions.values import all_of, as_column
 BROADCAST_BYTES = 64 * 2**20
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Measure a flat table, texts included, and tell whether it is within ``BROADCAST_BYTES``."""
+    fixed = F.lit(8 * (len(df.columns) + 2))
+    texts = [F.zeroifnull(F.octet_length(as_column(name))) for name, kind in df.dtypes if kind in ("string", "binary")]
+    return (df.agg(F.sum(sum(texts, fixed))).collect()[0][0] or 0) <= BROADCAST_BYTES
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Measure a flat table and mark it for broadcast if it fits, else for a sort-merge join.
+    """Mark a table for broadcast if it fits, else for a sort-merge join.
 
     Adaptive execution splits the hot keys of a sort-merge join over several tasks. Measuring
     evaluates ``lookup``, so pin it first if it is costly.
     """
-    return F.broadcast(lookup) if _size_in_bytes(lookup) <= BROADCAST_BYTES else lookup.hint("merge")
+    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup.hint("merge")
 
 
 def join_lookup(df: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -29,9 +36,3 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     aliases = {name: f"_right_key_{position}" for position, name in enumerate(on)}
     same_keys = all_of(as_column(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items())
     return left.join(right.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
-
-
-def _size_in_bytes(df: DataFrame) -> int:
-    fixed = F.lit(8 * (len(df.columns) + 2))
-    texts = [F.zeroifnull(F.octet_length(as_column(name))) for name, kind in df.dtypes if kind in ("string", "binary")]
-    return df.agg(F.sum(sum(texts, fixed))).first()[0] or 0

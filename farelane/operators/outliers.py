@@ -101,23 +101,21 @@ def fit_fences(counts: DataFrame, columns: Sequence[str], k: float = FENCE_MULTI
 
 def fit_group_fences(
     counts: DataFrame, columns: Sequence[str], by: Sequence[str], k: float = FENCE_MULTIPLIER
-) -> list[DataFrame]:
-    """Like :func:`fit_fences`, with a table of ``<column>_lower`` and ``<column>_upper`` per group for each pass."""
-    fences = []
-    for done, column in enumerate(columns):
-        remaining = inside_group_fences(counts, columns[:done], fences, by)
-        found = iqr_fences(remaining, column, k, by, weight="count")
-        fences.append(found.select(*by, "lower_fence", "upper_fence").toDF(*by, *limit_names(column)))
-    return fences
+) -> DataFrame:
+    """Like :func:`fit_fences`, with one row per group that holds the :func:`limit_names` of every pass."""
+    *earlier, last = columns
+    if earlier:
+        counts = inside_group_fences(counts, earlier, fit_group_fences(counts, earlier, by, k), by)
+    # The earlier limits are the same throughout a group, so as keys they are simply carried along.
+    keys = [*by, *(name for column in earlier for name in limit_names(column))]
+    found = iqr_fences(counts, last, k, keys, weight="count")
+    return found.select(*keys, "lower_fence", "upper_fence").toDF(*keys, *limit_names(last))
 
 
-def inside_group_fences(
-    df: DataFrame, columns: Sequence[str], fences: Sequence[DataFrame], by: Sequence[str]
-) -> DataFrame:
+def inside_group_fences(df: DataFrame, columns: Sequence[str], fences: DataFrame, by: Sequence[str]) -> DataFrame:
     """Keep the rows inside the fences of :func:`fit_group_fences`, with those fences attached."""
-    for column, limits in zip(columns, fences, strict=True):
-        df = join_lookup(df, limits, by, "inner").where(is_inside(column, *limit_names(column)))
-    return df
+    inside = all_of(is_inside(column, *limit_names(column)) for column in columns)
+    return join_lookup(df, fences, by, "inner").where(inside)
 
 
 def limit_names(column: str) -> tuple[str, str]:

@@ -21,6 +21,7 @@ _PERIOD = ("time_of_day", "is_weekend")
 def summarize_periods(cleaned: DataFrame) -> DataFrame:
     """Trips, revenue, mean distance and exact median duration for every subset of period and payment type.
 
+    A column outside the subset is null; cleaned trips have no nulls of their own in these columns.
     Trips are summed per distinct duration first, so only those sums are repeated for the subtotals.
     """
     keys = [*_PERIOD, "payment_type"]

@@ -8,9 +8,11 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     # Split hot join keys even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let Spark remove a checkpoint once nothing refers to it, as streams keep making them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Keep one sketch per zone or day in memory instead of sorting the rows beyond 128 keys.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

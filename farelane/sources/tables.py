@@ -60,20 +60,21 @@ def append_table(df: DataFrame, name: str) -> None:
 def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
     """Replace a table's schema and rows, or create the table.
 
-    An unpartitioned table that keeps its schema changes in one catalog update. Any other is
-    registered anew, after the write.
+    An unpartitioned table that keeps its schema changes in one catalog update. Any other is built
+    under a temporary name, which it exchanges for the real one when it is complete.
     """
-    spark = df.sparkSession
+    spark, table = df.sparkSession, sql_table(name)
     folder = _new_folder(spark, name)
     df.write.partitionBy(*partition_by).parquet(folder)
-    if table_exists(spark, name):
-        if not partition_by and _can_be_repointed(df, name):
-            spark.sql(f"ALTER TABLE {sql_table(name)} SET LOCATION {sql_string(folder)}")
-            return
-        spark.sql(f"DROP TABLE {sql_table(name)}")
-    _create(spark, name, df.schema, folder, partition_by)
-    if partition_by:
-        spark.catalog.recoverPartitions(sql_table(name))
+    if not table_exists(spark, name):
+        _register(spark, name, df.schema, folder, partition_by)
+    elif not partition_by and _can_be_repointed(df, name):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_string(folder)}")
+    else:
+        successor = f"{name}_{uuid.uuid4().hex}"
+        _register(spark, successor, df.schema, folder, partition_by)
+        spark.sql(f"DROP TABLE {table}")
+        spark.sql(f"ALTER TABLE {sql_table(successor)} RENAME TO {table}")
 
 
 def replace_partitions(df: DataFrame, name: str, column: str, values: Collection[PartitionValue]) -> None:
@@ -94,13 +95,13 @@ def replace_partitions(df: DataFrame, name: str, column: str, values: Collection
     written = {entry for entry in list_names(spark, folder) if entry.startswith(f"{column}=")}
     if not written <= specs.keys():
         raise ValueError(f"Rows lie outside the partitions to replace: {sorted(written - specs.keys())}")
-    for entry, spec in specs.items():
-        if entry in written:
-            location = sql_string(f"{folder}/{entry}")
-            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {spec} LOCATION {location}")
-            spark.sql(f"ALTER TABLE {table} {spec} SET LOCATION {location}")
-        else:
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {spec}")
+    locations = {specs[entry]: sql_string(f"{folder}/{entry}") for entry in sorted(written)}
+    if locations:
+        additions = " ".join(f"{spec} LOCATION {location}" for spec, location in locations.items())
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {additions}")
+    for spec in specs.values():
+        change = f"{spec} SET LOCATION {locations[spec]}" if spec in locations else f"DROP IF EXISTS {spec}"
+        spark.sql(f"ALTER TABLE {table} {change}")
 
 
 def add_missing_columns(spark: SparkSession, name: str, fields: Iterable[StructField]) -> list[str]:
@@ -146,6 +147,12 @@ def _create(spark: SparkSession, name: str, schema: StructType, folder: str, par
     )
 
 
+def _register(spark: SparkSession, name: str, schema: StructType, folder: str, partition_by: Sequence[str]) -> None:
+    _create(spark, name, schema, folder, partition_by)
+    if partition_by:
+        spark.catalog.recoverPartitions(sql_table(name))
+
+
 def _new_folder(spark: SparkSession, name: str) -> str:
     database, _, table = name.rpartition(".")
     root = spark.catalog.getDatabase(sql_table(database or spark.catalog.currentDatabase())).locationUri

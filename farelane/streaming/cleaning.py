@@ -95,7 +95,7 @@ def _weekly_counts(trips: DataFrame) -> DataFrame:
     return trips.groupBy("pickup_week", *OUTLIER_COLUMNS).count()
 
 
-def _recent_fences(counts: DataFrame, judged_weeks: list[date], weeks: int) -> list[DataFrame]:
+def _recent_fences(counts: DataFrame, judged_weeks: list[date], weeks: int) -> DataFrame:
     """For each of the judged weeks, the fences from the counts of the ``weeks`` weeks that end with it."""
     informed = F.sequence("pickup_week", F.date_add("pickup_week", 7 * (weeks - 1)), F.expr("INTERVAL 7 DAYS"))
     needed = {week - timedelta(weeks=back) for week in judged_weeks for back in range(weeks)}

@@ -52,3 +52,18 @@ def test_merge_and_backfill(spark, workspace):
     main(["backfill", "--table", table], spark)
     main(["merge", log, "--table", table], spark)
     assert rows_of(read_table(spark, table), "trip_id", "speed") == [(2, 12), (3, 6)]
+
+
+def test_following_a_folder_twice_loads_its_files_once(spark, workspace, raw_path):
+    table = workspace.table("trips")
+    for _ in range(2):
+        main(["follow", raw_path, "--table", table, "--checkpoint", workspace.path("checkpoint")], spark)
+    assert read_table(spark, table).count() == 4
+
+
+def test_queries_are_listed_with_their_purpose_and_run_by_name(spark, workspace, awkward_dir, capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"], spark)
+    assert "Pair each refund with the charge" in capsys.readouterr().out
+    main(["query", "iqr_fences", awkward_dir, "--to-parquet", workspace.path("fences")], spark)
+    assert values_of(spark.read.parquet(workspace.path("fences")), "column_name") == ["fare_amount", "trip_distance"]

@@ -127,8 +127,8 @@ def test_the_first_copy_keeps_its_own_missing_values(spark):
 
 
 def test_unseen_rows_come_once_and_nan_equals_null(spark):
-    arriving = frame(spark, [(1, None), (2, 1.0), (2, 1.0), (None, None)], "a int, b double")
-    held = frame(spark, [(1, NAN), (9, 9.0)], "a int, b double")
+    arriving = frame(spark, [(1, None), (2, 1.0), (2, 1.0), (None, None), (9, 0.0)], "a int, b double")
+    held = frame(spark, [(1, NAN), (9, -0.0)], "a int, b double")
     assert rows_of(unseen_rows(arriving, held)) == [(2, 1), (None, None)]
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from datetime import date, datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -42,6 +43,12 @@ def test_scratch_space_lies_in_the_sessions_shared_folder(spark, workspace):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir") == str(Path(workspace.folder).parent)
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_a_missing_input_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="absent.parquet"):
         read_parquet(spark, str(tmp_path / "absent.parquet"))
@@ -91,7 +98,9 @@ def test_a_table_can_be_replaced_from_itself_and_with_another_schema(spark, work
     replace_table(spark.range(3), table)
     replace_table(read_table(spark, table).where("id > 0"), table)
     replace_table(read_table(spark, table).selectExpr("string(id) AS text"), table)
-    assert rows_of(read_table(spark, table)) == [("1",), ("2",)]
+    replace_table(read_table(spark, table).selectExpr("text", "int(text) AS part"), table, partition_by=["part"])
+    assert rows_of(read_table(spark, table)) == [("1", 1), ("2", 2)]
+    assert [found.name for found in spark.catalog.listTables(workspace.database)] == ["rows"]
 
 
 def test_listed_partitions_are_replaced_added_or_removed_and_others_stay(spark, workspace):
