@@ -22,7 +22,7 @@ _PARSED_AS = {TimestampNTZType(): StringType(), StringType(): VariantType()}
 
 
 def json_fields(payload: ColumnOrName, fields: Sequence[StructField]) -> Column:
-    """A struct of a payload's top-level ``fields``, to be finished by :func:`typed_value`.
+    """A struct of a payload's top-level ``fields``; :func:`typed_value` finishes its times and texts.
 
     It is null unless the payload is one complete JSON object whose numeric fields are of the right
     kind. Nothing is coerced: ``"12"`` is not a number and ``1.0`` is not an integer.
@@ -45,14 +45,12 @@ def is_json_object(payload: ColumnOrName) -> Column:
 
 
 def typed_value(document: Column, field: StructField) -> Column:
-    """A field of :func:`json_fields` in its own type; null for a malformed time or unfit text."""
+    """A time or text field of :func:`json_fields` in its own type; null for a malformed time or unfit text."""
     item = document[field.name]
     if field.dataType == TimestampNTZType():
         return try_to_datetime(item, MESSAGE_TIME_PATTERN)
-    if field.dataType == StringType():
-        text = item.try_cast("string")
-        return F.when((F.schema_of_variant(item) == "STRING") & (F.length(text) <= field.metadata[MAX_LENGTH]), text)
-    return item
+    text = item.try_cast("string")
+    return F.when((F.schema_of_variant(item) == "STRING") & (F.length(text) <= field.metadata[MAX_LENGTH]), text)
 
 
 def has_value(document: Column, field: StructField) -> Column:

@@ -55,7 +55,7 @@ def literal_table(spark: SparkSession, rows: Sequence[Sequence[object]], schema:
 
 def with_computed_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add costly columns through a one-row generator, so Spark cannot copy them into later filters and aggregates."""
-    return df.select("*", F.stack(F.lit(1), *columns.values()).alias(*columns))
+    return df.select("*", F.stack(F.lit(1), *columns.values()).alias(*columns)) if columns else df
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.operators.columns import union_all
-from farelane.operators.joins import broadcast_if_small, join_null_safe
+from farelane.operators.joins import broadcast_if_small
 from farelane.workspace import pin, pin_and_measure
 
 DAMPING = 0.85
-_STEPS_PER_CHECKPOINT = 8
+_STEPS_PER_CHECKPOINT = 12
 _HUB_STAY = 0.25
 
 
@@ -24,16 +24,18 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tole
     With probability ``damping`` a walker follows an edge in proportion to its ``weight``. Otherwise,
     and always from a node without edges, it jumps to any node. Edges must start and end in ``nodes``.
     """
-    node_count = nodes.count()
-    moves = pin(_moves(nodes, node_count, edges, damping))
+    moves = pin(_moves(nodes, nodes.count(), edges, damping))
     mass, change = moves.where("source IS NULL").selectExpr("target AS node", "chance AS mass"), math.inf
+    moves = broadcast_if_small(moves)
     while change > tolerance:
         later = mass
         for _ in range(_STEPS_PER_CHECKPOINT):
-            walked = moves.join(later, F.col("source").eqNullSafe(F.col("node")))
-            later = walked.groupBy(F.col("target").alias("node")).agg(F.expr("sum(mass * chance) AS mass"))
-        compared = join_null_safe(later, mass.selectExpr("node", "mass AS earlier"), ["node"])
-        mass, change = pin_and_measure(compared, F.sum(F.abs(F.col("mass") - F.col("earlier"))))
+            walked = later.join(moves, F.expr("source <=> node"))
+            later = walked.groupBy(F.expr("target AS node")).agg(F.expr("sum(mass * chance) AS mass"))
+        # A join would square Spark's size estimate, which survives checkpoints, on every iteration.
+        both = later.unionByName(mass.selectExpr("node", "mass AS earlier"), allowMissingColumns=True)
+        compared = both.groupBy("node").agg(F.sum("mass").alias("mass"), F.sum("earlier").alias("earlier"))
+        mass, change = pin_and_measure(compared, F.expr("sum(abs(mass - earlier))"))
         mass = mass.drop("earlier")
     on_nodes = mass.where("node IS NOT NULL")
     return on_nodes.select("node", (F.col("mass") / on_nodes.agg(F.sum("mass")).first()[0]).alias("score"))

@@ -10,6 +10,9 @@ module searches by histogram instead:
    Otherwise only those slices are cut 65,536 times finer, and the search repeats.
 
 Amounts in cents settle in one pass over the data, and continuous measures in two or three.
+
+A slice is a row with its least and greatest value (``_low``, ``_high``), its number of values
+(``_rows``), the number in its group's earlier slices (``_below``) and the group's ``row_count``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -25,7 +28,10 @@ from farelane.workspace import pin_and_measure
 OUTER_QUARTILES = {"q1": 0.25, "q3": 0.75}
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-_SIGNIFICANT_BITS = 14
+# Significant bits that the values in one slice of the first pass share. Fine slices tell cents apart at
+# once. A continuous measure needs a second pass anyway, and wide slices make its first one cheaper.
+_FINE_BITS = 14
+_WIDE_BITS = 8
 _CUTS_PER_SLICE = 65_536
 
 
@@ -39,7 +45,7 @@ def table_quantiles(
     counts, for input that is already aggregated.
     """
     values = _values(df, column, (), weight)
-    found = _locate(_coarse_slices(values, ()), (), probabilities).collect()[0]
+    found = _locate(_first_slices(values, (), _FINE_BITS), (), probabilities).collect()[0]
     while found.open_slices:
         open_slices = [{name: F.lit(value) for name, value in row.asDict().items()} for row in found.open_slices]
         paired = values.select("*", F.lit(found.row_count).alias("row_count"), as_rows(open_slices))
@@ -53,14 +59,18 @@ def group_quantiles(
     probabilities: Mapping[str, float],
     by: Sequence[str] = (),
     weight: str | None = None,
+    continuous: bool = False,
 ) -> DataFrame:
-    """Like :func:`table_quantiles`, with one row per group that has values. The result is pinned."""
+    """Like :func:`table_quantiles`, with one row per group that has values. The result is pinned.
+
+    ``continuous`` says that values seldom repeat; it affects only the speed.
+    """
     if not by:
         schema = ", ".join(["row_count long", *(f"{name} double" for name in probabilities)])
         return literal_table(df.sparkSession, [table_quantiles(df, column, probabilities, weight)], schema)
     values = _values(df, column, by, weight)
     is_open = F.col("open_slices").isNotNull()
-    slices, settled = _coarse_slices(values, by), []
+    slices, settled = _first_slices(values, by, _WIDE_BITS if continuous else _FINE_BITS), []
     while True:
         found, open_groups = pin_and_measure(_locate(slices, by, probabilities), F.count("open_slices"))
         settled.append(found.where(~is_open).drop("open_slices"))
@@ -81,11 +91,11 @@ def _values(df: DataFrame, column: ColumnOrName, by: Sequence[str], weight: str
     return values.where("_value IS NOT NULL AND NOT isnan(_value)")
 
 
-def _coarse_slices(values: DataFrame, by: Sequence[str]) -> DataFrame:
+def _first_slices(values: DataFrame, by: Sequence[str], bits: int) -> DataFrame:
     """Slice by the value rounded to a few significant bits, which suits any unit and magnitude."""
     # Veltkamp's splitting rounds with three operations; scaling down first keeps it from overflowing.
     scaled = f"(_value * {2.0**-64}D)"
-    shifted = f"({scaled} * {2.0 ** (53 - _SIGNIFICANT_BITS) + 1}D)"
+    shifted = f"({scaled} * {2.0 ** (53 - bits) + 1}D)"
     rounded = F.expr(f"nanvl({shifted} - ({shifted} - {scaled}), _value)")
     group = Window.partitionBy(*by).orderBy("_low")
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

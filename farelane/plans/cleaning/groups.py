@@ -7,7 +7,7 @@ from farelane.sources.files import read_dataset
 
 
 def clean_trips_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean each pickup zone alone, so that long airport rides are judged against their own kind."""
+    """Clean each pickup zone alone, so that long airport rides are compared with their own kind."""
     return clean(read_dataset(spark, data_dir, "trips"), by=["pickup_location_id"], keep=["trip_id"])
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farelane.functions.money import exact_sum
 from farelane.functions.values import double_literal, is_missing, sum_where
 from farelane.operators.columns import as_rows, decimals_to_doubles
-from farelane.operators.outliers import MISSING, first_failed, fit_fences, inside_all, value_counts, with_verdict
+from farelane.operators.outliers import MISSING, first_failed, fit_fences, inside_all, value_counts, with_drop_rule
 from farelane.operators.profile import profile
 from farelane.operators.ranking import preview
 from farelane.plans.trips import clean, complete_trips, trip_fences, with_pickup_month, with_zone
@@ -53,7 +53,7 @@ def dropped_trips(trips: DataFrame) -> DataFrame:
         "column_name": F.coalesce(first_missing, dropped_by),
         "outlier_value": F.coalesce(*(F.when(dropped_by == step.column, F.col(step.column)) for step in fences)),
     }
-    dropped = with_verdict(trips, CLEANING_COLUMNS, fences).where(dropped_by.isNotNull())
+    dropped = with_drop_rule(trips, CLEANING_COLUMNS, fences).where(dropped_by.isNotNull())
     return dropped.withColumns(reasons).drop("dropped_by")
 
 
@@ -61,7 +61,7 @@ def cleaning_losses(trips: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, the trips and the revenue that table-wide cleaning removes."""
     dropped_by = F.col("dropped_by")
     return (
-        with_verdict(trips, CLEANING_COLUMNS, trip_fences(trips))
+        with_drop_rule(trips, CLEANING_COLUMNS, trip_fences(trips))
         .groupBy(*by)
         .agg(
             F.count("*").alias("trip_count"),
@@ -73,11 +73,11 @@ def cleaning_losses(trips: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def revenue_by_verdict(trips: DataFrame) -> DataFrame:
+def revenue_by_rule(trips: DataFrame) -> DataFrame:
     """Per pickup month, the billed revenue and the exact parts of it that each rule removes or that stay."""
     dropped_by = F.col("dropped_by")
-    judged = with_pickup_month(with_verdict(trips, CLEANING_COLUMNS, trip_fences(trips)))
-    parts = judged.groupBy("pickup_month", dropped_by).agg(exact_sum("total_amount").alias("amount"))
+    marked = with_pickup_month(with_drop_rule(trips, CLEANING_COLUMNS, trip_fences(trips)))
+    parts = marked.groupBy("pickup_month", dropped_by).agg(exact_sum("total_amount").alias("amount"))
     months = parts.groupBy("pickup_month").agg(
         F.sum("amount").alias("billed_amount"),
         sum_where(dropped_by == MISSING, "amount").alias("incomplete_amount"),
@@ -119,4 +119,4 @@ def cleaning_loss_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile each month's billed revenue with its cleaned revenue, rule by rule."""
-    return revenue_by_verdict(read_dataset(spark, data_dir, "trips"))
+    return revenue_by_rule(read_dataset(spark, data_dir, "trips"))

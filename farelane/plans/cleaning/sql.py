@@ -6,7 +6,7 @@ from farelane.plans.sql import (
     TYPED_RAW_TRIPS,
     chunked,
     cleaned,
-    judged,
+    marked,
     lower_fence,
     money,
     side,
@@ -39,7 +39,7 @@ SELECT batch_id, count(*) AS rows_in,
        count(*) FILTER (dropped_by = 'trip_distance') AS removed_distance,
        count(*) FILTER (dropped_by = 'fare_amount') AS removed_fare,
        count(*) FILTER (dropped_by IS NULL) AS rows_out
-FROM {judged(chunked(100_000), "batch_id")} GROUP BY batch_id"""
+FROM {marked(chunked(100_000), "batch_id")} GROUP BY batch_id"""
 
 CHUNK_SIZE_EFFECT_SQL = " UNION ALL ".join(
     f"""
@@ -47,7 +47,7 @@ CHUNK_SIZE_EFFECT_SQL = " UNION ALL ".join(
            count(*) FILTER (chunk.dropped_by IS NULL AND whole.dropped_by IS NULL) AS kept_both,
            count(*) FILTER (chunk.dropped_by IS NULL AND whole.dropped_by IS NOT NULL) AS kept_chunked_only,
            count(*) FILTER (chunk.dropped_by IS NOT NULL AND whole.dropped_by IS NULL) AS kept_whole_only
-    FROM {judged(chunked(size), "batch_id")} chunk JOIN {judged()} whole USING (trip_id)"""
+    FROM {marked(chunked(size), "batch_id")} chunk JOIN {marked()} whole USING (trip_id)"""
     for size in (1_000, 10_000, 100_000)
 )
 
@@ -58,7 +58,7 @@ FENCES_SQL = " UNION ALL ".join(
            min({lower_fence(quartiles)}) AS lower_fence, min({upper_fence(quartiles)}) AS upper_fence,
            count(*) FILTER ({side(column, quartiles)} < 0) AS below,
            count(*) FILTER ({side(column, quartiles)} > 0) AS above
-    FROM {judged()} WHERE {entering}"""
+    FROM {marked()} WHERE {entering}"""
     for column, quartiles, entering in (
         ("trip_distance", "distance_quartiles", "complete"),
         ("fare_amount", "fare_quartiles", "dropped_by IS NULL OR dropped_by = 'fare_amount'"),
@@ -83,7 +83,7 @@ SELECT trip_id,
        CASE {" ".join(f"WHEN {trip_value(name)} IS NULL THEN '{name}'" for name in CLEANING_COLUMNS)}
             ELSE dropped_by END AS column_name,
        CASE dropped_by WHEN 'trip_distance' THEN trip_distance WHEN 'fare_amount' THEN fare_amount END AS outlier_value
-FROM {judged()} WHERE dropped_by IS NOT NULL"""
+FROM {marked()} WHERE dropped_by IS NOT NULL"""
 
 LOSS_BY_ZONE_SQL = f"""
 SELECT pickup_location_id, zone_name, count(*) AS trip_count,
@@ -91,7 +91,7 @@ SELECT pickup_location_id, zone_name, count(*) AS trip_count,
        count(*) FILTER (dropped_by <> 'missing') AS removed_outliers,
        count(dropped_by) / count(*) AS removed_share,
        {money(where="dropped_by IS NOT NULL")}::DOUBLE AS removed_amount
-FROM {judged()} LEFT JOIN zones ON pickup_location_id = location_id GROUP BY 1, 2"""
+FROM {marked()} LEFT JOIN zones ON pickup_location_id = location_id GROUP BY 1, 2"""
 
 REVENUE_BRIDGE_SQL = f"""
 SELECT {PICKUP_MONTH} AS pickup_month, {money()}::DOUBLE AS billed_amount,
@@ -99,7 +99,7 @@ SELECT {PICKUP_MONTH} AS pickup_month, {money()}::DOUBLE AS billed_amount,
        {money(where="dropped_by = 'trip_distance'")}::DOUBLE AS distance_outlier_amount,
        {money(where="dropped_by = 'fare_amount'")}::DOUBLE AS fare_outlier_amount,
        {money(where="dropped_by IS NULL")}::DOUBLE AS cleaned_amount
-FROM {judged()} GROUP BY 1"""
+FROM {marked()} GROUP BY 1"""
 
 MULTIPLIER_SWEEP_SQL = " UNION ALL ".join(
     f"""
@@ -108,6 +108,6 @@ MULTIPLIER_SWEEP_SQL = " UNION ALL ".join(
            count(*) FILTER (dropped_by = 'fare_amount') AS removed_fare,
            count(*) FILTER (dropped_by IS NULL) AS kept_rows,
            coalesce({money(where="dropped_by IS NULL")}, 0)::DOUBLE AS kept_amount
-    FROM {judged(k=k)}"""
+    FROM {marked(k=k)}"""
     for k in ("1", "1.5", "2", "3")
 )

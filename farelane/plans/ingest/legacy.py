@@ -24,9 +24,9 @@ def load_with_quarantine(
     that does not fit. Both tables are created if absent; the trip table also gets the ``keep`` columns.
     """
     spark, renamed = raw.sparkSession, standard_names(raw)
-    judged = renamed.withColumn("rejected_for", first_misfit(renamed, TRIP_SCHEMA))
-    fitting = conform(judged.where("rejected_for IS NULL").drop("rejected_for", *ignore), TRIP_SCHEMA, keep)
-    rejected = judged.where("rejected_for IS NOT NULL").toDF(*raw.columns, "rejected_for")
+    marked = renamed.withColumn("rejected_for", first_misfit(renamed, TRIP_SCHEMA))
+    fitting = conform(marked.where("rejected_for IS NULL").drop("rejected_for", *ignore), TRIP_SCHEMA, keep)
+    rejected = marked.where("rejected_for IS NOT NULL").toDF(*raw.columns, "rejected_for")
     ensure_table(spark, table, StructType([*(renamed.schema[name] for name in keep), *TRIP_SCHEMA]))
     ensure_table(spark, quarantine, rejected.schema)
     append_table(rejected, quarantine)

@@ -49,7 +49,7 @@ def durations_against_route(trips: DataFrame) -> DataFrame:
 
 
 def trailing_fare_fences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch fares drift: judge each day's fares against fences from the seven days before."""
+    """Watch fares drift: test each day's fares against fences from the seven days before."""
     return fares_against_history(read_dataset(spark, data_dir, "trips"))
 
 

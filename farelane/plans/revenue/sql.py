@@ -43,6 +43,12 @@ SELECT pickup_date, trip_count, total_amount, moving_avg,
        (revenue - lag(revenue, 7) OVER (ORDER BY pickup_date))::DOUBLE AS week_change
 FROM {trend(_CALENDAR)}"""
 
+OUTAGE_DATES_SQL = f"""
+SELECT empty.pickup_date, count(*) AS compared_days, sum(revenue)::DOUBLE / count(*) AS expected_amount
+FROM (SELECT pickup_date, pickup_date + 7 * unnest(range(-4, 5))::INT AS other
+      FROM {_CALENDAR} WHERE trip_count = 0) empty
+JOIN {daily()} days ON days.pickup_date = other GROUP BY 1 HAVING count(*) >= 4"""
+
 _HOURS = f"""(
     SELECT date_trunc('hour', pickup_datetime) AS hour_start, {money()} AS revenue
     FROM trips WHERE pickup_datetime IS NOT NULL GROUP BY 1)"""

@@ -65,7 +65,7 @@ def side(value: str, quartiles: str, k: str = "1.5") -> str:
     )
 
 
-def judged(source: str = "trips", by: str = "", k: str = "1.5") -> str:
+def marked(source: str = "trips", by: str = "", k: str = "1.5") -> str:
     """All rows of ``source`` with the quartiles of both passes and ``dropped_by``."""
     group = f"OVER (PARTITION BY {by})" if by else "OVER ()"
     complete = " AND ".join(f"{trip_value(name)} IS NOT NULL" for name in CLEANING_COLUMNS)
@@ -85,7 +85,7 @@ def judged(source: str = "trips", by: str = "", k: str = "1.5") -> str:
 
 def cleaned(source: str = "trips", by: str = "") -> str:
     """The surviving rows of ``source`` with the four features."""
-    return f"(SELECT *, {FEATURES} FROM {judged(source, by)} WHERE dropped_by IS NULL)"
+    return f"(SELECT *, {FEATURES} FROM {marked(source, by)} WHERE dropped_by IS NULL)"
 
 
 def chunked(size: int) -> str:

@@ -36,7 +36,7 @@ def summarize_periods(cleaned: DataFrame) -> DataFrame:
     subsets = cells
     for key in keys:
         subsets = subsets.withColumn(key, F.explode(F.array(key, F.lit(None))))
-    medians = group_quantiles(subsets, "trip_duration", {"median_duration": 0.5}, keys, weight="trip_count")
+    medians = group_quantiles(subsets, "trip_duration", {"median_duration": 0.5}, keys, "trip_count", continuous=True)
     mean_distance = (F.col("miles") / F.col("trip_count")).alias("mean_distance")
     summary = join_null_safe(cells.cube(*keys).agg(*sums), medians, keys)
     return decimals_to_doubles(summary.select(*keys, "trip_count", "total_amount", mean_distance, "median_duration"))
@@ -48,7 +48,8 @@ def speed_profile(cleaned: DataFrame, zones: DataFrame) -> DataFrame:
         {"pickup_weekday": weekday_of("pickup_datetime"), "pickup_hour": hour_of("pickup_datetime")}
     )
     probabilities = {f"speed_{name}": p for name, p in QUARTILES.items()}
-    found = group_quantiles(moving, "speed", probabilities, ["district", "pickup_weekday", "pickup_hour"])
+    hour_of_week = ["district", "pickup_weekday", "pickup_hour"]
+    found = group_quantiles(moving, "speed", probabilities, hour_of_week, continuous=True)
     return found.withColumnRenamed("row_count", "trip_count")
 
 

@@ -53,8 +53,8 @@ def start_cleaning_with_running_fences(
     """Clean each arriving trip with fences from all trips seen so far in its pickup week and those just before.
 
     Older weeks drop out, so the fences follow a change of tariff within ``weeks``. Outliers are
-    counted too: otherwise the fences could never move towards them. A verdict is final, and each
-    survivor carries the fences by which it was judged.
+    counted too: otherwise the fences could never move towards them. A decision is final, and each
+    survivor carries the fences that it passed.
     """
     arriving = complete_trips(typed_trips(raw, keep=["file_id"]), ["file_id"])
     arriving = arriving.withColumn("pickup_week", week_of("pickup_datetime"))
@@ -95,13 +95,13 @@ def _weekly_counts(trips: DataFrame) -> DataFrame:
     return trips.groupBy("pickup_week", *OUTLIER_COLUMNS).count()
 
 
-def _recent_fences(counts: DataFrame, judged_weeks: list[date], weeks: int) -> DataFrame:
-    """For each of the judged weeks, the fences from the counts of the ``weeks`` weeks that end with it."""
+def _recent_fences(counts: DataFrame, arrived_weeks: list[date], weeks: int) -> DataFrame:
+    """For each week in which trips arrived, the fences from the ``weeks`` weeks that end with it."""
     informed = F.sequence("pickup_week", F.date_add("pickup_week", 7 * (weeks - 1)), F.expr("INTERVAL 7 DAYS"))
-    needed = {week - timedelta(weeks=back) for week in judged_weeks for back in range(weeks)}
+    needed = {week - timedelta(weeks=back) for week in arrived_weeks for back in range(weeks)}
     history = (
         counts.where(F.col("pickup_week").isin(needed))
         .withColumn("pickup_week", F.explode(informed))
-        .where(F.col("pickup_week").isin(judged_weeks))
+        .where(F.col("pickup_week").isin(arrived_weeks))
     )
     return fit_group_fences(history, OUTLIER_COLUMNS, ["pickup_week"])

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 from farelane.functions.messages import has_value, is_json_object, json_fields, typed_value
 from farelane.functions.money import exact_sum
@@ -49,12 +49,13 @@ def parse_messages(messages: DataFrame, columns: Sequence[str] = TRIP_COLUMNS) -
     """
     fields, document = [TRIP_SCHEMA[name] for name in columns], F.col("_document")
     parsed = with_computed_once(messages, {"_document": json_fields("payload", fields)})
-    typed = with_computed_once(parsed, {field.name: typed_value(document, field) for field in fields})
-    misfit = any_of(F.col(field.name).isNull() & has_value(document, field) for field in fields)
+    texts = [field for field in fields if not isinstance(field.dataType, NumericType)]
+    typed = with_computed_once(parsed, {field.name: typed_value(document, field) for field in texts})
+    typed = typed.withColumns({field.name: document[field.name] for field in fields if field not in texts})
+    misfit = any_of(F.col(field.name).isNull() & has_value(document, field) for field in texts)
     status = F.when(document.isNotNull() & ~misfit, LOADED).when(is_json_object("payload"), INVALID)
-    judged = with_computed_once(typed, {"status": status.otherwise(MALFORMED)})
     values = [F.when(F.col("status") == LOADED, F.col(name)).alias(name) for name in columns]
-    return judged.select(*messages.columns, "status", *values)
+    return typed.withColumn("status", status.otherwise(MALFORMED)).select(*messages.columns, "status", *values)
 
 
 def start_loading_messages(messages: DataFrame, table: str, quarantine: str, run: StreamRun) -> StreamingQuery:

@@ -44,10 +44,12 @@ class StreamRun:
 
     def claim(self, spark: SparkSession, table: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         """Create a table that this stream alone fills, or check that an existing one goes with the checkpoint."""
-        if not table_exists(spark, table):
-            ensure_table(spark, table, schema, partition_by)
-        elif not list_names(spark, self.checkpoint) and not read_table(spark, table).isEmpty():
+        is_resumed, exists = bool(list_names(spark, self.checkpoint)), table_exists(spark, table)
+        if is_resumed and not exists:
+            raise ValueError(f"The stream at {self.checkpoint} has run before, but its table {table} is missing")
+        if exists and not is_resumed and not read_table(spark, table).isEmpty():
             raise ValueError(f"Table {table} holds rows that the stream at {self.checkpoint} did not write")
+        ensure_table(spark, table, schema, partition_by)
 
     def claim_batched(self, spark: SparkSession, table: str, schema: StructType) -> None:
         """Like :meth:`claim`, for a table that :func:`write_batch` fills."""

@@ -11,7 +11,7 @@ from farelane.plans.sql import (
     TRIP_LIST,
     TYPED_RAW_TRIPS,
     daily,
-    judged,
+    marked,
     money,
     side,
     trend,
@@ -23,7 +23,7 @@ FILED_TRIPS_SQL = f"SELECT file_id, {TRIP_LIST} FROM {TYPED_RAW_TRIPS}"
 DIFFERENT_TRIPS_SQL = f"SELECT DISTINCT {TRIP_LIST} FROM {TYPED_RAW_TRIPS}"
 
 CLEANED_ARRIVALS_SQL = f"""
-WITH history AS (SELECT DISTINCT distance_quartiles, fare_quartiles FROM {judged()})
+WITH history AS (SELECT DISTINCT distance_quartiles, fare_quartiles FROM {marked()})
 SELECT file_id, {CLEANING_LIST}, {FEATURES}
 FROM (SELECT *, (SELECT distance_quartiles FROM history) AS distances, (SELECT fare_quartiles FROM history) AS fares
       FROM {TYPED_RAW_TRIPS})

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from farelane.functions.quoting import sql_string
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
-SINGLE_TASK_ROWS = 50_000
+SINGLE_TASK_ROWS = 64_000
 
 
 def shared_folder(spark: SparkSession) -> str:

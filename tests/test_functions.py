@@ -20,7 +20,7 @@ def evaluate(spark, rows, schema, expression):
     return [row[0] for row in frame(spark, rows, schema).select(expression).collect()]
 
 
-@settings(max_examples=15, deadline=None, database=None)
+@settings(max_examples=15)
 @given(st.lists(st.datetimes(datetime(1, 1, 2), datetime(9999, 12, 30)), max_size=40))
 def test_time_parts_agree_with_python(spark, times):
     times = [*times, datetime(2023, 3, 12, 2, 30), datetime(1969, 12, 31, 23, 59, 59, 999_999)]
@@ -80,7 +80,7 @@ def test_a_date_counts_as_its_midnight(spark):
     assert evaluate(spark, [(date(2023, 3, 12),)], "d date", month_of("d")) == [date(2023, 3, 1)]
 
 
-@settings(max_examples=15, deadline=None, database=None)
+@settings(max_examples=15)
 @given(st.lists(st.decimals(-(10**8), 10**8, places=6), max_size=60))
 def test_money_is_summed_exactly(spark, amounts):
     rows = [(float(amount),) for amount in amounts] + [(NAN,), (None,), (INF,)]

@@ -34,7 +34,7 @@ def test_extreme_values_keep_their_order(spark):
     assert tuple(table_quantiles(column_of(spark, values), "x", PROBABILITIES)) == (9, -INF, 0, 5e-324, 1e-310, INF)
 
 
-@settings(max_examples=12, deadline=None, database=None)
+@settings(max_examples=12)
 @given(st.lists(st.floats(0, 1e9) | st.floats(1, 1.00001) | st.sampled_from([1.0, 2.5]), min_size=1, max_size=60))
 def test_any_values_agree_with_numpy(spark, values):
     assert tuple(table_quantiles(column_of(spark, values), "x", PROBABILITIES)) == expected(values)

@@ -41,7 +41,7 @@ def test_ends_and_plateaus_are_no_extrema(spark):
     assert values_of(troughs(series, "total_amount", "pickup_date"), "total_amount") == [1, 2]
 
 
-@settings(max_examples=10, deadline=None, database=None)
+@settings(max_examples=10)
 @given(st.lists(st.integers(-3, 3).map(float) | st.just(NAN), min_size=1, max_size=25), st.integers(1, 3))
 def test_windows_agree_with_pandas(spark, amounts, min_periods):
     averaged = moving_average(every_other_day(spark, amounts), "total_amount", "pickup_date", 3, min_periods)

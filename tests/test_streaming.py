@@ -83,6 +83,14 @@ def test_a_new_checkpoint_is_refused_for_a_filled_table(spark, workspace, tmp_pa
         start_loading(read_file_stream(spark, str(tmp_path), RAW_TRIP_SCHEMA), table, StreamRun(workspace.path("new")))
 
 
+def test_a_used_checkpoint_is_refused_for_a_new_table(spark, workspace, new_feed):
+    tables = iter([workspace.table("first"), workspace.table("second")])
+    feed = new_feed(RAW_TRIP_SCHEMA, lambda raw, run: start_loading(raw, next(tables), run))
+    feed.deliver(raw_frame(spark, [trip()]).toArrow())
+    with pytest.raises(ValueError, match="has run before"):
+        feed.deliver(raw_frame(spark, [trip()]).toArrow())
+
+
 def test_seen_trips_are_remembered(spark, workspace, awkward_dir, new_feed):
     table = workspace.table("trips")
     feed = new_feed(RAW_TRIP_SCHEMA, lambda raw, run: start_deduplicating(raw, table, run))
