@@ -34,13 +34,13 @@ def first_copies(df: DataFrame, key: str) -> DataFrame:
 def unseen_rows(arriving: DataFrame, held: DataFrame) -> DataFrame:
     """Return, once each, the arriving rows that ``held`` lacks. NaN is compared and returned as null.
 
-    An anti-join would send every copy of a much-repeated held row to the same task. While the hashes
-    of the arriving rows fit a broadcast, only the held rows with one of those hashes are shuffled.
+    An anti-join would send every copy of a much-repeated held row to the same task. If few rows
+    arrive, their hashes are broadcast and only the held rows with one of those hashes are shuffled.
     """
     columns = arriving.columns
     arriving, held = nans_to_nulls(arriving), nans_to_nulls(held.select(*columns))
     hashes = arriving.select(F.xxhash64(*columns).alias("_hash"))
-    if held.dtypes == arriving.dtypes and fits_broadcast(hashes):
+    if held.dtypes == arriving.dtypes and held.count() > arriving.count() and fits_broadcast(hashes):
         held = held.join(F.broadcast(hashes), F.xxhash64(*columns) == F.col("_hash"), "left_semi")
     both = arriving.withColumn("_held", F.lit(False)).unionByName(held.withColumn("_held", F.lit(True)))
     return both.groupBy(*columns).agg(F.max("_held").alias("_held")).where("NOT _held").drop("_held")

@@ -34,15 +34,12 @@ def key_cuts(df: DataFrame, key: str) -> list[float]:
     return sorted(set(sample[step::step]))
 
 
-def running_total(
-    df: DataFrame, value: Column, key: str, name: str, by: Sequence[str] = (), cuts: Sequence[float] | None = None
-) -> DataFrame:
+def running_total(df: DataFrame, value: Column, key: str, name: str, by: Sequence[str] = ()) -> DataFrame:
     """Add the sum of ``value`` over each row and those before it in its group.
 
-    ``key`` is not null and unique within a group. ``cuts`` may come from :func:`key_cuts` on a table
-    that is cheaper to sample, such as the rows that ``df`` aggregates.
+    ``key`` is not null and unique within a group. ``df`` is read several times, so stage it if it is costly.
     """
-    cuts = key_cuts(df, key) if cuts is None else cuts
+    cuts = key_cuts(df, key)
     if not cuts:
         return df.withColumn(name, F.sum(value).over(_rows_up_to(0, key, by)))
     bucketizer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_key", outputCol="_range")

@@ -27,22 +27,22 @@ def pair_refunds(trips: DataFrame) -> DataFrame:
     Only rides that have a refund are numbered, and the number is part of the pairing key, so even a
     ride with masses of copies is spread over many tasks and yields one row per refund.
     """
-    amount, match = F.col("total_amount"), [*_SAME_RIDE, "magnitude"]
-    billed = drop_incomplete(trips, [*_SAME_RIDE, "total_amount"]).select(
-        "trip_id", *_SAME_RIDE, F.abs(amount).alias("magnitude"), (amount < 0).alias("is_refund")
-    )
-    refunded = pin(billed.where("is_refund").select(F.xxhash64(*match).alias("refunded")).distinct())
-    candidates = pin(billed.join(broadcast_if_small(refunded), F.xxhash64(*match) == F.col("refunded"), "left_semi"))
+    match, is_refund = [*_SAME_RIDE, "magnitude"], F.col("total_amount") < 0
+    billed = trips.select("trip_id", *_SAME_RIDE, "total_amount", F.abs("total_amount").alias("magnitude"))
+    refunds = pin(billed.where(is_refund))
+    refunded = broadcast_if_small(refunds.select(F.xxhash64(*match).alias("refunded")).distinct())
+    charges = drop_incomplete(billed).where("total_amount > 0")
+    candidates = pin(charges.join(refunded, F.xxhash64(*match) == F.col("refunded"), "left_semi"))
     pairs = (
-        with_position(candidates, "trip_id", by=[*match, "is_refund"])
+        with_position(refunds.unionByName(candidates), "trip_id", by=[*_SAME_RIDE, "total_amount"])
         .groupBy(*match, "row_position")
         .agg(
-            F.max(F.when(F.col("is_refund"), F.col("trip_id"))).alias("refund_trip_id"),
-            F.max(F.when(~F.col("is_refund"), F.col("trip_id"))).alias("charge_trip_id"),
+            F.max(F.when(is_refund, F.col("trip_id"))).alias("refund_trip_id"),
+            F.max(F.when(~is_refund, F.col("trip_id"))).alias("charge_trip_id"),
         )
+        .where("refund_trip_id IS NOT NULL")
     )
-    refunds = trips.where(amount < 0).select(F.col("trip_id").alias("refund_trip_id"), "total_amount")
-    return refunds.join(pairs.select("refund_trip_id", "charge_trip_id"), "refund_trip_id", "left")
+    return pairs.selectExpr("refund_trip_id", "-magnitude AS total_amount", "charge_trip_id")
 
 
 def deduplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions.times import date_of, seconds_between
-from farelane.operators.ordering import key_cuts, running_total
+from farelane.operators.ordering import running_total
 from farelane.sources.files import read_dataset
+from farelane.workspace import stage
 
 _LONGEST_TRIP_SECONDS = 24 * 3600
 
@@ -20,7 +21,7 @@ def daily_peak_load(trips: DataFrame) -> DataFrame:
     timed = trips.where((seconds > 0) & (seconds <= _LONGEST_TRIP_SECONDS))
     events = timed.selectExpr("stack(2, pickup_datetime, 1, dropoff_datetime, -1) AS (instant, step)")
     instants = events.groupBy("instant").agg(F.sum("step").alias("step"), F.expr("count_if(step > 0) AS pickups"))
-    load = running_total(instants, F.col("step"), "instant", "under_way", cuts=key_cuts(events, "instant"))
+    load = running_total(stage(instants), F.col("step"), "instant", "under_way")
     busiest_first = F.struct((-F.col("under_way")).alias("negated"), "instant")
     days = load.where("pickups > 0").groupBy(date_of("instant").alias("pickup_date")).agg(
         F.sum("pickups").alias("trip_count"), F.min(busiest_first).alias("peak")

@@ -4,8 +4,7 @@ A message may be resent at any time, so each micro-batch is checked against the
 that earlier ones wrote. Copies are merged before the shuffle, which streaming state cannot do.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +21,7 @@ from farelane.plans.revenue.trend import REVENUE_COLUMNS
 from farelane.schema import MESSAGE_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
 from farelane.sources.tables import read_table, replace_table
 from farelane.streaming.runner import MICRO_BATCH, StreamRun, earlier_batches, stream_dataset, write_batch
-from farelane.workspace import Workspace, cached
+from farelane.workspace import Workspace, cached, pin
 
 LOADED, INVALID, MALFORMED = "loaded", "invalid", "malformed"
 
@@ -69,9 +68,9 @@ def start_loading_messages(messages: DataFrame, table: str, quarantine: str, run
     parsed = parse_messages(messages).withColumn("payload", F.when(~is_loaded, F.col("payload")))
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        with _first_receipts(batch, batch_id, [table, quarantine]) as fresh:
-            write_batch(fresh.where(is_loaded).select(*trip_schema.names), table, batch_id)
-            write_batch(fresh.where(~is_loaded).select(*quarantine_schema.names), quarantine, batch_id)
+        fresh = _first_receipts(batch, batch_id, [table, quarantine])
+        write_batch(fresh.where(is_loaded).select(*trip_schema.names), table, batch_id)
+        write_batch(fresh.where(~is_loaded).select(*quarantine_schema.names), quarantine, batch_id)
 
     return run.for_each_batch(parsed, load_batch)
 
@@ -87,14 +86,14 @@ def start_daily_close(messages: DataFrame, tables: DailyCloseTables, run: Stream
     run.claim(spark, tables.daily, _daily_totals(bookings, 0).schema)
 
     def book_batch(batch: DataFrame, batch_id: int) -> None:
-        with _first_receipts(batch, batch_id, [tables.on_time, tables.adjustments]) as booked:
-            write_batch(booked.where("NOT is_late"), tables.on_time, batch_id)
-            write_batch(booked.where("is_late"), tables.adjustments, batch_id)
-            stored = read_table(batch.sparkSession, tables.daily)
-            if stored.where(F.col(MICRO_BATCH) >= batch_id).isEmpty():
-                days = stored.unionByName(_daily_totals(booked, batch_id)).groupBy("pickup_date")
-                sums = [F.sum(name).alias(name) for name in _CLOSE_TOTALS]
-                replace_table(days.agg(*sums, F.max(MICRO_BATCH).alias(MICRO_BATCH)), tables.daily)
+        booked = _first_receipts(batch, batch_id, [tables.on_time, tables.adjustments])
+        write_batch(booked.where("NOT is_late"), tables.on_time, batch_id)
+        write_batch(booked.where("is_late"), tables.adjustments, batch_id)
+        stored = read_table(batch.sparkSession, tables.daily)
+        if stored.where(F.col(MICRO_BATCH) >= batch_id).isEmpty():
+            days = stored.unionByName(_daily_totals(booked, batch_id)).groupBy("pickup_date")
+            sums = [F.sum(name).alias(name) for name in _CLOSE_TOTALS]
+            replace_table(days.agg(*sums, F.max(MICRO_BATCH).alias(MICRO_BATCH)), tables.daily)
 
     return run.for_each_batch(bookings, book_batch)
 
@@ -119,16 +118,14 @@ def stream_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_to_doubles(read_table(spark, tables.daily, ["pickup_date", *_CLOSE_TOTALS]))
 
 
-@contextmanager
-def _first_receipts(batch: DataFrame, batch_id: int, tables: Sequence[str]) -> Iterator[DataFrame]:
-    """One cached copy of each message that no earlier micro-batch wrote to ``tables``."""
+def _first_receipts(batch: DataFrame, batch_id: int, tables: Sequence[str]) -> DataFrame:
+    """One copy of each message that no earlier micro-batch wrote to ``tables``."""
     seen = union_all([earlier_batches(batch.sparkSession, table, batch_id).select("message_id") for table in tables])
     with cached(batch.distinct()) as different:
         # The bounds let the scans skip the files whose ids are all far from this batch's.
         low, high = different.agg(F.min("message_id"), F.max("message_id")).first()
         nearby = seen.where(F.col("message_id").between(low, high))
-        with cached(different.join(nearby, "message_id", "left_anti")) as fresh:
-            yield fresh
+        return pin(different.join(nearby, "message_id", "left_anti"))
 
 
 def _bookings(messages: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def pin(df: DataFrame) -> DataFrame:
-    """Compute an aggregated result once and cut its lineage with a reliable checkpoint.
+    """Compute an intermediate result once and cut its lineage with a reliable checkpoint.
 
     A result that proves to be small is put in one partition, so that further steps need no shuffles.
     """

@@ -126,9 +126,10 @@ def test_the_first_copy_keeps_its_own_missing_values(spark):
     assert second == (4, 0, None, 5, 2)
 
 
-def test_unseen_rows_come_once_and_nan_equals_null(spark):
+@pytest.mark.parametrize("held_copies", [1, 10])
+def test_unseen_rows_come_once_and_nan_equals_null(spark, held_copies):
     arriving = frame(spark, [(1, None), (2, 1.0), (2, 1.0), (None, None), (9, 0.0)], "a int, b double")
-    held = frame(spark, [(1, NAN), (9, -0.0)], "a int, b double")
+    held = frame(spark, [(1, NAN), (9, -0.0)] * held_copies, "a int, b double")
     assert rows_of(unseen_rows(arriving, held)) == [(2, 1), (None, None)]
 
 
