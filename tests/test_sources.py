@@ -148,6 +148,21 @@ def test_database_appends_keep_wall_clock_times_and_nulls(spark, database):
     assert rows_of(read_jdbc(spark, database, "appended")) == rows_of(rows.union(rows))
 
 
+def test_a_time_that_the_jvms_zone_would_shift_is_refused(spark):
+    zones = spark._jvm.java.util.TimeZone
+    ordinary, shifted = (frame(spark, [(datetime(2022, 11, 6, hour, 30),)], "t timestamp_ntz") for hour in (6, 5))
+    earlier = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    try:
+        with embedded_database(spark) as database:
+            replace_jdbc(ordinary, database, "times")
+            with pytest.raises(Exception, match="user.timezone=UTC"):
+                replace_jdbc(shifted, database, "times")
+            assert rows_of(read_jdbc(spark, database, "times")) == rows_of(ordinary)
+    finally:
+        zones.setDefault(earlier)
+
+
 def test_a_database_error_is_raised_with_nothing_appended(spark, database):
     rows = frame(spark, [trip(), trip(store_and_fwd_flag="too long")], TRIP_SCHEMA)
     with pytest.raises(Py4JJavaError, match="truncation"):
