@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farelane.functions.features import is_weekend
 from farelane.functions.times import hour_of
-from farelane.models.effects import HOLDOUT_START, category, fit_effects, log_band, picked_up_before
+from farelane.models.effects import HOLDOUT_START, apply_effects, fit_effects, log_band, picked_up_before
 from farelane.plans.trips import LONGEST_RIDE_MINUTES, cleaned_rides
 from farelane.schema import ROUTE_COLUMNS
 from farelane.sources.files import read_dataset
@@ -26,13 +26,13 @@ def train_duration_model(rides: DataFrame, path: str) -> PipelineModel:
     if not trip_count:
         raise ValueError("There are no rides to learn from")
     regression = LinearRegression(weightCol="trips", regParam=_PRIOR_TRIPS / trip_count, standardization=False)
-    return fit_effects(cells, list(inputs), regression, path)
+    return fit_effects(cells, inputs, regression, path)
 
 
 def with_predicted_duration(trips: DataFrame, model: PipelineModel) -> DataFrame:
     """Add ``predicted_duration`` in minutes, which is positive and finite whatever is missing."""
     minutes = F.least(F.exp("prediction"), F.lit(LONGEST_RIDE_MINUTES))
-    return model.transform(trips.withColumns(_inputs())).select(*trips.columns, minutes.alias("predicted_duration"))
+    return apply_effects(trips, _inputs(), model).select(*trips.columns, minutes.alias("predicted_duration"))
 
 
 def predict_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +46,9 @@ def predict_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _inputs() -> dict[str, Column]:
     return {
-        "distance_band": category(log_band("trip_distance", 5)),
-        "pickup_zone": category("pickup_location_id"),
-        "dropoff_zone": category("dropoff_location_id"),
-        "hour_kind": F.concat_ws(" ", category(hour_of("pickup_datetime")), category(is_weekend())),
+        "distance_band": log_band("trip_distance", 5),
+        "pickup_zone": F.col("pickup_location_id"),
+        "dropoff_zone": F.col("dropoff_location_id"),
+        "weekday_hour": F.when(~is_weekend(), hour_of("pickup_datetime")),
+        "weekend_hour": F.when(is_weekend(), hour_of("pickup_datetime")),
     }

@@ -4,11 +4,11 @@ Trips with the same categories are alike to such a model, so they are first merg
 cells. MLlib then passes over the cells, whose number levels off as the trips grow.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping
 from datetime import date
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,22 +30,19 @@ def log_band(value: ColumnOrName, bands_per_doubling: int) -> Column:
     return F.when(is_finite(value) & (value > 0), F.floor(F.log2(value) * bands_per_doubling))
 
 
-def category(value: ColumnOrName) -> Column:
-    """A value as the name of a category; null is a category too."""
-    return F.coalesce(as_column(value).cast("string"), F.lit("unknown"))
+def with_categories(df: DataFrame, inputs: Iterable[str]) -> DataFrame:
+    """Add ``categories``, a text like ``vendor=2`` for each input column. Null is a category too."""
+    texts = [F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in inputs]
+    return df.withColumn("categories", F.array(*texts))
 
 
-def fit_effects(cells: DataFrame, categories: Sequence[str], estimator: Estimator, path: str) -> PipelineModel:
-    """Fit ``estimator`` on one-hot categories, save the model to a new ``path`` and return the saved copy.
-
-    A category that training did not see has no effect.
-    """
-    indexes, vectors = [f"{name}_index" for name in categories], [f"{name}_vector" for name in categories]
-    stages = [
-        StringIndexer(inputCols=list(categories), outputCols=indexes, handleInvalid="keep"),
-        OneHotEncoder(inputCols=indexes, outputCols=vectors),
-        VectorAssembler(inputCols=vectors, outputCol="features"),
-        estimator,
-    ]
-    Pipeline(stages=stages).fit(cells).save(path)
+def fit_effects(cells: DataFrame, inputs: Iterable[str], estimator: Estimator, path: str) -> PipelineModel:
+    """Fit ``estimator`` on one-hot categories, save the model to a new ``path`` and return the saved copy."""
+    one_hot = CountVectorizer(inputCol="categories", outputCol="features")
+    Pipeline(stages=[one_hot, estimator]).fit(with_categories(cells, inputs)).save(path)
     return PipelineModel.load(path)
+
+
+def apply_effects(trips: DataFrame, inputs: Mapping[str, Column], model: PipelineModel) -> DataFrame:
+    """Add the output columns of a model from :func:`fit_effects`. A category that it has not seen has no effect."""
+    return model.transform(with_categories(trips.withColumns(dict(inputs)), inputs))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions.features import is_weekend, time_of_day
-from farelane.models.effects import HOLDOUT_START, category, fit_effects, log_band, picked_up_before
+from farelane.models.effects import HOLDOUT_START, apply_effects, fit_effects, log_band, picked_up_before
 from farelane.operators.outliers import drop_incomplete
 from farelane.sources.files import read_dataset
 from farelane.workspace import pin_and_measure, scratch_path
@@ -41,12 +41,12 @@ def train_tipping_model(payments: DataFrame, path: str) -> PipelineModel:
         maxIter=_MAX_ITERATIONS,
         tol=_TOLERANCE,
     )
-    return fit_effects(cells, list(inputs), regression, path)
+    return fit_effects(cells, inputs, regression, path)
 
 
 def with_tip_probability(trips: DataFrame, model: PipelineModel) -> DataFrame:
     """Add the ``probability`` of a tip, which is never null."""
-    scored = model.transform(trips.withColumns(_inputs()))
+    scored = apply_effects(trips, _inputs(), model)
     return scored.select(*trips.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
 
 
@@ -60,9 +60,10 @@ def predict_tipping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _inputs() -> dict[str, Column]:
     return {
-        "vendor": category("vendor_id"),
-        "period": F.concat_ws(" ", category(time_of_day()), category(is_weekend())),
-        "pickup_zone": category("pickup_location_id"),
-        "dropoff_zone": category("dropoff_location_id"),
-        "fare_band": category(log_band("fare_amount", 1)),
+        "vendor": F.col("vendor_id"),
+        "period": time_of_day(),
+        "weekend": is_weekend(),
+        "pickup_zone": F.col("pickup_location_id"),
+        "dropoff_zone": F.col("dropoff_location_id"),
+        "fare_band": log_band("fare_amount", 1),
     }

@@ -27,8 +27,8 @@ def store_trend(trips: DataFrame, table: str) -> None:
 def fold_into_trend(arriving: DataFrame, table: str) -> int:
     """Add trips with a ``file_id`` to a stored trend, reading no history. Return the number of changed dates.
 
-    Each date lists the files that it already includes. That list is replaced together with the
-    amounts, so a retry never adds a file twice.
+    Each date lists the files that it already includes, one entry per delivery and not per trip. That
+    list is replaced together with the amounts, so a retry never adds a file twice.
     """
     stored = read_table(arriving.sparkSession, table)
     folded = stored.select("pickup_date", F.explode("folded_files").alias("file_id"))
