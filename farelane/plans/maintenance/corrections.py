@@ -16,7 +16,15 @@ from farelane.operators.changes import (
 from farelane.plans.months import Month, in_months, monthly_totals, pickup_months
 from farelane.plans.trips import clean, with_features, with_pickup_month
 from farelane.sources.files import dataset_path, read_dataset
-from farelane.sources.tables import partition_columns, read_table, register_parquet, replace_partitions, replace_table
+from farelane.sources.tables import (
+    partition_columns,
+    read_table,
+    register_parquet,
+    replace_partitions,
+    replace_rows,
+    replace_table,
+    table_buckets,
+)
 from farelane.workspace import Workspace, stage
 
 log = logging.getLogger(__name__)
@@ -32,15 +40,17 @@ def rewrite_changed_trips(latest: DataFrame, table: str) -> None:
     """Apply winning changes to a trip table; repeating the call changes nothing.
 
     Of a table that is partitioned by ``pickup_month`` only the touched months are rewritten. Any
-    other table is rewritten whole and swapped in at once. Feature columns are filled for upserted trips.
+    other table is rewritten whole and swapped in at once; if it is bucketed by ``trip_id``, that
+    needs no shuffle of the table however many changes there are. Upserted trips get their features.
     """
-    trips, partitioning = read_table(latest.sparkSession, table), partition_columns(latest.sparkSession, table)
-    latest = with_features(with_pickup_month(latest))
-    if partitioning == ["pickup_month"]:
+    spark = latest.sparkSession
+    trips, buckets = read_table(spark, table), table_buckets(spark, table)
+    latest = with_features(with_pickup_month(latest.repartition(*buckets) if buckets else latest))
+    if partition_columns(spark, table) == ["pickup_month"] and not buckets:
         months = touched_months(trips, latest)
         replace_partitions(apply_changes(in_months(trips, months), latest), table, "pickup_month", months)
     else:
-        replace_table(apply_changes(trips, latest), table, partitioning)
+        replace_rows(apply_changes(trips, latest), table)
 
 
 def merge_changes(changes: DataFrame, table: str) -> ChangeCounts:

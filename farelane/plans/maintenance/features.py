@@ -6,14 +6,14 @@ from farelane.operators.profile import profile
 from farelane.plans.trips import with_features
 from farelane.schema import FEATURE_COLUMNS, FEATURE_SCHEMA
 from farelane.sources.files import dataset_path, read_dataset
-from farelane.sources.tables import add_missing_columns, partition_columns, read_table, register_parquet, replace_table
+from farelane.sources.tables import add_missing_columns, read_table, register_parquet, replace_rows, replace_table
 from farelane.workspace import Workspace
 
 
 def fill_features(spark: SparkSession, table: str) -> None:
     """Add the feature columns if absent and fill them for every row. A second run changes nothing."""
     add_missing_columns(spark, table, FEATURE_SCHEMA)
-    replace_table(with_features(read_table(spark, table)), table, partition_columns(spark, table))
+    replace_rows(with_features(read_table(spark, table)), table)
 
 
 def add_feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Compacting the many small files that frequent loads leave behind."""
+"""Laying out a trip table's files: by month for reports and reloads, or by id for large merges."""
 
 from collections.abc import Collection
 
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farelane.plans.months import Month, in_months, monthly_totals
 from farelane.plans.trips import with_pickup_month
 from farelane.sources.files import dataset_path
-from farelane.sources.tables import read_table, register_parquet, replace_partitions, replace_table
+from farelane.sources.tables import Buckets, read_table, register_parquet, replace_partitions, replace_table
 from farelane.workspace import Workspace
 
 
@@ -24,6 +24,11 @@ def compact_by_month(spark: SparkSession, table: str, months: Collection[Month]
         replace_partitions(_laid_out(in_months(trips, months)), table, "pickup_month", months)
 
 
+def bucket_by_trip_id(spark: SparkSession, table: str, buckets: int) -> None:
+    """Shuffle a trip table once into buckets of ``trip_id``, so that later merges shuffle only their changes."""
+    replace_table(read_table(spark, table), table, buckets=Buckets(buckets, "trip_id"))
+
+
 def compact_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact a working copy of the trip table and return each month's rows and revenue as a control total."""
     table = Workspace.create(spark, "compact").table("trips")

@@ -10,7 +10,7 @@ import json
 import uuid
 from collections.abc import Collection, Iterable, Sequence
 from datetime import date
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,13 @@ PartitionValue = int | date | None
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+class Buckets(NamedTuple):
+    """A table's split into files by the hash of a key, which spares it the shuffle in joins on that key."""
+
+    number: int
+    key: str
+
+
 def table_exists(spark: SparkSession, name: str) -> bool:
     """Whether the catalog has a table or view of this name."""
     return spark.catalog.tableExists(sql_table(name))
@@ -57,26 +64,29 @@ def append_table(df: DataFrame, name: str) -> None:
     _aligned(df, name).write.insertInto(sql_table(name))
 
 
-def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace a table's schema and rows, or create the table.
+def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = (), buckets: Buckets | None = None) -> None:
+    """Replace a table's schema, layout and rows, or create the table.
 
-    An unpartitioned table that keeps its schema changes in one catalog update. Any other is built
-    under a temporary name, which it exchanges for the real one when it is complete.
+    The new table is built under a temporary name. An unpartitioned table that keeps its schema and
+    layout then takes over the files in one catalog update; any other gives up its name.
     """
     spark, table = df.sparkSession, sql_table(name)
-    folder = _new_folder(spark, name)
-    df.write.partitionBy(*partition_by).parquet(folder)
-    if not table_exists(spark, name):
-        _register(spark, name, df.schema, folder, partition_by)
-    elif not partition_by and _can_be_repointed(df, name):
+    folder, successor = _new_folder(spark, name), f"{name}_{uuid.uuid4().hex}"
+    writer = df.write.bucketBy(*buckets).sortBy(buckets.key) if buckets else df.write
+    writer.saveAsTable(sql_table(successor), "parquet", partitionBy=list(partition_by) or None, path=folder)
+    if not partition_by and table_exists(spark, name) and _structure(spark, name) == _structure(spark, successor):
         spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_string(folder)}")
+        spark.sql(f"DROP TABLE {sql_table(successor)}")
     else:
-        successor = f"{name}_{uuid.uuid4().hex}"
-        _register(spark, successor, df.schema, folder, partition_by)
-        spark.sql(f"DROP TABLE {table}")
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
         spark.sql(f"ALTER TABLE {sql_table(successor)} RENAME TO {table}")
 
 
+def replace_rows(df: DataFrame, name: str) -> None:
+    """Like :func:`replace_table`, keeping the partitioning and the buckets of an existing table."""
+    replace_table(df, name, partition_columns(df.sparkSession, name), table_buckets(df.sparkSession, name))
+
+
 def replace_partitions(df: DataFrame, name: str, column: str, values: Collection[PartitionValue]) -> None:
     """Make ``df`` the rows of the listed partitions and leave the others untouched.
 
@@ -84,8 +94,9 @@ def replace_partitions(df: DataFrame, name: str, column: str, values: Collection
     repeating the call after a stop is safe.
     """
     spark, table = df.sparkSession, sql_table(name)
-    if partition_columns(spark, name) != [column]:
-        raise ValueError(f"Table {name} is not partitioned by {column}")
+    description = _description(spark, name)
+    if description.get("partition_columns") != [column] or "num_buckets" in description:
+        raise ValueError(f"Table {name} must be partitioned by {column} and have no buckets")
     if not values:
         return
     folder = _new_folder(spark, name)
@@ -118,6 +129,13 @@ def partition_columns(spark: SparkSession, name: str) -> list[str]:
     return _description(spark, name).get("partition_columns", [])
 
 
+def table_buckets(spark: SparkSession, name: str) -> Buckets | None:
+    """The buckets of a table that is bucketed by one column."""
+    description = _description(spark, name)
+    keys = description.get("bucket_columns", [])
+    return Buckets(description["num_buckets"], keys[0]) if len(keys) == 1 else None
+
+
 def table_property(spark: SparkSession, name: str, key: str) -> str | None:
     """A property of a table; ``None`` if either is absent."""
     return _description(spark, name).get("table_properties", {}).get(key) if table_exists(spark, name) else None
@@ -147,12 +165,6 @@ def _create(spark: SparkSession, name: str, schema: StructType, folder: str, par
     )
 
 
-def _register(spark: SparkSession, name: str, schema: StructType, folder: str, partition_by: Sequence[str]) -> None:
-    _create(spark, name, schema, folder, partition_by)
-    if partition_by:
-        spark.catalog.recoverPartitions(sql_table(name))
-
-
 def _new_folder(spark: SparkSession, name: str) -> str:
     database, _, table = name.rpartition(".")
     root = spark.catalog.getDatabase(sql_table(database or spark.catalog.currentDatabase())).locationUri
@@ -163,10 +175,11 @@ def _description(spark: SparkSession, name: str) -> dict[str, Any]:
     return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {sql_table(name)} AS JSON").collect()[0][0])
 
 
-def _can_be_repointed(df: DataFrame, name: str) -> bool:
-    description = _description(df.sparkSession, name)
-    plain = description.get("provider") == "parquet" and not {"partition_columns", "num_buckets"} & description.keys()
-    return plain and read_table(df.sparkSession, name).dtypes == df.dtypes
+def _structure(spark: SparkSession, name: str) -> list[Any]:
+    """What two tables must share for one to read the other's files."""
+    description = _description(spark, name)
+    layout = ("provider", "partition_columns", "num_buckets", "bucket_columns", "sort_columns")
+    return [spark.table(sql_table(name)).dtypes, *map(description.get, layout)]
 
 
 def _aligned(df: DataFrame, name: str) -> DataFrame:

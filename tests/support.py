@@ -119,6 +119,12 @@ def sql_frame(sql: str, data_dir: str) -> pd.DataFrame:
     return run_sql(sql, data_dir).to_pandas()
 
 
+def without_outliers(trips: pd.DataFrame, column: str) -> pd.DataFrame:
+    """One outlier pass in pandas: values stay within two interquartile ranges of the quartiles' midpoint."""
+    q1, q3 = trips[column].quantile([0.25, 0.75])
+    return trips[(trips[column] - (q1 + q3) / 2).abs() <= 2 * (q3 - q1) + 1e-9]
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Compare names, types and rows, in any order. Null differs from NaN, and doubles agree to 1e-9."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)

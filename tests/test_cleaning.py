@@ -16,7 +16,7 @@ from farelane.schema import CLEANING_COLUMNS, FEATURE_COLUMNS, OUTLIER_COLUMNS,
 from farelane.sources.files import dataset_path, read_dataset
 from farelane.sources.routing import Sink
 from farelane.sources.tables import read_table, replace_table
-from tests.support import NAN, data_folder, physical_plan, rows_of, trip, trips_frame, values_of
+from tests.support import NAN, data_folder, physical_plan, rows_of, trip, trips_frame, values_of, without_outliers
 
 ONE_OF_EACH = [
     *(trip(trip_distance=float(n), fare_amount=10.0 + n, airport_fee=None) for n in range(1, 6)),
@@ -27,11 +27,6 @@ ONE_OF_EACH = [
 ]
 
 
-def without_outliers(trips: pd.DataFrame, column: str) -> pd.DataFrame:
-    q1, q3 = trips[column].quantile([0.25, 0.75])
-    return trips[(trips[column] - (q1 + q3) / 2).abs() <= 2 * (q3 - q1) + 1e-9]
-
-
 def test_the_job_reports_replaces_the_target_and_extends_the_source(spark, workspace):
     source, target = workspace.table("trips"), workspace.table("cleaned")
     replace_table(trips_frame(spark, ONE_OF_EACH), source)

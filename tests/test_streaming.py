@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from datetime import date, datetime, timedelta
-from functools import partial
+from functools import partial, reduce
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,18 +14,42 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from farelane.operators.columns import decimals_to_doubles
+from farelane.plans.sql import TYPED_RAW_TRIPS
 from farelane.plans.trips import standard_names, with_pickup_month
-from farelane.schema import CHANGE_SCHEMA, MESSAGE_SCHEMA, RAW_TRIP_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
+from farelane.schema import (
+    CHANGE_SCHEMA,
+    CLEANING_COLUMNS,
+    MESSAGE_SCHEMA,
+    OUTLIER_COLUMNS,
+    RAW_TRIP_SCHEMA,
+    TRIP_COLUMNS,
+    TRIP_SCHEMA,
+)
 from farelane.sources.files import dataset_path, read_dataset
 from farelane.sources.tables import read_table, replace_table
 from farelane.streaming import sql
-from farelane.streaming.cleaning import RunningFenceTables, start_cleaning, start_cleaning_with_running_fences
+from farelane.streaming.cleaning import (
+    RunningFenceTables,
+    start_cleaning,
+    start_cleaning_with_running_fences,
+    stream_clean_running_fences,
+)
 from farelane.streaming.corrections import start_applying_changes
 from farelane.streaming.ingest import start_deduplicating, start_loading
 from farelane.streaming.messages import DailyCloseTables, start_daily_close, start_loading_messages
 from farelane.streaming.revenue import start_district_windows, start_revenue_trend
 from farelane.streaming.runner import MICRO_BATCH, StreamRun, read_file_stream
-from tests.support import assert_matches_sql, frame, raw_frame, rows_of, trip, trips_frame, values_of
+from tests.support import (
+    assert_matches_sql,
+    frame,
+    raw_frame,
+    rows_of,
+    sql_frame,
+    trip,
+    trips_frame,
+    values_of,
+    without_outliers,
+)
 
 Start = Callable[[DataFrame, StreamRun], StreamingQuery]
 
@@ -120,6 +144,16 @@ def test_running_fences_remember_earlier_batches_and_follow_a_new_tariff(spark,
     assert sum(values_of(read_table(spark, tables.counts), "count")) == 26
 
 
+def test_running_fences_of_one_batch_agree_with_pandas(spark, awkward_dir):
+    trips = sql_frame(f"SELECT *, date_trunc('week', pickup_datetime) AS week FROM {TYPED_RAW_TRIPS}", awkward_dir)
+    trips, expected = trips.dropna(subset=CLEANING_COLUMNS), []
+    for week in trips.week.unique():
+        kept = reduce(without_outliers, OUTLIER_COLUMNS, trips[trips.week.between(week - timedelta(weeks=3), week)])
+        expected += kept[kept.week == week][["pickup_datetime", *OUTLIER_COLUMNS]].itertuples(index=False, name=None)
+    cleaned = stream_clean_running_fences(spark, awkward_dir)
+    assert rows_of(cleaned, "pickup_datetime", *OUTLIER_COLUMNS) == sorted(expected)
+
+
 def test_resent_messages_are_loaded_or_quarantined_once(spark, workspace, awkward_dir, new_feed):
     table, quarantine = workspace.table("trips"), workspace.table("quarantine")
     feed = new_feed(MESSAGE_SCHEMA, lambda messages, run: start_loading_messages(messages, table, quarantine, run))

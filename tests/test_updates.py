@@ -4,10 +4,10 @@ from datetime import date, datetime
 
 import pytest
 
-from farelane.operators.changes import ChangeCounts
+from farelane.operators.changes import ChangeCounts, apply_changes, latest_changes
 from farelane.plans.maintenance.corrections import merge_changes, reclean_touched_months, store_cleaned_months
 from farelane.plans.maintenance.features import fill_features
-from farelane.plans.maintenance.layout import compact_by_month
+from farelane.plans.maintenance.layout import bucket_by_trip_id, compact_by_month
 from farelane.plans.maintenance.repairs import pair_refunds
 from farelane.plans.revenue.trend import labelled_trend, table_trend
 from farelane.plans.revenue.updates import fold_into_trend, store_trend
@@ -15,7 +15,8 @@ from farelane.plans.trips import standard_names, with_pickup_month
 from farelane.schema import CHANGE_SCHEMA, FEATURE_COLUMNS
 from farelane.sources.files import read_dataset
 from farelane.sources.tables import read_table, replace_table
-from tests.support import frame, physical_plan, raw_frame, rows_of, trip, trips_frame
+from farelane.workspace import stage
+from tests.support import frame, physical_plan, raw_frame, rows_of, trip, trips_frame, values_of
 
 THREE_MONTHS = [trip("2023-01-05"), trip("2023-02-05"), trip("2023-03-05")]
 NOON = datetime(2023, 6, 1, 12)
@@ -45,6 +46,17 @@ def test_merging_twice_equals_merging_once(spark, workspace, by_month):
     assert january_files(spark, table) == untouched
 
 
+def test_a_bucketed_table_stays_bucketed_and_is_merged_without_being_shuffled(spark, workspace, as_if_large):
+    table, changes = workspace.table("trips"), frame(spark, CHANGES, CHANGE_SCHEMA)
+    replace_table(trips_frame(spark, THREE_MONTHS), table)
+    bucket_by_trip_id(spark, table, 8)
+    merge_changes(changes, table)
+    assert merge_changes(changes, table) == ChangeCounts(inserted=0, updated=2, deleted=0)
+    assert values_of(read_table(spark, table), "trip_id") == [1, 2, 4]
+    plan = physical_plan(apply_changes(read_table(spark, table), stage(latest_changes(changes))))
+    assert "Bucketed: true" in plan and plan.count("Arguments: hashpartitioning") == 1
+
+
 def test_recleaning_rewrites_touched_months_and_removes_emptied_ones(spark, workspace):
     table, trips = workspace.table("cleaned"), trips_frame(spark, THREE_MONTHS)
     store_cleaned_months(trips, table)
