@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from farelane.functions.features import duration_minutes
 from farelane.models.effects import HOLDOUT_START, log_band, picked_up_before
-from farelane.operators.joins import join_lookup
+from farelane.operators.joins import broadcast_if_small
 from farelane.schema import ROUTE_COLUMNS
 from farelane.sources.files import read_dataset
 from farelane.sources.tables import replace_table
@@ -44,8 +44,8 @@ def with_estimated_distance(trips: DataFrame, training: DataFrame) -> DataFrame:
     for grouping in _GROUPINGS:
         guesses.append(f"guess_{len(guesses)}")
         trusted = groups.where(F.col("grouping") == _grouping_id(grouping, keys)).where(f"trips >= {MIN_GROUP_TRIPS}")
-        lookup = trusted.select(*grouping, F.col("log_miles").alias(guesses[-1])).dropna()
-        estimated = join_lookup(estimated, lookup, grouping)
+        lookup = trusted.select(*grouping, F.col("log_miles").alias(guesses[-1]))
+        estimated = estimated.join(broadcast_if_small(lookup), list(grouping), "left")
     estimate = F.exp(F.coalesce(*guesses, F.lit(overall or 0.0)))
     return estimated.select(*trips.columns, estimate.alias("estimated_distance"))
 

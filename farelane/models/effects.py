@@ -27,7 +27,7 @@ def picked_up_before(day: date) -> Column:
 def log_band(value: ColumnOrName, bands_per_doubling: int) -> Column:
     """The number of a positive value's band on a logarithmic scale; null for any other value."""
     value = as_column(value)
-    return F.when(is_finite(value) & (value > 0), F.floor(F.log2(value) * bands_per_doubling))
+    return F.when(is_finite(value) & (value > 0), F.floor(F.log2(value) * bands_per_doubling).cast("int"))
 
 
 def with_categories(df: DataFrame, inputs: Iterable[str]) -> DataFrame:

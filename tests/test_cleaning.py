@@ -72,6 +72,14 @@ def test_chunks_are_cut_before_anything_is_dropped_and_cleaned_alone(spark, awkw
     assert rows_of(report.chunk_audit, "batch_id", "rows_out") == [(n, len(kept)) for n, kept in survivors.items()]
 
 
+def test_without_a_key_chunks_follow_the_read_order(spark):
+    distances = [1.0, 2.0, 3.0, 4.0, 99.0, 100.0, 101.0, 102.0, 103.0, 104.0]
+    trips = trips_frame(spark, [trip(trip_distance=miles) for miles in distances]).drop("trip_id")
+    cleaned = run_cleaning(trips, chunk_rows=5).cleaned
+    assert cleaned.columns == ["batch_id", *CLEANING_COLUMNS, *FEATURE_COLUMNS]
+    assert values_of(cleaned, "trip_distance") == [miles for miles in distances if miles != 99]
+
+
 def test_dropped_and_surviving_trips_make_up_the_table(spark):
     trips = trips_frame(spark, ONE_OF_EACH)
     dropped = dropped_trips(trips)
