@@ -14,6 +14,7 @@ from farelane.plans.end_to_end import StageTables, run_all_stages
 from farelane.plans.ingest.load import load_trip_files, load_trip_files_into_database
 from farelane.plans.maintenance.corrections import merge_changes
 from farelane.plans.maintenance.features import fill_features
+from farelane.plans.maintenance.layout import bucket_by_trip_id, compact_by_month
 from farelane.plans.revenue.trend import table_trend
 from farelane.queries import find_queries
 from farelane.schema import RAW_TRIP_SCHEMA
@@ -21,6 +22,7 @@ from farelane.session import build_session
 from farelane.sources.database import PASSWORD_VARIABLE, Database
 from farelane.sources.files import read_parquet
 from farelane.sources.routing import save_result
+from farelane.sources.tables import superseded_folders
 from farelane.streaming.ingest import start_loading
 from farelane.streaming.runner import StreamRun, read_file_stream
 from farelane.workspace import pin
@@ -81,6 +83,18 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     fill_features(spark, args.table)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    if args.buckets:
+        bucket_by_trip_id(spark, args.table, args.buckets)
+    else:
+        compact_by_month(spark, args.table)
+
+
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    for folder in superseded_folders(spark, args.table):
+        print(folder)
+
+
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     landing = read_file_stream(spark, args.landing, RAW_TRIP_SCHEMA)
     start_loading(landing, args.table, StreamRun(args.checkpoint, args.interval)).awaitTermination()
@@ -146,6 +160,9 @@ def _parser() -> argparse.ArgumentParser:
     merge = command("merge", _merge, "merge a log of upserts and deletes into the trip table", table)
     merge.add_argument("changes", help="the Parquet files of the log")
     command("backfill", _backfill, "add and fill the four feature columns of the trip table", table)
+    compact = command("compact", _compact, "rewrite the trip table into monthly partitions of even files", table)
+    compact.add_argument("--buckets", type=int, help="instead, use this many buckets of trip_id, for large merges")
+    command("superseded", _superseded, "list the folders that a table no longer uses", table)
     follow = command("follow", _follow, "load each file that lands in a folder exactly once", table)
     follow.add_argument("landing", help="the folder in which files land")
     follow.add_argument("--checkpoint", required=True, help="the shared folder that records the progress")

@@ -165,21 +165,20 @@ def first_failed(tests: Mapping[str, Column]) -> Column:
     return F.coalesce(*(F.when(~passed, name) for name, passed in tests.items()))
 
 
-def with_drop_rule(df: DataFrame, required: Sequence[str], fences: Sequence[Fences]) -> DataFrame:
+def with_drop_rule(df: DataFrame, required: Sequence[str], fences: Sequence[Fences] = ()) -> DataFrame:
     """Add ``dropped_by``: ``missing``, the first column with an outlier, or null for a row that stays."""
     tests = {MISSING: is_complete(df, required), **{step.column: step.inside for step in fences}}
     return df.withColumn("dropped_by", first_failed(tests))
 
 
-def with_batch_drop_rule(
-    df: DataFrame, required: Sequence[str], columns: Sequence[str], batch: Sequence[str], k: float = FENCE_MULTIPLIER
+def with_batch_outliers(
+    marked: DataFrame, columns: Sequence[str], batch: Sequence[str], k: float = FENCE_MULTIPLIER
 ) -> DataFrame:
-    """Like :func:`with_drop_rule`, with fences per ``batch``, whose size the caller must bound.
+    """Fill in ``dropped_by`` for the outliers of each ``batch``, whose size the caller must bound.
 
     There can be too many batches to broadcast their fences. Each batch is brought to one task
     instead, where all passes run after a single shuffle.
     """
-    marked = df.withColumn("dropped_by", first_failed({MISSING: is_complete(df, required)}))
     for column in columns:
         remaining = F.when(F.col("dropped_by").isNull(), as_column(column))
         found = F.percentile(remaining, list(OUTER_QUARTILES.values())).over(Window.partitionBy(*batch))

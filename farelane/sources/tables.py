@@ -3,7 +3,7 @@
 Rows are never overwritten in place. New rows go to a new folder under the table's database, and the
 catalog is pointed at it once the write has succeeded. A job can therefore read the table that it
 replaces, and a failed job leaves the earlier rows readable. Superseded folders stay for queries
-that are still reading them; expiring them is left to the storage's retention rules.
+that are still reading them; :func:`superseded_folders` lists them for removal.
 """
 
 import json
@@ -136,6 +136,14 @@ def table_buckets(spark: SparkSession, name: str) -> Buckets | None:
     return Buckets(description["num_buckets"], keys[0]) if len(keys) == 1 else None
 
 
+def superseded_folders(spark: SparkSession, name: str) -> list[str]:
+    """The folders of earlier versions that a table no longer uses. Ask while no job is writing the table."""
+    root = _versions_root(spark, name)
+    in_use = [_description(spark, name)["location"], *read_table(spark, name).inputFiles()]
+    used_names = {part for path in in_use for part in path.split("/")}
+    return [f"{root}/{version}" for version in sorted(list_names(spark, root)) if version not in used_names]
+
+
 def table_property(spark: SparkSession, name: str, key: str) -> str | None:
     """A property of a table; ``None`` if either is absent."""
     return _description(spark, name).get("table_properties", {}).get(key) if table_exists(spark, name) else None
@@ -166,9 +174,13 @@ def _create(spark: SparkSession, name: str, schema: StructType, folder: str, par
 
 
 def _new_folder(spark: SparkSession, name: str) -> str:
+    return f"{_versions_root(spark, name)}/{uuid.uuid4().hex}"
+
+
+def _versions_root(spark: SparkSession, name: str) -> str:
     database, _, table = name.rpartition(".")
     root = spark.catalog.getDatabase(sql_table(database or spark.catalog.currentDatabase())).locationUri
-    return f"{root}/{table}.versions/{uuid.uuid4().hex}"
+    return f"{root}/{table.lower()}.versions"
 
 
 def _description(spark: SparkSession, name: str) -> dict[str, Any]:

@@ -44,14 +44,18 @@ def test_rebuild_writes_all_three_tables(spark, workspace, raw_path):
     assert values_of(read_table(spark, workspace.table("trend")), "loaded_rows") == [1, 1, 2]
 
 
-def test_merge_and_backfill(spark, workspace):
+@pytest.mark.parametrize("layout", [[], ["--buckets", "2"]])
+def test_compact_backfill_and_merge(spark, workspace, layout, capsys):
     table, log = workspace.table("trips"), workspace.path("log")
     replace_table(trips_frame(spark, [trip(), trip()]), table)
     changes = [trip(minutes=20, change_id=n, trip_id=n, op=op) for n, op in ((1, "delete"), (3, "upsert"))]
     frame(spark, [row | {"changed_at": datetime(2023, 2, 1)} for row in changes], CHANGE_SCHEMA).write.parquet(log)
+    main(["compact", "--table", table, *layout], spark)
     main(["backfill", "--table", table], spark)
     main(["merge", log, "--table", table], spark)
     assert rows_of(read_table(spark, table), "trip_id", "speed") == [(2, 12), (3, 6)]
+    main(["superseded", "--table", table], spark)
+    assert "trips.versions" in capsys.readouterr().out
 
 
 def test_following_a_folder_twice_loads_its_files_once(spark, workspace, raw_path):

@@ -2,7 +2,14 @@
 
 import pytest
 
-from farelane.operators.outliers import drop_incomplete, filter_iqr, iqr_fences, remove_outliers, with_batch_drop_rule
+from farelane.operators.outliers import (
+    drop_incomplete,
+    filter_iqr,
+    iqr_fences,
+    remove_outliers,
+    with_batch_outliers,
+    with_drop_rule,
+)
 from tests.support import INF, NAN, frame, rows_of, values_of
 
 TWO_BATCHES = [(0, x) for x in (1.0, 2.0, 3.0, 4.0, 100.0)] + [(None, x) for x in (100.0, 101.0, 102.0, 103.0, 104.0)]
@@ -42,7 +49,7 @@ def test_each_group_has_its_own_fences_and_null_is_a_group(spark):
 
 def test_a_batch_names_the_first_rule_that_fails(spark):
     rows = frame(spark, [*TWO_BATCHES, (0, None), (1, None)], "g int, x double")
-    dropped = with_batch_drop_rule(rows, ["x"], ["x"], ["g"]).where("dropped_by IS NOT NULL")
+    dropped = with_batch_outliers(with_drop_rule(rows, ["x"]), ["x"], ["g"]).where("dropped_by IS NOT NULL")
     assert rows_of(dropped) == [(0, 100.0, "x"), (0, None, "missing"), (1, None, "missing")]
 
 

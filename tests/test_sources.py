@@ -22,6 +22,7 @@ from farelane.sources.tables import (
     read_table,
     replace_partitions,
     replace_table,
+    superseded_folders,
     table_exists,
 )
 from farelane.workspace import shared_folder
@@ -115,6 +116,20 @@ def test_listed_partitions_are_replaced_added_or_removed_and_others_stay(spark,
     assert values_of(read_table(spark, table), "id") == [1, 4]
 
 
+def test_a_version_is_superseded_once_no_partition_uses_it(spark, workspace):
+    def write(*parts):
+        replace_partitions(frame(spark, [(0, part) for part in parts], schema), table, "part", parts)
+
+    table, schema = workspace.table("rows"), StructType.fromDDL("id int, part int")
+    ensure_table(spark, table, schema, ["part"])
+    write(1, 2)
+    first_version = Path(read_table(spark, table).inputFiles()[0]).parent.parent.name
+    write(1)
+    assert superseded_folders(spark, table) == []
+    write(2)
+    assert [Path(folder).name for folder in superseded_folders(spark, table)] == [first_version]
+
+
 def test_columns_are_added_once_and_read_null(spark, workspace):
     table = workspace.table("rows")
     replace_table(frame(spark, [(1.0,)], "SPEED double"), table)
