@@ -9,26 +9,35 @@ from farelane.functions.values import all_of, as_column
 
 BROADCAST_BYTES = 64 * 2**20
 
+# A key with at least this share of the rows is salted. Fewer than 1 / share keys can be.
+HOT_KEY_SHARE = 0.002
+_HOT_KEY_SAMPLE = 0.01
+
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Measure a flat table, texts included, and tell whether it is within ``BROADCAST_BYTES``."""
+    """Measure a flat table, texts included. That evaluates it, so pin it first if it is costly."""
     fixed = F.lit(8 * (len(df.columns) + 2))
     texts = [F.zeroifnull(F.octet_length(as_column(name))) for name, kind in df.dtypes if kind in ("string", "binary")]
     return (df.agg(F.sum(sum(texts, fixed))).collect()[0][0] or 0) <= BROADCAST_BYTES
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a table for broadcast if it fits, else for a sort-merge join.
-
-    Adaptive execution splits the hot keys of a sort-merge join over several tasks. Measuring
-    evaluates ``lookup``, so pin it first if it is costly.
-    """
-    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup.hint("merge")
+def broadcast_if_small(side: DataFrame) -> DataFrame:
+    """Mark one side of a join without hot keys for broadcast if it fits, else for a sort-merge join."""
+    return F.broadcast(side) if fits_broadcast(side) else side.hint("merge")
 
 
 def join_lookup(df: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Attach the rows of ``lookup`` to those of ``df`` with the same keys; null is a key like any other."""
-    return join_null_safe(df, broadcast_if_small(lookup), on, how)
+    """Attach the rows of ``lookup`` to those of ``df`` with the same keys; null is a key like any other.
+
+    A small lookup is broadcast. A large one is joined through a shuffle in which the hot keys of
+    ``df`` are salted. ``how`` is an inner join or any kind of left join.
+    """
+    if fits_broadcast(lookup):
+        return join_null_safe(df, F.broadcast(lookup), on, how)
+    if df.isStreaming:
+        return join_null_safe(df, lookup.hint("merge"), on, how)
+    salted, repeated = _salted(df, lookup, on)
+    return join_null_safe(salted, repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -36,3 +45,17 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     aliases = {name: f"_right_key_{position}" for position, name in enumerate(on)}
     same_keys = all_of(as_column(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items())
     return left.join(right.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
+
+
+def _salted(df: DataFrame, lookup: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Spread the rows of each hot key over all cores and repeat its lookup rows for each.
+
+    The sample only picks the keys to spread. The salt is a row's partition and not a hash of its
+    values, because the rows of a hot key may all be copies.
+    """
+    key = F.xxhash64(*(as_column(name).try_cast(df.schema[name].dataType) for name in on))
+    sample = df.select(key.alias("key")).sample(_HOT_KEY_SAMPLE, seed=0)
+    is_hot = key.isin(sample.freqItems(["key"], HOT_KEY_SHARE).first()[0])
+    salts = F.when(is_hot, df.sparkSession.sparkContext.defaultParallelism).otherwise(1)
+    salted = df.withColumn("_salt", F.spark_partition_id() % salts)
+    return salted, lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.operators.duplicates import first_copies
-from farelane.operators.joins import broadcast_if_small
+from farelane.operators.joins import join_lookup
 from farelane.operators.ordering import with_position
 from farelane.operators.outliers import drop_incomplete
 from farelane.schema import ROUTE_COLUMNS, TIME_COLUMNS
@@ -30,9 +30,9 @@ def pair_refunds(trips: DataFrame) -> DataFrame:
     match, is_refund = [*_SAME_RIDE, "magnitude"], F.col("total_amount") < 0
     billed = trips.select("trip_id", *_SAME_RIDE, "total_amount", F.abs("total_amount").alias("magnitude"))
     refunds = pin(billed.where(is_refund))
-    refunded = broadcast_if_small(refunds.select(F.xxhash64(*match).alias("refunded")).distinct())
-    charges = drop_incomplete(billed).where("total_amount > 0")
-    candidates = pin(charges.join(refunded, F.xxhash64(*match) == F.col("refunded"), "left_semi"))
+    digest = F.xxhash64(*match).alias("digest")
+    charges = drop_incomplete(billed).where("total_amount > 0").select("*", digest)
+    candidates = pin(join_lookup(charges, refunds.select(digest).distinct(), ["digest"], "left_semi").drop("digest"))
     pairs = (
         with_position(refunds.unionByName(candidates), "trip_id", by=[*_SAME_RIDE, "total_amount"])
         .groupBy(*match, "row_position")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from farelane.functions.times import seconds_between
 from farelane.operators.columns import nans_to_nulls
-from farelane.operators.joins import broadcast_if_small
+from farelane.plans.trips import with_zone
 from farelane.schema import ROUTE_COLUMNS, TIME_COLUMNS
 from farelane.sources.files import read_dataset
 
@@ -33,10 +33,9 @@ _SECONDS_PER_HOUR = 3600
 def count_violations(trips: DataFrame, zones: DataFrame, by: str = "vendor_id") -> DataFrame:
     """Per group and rule, the trips that break the rule. A rule that needs a missing value is not broken."""
     checked = nans_to_nulls(trips).withColumn("seconds", seconds_between(*TIME_COLUMNS))
-    listed = broadcast_if_small(zones.select("location_id"))
     for location in ROUTE_COLUMNS:
-        match = f"listed_{location}"
-        checked = checked.join(listed.toDF(match), F.col(location) == F.col(match), "left")
+        listed = f"listed_{location}"
+        checked = with_zone(checked, zones.withColumn(listed, F.lit(True)), listed, location)
     rules = _rules()
     counts = [F.count_if(broken).alias(name) for name, broken in rules.items()]
     totals = checked.groupBy(by).agg(F.count("*").alias("trip_count"), *counts)

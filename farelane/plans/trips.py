@@ -9,7 +9,7 @@ from farelane.functions.features import duration_minutes, is_weekend, speed_mph,
 from farelane.functions.times import month_of, to_datetime
 from farelane.operators.columns import normalize_columns, project, rename_columns
 from farelane.operators.conform import conform
-from farelane.operators.joins import broadcast_if_small
+from farelane.operators.joins import join_lookup
 from farelane.operators.outliers import (
     FENCE_MULTIPLIER,
     Fences,
@@ -93,5 +93,4 @@ def with_pickup_month(trips: DataFrame) -> DataFrame:
 
 def with_zone(df: DataFrame, zones: DataFrame, column: str, location: str = "pickup_location_id") -> DataFrame:
     """Add one column of the zone list; it is null for null and unlisted locations."""
-    lookup = broadcast_if_small(zones.select("location_id", column))
-    return df.join(lookup, F.col(location) == F.col("location_id"), "left").drop("location_id")
+    return join_lookup(df, zones.select(F.col("location_id").alias(location), column), [location])

@@ -8,6 +8,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     # Split hot join keys even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark averages the sizes of shuffle blocks, which would hide a hot one.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Let Spark remove a checkpoint once nothing refers to it, as streams keep making them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Keep one sketch per zone or day in memory instead of sorting the rows beyond 128 keys.

@@ -8,6 +8,7 @@ from datetime import datetime
 from itertools import accumulate
 
 import pytest
+from pyspark import SparkContext
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
@@ -106,17 +107,15 @@ def test_a_lookup_is_broadcast_only_if_its_bytes_fit(spark, monkeypatch):
     assert "Broadcast" not in physical_plan(join_lookup(rows, long, ["id"]))
 
 
-def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, as_if_large):
-    rows = spark.range(0, 60_000, 1, 8).selectExpr("IF(id % 2 = 0, 0, id % 500) AS key", "xxhash64(id) AS payload")
-    lookup = spark.range(500).selectExpr("id AS key", "id AS value")
-    thresholds = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-    }
-    with session_settings(spark, thresholds):
-        joined = join_lookup(rows, lookup, ["key"])
-        assert joined.toArrow().num_rows == 60_000
-        assert "skew=true" in physical_plan(joined)
+@pytest.mark.parametrize("hot_key", ["7", "NULL"])
+def test_a_hot_key_is_spread_when_the_lookup_is_too_large_to_broadcast(spark, as_if_large, hot_key, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 16)
+    rows = spark.range(0, 60_000, 1, 16).selectExpr(f"int(IF(id % 2 = 0, {hot_key}, id % 5000)) AS key")
+    lookup = spark.range(5000).selectExpr("nullif(id, 0) AS key", "id AS value")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}):
+        joined = join_lookup(rows, lookup, ["key"]).withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(joined) == 60_000 and (joined.key.fillna(0) == joined.value).all()
+    assert joined.task.value_counts(normalize=True).max() < 0.2
 
 
 def test_the_first_copy_keeps_its_own_missing_values(spark):
