@@ -25,8 +25,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tole
     and always from a node without edges, it jumps to any node. Edges must start and end in ``nodes``.
     """
     moves = pin(_moves(nodes, nodes.count(), edges, damping))
-    mass, change = moves.where("source IS NULL").selectExpr("target AS node", "chance AS mass"), math.inf
-    moves = broadcast_if_small(moves)
+    mass = pin(moves.where("source IS NULL").groupBy(F.expr("target AS node")).agg(F.sum("chance").alias("mass")))
+    moves, change = broadcast_if_small(moves), math.inf
     while change > tolerance:
         later = mass
         for _ in range(_STEPS_PER_CHECKPOINT):

@@ -10,13 +10,11 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from farelane.functions.quoting import sql_string
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
-SINGLE_TASK_ROWS = 64_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,18 +37,18 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def pin(df: DataFrame) -> DataFrame:
     """Compute an intermediate result once and cut its lineage with a reliable checkpoint.
 
-    A result that proves to be small is put in one partition, so that further steps need no shuffles.
+    Adaptive execution leaves a small result in one partition. Telling the planner so spares all
+    further steps on it their shuffles.
     """
-    return pin_and_measure(df, F.count("*"))[0]
+    shared_folder(df.sparkSession)
+    pinned = df.checkpoint()
+    return pinned.coalesce(1) if pinned.rdd.getNumPartitions() == 1 else pinned
 
 
 def pin_and_measure(df: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """Like :func:`pin`, and also evaluate the aggregate ``measure`` in the same pass."""
-    shared_folder(df.sparkSession)
-    observation = Observation()
-    pinned = df.observe(observation, F.count("*").alias("rows"), measure.alias("measure")).checkpoint()
-    observed = observation.get
-    return pinned.coalesce(1) if observed["rows"] <= SINGLE_TASK_ROWS else pinned, observed["measure"]
+    """Pin ``df`` and evaluate the aggregate ``measure`` over it."""
+    pinned = pin(df)
+    return pinned, pinned.agg(measure).collect()[0][0]
 
 
 def stage(df: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ import pytest
 from hypothesis import settings
 from pyspark.sql import SparkSession
 
-from farelane import workspace as workspace_module
 from farelane.operators import joins, ordering
 from farelane.session import build_session
 from farelane.workspace import Workspace
@@ -52,4 +51,3 @@ def as_if_large(monkeypatch: pytest.MonkeyPatch) -> None:
     """Lower the size limits, so that small data takes the paths that large data takes."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 25)
-    monkeypatch.setattr(workspace_module, "SINGLE_TASK_ROWS", -1)
