@@ -35,11 +35,12 @@ class Buckets(NamedTuple):
 
 def table_exists(spark: SparkSession, name: str) -> bool:
     """Whether the catalog has a table or view of this name."""
-    return spark.catalog.tableExists(sql_table(name))
+    return spark.catalog.tableExists(sql_table(name)) or _finish_swap(spark, name)
 
 
 def read_table(spark: SparkSession, name: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Read the current rows of a table or view, even if a stream or another session wrote them."""
+    _finish_swap(spark, name)
     spark.catalog.refreshTable(sql_table(name))
     table = spark.table(sql_table(name))
     return table.select(*columns) if columns else table
@@ -68,18 +69,23 @@ def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = (), bu
     """Replace a table's schema, layout and rows, or create the table.
 
     The new table is built under a temporary name. An unpartitioned table that keeps its schema and
-    layout then takes over the files in one catalog update; any other gives up its name.
+    layout then takes over the files in one catalog update. Any other gives up its name to the new
+    one; if the job stops in between, the next job that looks for the table finishes the swap.
     """
     spark, table = df.sparkSession, sql_table(name)
-    folder, successor = _new_folder(spark, name), f"{name}_{uuid.uuid4().hex}"
+    folder, draft = _new_folder(spark, name), f"{name}_{uuid.uuid4().hex}"
     writer = df.write.bucketBy(*buckets).sortBy(buckets.key) if buckets else df.write
-    writer.saveAsTable(sql_table(successor), "parquet", partitionBy=list(partition_by) or None, path=folder)
-    if not partition_by and table_exists(spark, name) and _structure(spark, name) == _structure(spark, successor):
+    writer.saveAsTable(sql_table(draft), "parquet", partitionBy=list(partition_by) or None, path=folder)
+    if not table_exists(spark, name):
+        _rename(spark, draft, name)
+    elif not partition_by and _structure(spark, name) == _structure(spark, draft):
         spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_string(folder)}")
-        spark.sql(f"DROP TABLE {sql_table(successor)}")
+        spark.sql(f"DROP TABLE {sql_table(draft)}")
     else:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.sql(f"ALTER TABLE {sql_table(successor)} RENAME TO {table}")
+        spark.sql(f"DROP TABLE IF EXISTS {sql_table(_successor(name))}")
+        _rename(spark, draft, _successor(name))
+        spark.sql(f"DROP TABLE {table}")
+        _finish_swap(spark, name)
 
 
 def replace_rows(df: DataFrame, name: str) -> None:
@@ -173,6 +179,24 @@ def _create(spark: SparkSession, name: str, schema: StructType, folder: str, par
     )
 
 
+def _successor(name: str) -> str:
+    """The name under which a finished table waits for the one that it replaces to be dropped."""
+    return f"{name}_farelane_successor"
+
+
+def _finish_swap(spark: SparkSession, name: str) -> bool:
+    """Give a dropped table's name to its successor, and return whether there was one waiting."""
+    is_listed = spark.catalog.tableExists
+    if is_listed(sql_table(name)) or not is_listed(sql_table(_successor(name))):
+        return False
+    _rename(spark, _successor(name), name)
+    return True
+
+
+def _rename(spark: SparkSession, name: str, new_name: str) -> None:
+    spark.sql(f"ALTER TABLE {sql_table(name)} RENAME TO {sql_table(new_name)}")
+
+
 def _new_folder(spark: SparkSession, name: str) -> str:
     return f"{_versions_root(spark, name)}/{uuid.uuid4().hex}"
 
@@ -184,6 +208,7 @@ def _versions_root(spark: SparkSession, name: str) -> str:
 
 
 def _description(spark: SparkSession, name: str) -> dict[str, Any]:
+    _finish_swap(spark, name)
     return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {sql_table(name)} AS JSON").collect()[0][0])
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from farelane.functions.quoting import sql_table
 from farelane.schema import FEATURE_COLUMNS, FEATURE_SCHEMA, TRIP_SCHEMA
 from farelane.sources.database import Database, append_jdbc, embedded_database, read_jdbc, replace_jdbc
 from farelane.sources.files import read_csv, read_parquet, write_csv
@@ -104,6 +105,25 @@ def test_a_table_can_be_replaced_from_itself_and_with_another_schema(spark, work
     assert [found.name for found in spark.catalog.listTables(workspace.database)] == ["rows"]
 
 
+@pytest.mark.parametrize(("stop_at", "ids"), [("DROP TABLE {}", [10]), ("RENAME TO {}", [0, 1])])
+def test_a_stop_while_tables_swap_names_leaves_the_old_or_the_new_rows(spark, workspace, monkeypatch, stop_at, ids):
+    table, run = workspace.table("rows"), spark.sql
+
+    def run_until_the_stop(statement):
+        if statement.endswith(stop_at.format(sql_table(table))):
+            raise RuntimeError("stopped")
+        return run(statement)
+
+    replace_table(spark.range(10, 11), table)
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
+        patched.setattr(spark, "sql", run_until_the_stop)
+        replace_table(spark.range(2).selectExpr("id", "id AS part"), table, partition_by=["part"])
+    ensure_table(spark, table, StructType.fromDDL("id long"))
+    assert values_of(read_table(spark, table), "id") == ids
+    replace_table(spark.range(1).toDF("other"), table)
+    assert [found.name for found in spark.catalog.listTables(workspace.database)] == ["rows"]
+
+
 def test_listed_partitions_are_replaced_added_or_removed_and_others_stay(spark, workspace):
     table, (kept, emptied, added) = workspace.table("rows"), (date(2023, month, 1) for month in (1, 2, 3))
     replace_table(frame(spark, [(1, kept), (2, emptied), (3, None)], "id int, m date"), table, partition_by=["m"])
