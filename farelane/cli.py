@@ -11,19 +11,24 @@ from farelane.operators.ranking import preview
 from farelane.operators.series import MOVING_AVERAGE_ROWS
 from farelane.plans.cleaning.jobs import clean_database_table, clean_table
 from farelane.plans.end_to_end import StageTables, run_all_stages
-from farelane.plans.ingest.load import load_trip_files, load_trip_files_into_database
+from farelane.plans.ingest.legacy import load_with_quarantine
+from farelane.plans.ingest.load import load_trip_files, load_trip_files_into_database, read_trip_files
+from farelane.plans.ingest.overlap import insert_new_trips
 from farelane.plans.maintenance.corrections import merge_changes
 from farelane.plans.maintenance.features import fill_features
 from farelane.plans.maintenance.layout import bucket_by_trip_id, compact_by_month
+from farelane.plans.maintenance.repairs import store_first_copies
 from farelane.plans.revenue.trend import table_trend
 from farelane.queries import find_queries
-from farelane.schema import RAW_TRIP_SCHEMA
+from farelane.schema import CHANGE_SCHEMA, MESSAGE_SCHEMA, RAW_TRIP_SCHEMA
 from farelane.session import build_session
 from farelane.sources.database import PASSWORD_VARIABLE, Database
 from farelane.sources.files import read_parquet
 from farelane.sources.routing import save_result
-from farelane.sources.tables import superseded_folders
+from farelane.sources.tables import read_table, superseded_folders
+from farelane.streaming.corrections import start_applying_changes
 from farelane.streaming.ingest import start_loading
+from farelane.streaming.messages import start_loading_messages
 from farelane.streaming.runner import StreamRun, read_file_stream
 from farelane.workspace import pin
 
@@ -51,6 +56,15 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
         load_trip_files(spark, args.paths, args.table, args.ignore)
 
 
+def _load_new(spark: SparkSession, args: argparse.Namespace) -> None:
+    insert_new_trips(read_trip_files(spark, args.paths, args.ignore), args.table)
+
+
+def _load_fitting(spark: SparkSession, args: argparse.Namespace) -> None:
+    raw = spark.read.parquet(*args.paths, mergeSchema=True)
+    load_with_quarantine(raw, args.table, args.quarantine, ignore=args.ignore)
+
+
 def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
     options = {"target": args.to_table, "csv_path": args.to_csv, "key": args.key, "chunk_rows": args.chunk_rows}
     if database := _database(args):
@@ -79,6 +93,10 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     merge_changes(read_parquet(spark, args.changes), args.table)
 
 
+def _deduplicate(spark: SparkSession, args: argparse.Namespace) -> None:
+    store_first_copies(read_table(spark, args.table), args.to_table)
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     fill_features(spark, args.table)
 
@@ -100,6 +118,16 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     start_loading(landing, args.table, StreamRun(args.checkpoint, args.interval)).awaitTermination()
 
 
+def _follow_messages(spark: SparkSession, args: argparse.Namespace) -> None:
+    landing, run = read_file_stream(spark, args.landing, MESSAGE_SCHEMA), StreamRun(args.checkpoint, args.interval)
+    start_loading_messages(landing, args.table, args.quarantine, run).awaitTermination()
+
+
+def _follow_changes(spark: SparkSession, args: argparse.Namespace) -> None:
+    landing, run = read_file_stream(spark, args.landing, CHANGE_SCHEMA), StreamRun(args.checkpoint, args.interval)
+    start_applying_changes(landing, args.table, args.ledger, run).awaitTermination()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     result = find_queries()[args.name](spark, args.data_dir)
     if args.to_parquet:
@@ -140,6 +168,14 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--to-table", help="replace this table with the result")
     result.add_argument("--to-csv", help="replace this CSV export with the result; wins over --to-table")
 
+    stream = argparse.ArgumentParser(add_help=False)
+    stream.add_argument("landing", help="the folder in which files land")
+    stream.add_argument("--checkpoint", required=True, help="the shared folder that records the progress")
+    stream.add_argument("--interval", help="keep running and look this often, such as '1 minute'")
+
+    rejects = argparse.ArgumentParser(add_help=False)
+    rejects.add_argument("--quarantine", required=True, help="the table for the rows that do not fit")
+
     parser = argparse.ArgumentParser(prog="farelane", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
@@ -149,6 +185,8 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("load", _load, "append Parquet trip files to the typed trip table", table, files, jdbc)
+    command("load-new", _load_new, "append only the trips that the table does not hold yet", table, files)
+    command("load-fitting", _load_fitting, "append the rows that fit and quarantine the others", table, files, rejects)
     clean = command("clean", _clean, "drop incomplete trips and outliers and add features", table, jdbc, result)
     clean.add_argument("--chunk-rows", type=int, help="give each run of this many trips its own fences")
     trend = command("trend", _trend, "report daily revenue with moving average, peaks and troughs", table, jdbc, result)
@@ -159,14 +197,17 @@ def _parser() -> argparse.ArgumentParser:
     rebuild.add_argument("--run-id", required=True, help="repeat an id to resume that run")
     merge = command("merge", _merge, "merge a log of upserts and deletes into the trip table", table)
     merge.add_argument("changes", help="the Parquet files of the log")
+    deduplicate = command("deduplicate", _deduplicate, "keep the copy of each trip with the least trip_id", table)
+    deduplicate.add_argument("--to-table", required=True, help="replace this table with the result")
+
     command("backfill", _backfill, "add and fill the four feature columns of the trip table", table)
     compact = command("compact", _compact, "rewrite the trip table into monthly partitions of even files", table)
     compact.add_argument("--buckets", type=int, help="instead, use this many buckets of trip_id, for large merges")
     command("superseded", _superseded, "list the folders that a table no longer uses", table)
-    follow = command("follow", _follow, "load each file that lands in a folder exactly once", table)
-    follow.add_argument("landing", help="the folder in which files land")
-    follow.add_argument("--checkpoint", required=True, help="the shared folder that records the progress")
-    follow.add_argument("--interval", help="keep running and look this often, such as '1 minute'")
+    command("follow", _follow, "load each file that lands in a folder exactly once", table, stream)
+    command("follow-messages", _follow_messages, "load each valid JSON message once", table, stream, rejects)
+    changes = command("follow-changes", _follow_changes, "apply corrections as they land, in any order", table, stream)
+    changes.add_argument("--ledger", required=True, help="the table that remembers the applied changes")
     query = command("query", _query, "run a query on a data folder")
     query.epilog = "\n".join(f"{name:28} {run.__doc__}" for name, run in find_queries().items())
     query.formatter_class = argparse.RawDescriptionHelpFormatter

@@ -29,6 +29,8 @@ def load_with_quarantine(
     rejected = marked.where("rejected_for IS NOT NULL").toDF(*raw.columns, "rejected_for")
     ensure_table(spark, table, StructType([*(renamed.schema[name] for name in keep), *TRIP_SCHEMA]))
     ensure_table(spark, quarantine, rejected.schema)
+    if set(rejected.dtypes) - set(read_table(spark, quarantine).dtypes):
+        raise ValueError(f"Table {quarantine} holds rows of another layout and could not keep these unchanged")
     append_table(rejected, quarantine)
     append_table(fitting, table)
 

@@ -9,9 +9,9 @@ from farelane.operators.duplicates import unseen_rows
 from farelane.plans.ingest.load import append_trips
 from farelane.plans.months import in_months, pickup_months
 from farelane.plans.trips import typed_trips
-from farelane.schema import TRIP_COLUMNS
+from farelane.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from farelane.sources.files import read_dataset
-from farelane.sources.tables import read_table, replace_table
+from farelane.sources.tables import ensure_table, read_table, replace_table
 from farelane.workspace import Workspace, stage
 
 log = logging.getLogger(__name__)
@@ -33,6 +33,7 @@ def unseen_trips(arriving: DataFrame, held: DataFrame) -> DataFrame:
 
 def insert_new_trips(arriving: DataFrame, table: str) -> InsertReport:
     """Append once each typed trip that the table does not hold yet. A second run inserts nothing."""
+    ensure_table(arriving.sparkSession, table, TRIP_SCHEMA)
     new_trips = stage(unseen_trips(arriving, read_table(arriving.sparkSession, table)))
     inserted = append_trips(new_trips, table)
     report = InsertReport(new_trips, inserted, skipped=arriving.count() - inserted)

@@ -1,5 +1,11 @@
 """Parquet input and CSV export on any file system that Spark can reach."""
 
+import re
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from urllib.parse import unquote
+
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,6 +22,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
 
 def read_parquet(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame:
     """Read a Parquet file, folder or glob with its own schema, or with that of all its files merged."""
@@ -27,6 +35,26 @@ def read_parquet(spark: SparkSession, path: str, merge_schema: bool = False) ->
         raise
 
 
+def read_parquet_layouts(spark: SparkSession, path: str) -> list[DataFrame]:
+    """Read a file, folder or glob whose files may disagree on column types, as one DataFrame per layout.
+
+    Publishers change types now and then, say from double to bigint, and Spark cannot merge such files.
+    Files in order of name are halved until each run merges; only their footers are read, on executors.
+    """
+    try:
+        return [read_parquet(spark, path, merge_schema=True)]
+    except Py4JJavaError as error:
+        if not _is_type_conflict(error):
+            raise
+    files = [_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)) for uri in sorted(read_parquet(spark, path).inputFiles())]
+    layouts = defaultdict(list)
+    for schema, run in _mergeable_runs(spark, files):
+        layouts[schema.toDDL()] += run
+    # The base path keeps the columns that the names of partition folders hold.
+    options = {} if _GLOB_CHARACTER.search(path) else {"basePath": path}
+    return [spark.read.schema(schema).options(**options).parquet(*alike) for schema, alike in layouts.items()]
+
+
 def dataset_path(data_dir: str, name: str) -> str:
     """The place of a named dataset, such as ``trips``, in a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -64,5 +92,22 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def _mergeable_runs(spark: SparkSession, files: Sequence[str]) -> Iterator[tuple[StructType, Sequence[str]]]:
+    """Split files whose types conflict into runs, each with the schema that its files share."""
+    middle = len(files) // 2
+    for half in (files[:middle], files[middle:]):
+        try:
+            yield spark.read.parquet(*half, mergeSchema=True).schema, half
+        except Py4JJavaError as error:
+            if not _is_type_conflict(error):
+                raise
+            yield from _mergeable_runs(spark, half)
+
+
+def _is_type_conflict(error: Py4JJavaError) -> bool:
+    """The condition is only in the message when an executor and not the session found the conflict."""
+    return "CANNOT_MERGE_SCHEMAS" in str(error)
+
+
 def _belongs_to_export(name: str) -> bool:
     return name in ("_SUCCESS", "_temporary") or (name.startswith("part-") and ".csv" in name)

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from farelane.cli import main
-from farelane.schema import CHANGE_SCHEMA
+from farelane.schema import CHANGE_SCHEMA, MESSAGE_SCHEMA
 from farelane.sources.database import embedded_database, read_jdbc
 from farelane.sources.tables import read_table, replace_table
 from tests.support import frame, raw_frame, rows_of, trip, trips_frame, values_of
@@ -38,6 +38,43 @@ def test_load_clean_and_trend_in_a_database(spark, raw_path):
         assert values_of(read_jdbc(spark, database, "trend"), "label") == ["Peak: $20.00", None, None]
 
 
+def test_loading_only_new_trips_can_be_repeated(spark, workspace, raw_path):
+    table = workspace.table("trips")
+    for _ in range(2):
+        main(["load-new", raw_path, "--table", table, "--ignore", "file_id"], spark)
+    assert read_table(spark, table).count() == 4
+
+
+def test_a_misfit_goes_to_the_quarantine_instead_of_failing_the_load(spark, workspace):
+    table, quarantine, path = workspace.table("trips"), workspace.table("quarantine"), workspace.path("raw")
+    raw_frame(spark, [trip(), trip(vendor_id=40_000)]).write.parquet(path)
+    main(["load-fitting", path, "--table", table, "--quarantine", quarantine, "--ignore", "file_id"], spark)
+    assert values_of(read_table(spark, table), "vendor_id") == [1]
+    assert values_of(read_table(spark, quarantine), "vendorid") == [40_000]
+
+
+def test_a_deduplicated_table_follows_corrections(spark, workspace):
+    loaded, table, log = workspace.table("loaded"), workspace.table("trips"), workspace.path("log")
+    replace_table(trips_frame(spark, [trip(), trip(), trip(minutes=5)]), loaded)
+    delete = {"change_id": 1, "trip_id": 3, "op": "delete", "changed_at": datetime(2023, 2, 1)}
+    frame(spark, [delete], CHANGE_SCHEMA).write.parquet(log)
+    main(["deduplicate", "--table", loaded, "--to-table", table], spark)
+    progress = ["--ledger", workspace.table("ledger"), "--checkpoint", workspace.path("checkpoint")]
+    main(["follow-changes", log, "--table", table, *progress], spark)
+    assert rows_of(read_table(spark, table), "trip_id", "copies") == [(1, 2)]
+
+
+def test_followed_messages_are_loaded_or_quarantined(spark, workspace):
+    table, quarantine, feed = workspace.table("trips"), workspace.table("quarantine"), workspace.path("feed")
+    # The cut-off payload is made up for this test.
+    messages = [(1, datetime(2023, 7, 1), '{"vendor_id": 2}'), (2, datetime(2023, 7, 1), '{"vendor_id"')]
+    frame(spark, messages * 2, MESSAGE_SCHEMA).write.parquet(feed)
+    tables = ["--table", table, "--quarantine", quarantine]
+    main(["follow-messages", feed, *tables, "--checkpoint", workspace.path("checkpoint")], spark)
+    assert rows_of(read_table(spark, table), "message_id", "vendor_id") == [(1, 2)]
+    assert rows_of(read_table(spark, quarantine), "message_id", "status") == [(2, "malformed")]
+
+
 def test_rebuild_writes_all_three_tables(spark, workspace, raw_path):
     tables = [f"--{option}={workspace.table(option)}" for option in ("table", "cleaned", "trend")]
     main(["rebuild", raw_path, "--ignore", "file_id", "--run-id", "first", *tables], spark)

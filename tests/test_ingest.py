@@ -2,6 +2,8 @@
 
 from datetime import date, datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
@@ -9,7 +11,7 @@ from farelane.plans import end_to_end
 from farelane.plans.end_to_end import StageTables, run_all_stages
 from farelane.plans.ingest.deliveries import DeliveryLoader
 from farelane.plans.ingest.legacy import load_with_quarantine, parse_times
-from farelane.plans.ingest.load import load_trip_files
+from farelane.plans.ingest.load import load_trip_files, read_trip_files
 from farelane.plans.ingest.overlap import insert_new_trips
 from farelane.plans.ingest.reissues import reload_months
 from farelane.plans.trips import with_pickup_month
@@ -32,6 +34,23 @@ def test_files_of_different_layouts_load_by_name(spark, workspace, tmp_path):
     assert rows_of(read_table(spark, table), "vendor_id", "rate_code_id", "airport_fee") == [(1, 2, None), (2, 5, 1.25)]
 
 
+@pytest.mark.parametrize("pattern", ["", "/*.parquet"])
+def test_one_folder_may_hold_files_whose_types_conflict(spark, workspace, tmp_path, pattern):
+    old, new = {"RatecodeID": [1.6], "airport_fee": [0.5]}, {"RatecodeID": [5], "Airport_fee": [1.25]}
+    for month, columns in enumerate([old, old, new, old, new], start=1):
+        pq.write_table(pa.table({"VendorID": [month], **columns}), tmp_path / f"rides [{month}] 100%.parquet")
+    table = workspace.table("trips")
+    assert load_trip_files(spark, f"{tmp_path}{pattern}", table) == 5
+    loaded = rows_of(read_table(spark, table), "vendor_id", "rate_code_id", "airport_fee")
+    assert loaded == [(1, 2, 0.5), (2, 2, 0.5), (3, 5, 1.25), (4, 2, 0.5), (5, 5, 1.25)]
+
+
+def test_conflicting_files_keep_the_values_of_their_partition_folders(spark, tmp_path):
+    stored(frame(spark, [(1.0,)], "passenger_count double"), tmp_path / "VendorID=1")
+    stored(frame(spark, [(3,)], "passenger_count long"), tmp_path / "VendorID=2")
+    assert rows_of(read_trip_files(spark, str(tmp_path)), "vendor_id", "passenger_count") == [(1, 1), (2, 3)]
+
+
 def test_a_table_that_has_gained_columns_still_takes_loads(spark, workspace, tmp_path):
     path, table = stored(raw_frame(spark, [trip()]), tmp_path / "raw"), workspace.table("trips")
     load_trip_files(spark, path, table, ignore=["file_id"])
@@ -58,6 +77,8 @@ def test_rejected_rows_keep_their_own_names_and_values(spark, workspace):
     assert rows_of(read_table(spark, table), "vendor_id", "pickup_datetime") == [(1, datetime(2018, 11, 1))]
     assert read_table(spark, quarantine).columns == [*raw.columns, "rejected_for"]
     assert rows_of(read_table(spark, quarantine)) == [(*rows[1], "vendor_id")]
+    with pytest.raises(ValueError, match="another layout"):
+        load_with_quarantine(frame(spark, [(70_000.5,)], "VendorID double"), table, quarantine)
 
 
 def test_strict_time_parsing_raises(spark):
