@@ -1,27 +1,35 @@
 """Recovering each tariff's prices from the fares that it produced."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelane.plans.trips import cleaned_rides
+from farelane.operators.series import series_window
+from farelane.plans.trips import cleaned_rides, with_pickup_month
 from farelane.sources.files import read_dataset
 
 MIN_TARIFF_TRIPS = 30
 
+# The ride whose price stands for a tariff.
+INDEX_MILES = 2
+INDEX_MINUTES = 12
+
 # Distance and duration cannot be told apart if one explains all but this share of the other's variance.
 _COLLINEAR = 1e-12
 
 
-def fit_tariffs(rides: DataFrame, min_trips: int = MIN_TARIFF_TRIPS) -> DataFrame:
+def fit_tariffs(rides: DataFrame, min_trips: int = MIN_TARIFF_TRIPS, by: Sequence[str] = ()) -> DataFrame:
     """Per rate code, the least-squares fit of fare = ``base_fare`` + ``per_mile`` * miles + ``per_minute`` * minutes.
 
     One pass gathers the means and covariances of all codes, and Cramer's rule solves each. Codes with
-    too few rides or without a unique solution are left out.
+    too few rides or without a unique solution are left out. ``by`` splits each code into groups that are
+    fitted alone.
     """
     moments = (
         rides.where("rate_code_id IS NOT NULL")
-        .selectExpr("rate_code_id", "trip_distance AS d", "trip_duration AS t", "fare_amount AS f")
-        .groupBy("rate_code_id")
+        .selectExpr("rate_code_id", *by, "trip_distance AS d", "trip_duration AS t", "fare_amount AS f")
+        .groupBy("rate_code_id", *by)
         .agg(
             F.count("*").alias("trip_count"),
             *(F.avg(name).alias(f"mean_{name}") for name in ("d", "t", "f")),
@@ -37,6 +45,7 @@ def fit_tariffs(rides: DataFrame, min_trips: int = MIN_TARIFF_TRIPS) -> DataFram
     )
     return slopes.selectExpr(
         "rate_code_id",
+        *by,
         "trip_count",
         "mean_f - per_mile * mean_d - per_minute * mean_t AS base_fare",
         "per_mile",
@@ -45,6 +54,23 @@ def fit_tariffs(rides: DataFrame, min_trips: int = MIN_TARIFF_TRIPS) -> DataFram
     )
 
 
+def tariffs_by_month(rides: DataFrame, min_trips: int = MIN_TARIFF_TRIPS) -> DataFrame:
+    """Fit each tariff month by month and add ``index_fare``, its price for two miles in twelve minutes.
+
+    ``index_change`` is the relative change since the tariff's previous fitted month. Unlike the mean fare,
+    it does not move when rides merely get longer.
+    """
+    fitted = fit_tariffs(with_pickup_month(rides), min_trips, ["pickup_month"])
+    fare = F.col("base_fare") + F.col("per_mile") * INDEX_MILES + F.col("per_minute") * INDEX_MINUTES
+    earlier = F.lag(fare).over(series_window("pickup_month", ["rate_code_id"]))
+    return fitted.withColumns({"index_fare": fare, "index_change": F.try_divide(fare, earlier) - 1})
+
+
+def monthly_fare_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price the same ride under each month's fitted tariff, to tell price rises from changes in demand."""
+    return tariffs_by_month(cleaned_rides(read_dataset(spark, data_dir, "trips"), keep=["rate_code_id"]))
+
+
 def fit_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover each tariff's base fare and its prices per mile and per minute from the cleaned rides."""
     return fit_tariffs(cleaned_rides(read_dataset(spark, data_dir, "trips"), keep=["rate_code_id"]))

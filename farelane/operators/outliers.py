@@ -161,8 +161,8 @@ def filter_iqr(df: DataFrame, column: str, k: float = FENCE_MULTIPLIER, by: Sequ
 
 
 def first_failed(tests: Mapping[str, Column]) -> Column:
-    """The name of the first test that a row fails; null if it fails none."""
-    return F.coalesce(*(F.when(~passed, name) for name, passed in tests.items()))
+    """The name of the first test that is false or null for a row; null if the row passes all."""
+    return F.coalesce(*(F.when(passed, None).otherwise(name) for name, passed in tests.items()))
 
 
 def with_drop_rule(df: DataFrame, required: Sequence[str], fences: Sequence[Fences] = ()) -> DataFrame:

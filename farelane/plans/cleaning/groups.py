@@ -1,11 +1,44 @@
 """Cleaning with separate fences for natural groups of trips."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from farelane.plans.trips import clean, typed_trips
+from farelane.functions.values import all_of, sum_where
+from farelane.operators.joins import join_lookup
+from farelane.operators.outliers import fit_fences, fit_group_fences, inside_all, is_inside, limit_names, value_counts
+from farelane.plans.trips import clean, complete_trips, typed_trips, with_pickup_month
+from farelane.schema import OUTLIER_COLUMNS
 from farelane.sources.files import read_dataset
 
 
+def compare_group_fences(trips: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group with complete trips, its own fences and the trips that they, table-wide fences or both keep.
+
+    Both kinds of fences and all counts come from one scan.
+    """
+    counts = value_counts(complete_trips(trips, by), [*by, *OUTLIER_COLUMNS])
+    by_table = inside_all(fit_fences(counts, OUTLIER_COLUMNS))
+    by_group = F.coalesce(all_of(is_inside(name, *limit_names(name)) for name in OUTLIER_COLUMNS), F.lit(False))
+    fences = fit_group_fences(counts, OUTLIER_COLUMNS, by)
+    return (
+        join_lookup(counts, fences, by)
+        .groupBy(*fences.columns)
+        .agg(
+            F.sum("count").alias("complete_rows"),
+            sum_where(by_group & by_table, "count").alias("kept_both"),
+            sum_where(by_group & ~by_table, "count").alias("kept_group_only"),
+            sum_where(~by_group & by_table, "count").alias("kept_whole_only"),
+        )
+    )
+
+
+def monthly_fence_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each month's fences differ from table-wide ones, to tell when one set of fences no longer fits."""
+    return compare_group_fences(with_pickup_month(read_dataset(spark, data_dir, "trips")), ["pickup_month"])
+
+
 def clean_trips_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean each pickup zone alone, so that long airport rides are compared with their own kind."""
     return clean(read_dataset(spark, data_dir, "trips"), by=["pickup_location_id"], keep=["trip_id"])

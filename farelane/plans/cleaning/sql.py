@@ -6,8 +6,8 @@ from farelane.plans.sql import (
     TYPED_RAW_TRIPS,
     chunked,
     cleaned,
-    marked,
     lower_fence,
+    marked,
     money,
     side,
     trip_value,
@@ -111,3 +111,17 @@ MULTIPLIER_SWEEP_SQL = " UNION ALL ".join(
     FROM {marked(k=k)}"""
     for k in ("1", "1.5", "2", "3")
 )
+
+MONTHLY_FENCES_SQL = f"""
+SELECT pickup_month,
+       min({lower_fence("own.distance_quartiles")}) AS trip_distance_lower,
+       min({upper_fence("own.distance_quartiles")}) AS trip_distance_upper,
+       min({lower_fence("own.fare_quartiles")}) AS fare_amount_lower,
+       min({upper_fence("own.fare_quartiles")}) AS fare_amount_upper,
+       count(*) AS complete_rows,
+       count(*) FILTER (own.dropped_by IS NULL AND whole.dropped_by IS NULL) AS kept_both,
+       count(*) FILTER (own.dropped_by IS NULL AND whole.dropped_by IS NOT NULL) AS kept_group_only,
+       count(*) FILTER (own.dropped_by IS NOT NULL AND whole.dropped_by IS NULL) AS kept_whole_only
+FROM {marked(f"(SELECT *, {PICKUP_MONTH} AS pickup_month FROM trips)", "pickup_month")} own
+JOIN {marked()} whole USING (trip_id)
+WHERE own.complete GROUP BY pickup_month"""

@@ -4,11 +4,15 @@ from pyspark.sql.types import NumericType
 
 from farelane.plans.quality.rules import BILL_ITEMS
 from farelane.plans.sql import (
+    BILLED_MESSAGES,
     DURATION,
+    MESSAGE_DOCUMENTS,
     PICKUP_DATE,
     PICKUP_MONTH,
     RAW_NAMES,
     lower_fence,
+    message_field,
+    money,
     present,
     side,
     trip_value,
@@ -111,3 +115,20 @@ FROM (
     WHERE COLUMNS(*) IS NOT NULL
     WINDOW route AS (PARTITION BY pickup_location_id, dropoff_location_id))
 WHERE {side("trip_duration", "quartiles")} <> 0"""
+
+FEED_DELAYS_SQL = f"""
+WITH timed AS (
+    SELECT {message_field("vendor_id")} AS vendor_id, received_at::DATE AS received_date,
+           date_diff('microsecond', {message_field("dropoff_datetime")}, received_at) / 1e6 / 60 AS delay,
+           coalesce(json_type(document, '$.vendor_id'), 'NULL') = 'NULL' AS lacks_vendor
+    FROM {MESSAGE_DOCUMENTS})
+SELECT vendor_id, received_date, count(*) AS message_count, quantile_cont(delay, 0.5) AS median_minutes,
+       quantile_cont(delay, 0.9) AS p90_minutes, quantile_cont(delay, 0.99) AS p99_minutes
+FROM timed WHERE delay IS NOT NULL AND (vendor_id IS NOT NULL OR lacks_vendor) GROUP BY 1, 2"""
+
+CLOSING_HOURS_SQL = f"""
+SELECT closing_hour::INT AS closing_hour, count(*) FILTER (is_late) AS late_trips, avg(is_late::INT) AS late_share,
+       {money(where="is_late")}::DOUBLE AS late_amount
+FROM (SELECT *, received_at >= {PICKUP_DATE} + to_hours(24 + closing_hour) AS is_late
+      FROM (SELECT *, unnest(range(169)) AS closing_hour FROM {BILLED_MESSAGES}))
+GROUP BY 1"""

@@ -10,7 +10,9 @@ from farelane.plans.sql import (
     money,
     side,
     trend,
+    trip_value,
 )
+from farelane.schema import TRIP_COLUMNS
 
 _KIND = "CASE WHEN is_peak THEN 'peak' WHEN is_trough THEN 'trough' ELSE 'none' END"
 _ZONE_DAYS = daily(by="pickup_location_id")
@@ -125,3 +127,12 @@ SELECT pickup_date, amount_before, amount_after, kind_before, kind_after
 FROM (SELECT pickup_date, total_amount AS amount_before, {_KIND} AS kind_before FROM {trend(daily())})
 FULL JOIN (SELECT pickup_date, total_amount AS amount_after, {_KIND} AS kind_after FROM {trend(daily(CORRECTED_TRIPS))})
 USING (pickup_date)"""
+
+_DIFFERENT_TRIPS = f"(SELECT DISTINCT {', '.join(f'{trip_value(name)} AS {name}' for name in TRIP_COLUMNS)} FROM trips)"
+
+TREND_WITHOUT_REPEATS_SQL = f"""
+SELECT pickup_date, once.total_amount, once.moving_avg, once.is_peak, once.is_trough,
+       loaded.trip_count - once.trip_count AS repeated_trips,
+       (loaded.revenue - once.revenue)::DOUBLE AS repeated_amount,
+       loaded.is_peak AS was_peak, loaded.is_trough AS was_trough
+FROM {trend(daily(_DIFFERENT_TRIPS))} once JOIN {trend(daily())} loaded USING (pickup_date)"""

@@ -1,6 +1,6 @@
 """Pieces of DuckDB SQL that the statements in the ``sql`` modules share."""
 
-from pyspark.sql.types import DoubleType, IntegralType
+from pyspark.sql.types import DoubleType, IntegralType, TimestampNTZType
 
 from farelane.schema import CLEANING_COLUMNS, STANDARD_NAMES, TRIP_COLUMNS, TRIP_SCHEMA
 
@@ -115,6 +115,20 @@ def trend(series: str, by: str = "", order: str = "pickup_date", rows: int = 7)
                recent AS (series ROWS {rows - 1} PRECEDING))"""
 
 
+def message_field(name: str) -> str:
+    """A field of the document; null if it is of the wrong kind."""
+    data_type, kind, text = TRIP_SCHEMA[name].dataType, f"json_type(document, '$.{name}')", f"(document ->> '$.{name}')"
+    if isinstance(data_type, IntegralType):
+        return f"CASE WHEN {kind} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({text} AS {data_type.simpleString()}) END"
+    if isinstance(data_type, DoubleType):
+        return f"CASE WHEN {kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST({text} AS DOUBLE) END"
+    if isinstance(data_type, TimestampNTZType):
+        pattern = r"[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?"
+        is_time = f"regexp_full_match({text}, '{pattern}') AND {text} NOT LIKE '0000%'"
+        return f"CASE WHEN {is_time} THEN TRY_CAST({text} AS TIMESTAMP) END"
+    return f"CASE WHEN {kind} = 'VARCHAR' AND length({text}) <= 1 THEN {text} END"
+
+
 CLEANED_LIST = f"{CLEANING_LIST}, trip_duration, speed, time_of_day, is_weekend"
 TREND_LIST = "pickup_date, total_amount, moving_avg, is_peak, is_trough"
 COMPARABLE_LIST = ", ".join(trip_value(name) for name in TRIP_COLUMNS)
@@ -131,6 +145,20 @@ CORRECTED_TRIPS = f"""(
     UNION ALL
     SELECT trip_id, change_id, {TRIP_LIST} FROM {WINNING_CHANGES} WHERE op = 'upsert')"""
 
+# DuckDB also accepts trailing commas, NaN and Infinity, which are not JSON.
+MESSAGE_DOCUMENTS = r"""(
+    SELECT message_id, received_at,
+           CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{')
+                 AND NOT regexp_matches(regexp_replace(payload, '"(\\.|[^"\\])*"', '0', 'g'), '(?i),\s*[}\]]|nan|inf')
+                THEN payload END AS document
+    FROM (SELECT DISTINCT * FROM trip_messages))"""
+
+BILLED_MESSAGES = f"""(
+    FROM (SELECT received_at, {message_field("pickup_datetime")} AS pickup_datetime,
+                 {message_field("total_amount")} AS total_amount
+          FROM {MESSAGE_DOCUMENTS})
+    WHERE pickup_datetime IS NOT NULL AND total_amount IS NOT NULL)"""
+
 LOAD_CLEAN_TREND_SQL = f"""
 SELECT {TREND_LIST}, trip_count AS loaded_rows, coalesce(cleaned_rows, 0) AS cleaned_rows
 FROM {trend(daily(TYPED_RAW_TRIPS))}

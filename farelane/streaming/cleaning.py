@@ -9,13 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farelane.functions.times import week_of
 from farelane.operators.columns import literal_table
-from farelane.operators.outliers import Fences, fit_group_fences, inside_group_fences, limit_names
+from farelane.operators.outliers import Fences, fit_group_fences, inside_group_fences, limit_names, with_drop_rule
+from farelane.plans.cleaning.chunks import count_removals
 from farelane.plans.trips import clean_within, complete_trips, trip_fences, typed_trips, with_features
-from farelane.schema import OUTLIER_COLUMNS, RAW_TRIP_SCHEMA
+from farelane.schema import CLEANING_COLUMNS, OUTLIER_COLUMNS, RAW_TRIP_SCHEMA
 from farelane.sources.files import read_dataset
 from farelane.sources.tables import read_table, replace_table, table_exists
-from farelane.streaming.runner import MICRO_BATCH, StreamRun, stream_dataset, write_batch
-from farelane.workspace import Workspace
+from farelane.streaming.runner import MICRO_BATCH, StreamRun, stream_dataset, upserted, write_batch
+from farelane.workspace import Workspace, cached
 
 # Running fences look at a trip's own week and the weeks before it, this many in all.
 HISTORY_WEEKS = 4
@@ -47,6 +48,22 @@ def start_cleaning(raw: DataFrame, history: DataFrame, table: str, fence_table:
     return run.append_to(cleaned, table)
 
 
+def start_auditing(raw: DataFrame, history: DataFrame, table: str, fence_table: str, run: StreamRun) -> StreamingQuery:
+    """Keep count, per delivered file, of the rows that each rule of :func:`start_cleaning` removes.
+
+    The state has one entry per file, and micro-batches deliver whole counts, so a replay is harmless.
+    """
+    arriving = typed_trips(raw, keep=["file_id"])
+    audit = count_removals(with_drop_rule(arriving, CLEANING_COLUMNS, stored_fences(history, fence_table)), ["file_id"])
+    run.claim(raw.sparkSession, table, audit.schema)
+
+    def upsert_files(batch: DataFrame, _batch_id: int) -> None:
+        with cached(batch) as changed:
+            replace_table(upserted(read_table(batch.sparkSession, table), changed, ["file_id"]), table)
+
+    return run.for_each_batch(audit, upsert_files, "update")
+
+
 def start_cleaning_with_running_fences(
     raw: DataFrame, tables: RunningFenceTables, run: StreamRun, weeks: int = HISTORY_WEEKS
 ) -> StreamingQuery:
@@ -82,6 +99,15 @@ def stream_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table)
 
 
+def stream_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows that each arriving file loses to each rule, so that a bad delivery shows at once."""
+    workspace = Workspace.create(spark, "stream_audit")
+    raw, history = stream_dataset(spark, data_dir, "raw_trips", RAW_TRIP_SCHEMA), read_dataset(spark, data_dir, "trips")
+    table, run = workspace.table("audit"), StreamRun(workspace.path("checkpoint"))
+    start_auditing(raw, history, table, workspace.table("fences"), run).awaitTermination()
+    return read_table(spark, table)
+
+
 def stream_clean_running_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the delivered files through fences that follow the last four weeks and return the cleaned table."""
     workspace = Workspace.create(spark, "stream_running")

@@ -10,20 +10,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import NumericType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from farelane.functions.messages import has_value, is_json_object, json_fields, typed_value
 from farelane.functions.money import exact_sum
 from farelane.functions.times import date_of, hour_start
-from farelane.functions.values import any_of
-from farelane.operators.columns import decimals_to_doubles, union_all, with_computed_once
+from farelane.operators.columns import decimals_to_doubles, union_all
+from farelane.operators.joins import broadcast_if_small
+from farelane.plans.messages import LOADED, parse_messages
 from farelane.plans.revenue.trend import REVENUE_COLUMNS
 from farelane.schema import MESSAGE_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
 from farelane.sources.tables import read_table, replace_table
 from farelane.streaming.runner import MICRO_BATCH, StreamRun, earlier_batches, stream_dataset, write_batch
-from farelane.workspace import Workspace, cached, pin
-
-LOADED, INVALID, MALFORMED = "loaded", "invalid", "malformed"
+from farelane.workspace import Workspace, pin_and_measure
 
 # A pickup date's books close at this hour of the next morning.
 CLOSING_HOUR = 6
@@ -40,23 +38,6 @@ class DailyCloseTables:
     adjustments: str
 
 
-def parse_messages(messages: DataFrame, columns: Sequence[str] = TRIP_COLUMNS) -> DataFrame:
-    """Add ``status`` and the given trip columns, which are null unless the status is ``loaded``.
-
-    A payload is ``malformed`` unless it is one complete JSON object, and ``invalid`` if one of the
-    columns holds a value of the wrong kind. Absent fields are null, and unknown ones are ignored.
-    """
-    fields, document = [TRIP_SCHEMA[name] for name in columns], F.col("_document")
-    parsed = with_computed_once(messages, {"_document": json_fields("payload", fields)})
-    texts = [field for field in fields if not isinstance(field.dataType, NumericType)]
-    typed = with_computed_once(parsed, {field.name: typed_value(document, field) for field in texts})
-    typed = typed.withColumns({field.name: document[field.name] for field in fields if field not in texts})
-    misfit = any_of(F.col(field.name).isNull() & has_value(document, field) for field in texts)
-    status = F.when(document.isNotNull() & ~misfit, LOADED).when(is_json_object("payload"), INVALID)
-    values = [F.when(F.col("status") == LOADED, F.col(name)).alias(name) for name in columns]
-    return typed.withColumn("status", status.otherwise(MALFORMED)).select(*messages.columns, "status", *values)
-
-
 def start_loading_messages(messages: DataFrame, table: str, quarantine: str, run: StreamRun) -> StreamingQuery:
     """Append each valid message once to the trip table, and every other one with its payload to a quarantine."""
     trip_schema = StructType([MESSAGE_SCHEMA["message_id"], *TRIP_SCHEMA])
@@ -119,13 +100,17 @@ def stream_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _first_receipts(batch: DataFrame, batch_id: int, tables: Sequence[str]) -> DataFrame:
-    """One copy of each message that no earlier micro-batch wrote to ``tables``."""
+    """One copy of each message that no earlier micro-batch wrote to ``tables``.
+
+    The batch's least and greatest id let the scans skip most files. One very old resend defeats that, so
+    the batch's ids also filter the stored ones, which keeps the history out of the shuffle.
+    """
     seen = union_all([earlier_batches(batch.sparkSession, table, batch_id).select("message_id") for table in tables])
-    with cached(batch.distinct()) as different:
-        # The bounds let the scans skip the files whose ids are all far from this batch's.
-        low, high = different.agg(F.min("message_id"), F.max("message_id")).first()
-        nearby = seen.where(F.col("message_id").between(low, high))
-        return pin(different.join(nearby, "message_id", "left_anti"))
+    different, (low, high) = pin_and_measure(batch.distinct(), F.struct(F.min("message_id"), F.max("message_id")))
+    nearby = seen.where(F.col("message_id").between(low, high))
+    resent = nearby.join(broadcast_if_small(different.select("message_id")), "message_id", "left_semi")
+    resent, resends = pin_and_measure(resent, F.count("*"))
+    return different.join(broadcast_if_small(resent), "message_id", "left_anti") if resends else different
 
 
 def _bookings(messages: DataFrame) -> DataFrame:

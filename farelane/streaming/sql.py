@@ -1,22 +1,23 @@
 """The final tables of the streaming queries in DuckDB SQL."""
 
-from pyspark.sql.types import DoubleType, IntegralType, TimestampNTZType
-
 from farelane.plans.sql import (
+    BILLED_MESSAGES,
     CLEANING_LIST,
     CORRECTED_TRIPS,
     FEATURES,
+    MESSAGE_DOCUMENTS,
     PICKUP_DATE,
     TREND_LIST,
     TRIP_LIST,
     TYPED_RAW_TRIPS,
     daily,
     marked,
+    message_field,
     money,
     side,
     trend,
 )
-from farelane.schema import CLEANING_COLUMNS, TRIP_COLUMNS, TRIP_SCHEMA
+from farelane.schema import CLEANING_COLUMNS, TRIP_COLUMNS
 
 FILED_TRIPS_SQL = f"SELECT file_id, {TRIP_LIST} FROM {TYPED_RAW_TRIPS}"
 
@@ -30,6 +31,17 @@ FROM (SELECT *, (SELECT distance_quartiles FROM history) AS distances, (SELECT f
 WHERE {" AND ".join(f"{name} IS NOT NULL" for name in CLEANING_COLUMNS)} AND fares IS NOT NULL
   AND {side("trip_distance", "distances")} = 0 AND {side("fare_amount", "fares")} = 0"""
 
+ARRIVAL_AUDIT_SQL = f"""
+WITH history AS (SELECT DISTINCT distance_quartiles, fare_quartiles FROM {marked()})
+SELECT file_id, count(*) AS rows_in, count(*) FILTER (step = 1) AS removed_missing,
+       count(*) FILTER (step = 2) AS removed_distance, count(*) FILTER (step = 3) AS removed_fare,
+       count(*) FILTER (step IS NULL) AS rows_out
+FROM (SELECT file_id, CASE WHEN {" OR ".join(f"{name} IS NULL" for name in CLEANING_COLUMNS)} THEN 1
+                           WHEN {side("trip_distance", "(SELECT distance_quartiles FROM history)")} <> 0 THEN 2
+                           WHEN {side("fare_amount", "(SELECT fare_quartiles FROM history)")} <> 0 THEN 3 END AS step
+      FROM {TYPED_RAW_TRIPS})
+GROUP BY file_id"""
+
 COUNTED_TREND_SQL = f"SELECT {TREND_LIST}, trip_count FROM {trend(daily())}"
 
 DISTRICT_WINDOWS_SQL = f"""
@@ -41,45 +53,20 @@ LEFT JOIN zones ON pulocationid = location_id GROUP BY 1, 2"""
 
 CORRECTED_TRIPS_SQL = f"SELECT trip_id, change_id, {TRIP_LIST} FROM {CORRECTED_TRIPS}"
 
-# DuckDB also accepts trailing commas, NaN and Infinity, which are not JSON.
-_DOCUMENTS = r"""(
-    SELECT message_id, received_at,
-           CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{')
-                 AND NOT regexp_matches(regexp_replace(payload, '"(\\.|[^"\\])*"', '0', 'g'), '(?i),\s*[}\]]|nan|inf')
-                THEN payload END AS document
-    FROM (SELECT DISTINCT * FROM trip_messages))"""
-
-
-def _field(name: str) -> str:
-    """A field of the document; null if it is of the wrong kind."""
-    data_type, kind, text = TRIP_SCHEMA[name].dataType, f"json_type(document, '$.{name}')", f"(document ->> '$.{name}')"
-    if isinstance(data_type, IntegralType):
-        return f"CASE WHEN {kind} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({text} AS {data_type.simpleString()}) END"
-    if isinstance(data_type, DoubleType):
-        return f"CASE WHEN {kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST({text} AS DOUBLE) END"
-    if isinstance(data_type, TimestampNTZType):
-        pattern = r"[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?"
-        is_time = f"regexp_full_match({text}, '{pattern}') AND {text} NOT LIKE '0000%'"
-        return f"CASE WHEN {is_time} THEN TRY_CAST({text} AS TIMESTAMP) END"
-    return f"CASE WHEN {kind} = 'VARCHAR' AND length({text}) <= 1 THEN {text} END"
-
-
 _MISFIT = " OR ".join(
-    f"(json_type(document, '$.{name}') <> 'NULL' AND {_field(name)} IS NULL)" for name in TRIP_COLUMNS
+    f"(json_type(document, '$.{name}') <> 'NULL' AND {message_field(name)} IS NULL)" for name in TRIP_COLUMNS
 )
 
 MESSAGE_OUTCOMES_SQL = f"""
 SELECT message_id, status,
-       {", ".join(f"CASE WHEN status = 'loaded' THEN {_field(name)} END AS {name}" for name in TRIP_COLUMNS)}
+       {", ".join(f"CASE WHEN status = 'loaded' THEN {message_field(name)} END AS {name}" for name in TRIP_COLUMNS)}
 FROM (SELECT *, CASE WHEN document IS NULL THEN 'malformed' WHEN {_MISFIT} THEN 'invalid' ELSE 'loaded' END AS status
-      FROM {_DOCUMENTS})"""
+      FROM {MESSAGE_DOCUMENTS})"""
 
 DAILY_CLOSE_SQL = f"""
 WITH usable AS (
     SELECT {PICKUP_DATE} AS pickup_date, total_amount, received_at >= {PICKUP_DATE} + INTERVAL 30 HOUR AS is_late
-    FROM (SELECT received_at, {_field("pickup_datetime")} AS pickup_datetime, {_field("total_amount")} AS total_amount
-          FROM {_DOCUMENTS})
-    WHERE pickup_datetime IS NOT NULL AND total_amount IS NOT NULL)
+    FROM {BILLED_MESSAGES})
 SELECT pickup_date,
        count(*) FILTER (NOT is_late) AS on_time_trips, {money(where="NOT is_late")}::DOUBLE AS on_time_amount,
        count(*) FILTER (is_late) AS late_trips, {money(where="is_late")}::DOUBLE AS late_amount

@@ -12,7 +12,7 @@ from farelane.models.duration import predict_trip_duration, train_duration_model
 from farelane.models.forecast import forecast_daily_revenue, forecast_revenue
 from farelane.models.kinds import MEASURES, cluster_trips, find_kinds
 from farelane.models.level_shifts import decompose_revenue, revenue_level_shifts
-from farelane.models.tariffs import fit_fare_model, fit_tariffs
+from farelane.models.tariffs import fit_fare_model, fit_tariffs, monthly_fare_index, tariffs_by_month
 from farelane.models.tipping import predict_tipping
 from farelane.plans.sql import FEATURES, cleaned, daily
 from farelane.plans.trips import with_features
@@ -53,6 +53,28 @@ def test_tariffs_without_a_unique_solution_are_left_out(spark):
     assert rows_of(fit_tariffs(rides, min_trips=8)) == [(3, 8, 10, 0, 0, 0)]
 
 
+def test_the_fare_index_prices_one_ride_under_each_months_least_squares_tariff(spark, data_dir):
+    rides, expected = sql_frame(RIDES, data_dir), []
+    for _, group in rides.groupby(["rate_code_id", rides.pickup_datetime.dt.to_period("M")]):
+        design = np.column_stack([np.ones(len(group)), group.trip_distance, group.trip_duration])
+        prices, _, rank, _ = np.linalg.lstsq(design, group.fare_amount)
+        if len(group) >= 30 and rank == 3:
+            expected.append(prices @ [1, 2, 12])
+    found = rows_of(monthly_fare_index(spark, data_dir), "rate_code_id", "pickup_month", "index_fare")
+    assert [fare for _, _, fare in found] == pytest.approx(expected)
+
+
+def test_the_fare_index_follows_prices_and_not_the_length_of_rides(spark):
+    trips = [
+        trip(pickup, n * n, trip_distance=n * length, fare_amount=price * (3 + 2 * n * length + 0.5 * n * n))
+        for pickup, length, price in (("2023-01-02", 1.0, 1.0), ("2023-02-02", 3.0, 1.0), ("2023-05-02", 1.0, 1.2))
+        for n in range(1, 6)
+    ]
+    rides = with_features(trips_frame(spark, [*trips, trip("2023-03-02"), trip(rate_code_id=None)]))
+    changes = [change for _, change in rows_of(tariffs_by_month(rides, 5), "pickup_month", "index_change")]
+    assert changes == [None, pytest.approx(0, abs=1e-9), pytest.approx(0.2)]
+
+
 def test_held_out_durations_beat_the_median(spark, data_dir):
     rides, scored = sql_frame(RIDES, data_dir), predict_trip_duration(spark, data_dir).toPandas()
     is_training = rides.pickup_datetime < "2023-03-01"

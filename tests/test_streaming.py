@@ -30,6 +30,7 @@ from farelane.sources.tables import read_table, replace_table
 from farelane.streaming import sql
 from farelane.streaming.cleaning import (
     RunningFenceTables,
+    start_auditing,
     start_cleaning,
     start_cleaning_with_running_fences,
     stream_clean_running_fences,
@@ -205,3 +206,17 @@ def test_an_older_change_neither_overrides_nor_revives(spark, workspace, new_fee
     feed.deliver(changes((1, "delete", 4), (2, "upsert", 4), (3, "upsert", 6), (4, "review", 6)), replay=True)
     months = rows_of(read_table(spark, table), "trip_id", "pickup_month")
     assert months == [(1, date(2023, 5, 1)), (3, date(2023, 6, 1))]
+
+
+def test_the_audit_counts_each_row_once_when_a_file_spans_micro_batches(spark, workspace, awkward_dir, new_feed):
+    history, table, fences = read_dataset(spark, awkward_dir, "trips"), workspace.table("audit"), workspace.table("f")
+    feed = new_feed(RAW_TRIP_SCHEMA, lambda raw, run: start_auditing(raw, history, table, fences, run))
+    feed.deliver_in_halves(awkward_dir, "raw_trips")
+    assert_matches_sql(read_table(spark, table), sql.ARRIVAL_AUDIT_SQL, awkward_dir)
+
+
+def test_without_a_history_the_audit_reports_no_survivors(spark, workspace, new_feed):
+    history, table, fences = trips_frame(spark, []), workspace.table("audit"), workspace.table("fences")
+    feed = new_feed(RAW_TRIP_SCHEMA, lambda raw, run: start_auditing(raw, history, table, fences, run))
+    feed.deliver(raw_frame(spark, [trip(), trip(None)]).toArrow())
+    assert rows_of(read_table(spark, table)) == [(1, 2, 1, 1, 0, 0)]
