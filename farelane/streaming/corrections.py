@@ -12,7 +12,7 @@ from farelane.schema import CHANGE_SCHEMA, TRIP_COLUMNS
 from farelane.sources.files import read_dataset
 from farelane.sources.tables import read_table, replace_table
 from farelane.streaming.runner import StreamRun, earlier_batches, stream_dataset, write_batch
-from farelane.workspace import Workspace, cached
+from farelane.workspace import Workspace, pin
 
 _VERSION = ("trip_id", *CHANGE_ORDER)
 
@@ -26,9 +26,10 @@ def start_applying_changes(changes: DataFrame, table: str, ledger: str, run: Str
     run.claim_batched(changes.sparkSession, ledger, changes.select(*_VERSION).schema)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(_newer_than(earlier_batches(batch.sparkSession, ledger, batch_id), latest_changes(batch))) as fresh:
-            rewrite_changed_trips(fresh, table)
-            write_batch(fresh.select(*_VERSION), ledger, batch_id)
+        # A cache would not do here: Spark drops it as soon as the ledger, which it reads, is refreshed.
+        fresh = pin(_newer_than(earlier_batches(batch.sparkSession, ledger, batch_id), pin(latest_changes(batch))))
+        rewrite_changed_trips(fresh, table)
+        write_batch(fresh.select(*_VERSION), ledger, batch_id)
 
     return run.for_each_batch(changes, apply_batch)
 
