@@ -1,45 +1,70 @@
 """A month-by-month profile of the trip columns, to see what cleaning will meet."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, TimestampNTZType
+from pyspark.sql.types import DataType, DoubleType, NumericType
 
-from farelane.functions.values import nan_to_null, sum_where
+from farelane.functions.values import double_literal, nan_to_null, sum_where
+from farelane.operators.columns import union_all
 from farelane.plans.trips import with_pickup_month
 from farelane.schema import TRIP_COLUMNS
 from farelane.sources.files import read_dataset
 
-# The slots that hold an unpivoted value, with their types. A value fills one and leaves the others null.
-_SLOTS = {"number": "double", "time": "timestamp_ntz", "text": "string"}
+# Codes and flat charges. They have so few combinations that counting them together shrinks the rows at once.
+REPETITIVE_COLUMNS = (
+    "vendor_id",
+    "passenger_count",
+    "rate_code_id",
+    "store_and_fwd_flag",
+    "payment_type",
+    "extra",
+    "mta_tax",
+    "improvement_surcharge",
+    "congestion_surcharge",
+    "airport_fee",
+)
 
 
-def profile_values(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+def profile_values(
+    df: DataFrame, columns: Sequence[str], by: Sequence[str], repetitive: Collection[str] = ()
+) -> DataFrame:
     """Per group and column: rows, missing values, exact distinct values, and the range of a numeric column.
 
-    All columns are unpivoted and counted per value in one scan and one wide shuffle.
+    Columns of a kind are unpivoted together and counted per value; each kind reads only its own columns.
+    ``repetitive`` names columns with few different values and affects only the speed.
     """
-    cells = []
-    for position, name in enumerate(columns):
+    kinds = defaultdict(list)
+    for name in columns:
         data_type = df.schema[name].dataType
-        own = "number" if isinstance(data_type, NumericType) else "time" if data_type == TimestampNTZType() else "text"
-        values = [(nan_to_null(df, name) if slot == own else F.lit(None)).cast(kind) for slot, kind in _SLOTS.items()]
-        cells += [F.lit(position), *values]
-    unpivoted = df.select(*by, F.stack(F.lit(len(columns)), *cells).alias("position", *_SLOTS))
-    missing = F.col("number").isNull() & F.col("time").isNull() & F.col("text").isNull()
-    counted = unpivoted.groupBy(*by, "position", *_SLOTS).count()
-    profiles = counted.groupBy(*by, "position").agg(
-        F.lit(list(columns))[F.col("position")].alias("column_name"),
-        F.sum("count").alias("row_count"),
-        sum_where(missing, "count").alias("missing_rows"),
-        F.count_if(~missing).alias("distinct_values"),
-        F.min("number").alias("min_value"),
-        F.max("number").alias("max_value"),
-    )
-    return profiles.drop("position")
+        kinds[DoubleType() if isinstance(data_type, NumericType) else data_type, name in repetitive].append(name)
+    profiles = []
+    for (data_type, is_repetitive), names in kinds.items():
+        weighted = df.groupBy(*by, *names).count() if is_repetitive else df.withColumn("count", F.lit(1))
+        profiles.append(_profile_alike(weighted, names, data_type, by))
+    return union_all(profiles)
 
 
 def trip_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every trip column by pickup month: missing values, distinct values and range."""
-    return profile_values(with_pickup_month(read_dataset(spark, data_dir, "trips")), TRIP_COLUMNS, ["pickup_month"])
+    trips = with_pickup_month(read_dataset(spark, data_dir, "trips"))
+    return profile_values(trips, TRIP_COLUMNS, ["pickup_month"], REPETITIVE_COLUMNS)
+
+
+def _profile_alike(weighted: DataFrame, names: list[str], data_type: DataType, by: Sequence[str]) -> DataFrame:
+    """The profiles of columns whose values fit one type, from rows that each stand for ``count`` rows."""
+    values = F.array(*(nan_to_null(weighted, name).cast(data_type) for name in names))
+    unpivoted = weighted.select(*by, "count", F.posexplode(values).alias("position", "value"))
+    counted = unpivoted.groupBy(*by, "position", "value").agg(F.sum("count").alias("count"))
+    number = F.col("value") if data_type == DoubleType() else double_literal(None)
+    profiles = counted.groupBy(*by, "position").agg(
+        F.lit(names)[F.col("position")].alias("column_name"),
+        F.sum("count").alias("row_count"),
+        sum_where(F.col("value").isNull(), "count").alias("missing_rows"),
+        F.count("value").alias("distinct_values"),
+        F.min(number).alias("min_value"),
+        F.max(number).alias("max_value"),
+    )
+    return profiles.drop("position")
