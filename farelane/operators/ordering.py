@@ -16,11 +16,18 @@ from pyspark.sql.types import TimestampNTZType
 from farelane.functions.times import epoch_micros
 from farelane.functions.values import as_column
 from farelane.operators.joins import join_null_safe
+from farelane.workspace import stage
 
 ROWS_PER_RANGE = 20_000
 MAX_RANGES = 32_768
 _SAMPLES_PER_RANGE = 20
 
+# The most batches whose first keys are sent to every task.
+MAX_LISTED_BATCHES = 131_072
+
+# Keys are searched as doubles, which tell integers apart only below this magnitude.
+_EXACT_INTEGERS = 2**53
+
 
 def key_cuts(df: DataFrame, key: str) -> list[float]:
     """Fewer than ``MAX_RANGES`` points that split a numeric or time ``key`` evenly; none for few rows."""
@@ -42,9 +49,7 @@ def running_total(df: DataFrame, value: Column, key: str, name: str, by: Sequenc
     cuts = key_cuts(df, key)
     if not cuts:
         return df.withColumn(name, F.sum(value).over(_rows_up_to(0, key, by)))
-    bucketizer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_key", outputCol="_range")
-    ranged = bucketizer.transform(df.withColumn("_key", _as_number(df, key)))
-    ranged = ranged.withColumn("_range", F.col("_range").cast("int")).drop("_key")
+    ranged = _with_range(df, key, cuts)
     totals = ranged.groupBy(*by, "_range").agg(F.sum(value).alias("_offset"))
     offsets = totals.withColumn("_offset", F.zeroifnull(F.sum("_offset").over(_rows_up_to(-1, "_range", by))))
     summed = ranged.withColumn(name, F.sum(value).over(_rows_up_to(0, key, [*by, "_range"])))
@@ -65,6 +70,42 @@ def assign_batches(df: DataFrame, key: str, size: int) -> DataFrame:
     return with_position(df, key).withColumn("batch_id", F.expr(f"row_position DIV {size:d}"))
 
 
+def with_batch_id(df: DataFrame, key: str, size: int) -> DataFrame:
+    """Add only the ``batch_id`` of :func:`assign_batches`, in a form that is cheap to read more than once.
+
+    Each row looks up its integer or time ``key`` among the first keys of the batches, so no row is
+    shuffled. If those keys are too many or too large for that, the rows are numbered and staged instead.
+    """
+    rows = df.count()
+    if rows < size * MAX_LISTED_BATCHES:
+        starts = _batch_starts(df.select(key), key, size) if rows > size else []
+        if all(abs(start) < _EXACT_INTEGERS for start in starts):
+            return _with_range(df, key, starts).withColumnRenamed("_range", "batch_id")
+    return stage(assign_batches(df, key, size).drop("row_position"))
+
+
+def _batch_starts(keys: DataFrame, key: str, size: int) -> list[float]:
+    """The first key of every batch but the first. Only the ranges in which a batch starts are sorted."""
+    ranged = _with_range(keys, key, key_cuts(keys, key))
+    offset = F.zeroifnull(F.sum("count").over(_rows_up_to(-1, "_range", ())))
+    offsets = ranged.groupBy("_range").count().withColumn("_offset", offset)
+    with_a_start = offsets.where(F.pmod(-F.col("_offset"), F.lit(size)) < F.col("count"))
+    position = F.col("_offset") + F.row_number().over(Window.partitionBy("_range").orderBy(key)) - 1
+    # There are at most MAX_RANGES offsets.
+    numbered = ranged.join(F.broadcast(with_a_start), "_range").withColumn("_position", position)
+    starts = numbered.where(f"_position > 0 AND _position % {size:d} = 0").select(_as_number(keys, key))
+    return sorted(row[0] for row in starts.collect())
+
+
+def _with_range(df: DataFrame, key: str, cuts: Sequence[float]) -> DataFrame:
+    """Add ``_range``, the number of ``cuts`` at or below a row's key."""
+    if not cuts:
+        return df.withColumn("_range", F.lit(0).cast("long"))
+    bucketizer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_key", outputCol="_range")
+    ranged = bucketizer.transform(df.withColumn("_key", _as_number(df, key)))
+    return ranged.withColumn("_range", F.col("_range").cast("long")).drop("_key")
+
+
 def _as_number(df: DataFrame, key: str) -> Column:
     is_time = isinstance(df.schema[key].dataType, TimestampNTZType)
     return (epoch_micros(key) if is_time else as_column(key)).cast("double")

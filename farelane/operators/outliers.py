@@ -172,17 +172,25 @@ def with_drop_rule(df: DataFrame, required: Sequence[str], fences: Sequence[Fenc
 
 
 def with_batch_outliers(
-    marked: DataFrame, columns: Sequence[str], batch: Sequence[str], k: float = FENCE_MULTIPLIER
+    marked: DataFrame,
+    columns: Sequence[str],
+    batch: Sequence[str],
+    k: float = FENCE_MULTIPLIER,
+    weight: str | None = None,
 ) -> DataFrame:
-    """Fill in ``dropped_by`` for the outliers of each ``batch``, whose size the caller must bound.
+    """Fill in ``dropped_by`` for the outliers of each ``batch``, and add its fences as :func:`limit_names`.
 
-    There can be too many batches to broadcast their fences. Each batch is brought to one task
-    instead, where all passes run after a single shuffle.
+    Each batch is brought to one task, where all passes run after a single shuffle, so the caller must
+    bound its size. ``weight`` names a column of counts, for input that is already aggregated.
     """
     for column in columns:
         remaining = F.when(F.col("dropped_by").isNull(), as_column(column))
-        found = F.percentile(remaining, list(OUTER_QUARTILES.values())).over(Window.partitionBy(*batch))
-        inside = is_inside(column, *fence_limits(F.col("_quartiles")[0], F.col("_quartiles")[1], k))
-        rule = F.coalesce("dropped_by", first_failed({column: inside}))
-        marked = marked.withColumn("_quartiles", found).withColumn("dropped_by", rule).drop("_quartiles")
+        found = F.percentile(remaining, list(OUTER_QUARTILES.values()), F.col(weight) if weight else 1)
+        limits = fence_limits(F.col("_quartiles")[0], F.col("_quartiles")[1], k)
+        rule = F.coalesce("dropped_by", first_failed({column: is_inside(column, *limits)}))
+        marked = (
+            marked.withColumn("_quartiles", found.over(Window.partitionBy(*batch)))
+            .withColumns({"dropped_by": rule, **dict(zip(limit_names(column), limits, strict=True))})
+            .drop("_quartiles")
+        )
     return marked

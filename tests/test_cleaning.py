@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from farelane.plans.cleaning.chunks import clean_in_chunks, compare_chunk_sizes
 from farelane.plans.cleaning.jobs import Removals, clean_table, run_cleaning
 from farelane.plans.cleaning.reports import dropped_trips
 from farelane.plans.cleaning.tuning import clean_until_stable
@@ -72,6 +73,12 @@ def test_chunks_are_cut_before_anything_is_dropped_and_cleaned_alone(spark, awkw
     assert rows_of(report.chunk_audit, "batch_id", "rows_out") == [(n, len(kept)) for n, kept in survivors.items()]
 
 
+def test_compared_chunk_sizes_need_not_divide_each_other(spark, awkward_dir):
+    trips, sizes = read_dataset(spark, awkward_dir, "trips"), (20, 70, 100)
+    compared = compare_chunk_sizes(trips, sizes).selectExpr("chunk_size", "kept_both + kept_chunked_only AS kept")
+    assert rows_of(compared) == [(size, clean_in_chunks(trips, size).cleaned.count()) for size in sizes]
+
+
 def test_without_a_key_chunks_follow_the_read_order(spark):
     distances = [1.0, 2.0, 3.0, 4.0, 99.0, 100.0, 101.0, 102.0, 103.0, 104.0]
     trips = trips_frame(spark, [trip(trip_distance=miles) for miles in distances]).drop("trip_id")

@@ -12,13 +12,13 @@ from pyspark import SparkContext
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from farelane.operators import joins
+from farelane.operators import joins, ordering
 from farelane.operators.changes import ChangeCounts, apply_changes, count_changes, latest_changes
 from farelane.operators.columns import normalize_columns, project, rename_columns, union_all
 from farelane.operators.conform import conform
 from farelane.operators.duplicates import first_copies, unseen_rows
 from farelane.operators.joins import join_lookup
-from farelane.operators.ordering import assign_batches, key_cuts, running_total
+from farelane.operators.ordering import assign_batches, key_cuts, running_total, with_batch_id
 from farelane.operators.profile import shape
 from farelane.operators.ranking import preview
 from farelane.operators.sampling import stratified_sample
@@ -84,6 +84,21 @@ def test_batches_follow_the_key_however_it_is_spread(spark, as_if_large):
     assert rows_of(batches) == [(key, position, position // 100) for position, key in enumerate(sorted(keys))]
 
 
+@pytest.mark.parametrize("size", [1, 7, 100, 315])
+def test_batch_ids_are_looked_up_without_shuffling_the_rows(spark, as_if_large, size):
+    keys = [-(2**40), *range(-1, 300), *(10**n for n in range(3, 16))]
+    batches = with_batch_id(frame(spark, [(key,) for key in reversed(keys)], "id long"), "id", size)
+    assert rows_of(batches) == [(key, position // size) for position, key in enumerate(keys)]
+    assert "Exchange" not in physical_plan(batches) and not batches.inputFiles()
+
+
+@pytest.mark.parametrize(("first", "listed"), [(0, 3), (2**53 - 25, 100), (2**62, 100), (-(2**53) - 25, 100)])
+def test_batch_ids_stay_exact_with_too_many_batches_or_huge_keys(spark, monkeypatch, first, listed):
+    monkeypatch.setattr(ordering, "MAX_LISTED_BATCHES", listed)
+    batches = with_batch_id(spark.range(first, first + 50), "id", 7)
+    assert rows_of(batches) == [(first + position, position // 7) for position in range(50)]
+
+
 def test_key_ranges_stay_small_when_most_keys_are_close_together(spark, as_if_large):
     keys = spark.range(3000).select(F.when(F.col("id") < 2900, F.col("id")).otherwise(F.col("id") * 10**12).alias("id"))
     cuts = key_cuts(keys, "id")
