@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from farelane.functions.values import ColumnOrName, as_column
 
-_HOUR_MICROS = 3_600_000_000
+_MINUTE_MICROS = 60_000_000
+_HOUR_MICROS = 60 * _MINUTE_MICROS
 _DAY_MICROS = 24 * _HOUR_MICROS
 
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -61,6 +62,11 @@ def hour_of(time: ColumnOrName) -> Column:
     return F.call_function("div", F.pmod(epoch_micros(time), F.lit(_DAY_MICROS)), F.lit(_HOUR_MICROS)).cast("int")
 
 
+def minute_of_day(time: ColumnOrName) -> Column:
+    """The whole minutes since a time's midnight, from 0 to 1439."""
+    return F.call_function("div", F.pmod(epoch_micros(time), F.lit(_DAY_MICROS)), F.lit(_MINUTE_MICROS)).cast("int")
+
+
 def weekday_of(time: ColumnOrName) -> Column:
     """The day of the week of a time, from 0 for Monday to 6 for Sunday."""
     return F.weekday(date_of(time))

@@ -1,34 +1,74 @@
 """How many cabs carry passengers at the same time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farelane.functions.times import date_of, seconds_between
+from farelane.functions.times import date_of, minute_of_day, seconds_between
+from farelane.operators.joins import join_lookup
 from farelane.operators.ordering import running_total
 from farelane.sources.files import read_dataset
-from farelane.workspace import stage
+from farelane.workspace import pin
 
 _LONGEST_TRIP_SECONDS = 24 * 3600
+_MINUTE = ("pickup_date", "minute")
 
 
 def daily_peak_load(trips: DataFrame) -> DataFrame:
     """Per pickup date, the most trips under way at once and the first pickup that reaches that number.
 
     A trip is under way from its pickup up to its dropoff, which must follow within 24 hours. Pickups
-    add one and dropoffs take one away, so the running total over time is the number under way.
+    add one and dropoffs take one away, so the running total over time is the number under way. Totals
+    per minute show which minutes can hold a day's peak, and only their instants are shuffled and sorted.
     """
-    seconds = seconds_between("pickup_datetime", "dropoff_datetime")
-    timed = trips.where((seconds > 0) & (seconds <= _LONGEST_TRIP_SECONDS))
-    events = timed.selectExpr("stack(2, pickup_datetime, 1, dropoff_datetime, -1) AS (instant, step)")
-    instants = events.groupBy("instant").agg(F.sum("step").alias("step"), F.expr("count_if(step > 0) AS pickups"))
-    load = running_total(stage(instants), F.col("step"), "instant", "under_way")
-    busiest_first = F.struct((-F.col("under_way")).alias("negated"), "instant")
-    days = load.where("pickups > 0").groupBy(date_of("instant").alias("pickup_date")).agg(
-        F.sum("pickups").alias("trip_count"), F.min(busiest_first).alias("peak")
-    )
+    events = _load_events(trips)
+    candidates = join_lookup(events, pin(_candidate_minutes(events)), _MINUTE, "inner")
+    instants = candidates.groupBy(*_MINUTE, "trip_count", "at_start", "instant").agg(*_sums("step", "pickups"))
+    load = running_total(pin(instants), F.col("step"), "instant", "since_start", _MINUTE)
+    busiest_first = F.struct((-F.col("at_start") - F.col("since_start")).alias("negated"), "instant")
+    days = load.where("pickups > 0").groupBy("pickup_date", "trip_count").agg(F.min(busiest_first).alias("peak"))
     return days.selectExpr("pickup_date", "trip_count", "-peak.negated AS peak_trips", "peak.instant AS peak_at")
 
 
 def trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each day's peak number of trips under way at once, a measure of the fleet in use."""
     return daily_peak_load(read_dataset(spark, data_dir, "trips"))
+
+
+def _load_events(trips: DataFrame) -> DataFrame:
+    """Every change in the number under way. A trip that runs past midnight enters the next day anew."""
+    seconds = seconds_between("pickup_datetime", "dropoff_datetime")
+    timed = trips.where((seconds > 0) & (seconds <= _LONGEST_TRIP_SECONDS))
+    last_date = date_of("dropoff_datetime")
+    midnight = F.when(last_date > date_of("pickup_datetime"), last_date.cast("timestamp_ntz"))
+    events = timed.withColumn("midnight", midnight).selectExpr(
+        "stack(3, pickup_datetime, 1, 1, midnight, 1, 0, dropoff_datetime, -1, 0) AS (instant, step, pickups)"
+    )
+    minute = {"pickup_date": date_of("instant"), "minute": minute_of_day("instant")}
+    return events.where("instant IS NOT NULL").withColumns(minute)
+
+
+def _candidate_minutes(events: DataFrame) -> DataFrame:
+    """The minutes that may hold their day's peak, with the load ``at_start`` and the day's ``trip_count``.
+
+    The load at the end of a minute with pickups was reached or passed at its last pickup. A minute is
+    ruled out if it would stay below such a load even without its dropoffs.
+    """
+    day, has_pickups = Window.partitionBy("pickup_date"), F.col("pickups") > 0
+    return (
+        events.groupBy(*_MINUTE)
+        .agg(*_sums("step", "pickups"), F.count_if(F.col("step") > 0).alias("entries"))
+        .withColumn("at_end", F.sum("step").over(day.orderBy("minute")))
+        .withColumns(
+            {
+                "at_start": F.col("at_end") - F.col("step"),
+                "reached": F.max(F.when(has_pickups, F.col("at_end"))).over(day),
+                "trip_count": F.sum("pickups").over(day),
+            }
+        )
+        .where(has_pickups & (F.col("at_start") + F.col("entries") >= F.col("reached")))
+        .select(*_MINUTE, "trip_count", "at_start")
+    )
+
+
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
