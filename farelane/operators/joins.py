@@ -1,8 +1,8 @@
 """Joins to lookup tables whose size is measured before anything is broadcast."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.values import all_of, as_column
@@ -16,9 +16,7 @@ _HOT_KEY_SAMPLE = 0.01
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure a flat table, texts included. That evaluates it, so pin it first if it is costly."""
-    fixed = F.lit(8 * (len(df.columns) + 2))
-    texts = [F.zeroifnull(F.octet_length(as_column(name))) for name, kind in df.dtypes if kind in ("string", "binary")]
-    return (df.agg(F.sum(sum(texts, fixed))).collect()[0][0] or 0) <= BROADCAST_BYTES
+    return df.agg(_is_small(df)).collect()[0][0]
 
 
 def broadcast_if_small(side: DataFrame) -> DataFrame:
@@ -32,21 +30,39 @@ def join_lookup(df: DataFrame, lookup: DataFrame, on: Sequence[str], how: str =
     A small lookup is broadcast. A large one is joined through a shuffle in which the hot keys of
     ``df`` are salted. ``how`` is an inner join or any kind of left join.
     """
-    if fits_broadcast(lookup):
-        return join_null_safe(df, F.broadcast(lookup), on, how)
+    null_counts = [F.count_if(as_column(name).isNull()) for name in on]
+    is_small, *nulls = lookup.agg(_is_small(lookup), *null_counts).collect()[0]
+    never_null = [name for name, count in zip(on, nulls, strict=True) if not count]
+    if is_small:
+        return join_null_safe(df, F.broadcast(lookup), on, how, never_null)
     if df.isStreaming:
-        return join_null_safe(df, lookup.hint("merge"), on, how)
+        return join_null_safe(df, lookup.hint("merge"), on, how, never_null)
     salted, repeated = _salted(df, lookup, on)
-    return join_null_safe(salted, repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    return join_null_safe(salted, repeated.hint("merge"), [*on, "_salt"], how, never_null).drop("_salt")
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on equally named keys, null matching null, and keep the left side's key columns."""
+def join_null_safe(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", never_null: Collection[str] = ()
+) -> DataFrame:
+    """Join on equally named keys, null matching null, and keep the left side's key columns.
+
+    Keys that are ``never_null`` on one side are compared plainly, which lets Spark use its faster integer hash table.
+    """
     aliases = {name: f"_right_key_{position}" for position, name in enumerate(on)}
-    same_keys = all_of(as_column(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items())
+    same_keys = all_of(
+        as_column(name) == F.col(alias) if name in never_null else as_column(name).eqNullSafe(F.col(alias))
+        for name, alias in aliases.items()
+    )
     return left.join(right.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
+def _is_small(df: DataFrame) -> Column:
+    """Aggregate: whether the rows of a flat table take at most ``BROADCAST_BYTES``."""
+    fixed = F.lit(8 * (len(df.columns) + 2))
+    texts = [F.zeroifnull(F.octet_length(as_column(name))) for name, kind in df.dtypes if kind in ("string", "binary")]
+    return F.zeroifnull(F.sum(sum(texts, fixed))) <= BROADCAST_BYTES
+
+
 def _salted(df: DataFrame, lookup: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Spread the rows of each hot key over all cores and repeat its lookup rows for each.
 

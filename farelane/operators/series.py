@@ -93,8 +93,10 @@ def extremum_kind() -> Column:
 
 
 def extremum_label(kind: ColumnOrName, value: ColumnOrName) -> Column:
-    """A label like ``Peak: $1234.50``; null without a kind."""
-    return F.concat(F.initcap(as_column(kind)), F.lit(": "), dollar_text(value))
+    """A label like ``Peak: $1234.50`` for a ``kind`` of :func:`extremum_kind`; null without a kind."""
+    # initcap would do, but its first use takes each JVM seconds to set up Unicode tables.
+    title = F.when(as_column(kind) == "peak", "Peak: ").when(as_column(kind) == "trough", "Trough: ")
+    return F.concat(title, dollar_text(value))
 
 
 def annotate_extrema(df: DataFrame, value: str = "total_amount", date: str = "pickup_date") -> DataFrame:
