@@ -29,7 +29,7 @@ from farelane.sources.tables import read_table, superseded_folders
 from farelane.streaming.corrections import start_applying_changes
 from farelane.streaming.ingest import start_loading
 from farelane.streaming.messages import start_loading_messages
-from farelane.streaming.runner import StreamRun, read_file_stream
+from farelane.streaming.runner import StreamRun, merge_batches, read_file_stream
 from farelane.workspace import pin
 
 log = logging.getLogger(__name__)
@@ -128,6 +128,10 @@ def _follow_changes(spark: SparkSession, args: argparse.Namespace) -> None:
     start_applying_changes(landing, args.table, args.ledger, run).awaitTermination()
 
 
+def _compact_stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    merge_batches(spark, args.table, args.order)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     result = find_queries()[args.name](spark, args.data_dir)
     if args.to_parquet:
@@ -208,6 +212,9 @@ def _parser() -> argparse.ArgumentParser:
     command("follow-messages", _follow_messages, "load each valid JSON message once", table, stream, rejects)
     changes = command("follow-changes", _follow_changes, "apply corrections as they land, in any order", table, stream)
     changes.add_argument("--ledger", required=True, help="the table that remembers the applied changes")
+    batches = command("compact-stream", _compact_stream, "merge the micro-batches of a stopped stream's table", table)
+    batches.add_argument("--order", action="append", default=[], metavar="COLUMN", help="a key to sort the files by")
+
     query = command("query", _query, "run a query on a data folder")
     query.epilog = "\n".join(f"{name:28} {run.__doc__}" for name, run in find_queries().items())
     query.formatter_class = argparse.RawDescriptionHelpFormatter

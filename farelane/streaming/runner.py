@@ -11,7 +11,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from farelane.functions.quoting import sql_table
 from farelane.operators.joins import join_null_safe
 from farelane.sources.files import list_names
-from farelane.sources.tables import ensure_table, read_table, replace_partitions, table_exists
+from farelane.sources.tables import ensure_table, read_table, replace_partitions, replace_rows, table_exists
 
 FILES_PER_BATCH = 10_000
 
@@ -80,6 +80,18 @@ def earlier_batches(spark: SparkSession, table: str, batch_id: int) -> DataFrame
     return read_table(spark, table).where(F.col(MICRO_BATCH) < batch_id).drop(MICRO_BATCH)
 
 
+def merge_batches(spark: SparkSession, table: str, order: Sequence[str] = ()) -> None:
+    """Rewrite the many small partitions of :func:`write_batch` as one. The table's stream must be stopped.
+
+    The newest partition stays apart, because a restart may replay its micro-batch. Sorting by an
+    ``order`` such as ``message_id`` lets later micro-batches skip most of the merged files.
+    """
+    rows = read_table(spark, table)
+    if newest := rows.agg(F.max(MICRO_BATCH)).first()[0]:
+        merged = rows.withColumn(MICRO_BATCH, F.greatest(MICRO_BATCH, F.lit(newest - 1)))
+        replace_rows(merged.orderBy(MICRO_BATCH, *order) if order else merged, table)
+
+
 def upserted(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows, in the columns of ``updates``, with those of the same keys replaced and new ones added."""
     untouched = join_null_safe(stored.select(*updates.columns), updates.select(*keys), keys, "left_anti")

@@ -71,6 +71,7 @@ def test_followed_messages_are_loaded_or_quarantined(spark, workspace):
     frame(spark, messages * 2, MESSAGE_SCHEMA).write.parquet(feed)
     tables = ["--table", table, "--quarantine", quarantine]
     main(["follow-messages", feed, *tables, "--checkpoint", workspace.path("checkpoint")], spark)
+    main(["compact-stream", "--table", table, "--order", "message_id"], spark)
     assert rows_of(read_table(spark, table), "message_id", "vendor_id") == [(1, 2)]
     assert rows_of(read_table(spark, quarantine), "message_id", "status") == [(2, "malformed")]
 

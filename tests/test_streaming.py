@@ -39,7 +39,7 @@ from farelane.streaming.corrections import start_applying_changes
 from farelane.streaming.ingest import start_deduplicating, start_loading
 from farelane.streaming.messages import DailyCloseTables, start_daily_close, start_loading_messages
 from farelane.streaming.revenue import start_district_windows, start_revenue_trend
-from farelane.streaming.runner import MICRO_BATCH, StreamRun, read_file_stream
+from farelane.streaming.runner import MICRO_BATCH, StreamRun, merge_batches, read_file_stream
 from tests.support import (
     assert_matches_sql,
     frame,
@@ -220,3 +220,16 @@ def test_without_a_history_the_audit_reports_no_survivors(spark, workspace, new_
     feed = new_feed(RAW_TRIP_SCHEMA, lambda raw, run: start_auditing(raw, history, table, fences, run))
     feed.deliver(raw_frame(spark, [trip(), trip(None)]).toArrow())
     assert rows_of(read_table(spark, table)) == [(1, 2, 1, 1, 0, 0)]
+
+
+def test_a_stream_still_knows_its_messages_after_their_partitions_are_merged(spark, workspace, new_feed):
+    def deliver(*ids, replay=False):
+        feed.deliver(frame(spark, [(n, datetime(2023, 7, 1), "{}") for n in ids], MESSAGE_SCHEMA).toArrow(), replay)
+
+    table, quarantine = workspace.table("trips"), workspace.table("quarantine")
+    feed = new_feed(MESSAGE_SCHEMA, lambda messages, run: start_loading_messages(messages, table, quarantine, run))
+    for message_id in (1, 2, 3):
+        deliver(message_id)
+    merge_batches(spark, table, ["message_id"])
+    deliver(1, 3, 4, replay=True)
+    assert rows_of(read_table(spark, table), "message_id", MICRO_BATCH) == [(1, 1), (2, 1), (3, 2), (4, 3)]
