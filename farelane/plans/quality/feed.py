@@ -26,8 +26,9 @@ def delay_quantiles(messages: DataFrame) -> DataFrame:
     """
     keys, delay = ["vendor_id", "received_date"], duration_minutes("dropoff_datetime", "received_at")
     timed = parse_messages(messages, ["vendor_id", "dropoff_datetime"]).dropna(subset="dropoff_datetime")
-    delays = timed.select("message_id", "vendor_id", date_of("received_at").alias("received_date"), delay.alias("delay"))
-    found = group_quantiles(pin(delays.distinct().drop("message_id")), "delay", DELAY_QUANTILES, keys)
+    delays = timed.withColumns({"received_date": date_of("received_at"), "delay": delay})
+    once_each = pin(delays.select("message_id", *keys, "delay").distinct().drop("message_id"))
+    found = group_quantiles(once_each, "delay", DELAY_QUANTILES, keys)
     return found.withColumnRenamed("row_count", "message_count")
 
 
