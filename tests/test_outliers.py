@@ -49,10 +49,10 @@ def test_each_group_has_its_own_fences_and_null_is_a_group(spark):
 
 def test_a_batch_names_the_first_rule_that_fails(spark):
     rows = frame(spark, [*TWO_BATCHES, (0, None), (1, None)], "g int, x double")
-    dropped = with_batch_outliers(with_drop_rule(rows, ["x"]), ["x"], ["g"]).where("dropped_by IS NOT NULL")
+    marked = with_batch_outliers(with_drop_rule(rows, ["x"]), ["x"], ["g"])
+    dropped = marked.where("dropped_by IS NOT NULL")
     assert rows_of(dropped, "g", "x", "dropped_by") == [(0, 100.0, "x"), (0, None, "missing"), (1, None, "missing")]
-    fences = rows_of(iqr_fences(rows, "x", by=["g"]), "g", "lower_fence", "upper_fence")
-    assert rows_of(dropped.drop("x", "dropped_by").distinct()) == fences
+    assert rows_of(marked.drop("x", "dropped_by").distinct()) == [(0, -1, 7), (1, None, None), (None, 98, 106)]
 
 
 def test_null_and_nan_are_missing_but_infinity_and_other_columns_are_not(spark):
