@@ -37,8 +37,16 @@ def join_lookup(df: DataFrame, lookup: DataFrame, on: Sequence[str], how: str =
         return join_null_safe(df, F.broadcast(lookup), on, how, never_null)
     if df.isStreaming:
         return join_null_safe(df, lookup.hint("merge"), on, how, never_null)
+    return join_salted(df, lookup, on, how, never_null)
+
+
+def join_salted(
+    df: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", never_null: Collection[str] = ()
+) -> DataFrame:
+    """Like :func:`join_lookup` for a lookup that grows with the data: always a shuffle, with hot keys salted."""
     salted, repeated = _salted(df, lookup, on)
-    return join_null_safe(salted, repeated.hint("merge"), [*on, "_salt"], how, never_null).drop("_salt")
+    joined = join_null_safe(salted, repeated.hint("merge"), [*on, "_salt"], how, [*never_null, "_salt"])
+    return joined.drop("_salt")
 
 
 def join_null_safe(

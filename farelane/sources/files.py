@@ -10,6 +10,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from farelane.sources.storage import list_names
+
 CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 # With these options infinities, nulls, padding and quotes survive a round trip.
@@ -83,15 +85,6 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_OPTIONS, **strict).csv(path)
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """The names in a folder, the name of a file, or nothing if the path is absent."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    file_system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    if not file_system.exists(location):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
-
-
 def _mergeable_runs(spark: SparkSession, files: Sequence[str]) -> Iterator[tuple[StructType, Sequence[str]]]:
     """Split files whose types conflict into runs, each with the schema that its files share."""
     middle = len(files) // 2

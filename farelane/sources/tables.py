@@ -19,7 +19,8 @@ from pyspark.sql.types import StructField, StructType
 from farelane.functions.quoting import sql_name, sql_string, sql_table
 from farelane.functions.values import as_column
 from farelane.schema import MAX_LENGTH
-from farelane.sources.files import list_names, read_parquet
+from farelane.sources.files import read_parquet
+from farelane.sources.storage import list_names
 
 PartitionValue = int | date | None
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from farelane.functions.quoting import sql_table
 from farelane.operators.joins import join_null_safe
-from farelane.sources.files import list_names
+from farelane.sources.storage import list_names
 from farelane.sources.tables import ensure_table, read_table, replace_partitions, replace_rows, table_exists
 
 FILES_PER_BATCH = 10_000

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from farelane.schema import CHANGE_SCHEMA, RAW_TRIP_SCHEMA, STANDARD_NAMES, TRIP_SCHEMA
 
-DATASETS = ("trips", "raw_trips", "deliveries", "legacy_trips", "trip_changes", "trip_messages", "zones")
+DATASETS = ("trips", "raw_trips", "deliveries", "legacy_trips", "trip_changes", "trip_messages", "zones", "night_trips")
 KEYED_TRIP_SCHEMA = StructType([CHANGE_SCHEMA["trip_id"], *TRIP_SCHEMA])
 DELIVERY_SCHEMA = "file_id long, file_month date, delivered_at timestamp_ntz"
 
@@ -27,6 +27,8 @@ NAN, INF = float("nan"), float("inf")
 
 def data_folder(name: str) -> str:
     """A folder of test tables, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -107,10 +109,8 @@ def physical_plan(df: DataFrame) -> str:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a DuckDB statement over the datasets of a folder."""
     with duckdb.connect() as connection:
-        for name in DATASETS:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return pa.table(connection.sql(sql))
 
 
