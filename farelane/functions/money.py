@@ -5,28 +5,30 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from farelane.functions.values import ColumnOrName, as_column, is_finite
+from farelane.functions.values import ColumnOrName, as_column
 
 MONEY_TYPE = "decimal(38,6)"
 _MILLION = 1e6
 
 
 def exact_sum(amount: ColumnOrName) -> Column:
-    """Aggregate: the decimal sum of amounts taken to six decimals; null, NaN and infinity add 0.
+    """Aggregate: the decimal sum of amounts taken to six decimals; null and NaN add 0.
 
     A plain sum of doubles depends on the order of the rows, which can turn two equal days into a
     peak, and casting every row to a decimal is ten times slower than this. Whole dollars and
     millionths are summed apart: both are integers, so both sums are exact (the dollars up to
-    2**53), and only the two totals are converted.
+    2**53), and only the two totals are converted. An infinite amount, or a sum from 1e32 on, fails the job.
     """
-    amount = as_column(amount).cast("double")
-    value = F.when(is_finite(amount), amount).otherwise(0.0)
+    value = F.nanvl(F.coalesce(as_column(amount).cast("double"), F.lit(0.0)), F.lit(0.0))
     dollars = F.rint(value)
-    rest = value * _MILLION - dollars * _MILLION
+    rest = F.nanvl(value * _MILLION - dollars * _MILLION, F.lit(0.0))
     millionths = F.when(value < 0, F.ceil(rest - 0.5)).otherwise(F.floor(rest + 0.5))
-    whole = F.coalesce(F.sum(dollars), F.lit(0.0)).try_cast("decimal(30,0)")
+    whole = F.coalesce(F.sum(dollars), F.lit(0.0))
     fraction = F.coalesce(F.sum(millionths), F.lit(0)) * F.lit(Decimal("0.000001"))
-    return (whole + fraction).cast(MONEY_TYPE)
+    complaint = F.raise_error(F.concat(F.lit("A sum of money is too large to hold: "), whole.cast("string")))
+    # Adding decimals needs spare digits; a sum that leaves none is far beyond the reach of the fraction.
+    exact = (whole.try_cast("decimal(30,0)") + fraction).cast(MONEY_TYPE)
+    return F.coalesce(exact, whole.try_cast(MONEY_TYPE), complaint)
 
 
 def dollar_text(amount: ColumnOrName) -> Column:

@@ -42,9 +42,20 @@ def to_datetime(text: ColumnOrName) -> Column:
 def epoch_micros(time: ColumnOrName) -> Column:
     """Microseconds on the wall clock since the start of 1970."""
     # Given a format, to_timestamp_ltz relabels a wall-clock time as UTC and ignores the format.
+    # Spark does not promise that, which is why the package requires one minor version of it.
     return F.unix_micros(F.to_timestamp_ltz(as_column(time).cast("timestamp_ntz"), F.lit("y")))
 
 
+def time_from_micros(micros: Column) -> Column:
+    """The wall-clock time with these :func:`epoch_micros`."""
+    return F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.expr("INTERVAL '0.000001' SECOND") * micros
+
+
+def wall_clock(instant: ColumnOrName, zone: str = "UTC") -> Column:
+    """What the clocks of ``zone`` show at an instant. A plain cast would use the session's time zone."""
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), time_from_micros(F.unix_micros(as_column(instant))))
+
+
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Signed seconds on the wall clock from ``start`` to ``end``, to the microsecond."""
     return (epoch_micros(end) - epoch_micros(start)) / 1e6

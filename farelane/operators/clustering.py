@@ -26,7 +26,8 @@ def k_means(
 ) -> list[Point]:
     """Return ``k`` centres of pinned points, or fewer if there are fewer different points. Nothing is random.
 
-    The search ends when at most the share ``tolerance`` of the weight changes its cluster.
+    The search ends when at most the share ``tolerance`` of the weight changes its cluster, and raises
+    an error if that takes more than ``max_iterations``.
     """
     mean = F.array(*(F.sum(F.col(name) * F.col(weight)) / F.sum(weight) for name in columns))
     centres: list[Point] = []
@@ -40,9 +41,9 @@ def k_means(
         clusters = sorted(points.groupBy(cluster.alias("cluster")).agg(*totals).collect())
         is_settled = sum(row.arrivals for row in clusters) <= tolerance * sum(row.weight for row in clusters)
         if is_settled and len(clusters) == len(centres):
-            break
+            return centres
         earlier, centres = cluster, [tuple(row.centre) for row in clusters]
-    return centres
+    raise RuntimeError(f"The clusters have not settled after {max_iterations} iterations")
 
 
 def _worst_served(points: DataFrame, columns: Sequence[str], weight: str, centres: Sequence[Point]) -> Point | None:

@@ -11,9 +11,14 @@ from pyspark.sql.types import DecimalType, StructType
 from farelane.functions.values import as_column, nan_to_null
 
 
+def normalized_name(name: str) -> str:
+    """A name in lower case and with underscores for spaces. Nothing is trimmed."""
+    return name.lower().replace(" ", "_")
+
+
 def normalize_columns(df: DataFrame) -> DataFrame:
-    """Lower-case the column names and turn spaces into underscores. Nothing is trimmed."""
-    return _with_names(df, [name.lower().replace(" ", "_") for name in df.columns])
+    """Give every column its :func:`normalized_name`."""
+    return _with_names(df, [normalized_name(name) for name in df.columns])
 
 
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:

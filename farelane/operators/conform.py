@@ -9,9 +9,17 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, IntegralType, StringType, StructField, StructType, TimestampNTZType
-
-from farelane.functions.times import is_blank, try_to_datetime
+from pyspark.sql.types import (
+    FractionalType,
+    IntegralType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
+
+from farelane.functions.times import is_blank, try_to_datetime, wall_clock
 from farelane.functions.values import as_column, nan_to_null
 from farelane.schema import MAX_LENGTH
 
@@ -23,12 +31,15 @@ class _Conversion(NamedTuple):
     given: Column | None = None
 
 
-def conform(df: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
-    """Return the ``keep`` columns, then those of ``schema``. A value that does not fit fails the job."""
+def conform(df: DataFrame, schema: StructType, keep: Sequence[str] = (), zone: str = "UTC") -> DataFrame:
+    """Return the ``keep`` columns, then those of ``schema``. A value that does not fit fails the job.
+
+    An instant becomes the time that the clocks of ``zone`` showed, whatever the session's time zone.
+    """
     unknown = [name for name in df.columns if name not in schema.names and name not in keep]
     if unknown:
         raise ValueError(f"The table has no column for {', '.join(unknown)}")
-    return df.select(*keep, *(_fitted_or_fail(df, field).alias(field.name) for field in schema))
+    return df.select(*keep, *(_fitted_or_fail(df, field, zone).alias(field.name) for field in schema))
 
 
 def first_misfit(df: DataFrame, schema: StructType) -> Column:
@@ -40,15 +51,15 @@ def first_misfit(df: DataFrame, schema: StructType) -> Column:
     return F.coalesce(*misfits, F.lit(None).cast("string"))
 
 
-def _fitted_or_fail(df: DataFrame, field: StructField) -> Column:
-    value, given = _convert(df, field)
+def _fitted_or_fail(df: DataFrame, field: StructField, zone: str) -> Column:
+    value, given = _convert(df, field, zone)
     if given is None:
         return value
     complaint = F.concat(F.lit(f"Value does not fit column {field.name}: "), as_column(field.name).cast("string"))
     return F.coalesce(value, F.when(given, F.raise_error(complaint)))
 
 
-def _convert(df: DataFrame, field: StructField) -> _Conversion:
+def _convert(df: DataFrame, field: StructField, zone: str = "UTC") -> _Conversion:
     target = field.dataType
     if field.name not in df.columns:
         return _Conversion(F.lit(None).cast(target))
@@ -60,6 +71,8 @@ def _convert(df: DataFrame, field: StructField) -> _Conversion:
         return _Conversion(source)
     if isinstance(target, TimestampNTZType) and isinstance(source_type, StringType):
         return _Conversion(try_to_datetime(source), ~is_blank(source))
+    if isinstance(target, TimestampNTZType) and isinstance(source_type, TimestampType):
+        return _Conversion(wall_clock(source, zone))
     if isinstance(target, IntegralType) and isinstance(source_type, FractionalType):
         return _Conversion(_rounded(source).try_cast(target), source.isNotNull())
     return _Conversion(source.try_cast(target), source.isNotNull())

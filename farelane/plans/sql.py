@@ -44,7 +44,7 @@ def typed_value(name: str) -> str:
 
 def money(column: str = "total_amount", where: str = "true") -> str:
     """The exact sum of an amount."""
-    return f"sum(CASE WHEN {where} AND isfinite({column}) THEN CAST({column} AS DECIMAL(28, 6)) ELSE 0 END)"
+    return f"sum(CASE WHEN {where} AND NOT isnan({column}) THEN CAST({column} AS DECIMAL(28, 6)) ELSE 0 END)"
 
 
 def lower_fence(quartiles: str, k: str = "1.5") -> str:
@@ -95,6 +95,14 @@ def chunked(size: int) -> str:
         FROM (SELECT *, row_number() OVER (ORDER BY trip_id) - 1 AS row_position FROM trips))"""
 
 
+def keyed_raw_trips(ids: str = "trips") -> str:
+    """The typed delivered rows, numbered in stored order after the greatest of ``ids``."""
+    typed = ", ".join(f"{typed_value(name)} AS {name}" for name in TRIP_COLUMNS)
+    return f"""(
+        SELECT (SELECT coalesce(max(trip_id), 0) FROM {ids}) + place AS trip_id, {typed}
+        FROM (SELECT *, row_number() OVER () AS place FROM raw_trips))"""
+
+
 def daily(source: str = "trips", by: str = "") -> str:
     """Trips and exact ``revenue`` per group and pickup date."""
     return f"""(
@@ -164,3 +172,10 @@ SELECT {TREND_LIST}, trip_count AS loaded_rows, coalesce(cleaned_rows, 0) AS cle
 FROM {trend(daily(TYPED_RAW_TRIPS))}
 LEFT JOIN (SELECT {PICKUP_DATE} AS pickup_date, count(*) AS cleaned_rows FROM {cleaned(TYPED_RAW_TRIPS)} GROUP BY 1)
 USING (pickup_date)"""
+
+STORED_AND_CLEANED_TREND_SQL = f"""
+SELECT pickup_date, trip_count AS stored_rows, coalesce(cleaned_rows, 0) AS cleaned_rows,
+       total_amount, moving_avg, is_peak, is_trough
+FROM {trend(daily())}
+LEFT JOIN (SELECT {PICKUP_DATE} AS pickup_date, count(*) AS cleaned_rows FROM {cleaned()} GROUP BY 1)
+USING (pickup_date)"""

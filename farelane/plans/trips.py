@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.features import duration_minutes, is_weekend, speed_mph, time_of_day
-from farelane.functions.times import month_of, to_datetime
-from farelane.operators.columns import normalize_columns, project, rename_columns
+from farelane.functions.times import month_of, to_datetime, wall_clock
+from farelane.operators.columns import normalize_columns, normalized_name, project, rename_columns
 from farelane.operators.conform import conform
 from farelane.operators.joins import join_lookup
 from farelane.operators.outliers import (
@@ -25,24 +25,26 @@ from farelane.schema import CLEANING_COLUMNS, OUTLIER_COLUMNS, STANDARD_NAMES, T
 LONGEST_RIDE_MINUTES = 180
 
 
+def standard_name(name: str) -> str:
+    """The trip table's name for a column of a delivered file."""
+    return STANDARD_NAMES.get(normalized_name(name), normalized_name(name))
+
+
 def standard_names(raw: DataFrame) -> DataFrame:
     """Give the columns of a delivered file the names of the trip table."""
     return rename_columns(normalize_columns(raw), STANDARD_NAMES)
 
 
-def typed_trips(raw: DataFrame, keep: Sequence[str] = (), ignore: Sequence[str] = ()) -> DataFrame:
+def typed_trips(raw: DataFrame, keep: Sequence[str] = (), ignore: Sequence[str] = (), zone: str = "UTC") -> DataFrame:
     """Fit delivered rows to the trip table. Columns that it lacks must be listed in ``keep`` or ``ignore``."""
-    return conform(standard_names(raw).drop(*ignore), TRIP_SCHEMA, keep)
+    return conform(standard_names(raw).drop(*ignore), TRIP_SCHEMA, keep, zone)
 
 
 def cleaning_input(trips: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The ``keep`` columns and the seven cleaning columns, with both times as wall-clock timestamps."""
     types = dict(trips.dtypes)
-    times = {
-        name: to_datetime(name) if types[name] == "string" else F.col(name).cast("timestamp_ntz")
-        for name in TIME_COLUMNS
-        if types[name] != "timestamp_ntz"
-    }
+    converters = {"string": to_datetime, "timestamp": wall_clock}
+    times = {name: converters.get(types[name], F.col)(name).cast("timestamp_ntz") for name in TIME_COLUMNS}
     return project(trips, [*keep, *CLEANING_COLUMNS]).withColumns(times)
 
 

@@ -41,6 +41,9 @@ TRIP_SCHEMA = StructType(
 )
 TRIP_COLUMNS = tuple(TRIP_SCHEMA.names)
 
+# A trip table whose rows have unique ids in load order, as deduplication, corrections and chunks need.
+KEYED_TRIP_SCHEMA = StructType([StructField("trip_id", LongType()), *TRIP_SCHEMA])
+
 # A trip table that remembers the file in which each row came.
 FILED_TRIP_SCHEMA = StructType([StructField("file_id", LongType()), *TRIP_SCHEMA])
 

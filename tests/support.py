@@ -16,10 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from farelane.schema import CHANGE_SCHEMA, RAW_TRIP_SCHEMA, STANDARD_NAMES, TRIP_SCHEMA
+from farelane.schema import KEYED_TRIP_SCHEMA, RAW_TRIP_SCHEMA, STANDARD_NAMES
 
 DATASETS = ("trips", "raw_trips", "deliveries", "legacy_trips", "trip_changes", "trip_messages", "zones", "night_trips")
-KEYED_TRIP_SCHEMA = StructType([CHANGE_SCHEMA["trip_id"], *TRIP_SCHEMA])
 DELIVERY_SCHEMA = "file_id long, file_month date, delivered_at timestamp_ntz"
 
 NAN, INF = float("nan"), float("inf")
@@ -106,6 +105,21 @@ def physical_plan(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that receives, when the ``with`` block ends, the final plan of every query and write that ran in it."""
+
+    def latest(count: int) -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        runs = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(count)
+        return [runs.apply(position) for position in range(runs.size())]
+
+    plans, last_before = [], max((run.executionId() for run in latest(1)), default=-1)
+    yield plans
+    since = latest(latest(1)[0].executionId() - last_before)
+    plans += [run.physicalPlanDescription() for run in since if run.executionId() > last_before]
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a DuckDB statement over the datasets of a folder."""
     with duckdb.connect() as connection:

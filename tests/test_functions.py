@@ -83,7 +83,7 @@ def test_a_date_counts_as_its_midnight(spark):
 @settings(max_examples=15)
 @given(st.lists(st.decimals(-(10**8), 10**8, places=6), max_size=60))
 def test_money_is_summed_exactly(spark, amounts):
-    rows = [(float(amount),) for amount in amounts] + [(NAN,), (None,), (INF,)]
+    rows = [(float(amount),) for amount in amounts] + [(NAN,), (None,)]
     assert evaluate(spark, rows, "x double", exact_sum("x")) == [sum(amounts)]
 
 
@@ -95,12 +95,19 @@ def test_money_is_summed_exactly(spark, amounts):
         ([0.9999995], "1"),
         ([-2.0000015], "-2.000002"),
         ([4e15, 0.01], "4000000000000000.01"),
+        ([1e31, 0.25], "1e31"),
     ],
 )
 def test_each_amount_is_rounded_to_six_decimals_before_summing(spark, amounts, total):
     assert evaluate(spark, [(amount,) for amount in amounts], "x double", exact_sum("x")) == [Decimal(total)]
 
 
+@pytest.mark.parametrize("amounts", [[1e32], [-1e308], [INF], [INF, -INF]])
+def test_a_sum_that_cannot_be_held_fails_the_job(spark, amounts):
+    with pytest.raises(SparkRuntimeException, match="too large to hold"):
+        evaluate(spark, [(amount,) for amount in amounts], "x double", exact_sum("x"))
+
+
 def test_dollar_text_has_two_decimals_and_no_separator(spark):
     texts = evaluate(spark, [(1234567.5,), (-18.5,), (0.0,)], "x double", dollar_text("x"))
     assert texts == ["$1234567.50", "$-18.50", "$0.00"]
