@@ -1,66 +1,99 @@
 """Row numbers and running totals over orders that are too long for one task.
 
 A plain window sends each group, or the whole table, through one task. Here the order is cut into
-ranges of about equal size, each range is summed alone, and the totals of the earlier ranges are
-added. The cuts come from a sample of the keys; they balance the work and never affect the result.
+ranges of about ``ROWS_PER_RANGE`` rows, each range is summed alone, and the totals of the earlier
+ranges are added. There are two levels, so that neither a range nor a list of totals grows with the
+table: sampled keys cut the order into sections, and each section is divided evenly into ranges.
+The cuts balance the work and never affect the result.
 """
 
 import math
+from bisect import bisect
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
+from pyspark.sql.types import IntegralType, TimestampNTZType
 
 from farelane.functions.times import epoch_micros
 from farelane.functions.values import as_column
 from farelane.operators.joins import join_null_safe
-from farelane.workspace import stage
 
 ROWS_PER_RANGE = 20_000
-MAX_RANGES = 32_768
-_SAMPLES_PER_RANGE = 20
 
-# The most batches whose first keys are sent to every task.
-MAX_LISTED_BATCHES = 131_072
-
-# Keys are searched as doubles, which tell integers apart only below this magnitude.
-_EXACT_INTEGERS = 2**53
-
-
-def key_cuts(df: DataFrame, key: str) -> list[float]:
-    """Fewer than ``MAX_RANGES`` points that split a numeric or time ``key`` evenly; none for few rows."""
-    rows = df.count()
-    ranges = min(math.ceil(rows / ROWS_PER_RANGE), MAX_RANGES)
-    if ranges <= 1:
-        return []
-    fraction = min(1.0, ranges * _SAMPLES_PER_RANGE / rows)
-    sample = sorted(row[0] for row in df.select(_as_number(df, key)).sample(fraction, seed=0).collect())
-    step = max(1, math.ceil(len(sample) / ranges))
-    return sorted(set(sample[step::step]))
-
-
-def running_total(df: DataFrame, value: Column, key: str, name: str, by: Sequence[str] = ()) -> DataFrame:
+# The most sampled cuts and exact first keys that are sent to every task.
+MAX_SECTIONS = 2**15
+MAX_SPANS = 2**19
+
+_SAMPLES_PER_SECTION = 20
+_LOW_BITS = 32
+
+
+@dataclass(frozen=True)
+class KeyRanges:
+    """The points that cut a numeric or time key into sections, and the number of ranges in each."""
+
+    key: str
+    cuts: Sequence[float]
+    ranges_per_section: int
+
+    @classmethod
+    def sample(cls, df: DataFrame, key: str, rows: int) -> "KeyRanges":
+        """Choose the cuts for a table of ``rows`` rows; few rows need none."""
+        ranges = math.ceil(rows / ROWS_PER_RANGE)
+        if ranges <= 1:
+            return cls(key, [], 1)
+        sections = min(ranges, MAX_SECTIONS)
+        fraction = min(1.0, sections * _SAMPLES_PER_SECTION / rows)
+        drawn = sorted(row[0] for row in df.select(_as_number(df, key, "double")).sample(fraction, seed=0).collect())
+        step = max(1, math.ceil(len(drawn) / sections))
+        return cls(key, sorted({*drawn[::step], *drawn[-1:]}), math.ceil(ranges / sections))
+
+    def assign(self, df: DataFrame) -> DataFrame:
+        """Add ``_range``, which rises with the key."""
+        number, section = _as_number(df, self.key, "double"), F.col("_range")
+        cuts = F.split(F.lit(",".join(map(repr, self.cuts))), ",").try_cast("array<double>")
+        low, high = F.get(cuts, section.cast("int") - 1), F.get(cuts, section.cast("int"))
+        within = F.zeroifnull(F.floor((number - low) / (high - low) * self.ranges_per_section))
+        ranged = section * self.ranges_per_section + F.least(within, F.lit(self.ranges_per_section - 1))
+        return _count_cuts(df, number, self.cuts, "_range").withColumn("_range", ranged)
+
+    def offsets(self, ranged: DataFrame, value: Column, by: Sequence[str] = ()) -> DataFrame:
+        """Per group and ``_range``, the ``_total`` of ``value`` in it and the ``_offset`` from all earlier ranges."""
+        totals = ranged.groupBy(*by, "_range").agg(F.sum(value).alias("_total"))
+        section = F.expr(f"_range DIV {self.ranges_per_section:d}").alias("_section")
+        within = totals.select("*", section).withColumn("_offset", _sum_before("_range", [*by, "_section"]))
+        sections = within.groupBy(*by, "_section").agg(
+            F.sum("_total").alias("_total"), F.collect_list(F.struct("_range", "_total", "_offset")).alias("_ranges")
+        )
+        placed = sections.withColumn("_before", _sum_before("_section", by)).select(*by, "_before", F.inline("_ranges"))
+        return placed.withColumn("_offset", F.col("_before") + F.col("_offset")).drop("_before")
+
+
+def running_total(
+    df: DataFrame, value: Column, key: str, name: str, by: Sequence[str] = (), then: Sequence[str] = ()
+) -> DataFrame:
     """Add the sum of ``value`` over each row and those before it in its group.
 
-    ``key`` is not null and unique within a group. ``df`` is read several times, so stage it if it is costly.
+    ``key`` is not null and, together with the columns ``then`` that break its ties, unique within a
+    group. ``df`` is read several times, so stage it if it is costly.
     """
-    cuts = key_cuts(df, key)
-    if not cuts:
-        return df.withColumn(name, F.sum(value).over(_rows_up_to(0, key, by)))
-    ranged = _with_range(df, key, cuts)
-    totals = ranged.groupBy(*by, "_range").agg(F.sum(value).alias("_offset"))
-    offsets = totals.withColumn("_offset", F.zeroifnull(F.sum("_offset").over(_rows_up_to(-1, "_range", by))))
-    summed = ranged.withColumn(name, F.sum(value).over(_rows_up_to(0, key, [*by, "_range"])))
-    # Without groups there are at most MAX_RANGES offsets.
-    joined = join_null_safe(summed, offsets if by else F.broadcast(offsets), [*by, "_range"])
-    return joined.withColumn(name, F.col(name) + F.col("_offset")).drop("_offset", "_range")
+    ranges = KeyRanges.sample(df, key, df.count())
+    if not ranges.cuts:
+        return df.withColumn(name, F.sum(value).over(_rows_up_to(0, [key, *then], by)))
+    ranged = ranges.assign(df)
+    summed = ranged.withColumn(name, F.sum(value).over(_rows_up_to(0, [key, *then], [*by, "_range"])))
+    joined = join_null_safe(summed, ranges.offsets(ranged, value, by), [*by, "_range"], never_null=["_range"])
+    return joined.withColumn(name, F.col(name) + F.col("_offset")).drop("_offset", "_total", "_range")
 
 
-def with_position(df: DataFrame, key: str, by: Sequence[str] = (), name: str = "row_position") -> DataFrame:
-    """Number the rows of each group from 0 in the order of a unique, non-null ``key``."""
-    return running_total(df, F.lit(1), key, name, by).withColumn(name, F.col(name) - 1)
+def with_position(
+    df: DataFrame, key: str, by: Sequence[str] = (), name: str = "row_position", then: Sequence[str] = ()
+) -> DataFrame:
+    """Number the rows of each group from 0, in an order as for :func:`running_total`."""
+    return running_total(df, F.lit(1), key, name, by, then).withColumn(name, F.col(name) - 1)
 
 
 def assign_batches(df: DataFrame, key: str, size: int) -> DataFrame:
@@ -70,46 +103,76 @@ def assign_batches(df: DataFrame, key: str, size: int) -> DataFrame:
     return with_position(df, key).withColumn("batch_id", F.expr(f"row_position DIV {size:d}"))
 
 
-def with_batch_id(df: DataFrame, key: str, size: int) -> DataFrame:
-    """Add only the ``batch_id`` of :func:`assign_batches`, in a form that is cheap to read more than once.
+def number_in_spans(df: DataFrame, key: str, size: int) -> DataFrame:
+    """Add ``row_position`` in ``key`` order through one shuffle that keeps every run of ``size`` rows together.
 
-    Each row looks up its integer or time ``key`` among the first keys of the batches, so no row is
-    shuffled. If those keys are too many or too large for that, the rows are numbered and staged instead.
+    The result is partitioned by ``span``, a whole number of such runs, so windows and aggregates over
+    span and run need no further shuffle. A null or repeated ``key`` raises an error that says so.
     """
-    rows = df.count()
-    if rows < size * MAX_LISTED_BATCHES:
-        starts = _batch_starts(df.select(key), key, size) if rows > size else []
-        if all(abs(start) < _EXACT_INTEGERS for start in starts):
-            return _with_range(df, key, starts).withColumnRenamed("_range", "batch_id")
-    return stage(assign_batches(df, key, size).drop("row_position"))
-
-
-def _batch_starts(keys: DataFrame, key: str, size: int) -> list[float]:
-    """The first key of every batch but the first. Only the ranges in which a batch starts are sorted."""
-    ranged = _with_range(keys, key, key_cuts(keys, key))
-    offset = F.zeroifnull(F.sum("count").over(_rows_up_to(-1, "_range", ())))
-    offsets = ranged.groupBy("_range").count().withColumn("_offset", offset)
-    with_a_start = offsets.where(F.pmod(-F.col("_offset"), F.lit(size)) < F.col("count"))
+    if not isinstance(df.schema[key].dataType, (IntegralType, TimestampNTZType)):
+        raise ValueError(f"The key {key} must be an integer or a time")
+    rows = _count_keys(df, key)
+    span_rows = size * math.ceil(max(ROWS_PER_RANGE, rows / MAX_SPANS) / size)
+    starts = _every_nth_key(df.select(key), key, span_rows, rows) if rows > span_rows else []
+    in_span = Window.partitionBy("span").orderBy(key)
+    complaint = F.raise_error(F.concat(F.lit(f"The key {key} repeats the value "), as_column(key).cast("string")))
+    position = F.col("span") * span_rows + F.row_number().over(in_span) - 1
+    checked = F.when(F.lag(key).over(in_span) == as_column(key), complaint).otherwise(position)
+    return _count_integer_cuts(df, _as_number(df, key, "long"), starts, "span").withColumn("row_position", checked)
+
+
+def check_key(df: DataFrame, key: str) -> None:
+    """Raise an error that names the problem if ``key`` is null or repeated anywhere."""
+    _count_keys(df, key)
+    if repeated := df.groupBy(key).count().where("count > 1").first():
+        raise ValueError(f"The key {key} repeats the value {repeated[key]}")
+
+
+def _count_keys(df: DataFrame, key: str) -> int:
+    rows, keys = df.agg(F.count("*"), F.count(as_column(key))).collect()[0]
+    if keys < rows:
+        raise ValueError(f"The key {key} is null in {rows - keys} of {rows} rows")
+    return rows
+
+
+def _every_nth_key(keys: DataFrame, key: str, step: int, rows: int) -> list[int]:
+    """The keys at the positions ``step``, ``2 * step`` and so on. Only the ranges that hold one are sorted."""
+    ranges = KeyRanges.sample(keys, key, rows)
+    ranged = ranges.assign(keys)
+    with_a_start = ranges.offsets(ranged, F.lit(1)).where(F.pmod(-F.col("_offset"), F.lit(step)) < F.col("_total"))
     position = F.col("_offset") + F.row_number().over(Window.partitionBy("_range").orderBy(key)) - 1
-    # There are at most MAX_RANGES offsets.
+    # At most MAX_SPANS ranges hold a start.
     numbered = ranged.join(F.broadcast(with_a_start), "_range").withColumn("_position", position)
-    starts = numbered.where(f"_position > 0 AND _position % {size:d} = 0").select(_as_number(keys, key))
-    return sorted(row[0] for row in starts.collect())
+    starts = numbered.where(f"_position > 0 AND _position % {step:d} = 0").select(_as_number(keys, key, "long"))
+    return sorted({row[0] for row in starts.collect()})
+
+
+def _count_integer_cuts(df: DataFrame, number: Column, cuts: Sequence[int], name: str) -> DataFrame:
+    """Like :func:`_count_cuts`, but exact for all 64 bits: high halves are first ranked among those of the cuts."""
+    low_mask = 2**_LOW_BITS - 1
+    highs = sorted({(cut >> _LOW_BITS) + step for cut in cuts for step in (0, 1)})
+    ranked = _count_cuts(df, F.shiftright(number, _LOW_BITS), highs, name)
+    narrowed = [bisect(highs, cut >> _LOW_BITS) << _LOW_BITS | cut & low_mask for cut in cuts]
+    return _count_cuts(ranked, F.shiftleft(name, _LOW_BITS) + number.bitwiseAND(low_mask), narrowed, name)
 
 
-def _with_range(df: DataFrame, key: str, cuts: Sequence[float]) -> DataFrame:
-    """Add ``_range``, the number of ``cuts`` at or below a row's key."""
+def _count_cuts(df: DataFrame, number: Column, cuts: Sequence[float], name: str) -> DataFrame:
+    """Add how many of the sorted ``cuts`` are at most ``number``, by binary search over doubles."""
     if not cuts:
-        return df.withColumn("_range", F.lit(0).cast("long"))
-    bucketizer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_key", outputCol="_range")
-    ranged = bucketizer.transform(df.withColumn("_key", _as_number(df, key)))
-    return ranged.withColumn("_range", F.col("_range").cast("long")).drop("_key")
+        return df.withColumn(name, F.lit(0).cast("long"))
+    bucketizer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_number", outputCol="_bucket")
+    counted = bucketizer.transform(df.withColumn("_number", number.cast("double")))
+    return counted.withColumn(name, F.col("_bucket").cast("long")).drop("_number", "_bucket")
 
 
-def _as_number(df: DataFrame, key: str) -> Column:
+def _as_number(df: DataFrame, key: str, kind: str) -> Column:
     is_time = isinstance(df.schema[key].dataType, TimestampNTZType)
-    return (epoch_micros(key) if is_time else as_column(key)).cast("double")
+    return (epoch_micros(key) if is_time else as_column(key)).cast(kind)
+
+
+def _sum_before(order: str, by: Sequence[str]) -> Column:
+    return F.zeroifnull(F.sum("_total").over(_rows_up_to(-1, [order], by)))
 
 
-def _rows_up_to(last: int, order: str, by: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, last)
+def _rows_up_to(last: int, order: Sequence[str], by: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)

@@ -51,3 +51,5 @@ def as_if_large(monkeypatch: pytest.MonkeyPatch) -> None:
     """Lower the size limits, so that small data takes the paths that large data takes."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 25)
+    monkeypatch.setattr(ordering, "MAX_SECTIONS", 40)
+    monkeypatch.setattr(ordering, "MAX_SPANS", 5)

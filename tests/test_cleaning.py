@@ -8,7 +8,8 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from farelane.plans.cleaning.chunks import clean_in_chunks, compare_chunk_sizes
+from farelane.plans.cleaning import chunks
+from farelane.plans.cleaning.chunks import clean_in_chunks, compare_chunk_sizes, judge_chunks
 from farelane.plans.cleaning.jobs import Removals, clean_table, run_cleaning
 from farelane.plans.cleaning.reports import dropped_trips
 from farelane.plans.cleaning.tuning import clean_until_stable
@@ -61,7 +62,11 @@ def test_text_times_are_parsed_before_cleaning(spark):
     assert rows_of(clean(trips), "pickup_datetime", "trip_duration") == [(datetime(2023, 1, 2, 10), 10)]
 
 
-def test_chunks_are_cut_before_anything_is_dropped_and_cleaned_alone(spark, awkward_dir, as_if_large):
+@pytest.mark.parametrize("task_rows", [300, 299])
+def test_chunks_are_cut_before_anything_is_dropped_and_cleaned_alone(
+    spark, awkward_dir, as_if_large, monkeypatch, task_rows
+):
+    monkeypatch.setattr(chunks, "TASK_CHUNK_ROWS", task_rows)
     trips = pd.read_parquet(dataset_path(awkward_dir, "trips")).sort_values("trip_id", ignore_index=True)
     survivors = {
         batch: reduce(without_outliers, OUTLIER_COLUMNS, chunk.dropna(subset=CLEANING_COLUMNS))
@@ -73,6 +78,17 @@ def test_chunks_are_cut_before_anything_is_dropped_and_cleaned_alone(spark, awkw
     assert rows_of(report.chunk_audit, "batch_id", "rows_out") == [(n, len(kept)) for n, kept in survivors.items()]
 
 
+def test_a_chunk_may_be_of_any_size(spark):
+    report = run_cleaning(trips_frame(spark, ONE_OF_EACH), chunk_rows=20_000_000)
+    assert rows_of(report.chunk_audit) == [(0, 9, 2, 1, 1, 5)]
+
+
+def test_trips_are_shuffled_once_for_any_number_of_chunks(spark, awkward_dir, as_if_large):
+    trips = read_dataset(spark, awkward_dir, "trips")
+    for result in (judge_chunks(trips, 3), judge_chunks(trips, 900), compare_chunk_sizes(trips, (2, 10, 100))):
+        assert physical_plan(result).count("Arguments: hashpartitioning") == 1
+
+
 def test_compared_chunk_sizes_need_not_divide_each_other(spark, awkward_dir):
     trips, sizes = read_dataset(spark, awkward_dir, "trips"), (20, 70, 100)
     compared = compare_chunk_sizes(trips, sizes).selectExpr("chunk_size", "kept_both + kept_chunked_only AS kept")

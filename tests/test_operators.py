@@ -2,7 +2,6 @@
 
 import math
 import random
-from bisect import bisect
 from collections import Counter
 from datetime import datetime
 from itertools import accumulate
@@ -14,11 +13,12 @@ from pyspark.sql import functions as F
 
 from farelane.operators import joins, ordering
 from farelane.operators.changes import ChangeCounts, apply_changes, count_changes, latest_changes
+from farelane.operators.clustering import k_means
 from farelane.operators.columns import normalize_columns, project, rename_columns, union_all
 from farelane.operators.conform import conform
 from farelane.operators.duplicates import first_copies, unseen_rows
 from farelane.operators.joins import join_lookup
-from farelane.operators.ordering import assign_batches, key_cuts, running_total, with_batch_id
+from farelane.operators.ordering import KeyRanges, assign_batches, check_key, number_in_spans, running_total
 from farelane.operators.profile import shape
 from farelane.operators.ranking import preview
 from farelane.operators.sampling import stratified_sample
@@ -85,24 +85,44 @@ def test_batches_follow_the_key_however_it_is_spread(spark, as_if_large):
 
 
 @pytest.mark.parametrize("size", [1, 7, 100, 315])
-def test_batch_ids_are_looked_up_without_shuffling_the_rows(spark, as_if_large, size):
+def test_spans_hold_whole_runs_and_need_one_shuffle(spark, as_if_large, size):
     keys = [-(2**40), *range(-1, 300), *(10**n for n in range(3, 16))]
-    batches = with_batch_id(frame(spark, [(key,) for key in reversed(keys)], "id long"), "id", size)
-    assert rows_of(batches) == [(key, position // size) for position, key in enumerate(keys)]
-    assert "Exchange" not in physical_plan(batches) and not batches.inputFiles()
+    numbered = number_in_spans(frame(spark, [(key,) for key in reversed(keys)], "id long"), "id", size)
+    assert rows_of(numbered, "id", "row_position") == [(key, position) for position, key in enumerate(keys)]
+    runs = numbered.groupBy("span", F.expr(f"row_position DIV {size}")).count()
+    assert physical_plan(runs).count(") Exchange") == 1
+    assert runs.count() == math.ceil(len(keys) / size)
 
 
-@pytest.mark.parametrize(("first", "listed"), [(0, 3), (2**53 - 25, 100), (2**62, 100), (-(2**53) - 25, 100)])
-def test_batch_ids_stay_exact_with_too_many_batches_or_huge_keys(spark, monkeypatch, first, listed):
-    monkeypatch.setattr(ordering, "MAX_LISTED_BATCHES", listed)
-    batches = with_batch_id(spark.range(first, first + 50), "id", 7)
-    assert rows_of(batches) == [(first + position, position // 7) for position in range(50)]
+@pytest.mark.parametrize("first", [2**32 - 40, 2**53 - 25, 2**63 - 81, -(2**63)])
+def test_spans_stay_exact_with_huge_keys(spark, as_if_large, first):
+    numbered = number_in_spans(spark.range(first, first + 80), "id", 7)
+    assert rows_of(numbered) == [(first + position, position // 28, position) for position in range(80)]
 
 
-def test_key_ranges_stay_small_when_most_keys_are_close_together(spark, as_if_large):
-    keys = spark.range(3000).select(F.when(F.col("id") < 2900, F.col("id")).otherwise(F.col("id") * 10**12).alias("id"))
-    cuts = key_cuts(keys, "id")
-    assert max(Counter(bisect(cuts, key) for key in values_of(keys, "id")).values()) < 100
+@pytest.mark.parametrize(
+    ("key", "problem"), [("nullif(id, 3)", "is null in 1 of 80 rows"), ("greatest(id, 60)", "repeats the value 60")]
+)
+def test_a_bad_key_is_named(spark, as_if_large, key, problem):
+    rows = spark.range(80).selectExpr(f"{key} AS id")
+    with pytest.raises((ValueError, SparkRuntimeException), match=f"The key id {problem}"):
+        number_in_spans(rows, "id", 7).collect()
+    with pytest.raises(ValueError, match=f"The key id {problem}"):
+        check_key(rows, "id")
+
+
+@pytest.mark.parametrize(("sections", "close"), [(1000, 2900), (10, 3000)])
+def test_key_ranges_stay_small_with_stray_keys_or_few_sections(spark, as_if_large, monkeypatch, sections, close):
+    monkeypatch.setattr(ordering, "MAX_SECTIONS", sections)
+    keys = spark.range(3000).selectExpr(f"IF(id < {close}, id, id * 1000000000000) AS id")
+    assert max(Counter(values_of(KeyRanges.sample(keys, "id", 3000).assign(keys), "_range")).values()) < 100
+    assert [position for _, position, _ in rows_of(assign_batches(keys, "id", 9))] == list(range(3000))
+
+
+def test_clusters_that_have_not_settled_are_not_returned(spark):
+    points = spark.range(30).selectExpr("double(id * id) AS x", "1 AS weight")
+    with pytest.raises(RuntimeError, match="not settled after 1 iterations"):
+        k_means(points, ["x"], "weight", 3, max_iterations=1)
 
 
 def test_running_totals_restart_in_each_group(spark, as_if_large):
