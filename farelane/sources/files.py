@@ -1,8 +1,9 @@
 """Parquet input and CSV export on any file system that Spark can reach."""
 
 import re
+import uuid
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
@@ -10,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from farelane.sources.storage import list_names
+from farelane.sources.storage import exists, list_names, move
 
 CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -37,26 +38,31 @@ def read_parquet(spark: SparkSession, path: str, merge_schema: bool = False) ->
         raise
 
 
-def read_parquet_layouts(spark: SparkSession, path: str) -> list[DataFrame]:
-    """Read a file, folder or glob whose files may disagree on column types, as one DataFrame per layout.
+def read_parquet_layouts(
+    spark: SparkSession, path: str, final_name: Callable[[str], str] = str.lower
+) -> list[DataFrame]:
+    """Read a file, folder or glob whose files may disagree on types and spellings, as one DataFrame per layout.
 
     Publishers change types now and then, say from double to bigint, and Spark cannot merge such files.
-    Files in order of name are halved until each run merges; only their footers are read, on executors.
+    Nor may two spellings with the same ``final_name`` become two columns. Files in order of name are
+    halved until each run merges; only their footers are read, on executors.
     """
-    try:
-        return [read_parquet(spark, path, merge_schema=True)]
-    except Py4JJavaError as error:
-        if not _is_type_conflict(error):
-            raise
-    files = [_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)) for uri in sorted(read_parquet(spark, path).inputFiles())]
+    if (whole := _merged(lambda: read_parquet(spark, path, merge_schema=True), final_name)) is not None:
+        return [whole]
+    files = [literal_path(uri) for uri in sorted(read_parquet(spark, path).inputFiles())]
     layouts = defaultdict(list)
-    for schema, run in _mergeable_runs(spark, files):
+    for schema, run in mergeable_runs(spark, files, final_name):
         layouts[schema.toDDL()] += run
     # The base path keeps the columns that the names of partition folders hold.
     options = {} if _GLOB_CHARACTER.search(path) else {"basePath": path}
     return [spark.read.schema(schema).options(**options).parquet(*alike) for schema, alike in layouts.items()]
 
 
+def literal_path(uri: str) -> str:
+    """A file's URI, as Spark reports it, as a path that readers take for that file and not for a glob."""
+    return _GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri))
+
+
 def dataset_path(data_dir: str, name: str) -> str:
     """The place of a named dataset, such as ``trips``, in a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -70,12 +76,18 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def write_csv(df: DataFrame, path: str) -> None:
     """Export ``df`` as a folder of CSV files with headers, in place of an earlier export.
 
-    Spark overwrites a folder by emptying it, so a path that holds anything else is refused.
+    The files are written beside the folder and moved in once they are complete, so a failed export leaves
+    the earlier one. That is then kept under ``<path>.versions``. A path that holds anything else is refused.
     """
-    foreign = [name for name in list_names(df.sparkSession, path) if not _belongs_to_export(name)]
+    spark, path = df.sparkSession, path.rstrip("/")
+    foreign = [name for name in list_names(spark, path) if not _belongs_to_export(name)]
     if foreign:
         raise FileExistsError(f"{path} is not an earlier CSV export: it holds {foreign[0]}")
-    df.write.mode("overwrite").options(**CSV_OPTIONS, timestampNTZFormat=CSV_TIME_FORMAT).csv(path)
+    version = f"{path}.versions/{uuid.uuid4().hex}"
+    df.write.options(**CSV_OPTIONS, timestampNTZFormat=CSV_TIME_FORMAT).csv(f"{version}.new")
+    if exists(spark, path):
+        move(spark, path, f"{version}.superseded")
+    move(spark, f"{version}.new", path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -85,21 +97,30 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_OPTIONS, **strict).csv(path)
 
 
-def _mergeable_runs(spark: SparkSession, files: Sequence[str]) -> Iterator[tuple[StructType, Sequence[str]]]:
-    """Split files whose types conflict into runs, each with the schema that its files share."""
-    middle = len(files) // 2
-    for half in (files[:middle], files[middle:]):
-        try:
-            yield spark.read.parquet(*half, mergeSchema=True).schema, half
-        except Py4JJavaError as error:
-            if not _is_type_conflict(error):
-                raise
-            yield from _mergeable_runs(spark, half)
+def mergeable_runs(
+    spark: SparkSession, files: Sequence[str], final_name: Callable[[str], str] = str.lower
+) -> Iterator[tuple[StructType, Sequence[str]]]:
+    """Split files into runs, each with the schema that its files share."""
+    if len(files) == 1:
+        yield spark.read.parquet(*files).schema, files
+    elif (merged := _merged(lambda: spark.read.parquet(*files, mergeSchema=True), final_name)) is not None:
+        yield merged.schema, files
+    else:
+        middle = len(files) // 2
+        yield from mergeable_runs(spark, files[:middle], final_name)
+        yield from mergeable_runs(spark, files[middle:], final_name)
 
 
-def _is_type_conflict(error: Py4JJavaError) -> bool:
-    """The condition is only in the message when an executor and not the session found the conflict."""
-    return "CANNOT_MERGE_SCHEMAS" in str(error)
+def _merged(read: Callable[[], DataFrame], final_name: Callable[[str], str]) -> DataFrame | None:
+    """What ``read`` returns, unless types conflict or two columns have the same final name."""
+    try:
+        merged = read()
+    except Py4JJavaError as error:
+        # The condition is only in the message when an executor and not the session found the conflict.
+        if "CANNOT_MERGE_SCHEMAS" in str(error):
+            return None
+        raise
+    return merged if len(set(map(final_name, merged.columns))) == len(merged.columns) else None
 
 
 def _belongs_to_export(name: str) -> bool:

@@ -6,7 +6,6 @@ replaces, and a failed job leaves the earlier rows readable. Superseded folders
 that are still reading them; :func:`superseded_folders` lists them for removal.
 """
 
-import json
 import uuid
 from collections.abc import Collection, Iterable, Sequence
 from datetime import date
@@ -17,13 +16,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from farelane.functions.quoting import sql_name, sql_string, sql_table
-from farelane.functions.values import as_column
+from farelane.functions.values import any_of, as_column
 from farelane.schema import MAX_LENGTH
+from farelane.sources.catalog import (
+    base_of,
+    describe,
+    finish_swap,
+    is_patched,
+    new_folder,
+    patches_of,
+    rename,
+    successor_of,
+    table_root,
+)
 from farelane.sources.files import read_parquet
 from farelane.sources.storage import list_names
 
 PartitionValue = int | date | None
 
+# The flag of a patch that deletes its row; see :mod:`farelane.sources.patches`.
+DELETED = "_deleted"
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -36,21 +49,28 @@ class Buckets(NamedTuple):
 
 def table_exists(spark: SparkSession, name: str) -> bool:
     """Whether the catalog has a table or view of this name."""
-    return spark.catalog.tableExists(sql_table(name)) or _finish_swap(spark, name)
+    return finish_swap(spark, name)
 
 
 def read_table(spark: SparkSession, name: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Read the current rows of a table or view, even if a stream or another session wrote them."""
-    _finish_swap(spark, name)
-    spark.catalog.refreshTable(sql_table(name))
+    for stored in _stored_tables(spark, name):
+        finish_swap(spark, stored)
+        spark.catalog.refreshTable(sql_table(stored))
     table = spark.table(sql_table(name))
     return table.select(*columns) if columns else table
 
 
+def check_row_count(spark: SparkSession, name: str, expected: int) -> None:
+    """Raise an error unless the table reads exactly ``expected`` rows."""
+    if (found := read_table(spark, name).count()) != expected:
+        raise RuntimeError(f"Table {name} reads {found} rows instead of {expected}")
+
+
 def ensure_table(spark: SparkSession, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
     """Create an empty typed table if it is absent. An existing table is left alone."""
     if not table_exists(spark, name):
-        _create(spark, name, schema, _new_folder(spark, name), partition_by)
+        _create(spark, name, schema, new_folder(spark, name), partition_by)
 
 
 def register_parquet(spark: SparkSession, name: str, path: str) -> None:
@@ -63,6 +83,7 @@ def register_parquet(spark: SparkSession, name: str, path: str) -> None:
 
 def append_table(df: DataFrame, name: str) -> None:
     """Append rows by column name in one job, so all arrive or none. Columns that ``df`` lacks are null."""
+    fold_patches(df.sparkSession, name)
     _aligned(df, name).write.insertInto(sql_table(name))
 
 
@@ -74,19 +95,17 @@ def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = (), bu
     one; if the job stops in between, the next job that looks for the table finishes the swap.
     """
     spark, table = df.sparkSession, sql_table(name)
-    folder, draft = _new_folder(spark, name), f"{name}_{uuid.uuid4().hex}"
-    writer = df.write.bucketBy(*buckets).sortBy(buckets.key) if buckets else df.write
-    writer.saveAsTable(sql_table(draft), "parquet", partitionBy=list(partition_by) or None, path=folder)
+    folder = new_folder(spark, name)
+    draft = _write_draft(df, name, folder, partition_by, buckets)
     if not table_exists(spark, name):
-        _rename(spark, draft, name)
+        rename(spark, draft, name)
     elif not partition_by and _structure(spark, name) == _structure(spark, draft):
         spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_string(folder)}")
         spark.sql(f"DROP TABLE {sql_table(draft)}")
     else:
-        spark.sql(f"DROP TABLE IF EXISTS {sql_table(_successor(name))}")
-        _rename(spark, draft, _successor(name))
-        spark.sql(f"DROP TABLE {table}")
-        _finish_swap(spark, name)
+        spark.sql(f"DROP TABLE IF EXISTS {sql_table(successor_of(name))}")
+        rename(spark, draft, successor_of(name))
+        _give_up_name(spark, name)
 
 
 def replace_rows(df: DataFrame, name: str) -> None:
@@ -101,12 +120,13 @@ def replace_partitions(df: DataFrame, name: str, column: str, values: Collection
     repeating the call after a stop is safe.
     """
     spark, table = df.sparkSession, sql_table(name)
-    description = _description(spark, name)
+    fold_patches(spark, name)
+    description = describe(spark, name)
     if description.get("partition_columns") != [column] or "num_buckets" in description:
         raise ValueError(f"Table {name} must be partitioned by {column} and have no buckets")
     if not values:
         return
-    folder = _new_folder(spark, name)
+    folder = new_folder(spark, name)
     _aligned(df, name).write.partitionBy(column).parquet(folder)
     texts = [_NULL_PARTITION if value is None else str(value) for value in values]
     specs = {f"{column}={text}": f"PARTITION ({sql_name(column)} = {sql_string(text)})" for text in texts}
@@ -122,38 +142,68 @@ def replace_partitions(df: DataFrame, name: str, column: str, values: Collection
         spark.sql(f"ALTER TABLE {table} {change}")
 
 
+def write_like(df: DataFrame, name: str, folder: str) -> None:
+    """Write rows to a new folder in a table's columns, partitions and buckets, without adding them to it."""
+    spark = df.sparkSession
+    draft = _write_draft(_aligned(df, name), name, folder, partition_columns(spark, name), table_buckets(spark, name))
+    spark.sql(f"DROP TABLE {sql_table(draft)}")
+
+
+def fold_patches(spark: SparkSession, name: str) -> None:
+    """Make a patched table a plain one again; of a partitioned one, only the patched partitions are rewritten.
+
+    Readers see the same rows throughout, since a patch may be applied twice. Read the table anew afterwards.
+    """
+    if not is_patched(spark, name):
+        return
+    rows, base, layout = read_table(spark, name), base_of(name), partition_columns(spark, name)
+    if len(layout) == 1 and not table_buckets(spark, name):
+        patches, column = read_table(spark, patches_of(name)), as_column(layout[0])
+        key = patches.columns[0]
+        before = read_table(spark, base).join(F.broadcast(patches.select(key)), key, "left_semi")
+        touched = before.select(column).union(patches.where(~F.col(DELETED)).select(column)).distinct()
+        values = [row[0] for row in touched.collect()]
+        replace_partitions(rows.where(any_of(map(column.eqNullSafe, values))), base, layout[0], values)
+    else:
+        replace_rows(rows, base)
+    spark.sql(f"DROP TABLE IF EXISTS {sql_table(successor_of(name))}")
+    _give_up_name(spark, name)
+
+
 def add_missing_columns(spark: SparkSession, name: str, fields: Iterable[StructField]) -> list[str]:
     """Add the columns that a table lacks and return their names. Existing rows read null in them."""
     present = {column.lower() for column in read_table(spark, name).columns}
     missing = [field for field in fields if field.name.lower() not in present]
     if missing:
+        fold_patches(spark, name)
         spark.sql(f"ALTER TABLE {sql_table(name)} ADD COLUMNS ({column_definitions(missing)})")
     return [field.name for field in missing]
 
 
 def partition_columns(spark: SparkSession, name: str) -> list[str]:
     """The columns by which a table is partitioned."""
-    return _description(spark, name).get("partition_columns", [])
+    return describe(spark, _stored_tables(spark, name)[0]).get("partition_columns", [])
 
 
 def table_buckets(spark: SparkSession, name: str) -> Buckets | None:
     """The buckets of a table that is bucketed by one column."""
-    description = _description(spark, name)
+    description = describe(spark, _stored_tables(spark, name)[0])
     keys = description.get("bucket_columns", [])
     return Buckets(description["num_buckets"], keys[0]) if len(keys) == 1 else None
 
 
 def superseded_folders(spark: SparkSession, name: str) -> list[str]:
     """The folders of earlier versions that a table no longer uses. Ask while no job is writing the table."""
-    root = _versions_root(spark, name)
-    in_use = [_description(spark, name)["location"], *read_table(spark, name).inputFiles()]
+    root = table_root(spark, name)
+    locations = [describe(spark, stored)["location"] for stored in _stored_tables(spark, name)]
+    in_use = [*locations, *read_table(spark, name).inputFiles()]
     used_names = {part for path in in_use for part in path.split("/")}
     return [f"{root}/{version}" for version in sorted(list_names(spark, root)) if version not in used_names]
 
 
 def table_property(spark: SparkSession, name: str, key: str) -> str | None:
     """A property of a table; ``None`` if either is absent."""
-    return _description(spark, name).get("table_properties", {}).get(key) if table_exists(spark, name) else None
+    return describe(spark, name).get("table_properties", {}).get(key) if table_exists(spark, name) else None
 
 
 def set_table_property(spark: SparkSession, name: str, key: str, value: str) -> None:
@@ -180,42 +230,31 @@ def _create(spark: SparkSession, name: str, schema: StructType, folder: str, par
     )
 
 
-def _successor(name: str) -> str:
-    """The name under which a finished table waits for the one that it replaces to be dropped."""
-    return f"{name}_farelane_successor"
-
-
-def _finish_swap(spark: SparkSession, name: str) -> bool:
-    """Give a dropped table's name to its successor, and return whether there was one waiting."""
-    is_listed = spark.catalog.tableExists
-    if is_listed(sql_table(name)) or not is_listed(sql_table(_successor(name))):
-        return False
-    _rename(spark, _successor(name), name)
-    return True
-
-
-def _rename(spark: SparkSession, name: str, new_name: str) -> None:
-    spark.sql(f"ALTER TABLE {sql_table(name)} RENAME TO {sql_table(new_name)}")
-
-
-def _new_folder(spark: SparkSession, name: str) -> str:
-    return f"{_versions_root(spark, name)}/{uuid.uuid4().hex}"
+def _write_draft(df: DataFrame, name: str, folder: str, partition_by: Sequence[str], buckets: Buckets | None) -> str:
+    """Write a table under a temporary name, and return that."""
+    draft = f"{name}_{uuid.uuid4().hex}"
+    writer = df.write.bucketBy(*buckets).sortBy(buckets.key) if buckets else df.write
+    writer.saveAsTable(sql_table(draft), "parquet", partitionBy=list(partition_by) or None, path=folder)
+    return draft
 
 
-def _versions_root(spark: SparkSession, name: str) -> str:
-    database, _, table = name.rpartition(".")
-    root = spark.catalog.getDatabase(sql_table(database or spark.catalog.currentDatabase())).locationUri
-    return f"{root}/{table.lower()}.versions"
+def _stored_tables(spark: SparkSession, name: str) -> list[str]:
+    """The tables that hold the files behind a name, the main one first."""
+    return [base_of(name), patches_of(name)] if is_patched(spark, name) else [name]
 
 
-def _description(spark: SparkSession, name: str) -> dict[str, Any]:
-    _finish_swap(spark, name)
-    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {sql_table(name)} AS JSON").collect()[0][0])
+def _give_up_name(spark: SparkSession, name: str) -> None:
+    """Hand a name to its successor or, without one, to its base."""
+    was_patched = is_patched(spark, name)
+    spark.sql(f"DROP {'VIEW' if was_patched else 'TABLE'} {sql_table(name)}")
+    finish_swap(spark, name)
+    for helper in (base_of(name), patches_of(name)) if was_patched else ():
+        spark.sql(f"DROP TABLE IF EXISTS {sql_table(helper)}")
 
 
 def _structure(spark: SparkSession, name: str) -> list[Any]:
     """What two tables must share for one to read the other's files."""
-    description = _description(spark, name)
+    description = describe(spark, name)
     layout = ("provider", "partition_columns", "num_buckets", "bucket_columns", "sort_columns")
     return [spark.table(sql_table(name)).dtypes, *map(description.get, layout)]
 

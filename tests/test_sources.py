@@ -13,10 +13,22 @@ from pyspark.sql.types import StructType
 
 from farelane.functions.quoting import sql_table
 from farelane.schema import FEATURE_COLUMNS, FEATURE_SCHEMA, TRIP_SCHEMA
-from farelane.sources.database import Database, append_jdbc, embedded_database, read_jdbc, replace_jdbc
+from farelane.sources import appends
+from farelane.sources.database import (
+    Database,
+    append_jdbc,
+    embedded_database,
+    key_predicates,
+    read_jdbc,
+    replace_jdbc,
+    swap_statements,
+    would_shift,
+)
 from farelane.sources.files import read_csv, read_parquet, write_csv
 from farelane.sources.routing import Sink, save_result
+from farelane.sources.storage import move
 from farelane.sources.tables import (
+    Buckets,
     add_missing_columns,
     append_table,
     ensure_table,
@@ -237,3 +249,55 @@ def test_unevenly_spread_keys_are_read_once_in_bounded_pieces(spark, database):
 def test_a_table_name_cannot_carry_sql(spark, database):
     with pytest.raises(ValueError, match="not a plain table name"):
         read_jdbc(spark, database, "trips; DROP TABLE trips")
+
+
+def test_a_failed_export_leaves_the_earlier_one(spark, workspace):
+    rows, path = spark.range(2), workspace.path("export")
+    write_csv(rows, path)
+    with pytest.raises(Exception, match="broken"):
+        write_csv(failing_rows(spark), path)
+    assert values_of(read_csv(spark, path, rows.schema), "id") == [0, 1]
+
+
+@pytest.mark.parametrize("layout", [{}, {"partition_by": ["part"]}, {"buckets": Buckets(4, "id")}])
+def test_an_append_that_stops_halfway_is_completed_once_even_after_a_rewrite(spark, workspace, monkeypatch, layout):
+    def move_and_stop(*arguments):
+        move(*arguments)
+        raise RuntimeError("stopped")
+
+    table, receipt = workspace.table("rows"), workspace.path("receipt")
+    rows = spark.range(0, 12, 1, 3).selectExpr("id", "nullif(concat('a b/', id % 3), 'a b/0') AS part")
+    replace_table(rows.where("id < 2"), table, **layout)
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
+        patched.setattr(appends, "move", move_and_stop)
+        appends.append_once(rows.where("id >= 2"), table, receipt)
+    replace_table(read_table(spark, table), table, **layout)
+    for _ in range(2):
+        appends.append_once(rows.where("id >= 2"), table, receipt)
+        assert rows_of(read_table(spark, table)) == rows_of(rows)
+
+
+def test_a_table_without_a_key_is_indexed_and_read_in_even_ranges_of_time(spark, database):
+    times = [
+        datetime(2001, 1, 1), *(datetime(2023, 3, 12, 2, n // 2, 0, 5) for n in range(100)), datetime(2036, 1, 1), None
+    ]
+    replace_jdbc(frame(spark, [(time,) for time in times], "t timestamp_ntz"), database, "timed", indexes=["t"])
+    fetched = read_jdbc(spark, database, "timed", key="t", chunk_rows=20)
+    assert values_of(fetched, "t") == times
+    assert max(values_of(fetched.groupBy(F.spark_partition_id()).count(), "count")) <= 21
+    indexes = "(SELECT tablename FROM sys.sysconglomerates JOIN sys.systables USING (tableid) WHERE isindex) indexed"
+    assert "TIMED" in values_of(spark.read.jdbc(database.url, indexes), "tablename")
+
+
+def test_the_statements_and_the_time_check_for_postgresql(spark):
+    # The address is made up for this test; nothing connects to it.
+    postgres = Database("jdbc:postgresql://db.example/trips")
+    assert swap_statements(postgres, "city.draft", "city.trips", table_exists=True) == [
+        "DROP TABLE city.trips",
+        "ALTER TABLE city.draft RENAME TO trips",
+    ]
+    assert swap_statements(postgres, "draft", "trips", table_exists=False) == ["ALTER TABLE draft RENAME TO trips"]
+    assert key_predicates("k", ["1", "5"]) == ['"k" < 1', '"k" >= 1 AND "k" < 5', '"k" >= 5', '"k" IS NULL']
+    skipped, repeated = datetime(2023, 3, 12, 2, 30), datetime(2022, 11, 6, 1, 30)
+    times = frame(spark, [(skipped,), (repeated,), (datetime(2022, 11, 6, 5, 30),)], "t timestamp_ntz")
+    assert values_of(times.where(would_shift(F.col("t"), "America/New_York", postgres)), "t") == [skipped]
