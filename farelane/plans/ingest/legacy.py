@@ -1,5 +1,7 @@
 """Loading an older file layout whose times are text and whose values do not always fit."""
 
+import hashlib
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,12 +10,17 @@ from pyspark.sql.types import StructType
 
 from farelane.functions.times import is_blank, to_datetime, try_to_datetime
 from farelane.operators.conform import conform, first_misfit
+from farelane.plans.ingest.load import with_table_columns
 from farelane.plans.trips import standard_names
 from farelane.schema import TRIP_COLUMNS, TRIP_SCHEMA
+from farelane.sources.appends import append_once
+from farelane.sources.catalog import table_root
 from farelane.sources.files import read_dataset
-from farelane.sources.tables import append_table, ensure_table, read_table
+from farelane.sources.tables import ensure_table, read_table, set_table_property, table_property
 from farelane.workspace import Workspace
 
+_UNFINISHED_LOAD = "farelane.unfinished_load"
+
 
 def load_with_quarantine(
     raw: DataFrame, table: str, quarantine: str, keep: Sequence[str] = (), ignore: Sequence[str] = ()
@@ -22,6 +29,7 @@ def load_with_quarantine(
 
     Rejected rows keep their own names and values, and ``rejected_for`` names the first trip column
     that does not fit. Both tables are created if absent; the trip table also gets the ``keep`` columns.
+    If the job stops between the two appends, running it again on the same files completes it.
     """
     spark, renamed = raw.sparkSession, standard_names(raw)
     marked = renamed.withColumn("rejected_for", first_misfit(renamed, TRIP_SCHEMA))
@@ -31,8 +39,10 @@ def load_with_quarantine(
     ensure_table(spark, quarantine, rejected.schema)
     if set(rejected.dtypes) - set(read_table(spark, quarantine).dtypes):
         raise ValueError(f"Table {quarantine} holds rows of another layout and could not keep these unchanged")
-    append_table(rejected, quarantine)
-    append_table(fitting, table)
+    receipts = _receipt_folder(raw, table, quarantine)
+    append_once(rejected, quarantine, f"{receipts}/rejected")
+    append_once(with_table_columns(fitting, read_table(spark, table)), table, f"{receipts}/fitting")
+    set_table_property(spark, quarantine, _UNFINISHED_LOAD, "")
 
 
 def parse_times(raw: DataFrame, keep: Sequence[str] = (), strict: bool = False) -> DataFrame:
@@ -63,3 +73,14 @@ def ingest_legacy_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_trip_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the archive's times and tell missing ones from malformed ones."""
     return parse_times(read_dataset(spark, data_dir, "legacy_trips"), keep=["record_no"])
+
+
+def _receipt_folder(raw: DataFrame, table: str, quarantine: str) -> str:
+    """The receipts of an unfinished load of the same input, or else a new folder that the quarantine remembers."""
+    spark = raw.sparkSession
+    source = hashlib.sha256(repr([table, sorted(raw.inputFiles()) or raw.semanticHash()]).encode()).hexdigest()
+    load = table_property(spark, quarantine, _UNFINISHED_LOAD) or ""
+    if not load.startswith(source):
+        load = f"{source}-{uuid.uuid4().hex}"
+        set_table_property(spark, quarantine, _UNFINISHED_LOAD, load)
+    return f"{table_root(spark, quarantine, 'receipts')}/{load}"

@@ -9,6 +9,7 @@ from farelane.functions.money import exact_sum
 from farelane.functions.times import month_of
 from farelane.operators.columns import nans_to_nulls, union_all
 from farelane.operators.joins import join_lookup
+from farelane.plans.ingest.load import with_table_columns
 from farelane.plans.months import in_months, monthly_totals
 from farelane.plans.trips import typed_trips, with_pickup_month
 from farelane.schema import FILED_TRIP_SCHEMA, TRIP_COLUMNS
@@ -44,7 +45,9 @@ def reload_months(raw: DataFrame, deliveries: DataFrame, table: str, set_aside:
     strays = reissued.where(~in_month).select(*FILED_TRIP_SCHEMA.names)
     ensure_table(raw.sparkSession, set_aside, FILED_TRIP_SCHEMA, partition_by=["file_id"])
     replace_partitions(strays, set_aside, "file_id", file_of_month.values())
-    replacements = reissued.where(in_month).select(*TRIP_COLUMNS, "pickup_month")
+    replacements = with_table_columns(
+        reissued.where(in_month).select(*TRIP_COLUMNS), read_table(raw.sparkSession, table)
+    )
     replace_partitions(replacements, table, "pickup_month", file_of_month.keys())
     log.info("Reloaded %d months of %s", len(file_of_month), table)
     return winners.withColumnRenamed("file_month", "pickup_month")

@@ -6,6 +6,7 @@ from farelane.plans.sql import (
     RAW_NAMES,
     TRIP_LIST,
     TYPED_RAW_TRIPS,
+    keyed_raw_trips,
     money,
     present,
     typed_value,
@@ -14,6 +15,8 @@ from farelane.schema import TRIP_COLUMNS
 
 TYPED_TRIPS_SQL = f"SELECT {TRIP_LIST} FROM {TYPED_RAW_TRIPS}"
 
+KEYED_TRIPS_SQL = f"FROM {keyed_raw_trips()}"
+
 APPEND_TWICE_SQL = f"""
 SELECT {PICKUP_MONTH} AS pickup_month, count(*) FILTER (loads = 0) AS rows_before, count(*) AS rows_after_first,
        count(*) + count(*) FILTER (loads = 2) AS rows_after_second,

@@ -1,6 +1,6 @@
 """Loading: failures, repeats and restarts."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,6 +9,7 @@ from pyspark.errors import SparkRuntimeException
 
 from farelane.plans import end_to_end
 from farelane.plans.end_to_end import StageTables, run_all_stages
+from farelane.plans.ingest import legacy
 from farelane.plans.ingest.deliveries import DeliveryLoader
 from farelane.plans.ingest.legacy import load_with_quarantine, parse_times
 from farelane.plans.ingest.load import load_trip_files, read_trip_files
@@ -17,7 +18,7 @@ from farelane.plans.ingest.reissues import reload_months
 from farelane.plans.trips import with_pickup_month
 from farelane.schema import FEATURE_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
 from farelane.sources.tables import add_missing_columns, read_table, replace_table, table_exists
-from tests.support import DELIVERY_SCHEMA, NAN, frame, raw_frame, rows_of, trip, values_of
+from tests.support import DELIVERY_SCHEMA, NAN, frame, raw_frame, rows_of, session_settings, trip, values_of
 
 
 def stored(df, path) -> str:
@@ -144,3 +145,49 @@ def test_a_failed_stage_stops_the_later_ones_and_a_restart_resumes(spark, worksp
     assert run_all_stages(spark, path, tables, "monday") == []
     assert len(run_all_stages(spark, path, tables, "tuesday")) == 3
     assert rows_of(read_table(spark, tables.trend), "total_amount", "loaded_rows", "cleaned_rows") == [(20, 2, 1)]
+
+
+def test_one_folder_may_spell_a_column_in_several_ways_but_one_file_may_not(spark, tmp_path):
+    for number, name in enumerate(["Airport Fee", "airport_fee", "AIRPORT_FEE"]):
+        pq.write_table(
+            pa.table({name: [number / 2], ["VendorID", "vendor_id"][number % 2]: [number]}),
+            tmp_path / f"{number}.parquet",
+        )
+    assert rows_of(read_trip_files(spark, str(tmp_path)), "vendor_id", "airport_fee") == [(0, 0), (1, 0.5), (2, 1)]
+    pq.write_table(pa.table({"Airport Fee": [1.0], "airport_fee": [2.0]}), tmp_path / "both.parquet")
+    with pytest.raises(ValueError, match="Several columns would be named airport_fee"):
+        read_trip_files(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("session_zone", ["UTC", "America/New_York"])
+def test_instants_load_alike_in_every_session(spark, tmp_path, session_zone):
+    times, path = [datetime(2022, 11, 6, 6, 30), datetime(2023, 1, 1, 2, 0, 0, 1)], str(tmp_path / "old.parquet")
+    pq.write_table(pa.table({"pickup_datetime": times}), path, use_deprecated_int96_timestamps=True)
+    with session_settings(spark, {"spark.sql.session.timeZone": session_zone}):
+        assert values_of(read_trip_files(spark, path), "pickup_datetime") == times
+        in_tokyo = values_of(read_trip_files(spark, path, zone="Asia/Tokyo"), "pickup_datetime")
+    assert in_tokyo == [time + timedelta(hours=9) for time in times]
+
+
+def test_ids_follow_file_paths_and_stored_rows_however_files_are_split(spark, workspace, tmp_path):
+    for number, name in reversed(list(enumerate(["a b", "a!b", "a+b", "b"]))):
+        fares = pa.array(range(number * 500 + 1, number * 500 + 501), pa.int64() if number % 2 else pa.float64())
+        pq.write_table(pa.table({"fare_amount": fares}), tmp_path / f"{name}.parquet", row_group_size=100)
+    table = workspace.table("trips")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        assert load_trip_files(spark, str(tmp_path), table, with_ids=True) == 2000
+    assert rows_of(read_table(spark, table), "trip_id", "fare_amount") == [(n, n) for n in range(1, 2001)]
+
+
+def test_a_retry_after_a_stop_between_the_two_appends_repeats_neither(spark, workspace, tmp_path, monkeypatch):
+    def stop(*_arguments):
+        raise RuntimeError("stopped")
+
+    raw = spark.read.parquet(stored(frame(spark, [(1,), (70_000,)], "VendorID long"), tmp_path / "raw"))
+    tables = workspace.table("trips"), workspace.table("quarantine")
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
+        patched.setattr(legacy, "with_table_columns", stop)
+        load_with_quarantine(raw, *tables)
+    for loads in (1, 2):
+        load_with_quarantine(raw, *tables)
+        assert [read_table(spark, table).count() for table in tables] == [loads, loads]
