@@ -16,7 +16,10 @@ from farelane.operators.changes import (
 from farelane.plans.months import Month, in_months, monthly_totals, pickup_months
 from farelane.plans.trips import clean, with_features, with_pickup_month
 from farelane.sources.files import dataset_path, read_dataset
+from farelane.sources.patches import try_patch
 from farelane.sources.tables import (
+    DELETED,
+    fold_patches,
     partition_columns,
     read_table,
     register_parquet,
@@ -36,28 +39,36 @@ def touched_months(trips: DataFrame, latest: DataFrame) -> list[Month]:
     return pickup_months(before.unionByName(latest.where(is_upsert()).select("pickup_datetime")))
 
 
-def rewrite_changed_trips(latest: DataFrame, table: str) -> None:
-    """Apply winning changes to a trip table; repeating the call changes nothing.
+def store_changes(latest: DataFrame, table: str) -> None:
+    """Apply pinned winning changes to a trip table; repeating the call changes no row. Upserts get their features.
 
-    Of a table that is partitioned by ``pickup_month`` only the touched months are rewritten. Any
-    other table is rewritten whole and swapped in at once; if it is bucketed by ``trip_id``, that
-    needs no shuffle of the table however many changes there are. Upserted trips get their features.
+    Changes are stored as patches for as long as the table has room for them, so they cost no more
+    than their own size. Then, of a table that is partitioned by ``pickup_month``, the touched months are
+    rewritten. Any other table is rewritten whole and swapped in at once; if it is bucketed by
+    ``trip_id``, that needs no shuffle of the table however many changes there are.
     """
     spark = latest.sparkSession
-    trips, buckets = read_table(spark, table), table_buckets(spark, table)
-    latest = with_features(with_pickup_month(latest.repartition(*buckets) if buckets else latest))
+    columns, buckets = read_table(spark, table).columns, table_buckets(spark, table)
+    latest = with_features(with_pickup_month(latest))
+    patch = latest.select(*(name for name in columns if name in latest.columns), (~is_upsert()).alias(DELETED))
+    if try_patch(patch, table, "trip_id"):
+        return
     if partition_columns(spark, table) == ["pickup_month"] and not buckets:
+        fold_patches(spark, table)
+        trips = read_table(spark, table)
         months = touched_months(trips, latest)
         replace_partitions(apply_changes(in_months(trips, months), latest), table, "pickup_month", months)
     else:
-        replace_rows(apply_changes(trips, latest), table)
+        replace_rows(
+            apply_changes(read_table(spark, table), latest.repartition(*buckets) if buckets else latest), table
+        )
 
 
 def merge_changes(changes: DataFrame, table: str) -> ChangeCounts:
     """Merge a log of changes into a trip table. A stop in mid-merge leaves the earlier rows readable."""
     latest = stage(latest_changes(changes))
     counts = count_changes(read_table(changes.sparkSession, table), latest)
-    rewrite_changed_trips(latest, table)
+    store_changes(latest, table)
     log.info("Merged changes into %s: %s", table, counts)
     return counts
 

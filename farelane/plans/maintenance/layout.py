@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from farelane.plans.months import Month, in_months, monthly_totals
 from farelane.plans.trips import with_pickup_month
 from farelane.sources.files import dataset_path
-from farelane.sources.tables import Buckets, read_table, register_parquet, replace_partitions, replace_table
+from farelane.sources.tables import (
+    Buckets,
+    fold_patches,
+    read_table,
+    register_parquet,
+    replace_partitions,
+    replace_table,
+)
 from farelane.workspace import Workspace
 
 
@@ -17,11 +24,11 @@ def compact_by_month(spark: SparkSession, table: str, months: Collection[Month]
     Later jobs can then skip whole months and files. ``months`` limits the work on a table that is
     partitioned already. The file size follows ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.
     """
-    trips = read_table(spark, table)
     if months is None:
-        replace_table(_laid_out(with_pickup_month(trips)), table, partition_by=["pickup_month"])
+        replace_table(_laid_out(with_pickup_month(read_table(spark, table))), table, partition_by=["pickup_month"])
     else:
-        replace_partitions(_laid_out(in_months(trips, months)), table, "pickup_month", months)
+        fold_patches(spark, table)
+        replace_partitions(_laid_out(in_months(read_table(spark, table), months)), table, "pickup_month", months)
 
 
 def bucket_by_trip_id(spark: SparkSession, table: str, buckets: int) -> None:

@@ -3,22 +3,47 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelane.functions.values import row_hash
+from farelane.operators.changes import DELETE
+from farelane.operators.columns import nans_to_nulls
 from farelane.operators.duplicates import first_copies
 from farelane.operators.joins import join_lookup
 from farelane.operators.ordering import with_position
 from farelane.operators.outliers import drop_incomplete
-from farelane.schema import ROUTE_COLUMNS, TIME_COLUMNS
+from farelane.plans.maintenance.corrections import store_changes
+from farelane.plans.trips import with_features
+from farelane.schema import FEATURE_COLUMNS, ROUTE_COLUMNS, TIME_COLUMNS, TRIP_COLUMNS
 from farelane.sources.files import read_dataset
 from farelane.sources.tables import read_table, replace_table
-from farelane.workspace import Workspace, pin
+from farelane.workspace import Workspace, pin, stage
 
 # A refund and its charge agree in these columns.
 _SAME_RIDE = ("vendor_id", *TIME_COLUMNS, *ROUTE_COLUMNS)
 
 
 def store_first_copies(trips: DataFrame, table: str) -> None:
-    """Write the first copy of each trip, with ``last_trip_id`` and ``copies`` as a record of the repair."""
-    replace_table(first_copies(trips, "trip_id"), table)
+    """Write the first copy of each trip, with ``last_trip_id`` and ``copies`` as a record of the repair.
+
+    The record of an earlier repair, and features that only some copies have filled, do not tell trips apart.
+    """
+    if "trip_id" not in trips.columns:
+        raise ValueError("The table has no trip_id to tell the first copy by; load it with ids")
+    firsts = first_copies(trips.drop("last_trip_id", "copies", *FEATURE_COLUMNS), "trip_id")
+    replace_table(with_features(firsts) if set(FEATURE_COLUMNS) & set(trips.columns) else firsts, table)
+
+
+def delete_later_copies(spark: SparkSession, table: str) -> None:
+    """Of trips that are equal in all 19 values, leave only the one with the least id in the table.
+
+    Hashes of the trips find the suspects, so only the rows that have a copy are shuffled whole.
+    """
+    trips = nans_to_nulls(read_table(spark, table, ["trip_id", *TRIP_COLUMNS])).withColumn(
+        "hash", row_hash(TRIP_COLUMNS)
+    )
+    repeated = stage(trips.groupBy("hash").count().where("count > 1").select("hash"))
+    suspects = stage(join_lookup(trips, repeated, ["hash"], "left_semi").drop("hash"))
+    later = suspects.join(first_copies(suspects, "trip_id").select("trip_id"), "trip_id", "left_anti")
+    store_changes(stage(later.withColumn("op", F.lit(DELETE))), table)
 
 
 def pair_refunds(trips: DataFrame) -> DataFrame:

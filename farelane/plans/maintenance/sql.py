@@ -8,6 +8,8 @@ from farelane.plans.sql import (
     TRIP_LIST,
     WINNING_CHANGES,
     cleaned,
+    keyed_raw_trips,
+    marked,
     money,
 )
 from farelane.schema import CHANGE_SCHEMA, FEATURE_SCHEMA, TRIP_SCHEMA
@@ -50,3 +52,26 @@ WITH numbered AS (
 SELECT refund.trip_id AS refund_trip_id, refund.total_amount, charge.trip_id AS charge_trip_id
 FROM (FROM numbered WHERE total_amount < 0) refund
 LEFT JOIN (FROM numbered WHERE total_amount > 0) charge USING ({_RIDE}, magnitude, nth)"""
+
+TRIP_VERSIONS_SQL = f"""
+WITH events AS (
+    SELECT trip_id, NULL::BIGINT AS change_id, NULL::TIMESTAMP AS changed_at, 'upsert' AS op, {TRIP_LIST} FROM trips
+    UNION SELECT trip_id, change_id, changed_at, op, {TRIP_LIST} FROM trip_changes WHERE op IN ('upsert', 'delete'))
+SELECT trip_id, count(*) FILTER (op = 'upsert') OVER trip AS version_no, change_id,
+       changed_at AS valid_from, lead(changed_at) OVER trip AS valid_to, {TRIP_LIST}
+FROM events WINDOW trip AS (PARTITION BY trip_id ORDER BY changed_at NULLS FIRST, change_id) QUALIFY op = 'upsert'"""
+
+UPKEEP_REPORT_SQL = f"""
+WITH ids AS (SELECT trip_id FROM trips UNION ALL SELECT trip_id FROM trip_changes),
+loaded AS (SELECT trip_id, {TRIP_LIST} FROM trips UNION ALL FROM {keyed_raw_trips("ids")}),
+firsts AS (FROM loaded QUALIFY trip_id = min(trip_id) OVER (PARTITION BY {COMPARABLE_LIST})),
+corrected AS (
+    FROM firsts ANTI JOIN {WINNING_CHANGES} USING (trip_id)
+    UNION ALL SELECT trip_id, {TRIP_LIST} FROM {WINNING_CHANGES} WHERE op = 'upsert'),
+chunks AS (SELECT *, (row_number() OVER (ORDER BY trip_id) - 1) // 100000 AS batch_id FROM corrected)
+SELECT batch_id, count(*) AS rows_in,
+       count(*) FILTER (dropped_by = 'missing') AS removed_missing,
+       count(*) FILTER (dropped_by = 'trip_distance') AS removed_distance,
+       count(*) FILTER (dropped_by = 'fare_amount') AS removed_fare,
+       count(*) FILTER (dropped_by IS NULL) AS rows_out, {money(where="dropped_by IS NULL")}::DOUBLE AS kept_amount
+FROM {marked("chunks", "batch_id")} GROUP BY batch_id"""

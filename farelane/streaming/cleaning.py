@@ -2,6 +2,7 @@
 
 from dataclasses import astuple, dataclass
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +10,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farelane.functions.times import week_of
 from farelane.operators.columns import literal_table
-from farelane.operators.outliers import Fences, fit_group_fences, inside_group_fences, limit_names, with_drop_rule
+from farelane.operators.outliers import (
+    Fences,
+    drop_incomplete,
+    fit_group_fences,
+    inside_group_fences,
+    limit_names,
+    with_drop_rule,
+)
 from farelane.plans.cleaning.chunks import count_removals
-from farelane.plans.trips import clean_within, complete_trips, trip_fences, typed_trips, with_features
+from farelane.plans.ingest.load import with_table_columns
+from farelane.plans.trips import clean_within, cleaning_input, trip_fences, typed_trips, with_features
 from farelane.schema import CLEANING_COLUMNS, OUTLIER_COLUMNS, RAW_TRIP_SCHEMA
 from farelane.sources.files import read_dataset
 from farelane.sources.tables import read_table, replace_table, table_exists
@@ -43,9 +52,14 @@ def stored_fences(history: DataFrame, table: str) -> list[Fences]:
 
 def start_cleaning(raw: DataFrame, history: DataFrame, table: str, fence_table: str, run: StreamRun) -> StreamingQuery:
     """Clean a stream of delivered files with the fences of ``history``. A restart reuses the stored fences."""
-    cleaned = clean_within(typed_trips(raw, keep=["file_id"]), stored_fences(history, fence_table), keep=["file_id"])
-    run.claim(raw.sparkSession, table, cleaned.schema)
-    return run.append_to(cleaned, table)
+    arriving = cleaning_input(typed_trips(raw, keep=["file_id"]), ["file_id"])
+    cleaned = partial(clean_within, fences=stored_fences(history, fence_table), keep=["file_id"])
+    run.claim(raw.sparkSession, table, cleaned(arriving).schema)
+
+    def append_batch(batch: DataFrame, batch_id: int) -> None:
+        run.append(with_table_columns(cleaned(batch), read_table(batch.sparkSession, table)), table, batch_id)
+
+    return run.for_each_checked_batch(arriving, raw.columns, append_batch)
 
 
 def start_auditing(raw: DataFrame, history: DataFrame, table: str, fence_table: str, run: StreamRun) -> StreamingQuery:
@@ -73,13 +87,14 @@ def start_cleaning_with_running_fences(
     counted too: otherwise the fences could never move towards them. A decision is final, and each
     survivor carries the fences that it passed.
     """
-    arriving = complete_trips(typed_trips(raw, keep=["file_id"]), ["file_id"])
+    arriving = cleaning_input(typed_trips(raw, keep=["file_id"]), ["file_id"])
     arriving = arriving.withColumn("pickup_week", week_of("pickup_datetime"))
     limits = {name: F.lit(0.0) for column in OUTLIER_COLUMNS for name in limit_names(column)}
     run.claim_batched(raw.sparkSession, tables.counts, _weekly_counts(arriving).schema)
     run.claim_batched(raw.sparkSession, tables.cleaned, with_features(arriving).withColumns(limits).schema)
 
     def clean_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = drop_incomplete(batch, CLEANING_COLUMNS)
         write_batch(_weekly_counts(batch), tables.counts, batch_id)
         counts = read_table(batch.sparkSession, tables.counts)
         arrived = counts.where(F.col(MICRO_BATCH) == batch_id).select("pickup_week").distinct()
@@ -87,7 +102,7 @@ def start_cleaning_with_running_fences(
         survivors = inside_group_fences(batch, OUTLIER_COLUMNS, fences, ["pickup_week"])
         write_batch(with_features(survivors), tables.cleaned, batch_id)
 
-    return run.for_each_batch(arriving, clean_batch)
+    return run.for_each_checked_batch(arriving, raw.columns, clean_batch)
 
 
 def stream_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farelane.operators.changes import CHANGE_ORDER, latest_changes
-from farelane.operators.joins import broadcast_if_small
-from farelane.plans.maintenance.corrections import rewrite_changed_trips
-from farelane.plans.trips import with_pickup_month
+from farelane.plans.maintenance.corrections import store_changes
 from farelane.schema import CHANGE_SCHEMA, TRIP_COLUMNS
-from farelane.sources.files import read_dataset
-from farelane.sources.tables import read_table, replace_table
-from farelane.streaming.runner import StreamRun, earlier_batches, stream_dataset, write_batch
+from farelane.sources.files import dataset_path
+from farelane.sources.tables import add_missing_columns, read_table, register_parquet
+from farelane.streaming.ledger import Ledger
+from farelane.streaming.runner import StreamRun, stream_dataset
 from farelane.workspace import Workspace, pin
 
 _VERSION = ("trip_id", *CHANGE_ORDER)
@@ -24,12 +23,14 @@ def start_applying_changes(changes: DataFrame, table: str, ledger: str, run: Str
     later neither overrides a newer one nor brings back a deleted trip.
     """
     run.claim_batched(changes.sparkSession, ledger, changes.select(*_VERSION).schema)
+    applied = Ledger(ledger, "trip_id")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         # A cache would not do here: Spark drops it as soon as the ledger, which it reads, is refreshed.
-        fresh = pin(_newer_than(earlier_batches(batch.sparkSession, ledger, batch_id), pin(latest_changes(batch))))
-        rewrite_changed_trips(fresh, table)
-        write_batch(fresh.select(*_VERSION), ledger, batch_id)
+        latest = pin(latest_changes(batch))
+        fresh = pin(_newer_than(applied.matching(latest.select("trip_id"), batch_id), latest))
+        store_changes(fresh, table)
+        applied.record(fresh.select(*_VERSION), batch_id)
 
     return run.for_each_batch(changes, apply_batch)
 
@@ -38,8 +39,8 @@ def stream_trip_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log of corrections into the trip table and return it, with each trip's winning ``change_id``."""
     workspace = Workspace.create(spark, "stream_changes")
     table, run = workspace.table("trips"), StreamRun(workspace.path("checkpoint"))
-    trips = read_dataset(spark, data_dir, "trips").withColumn("change_id", F.lit(None).cast("long"))
-    replace_table(with_pickup_month(trips), table, partition_by=["pickup_month"])
+    register_parquet(spark, table, dataset_path(data_dir, "trips"))
+    add_missing_columns(spark, table, [CHANGE_SCHEMA["change_id"]])
     changes = stream_dataset(spark, data_dir, "trip_changes", CHANGE_SCHEMA)
     start_applying_changes(changes, table, workspace.table("applied_changes"), run).awaitTermination()
     return read_table(spark, table, ["trip_id", "change_id", *TRIP_COLUMNS])
@@ -48,7 +49,6 @@ def stream_trip_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def _newer_than(applied: DataFrame, latest: DataFrame) -> DataFrame:
     """The changes of ``latest`` that beat every applied change of their trip."""
     version = F.struct(*CHANGE_ORDER)
-    relevant = applied.join(broadcast_if_small(latest.select("trip_id")), "trip_id", "left_semi")
-    newest = relevant.groupBy("trip_id").agg(F.max(version).alias("applied"))
+    newest = applied.groupBy("trip_id").agg(F.max(version).alias("applied"))
     compared = latest.join(newest, "trip_id", "left")
     return compared.where(F.col("applied").isNull() | (version > F.col("applied"))).drop("applied")

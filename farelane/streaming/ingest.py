@@ -1,37 +1,63 @@
 """Loading trip files continuously as they land."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, StructField, StructType
 
-from farelane.plans.ingest.overlap import unseen_trips
-from farelane.plans.trips import typed_trips, with_pickup_month
+from farelane.functions.money import exact_sum
+from farelane.functions.times import date_of, epoch_micros
+from farelane.functions.values import row_hash
+from farelane.operators.duplicates import unseen_rows
+from farelane.plans.ingest.load import with_table_columns
+from farelane.plans.trips import typed_trips
 from farelane.schema import FILED_TRIP_SCHEMA, RAW_TRIP_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
-from farelane.sources.tables import append_table, ensure_table, read_table
-from farelane.streaming.runner import StreamRun, stream_dataset
-from farelane.workspace import Workspace
+from farelane.sources.tables import read_table
+from farelane.streaming.ledger import Ledger
+from farelane.streaming.runner import StreamRun, rows_of_batches, stream_dataset, write_batch
+from farelane.workspace import Workspace, pin
 
 
 def start_loading(raw: DataFrame, table: str, run: StreamRun) -> StreamingQuery:
-    """Append every row of a stream of delivered files to the typed trip table, exactly once."""
+    """Append every row of a stream of delivered files to the typed trip table, exactly once.
+
+    While the stream is stopped, other jobs may load into the table, backfill it or compact it.
+    """
     run.claim(raw.sparkSession, table, FILED_TRIP_SCHEMA)
-    return run.append_to(typed_trips(raw, keep=["file_id"]), table)
+
+    def append_batch(batch: DataFrame, batch_id: int) -> None:
+        run.append(with_table_columns(batch, read_table(batch.sparkSession, table)), table, batch_id)
+
+    return run.for_each_checked_batch(typed_trips(raw, keep=["file_id"]), raw.columns, append_batch)
 
 
 def start_deduplicating(raw: DataFrame, table: str, run: StreamRun) -> StreamingQuery:
     """Append each different trip when it is first seen, however far apart its copies arrive.
 
-    The table itself is the memory of seen trips: it is partitioned by pickup month, and a micro-batch
-    is compared with its own months only. Streaming state would have to hold every trip for ever. A
-    replayed micro-batch finds its trips in the table and adds nothing.
+    A narrow ledger, ``<table>_hashes``, holds the pickup time and hash of every seen trip and the
+    micro-batch that stored it. Whole trips are compared only with the micro-batches that it points to.
     """
-    schema = StructType([*TRIP_SCHEMA, StructField("pickup_month", DateType())])
-    ensure_table(raw.sparkSession, table, schema, partition_by=["pickup_month"])
+    trips, seen = typed_trips(raw, ignore=["file_id"]), Ledger(f"{table}_hashes", "pickup")
+    run.claim_batched(raw.sparkSession, table, TRIP_SCHEMA)
+    run.claim_batched(raw.sparkSession, seen.table, _hash_entries(trips, 0).schema)
 
-    def append_unseen(batch: DataFrame, _batch_id: int) -> None:
-        append_table(with_pickup_month(unseen_trips(batch, read_table(batch.sparkSession, table))), table)
+    def append_unseen(batch: DataFrame, batch_id: int) -> None:
+        fresh = pin(batch.distinct())
+        hits = seen.matching(_hash_entries(fresh, batch_id).drop("stored_by"), batch_id)
+        if holders := [row[0] for row in hits.select("stored_by").distinct().collect()]:
+            fresh = pin(unseen_rows(fresh, rows_of_batches(batch.sparkSession, table, holders)))
+        write_batch(fresh, table, batch_id)
+        seen.record(_hash_entries(fresh, batch_id), batch_id)
 
-    return run.for_each_batch(typed_trips(raw, ignore=["file_id"]), append_unseen)
+    return run.for_each_checked_batch(trips, raw.columns, append_unseen)
+
+
+def daily_origins(trips: DataFrame) -> DataFrame:
+    """Per pickup date of a followed table, the rows that the stream and that batch loads wrote, and their revenue."""
+    return trips.groupBy(date_of("pickup_datetime").alias("pickup_date")).agg(
+        F.count("file_id").alias("streamed_rows"),
+        F.count_if(F.col("file_id").isNull()).alias("batch_rows"),
+        exact_sum("total_amount").cast("double").alias("total_amount"),
+    )
 
 
 def stream_ingest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,3 +74,11 @@ def stream_deduplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, table = stream_dataset(spark, data_dir, "raw_trips", RAW_TRIP_SCHEMA), workspace.table("trips")
     start_deduplicating(raw, table, StreamRun(workspace.path("checkpoint"))).awaitTermination()
     return read_table(spark, table, TRIP_COLUMNS)
+
+
+def _hash_entries(trips: DataFrame, batch_id: int) -> DataFrame:
+    return trips.select(
+        F.zeroifnull(epoch_micros("pickup_datetime")).alias("pickup"),
+        row_hash(TRIP_COLUMNS).alias("hash"),
+        F.lit(batch_id).cast("long").alias("stored_by"),
+    )

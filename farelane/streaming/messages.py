@@ -1,10 +1,9 @@
 """The meters' live JSON feed: loading it, and closing each day's revenue from it.
 
-A message may be resent at any time, so each micro-batch is checked against the ids in the tables
-that earlier ones wrote. Copies are merged before the shuffle, which streaming state cannot do.
+A message may be resent at any time, so each micro-batch is checked against a ledger of the ids of
+all earlier ones, ``<table>_ids``. Copies are merged before the shuffle, which streaming state cannot do.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +13,15 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from farelane.functions.money import exact_sum
 from farelane.functions.times import date_of, hour_start
-from farelane.operators.columns import decimals_to_doubles, union_all
+from farelane.operators.columns import decimals_to_doubles
 from farelane.operators.joins import broadcast_if_small
 from farelane.plans.messages import LOADED, parse_messages
 from farelane.plans.revenue.trend import REVENUE_COLUMNS
 from farelane.schema import MESSAGE_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
 from farelane.sources.tables import read_table, replace_table
-from farelane.streaming.runner import MICRO_BATCH, StreamRun, earlier_batches, stream_dataset, write_batch
-from farelane.workspace import Workspace, pin_and_measure
+from farelane.streaming.ledger import Ledger
+from farelane.streaming.runner import MICRO_BATCH, StreamRun, stream_dataset, write_batch
+from farelane.workspace import Workspace, pin, pin_and_measure
 
 # A pickup date's books close at this hour of the next morning.
 CLOSING_HOUR = 6
@@ -44,12 +44,13 @@ def start_loading_messages(messages: DataFrame, table: str, quarantine: str, run
     quarantine_schema = StructType([*MESSAGE_SCHEMA, StructField("status", StringType())])
     run.claim_batched(messages.sparkSession, table, trip_schema)
     run.claim_batched(messages.sparkSession, quarantine, quarantine_schema)
+    seen = _claim_ids(messages.sparkSession, table, run)
     is_loaded = F.col("status") == LOADED
     # Only the payloads that the quarantine needs go through the shuffle.
     parsed = parse_messages(messages).withColumn("payload", F.when(~is_loaded, F.col("payload")))
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = _first_receipts(batch, batch_id, [table, quarantine])
+        fresh = _first_receipts(batch, batch_id, seen)
         write_batch(fresh.where(is_loaded).select(*trip_schema.names), table, batch_id)
         write_batch(fresh.where(~is_loaded).select(*quarantine_schema.names), quarantine, batch_id)
 
@@ -65,9 +66,10 @@ def start_daily_close(messages: DataFrame, tables: DailyCloseTables, run: Stream
     run.claim_batched(spark, tables.on_time, bookings.schema)
     run.claim_batched(spark, tables.adjustments, bookings.schema)
     run.claim(spark, tables.daily, _daily_totals(bookings, 0).schema)
+    seen = _claim_ids(spark, tables.daily, run)
 
     def book_batch(batch: DataFrame, batch_id: int) -> None:
-        booked = _first_receipts(batch, batch_id, [tables.on_time, tables.adjustments])
+        booked = _first_receipts(batch, batch_id, seen)
         write_batch(booked.where("NOT is_late"), tables.on_time, batch_id)
         write_batch(booked.where("is_late"), tables.adjustments, batch_id)
         stored = read_table(batch.sparkSession, tables.daily)
@@ -99,18 +101,20 @@ def stream_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_to_doubles(read_table(spark, tables.daily, ["pickup_date", *_CLOSE_TOTALS]))
 
 
-def _first_receipts(batch: DataFrame, batch_id: int, tables: Sequence[str]) -> DataFrame:
-    """One copy of each message that no earlier micro-batch wrote to ``tables``.
+def _claim_ids(spark: SparkSession, table: str, run: StreamRun) -> Ledger:
+    ledger = Ledger(f"{table}_ids", "message_id")
+    run.claim_batched(spark, ledger.table, StructType([MESSAGE_SCHEMA[ledger.key]]))
+    return ledger
 
-    The batch's least and greatest id let the scans skip most files. One very old resend defeats that, so
-    the batch's ids also filter the stored ones, which keeps the history out of the shuffle.
-    """
-    seen = union_all([earlier_batches(batch.sparkSession, table, batch_id).select("message_id") for table in tables])
-    different, (low, high) = pin_and_measure(batch.distinct(), F.struct(F.min("message_id"), F.max("message_id")))
-    nearby = seen.where(F.col("message_id").between(low, high))
-    resent = nearby.join(broadcast_if_small(different.select("message_id")), "message_id", "left_semi")
-    resent, resends = pin_and_measure(resent, F.count("*"))
-    return different.join(broadcast_if_small(resent), "message_id", "left_anti") if resends else different
+
+def _first_receipts(batch: DataFrame, batch_id: int, seen: Ledger) -> DataFrame:
+    """One copy of each message that no earlier micro-batch had. Their ids are entered in the ledger."""
+    fresh = pin(batch.distinct())
+    resent, resends = pin_and_measure(seen.matching(fresh.select(seen.key), batch_id), F.count("*"))
+    if resends:
+        fresh = fresh.join(broadcast_if_small(resent), seen.key, "left_anti")
+    seen.record(fresh.select(seen.key), batch_id)
+    return fresh
 
 
 def _bookings(messages: DataFrame) -> DataFrame:

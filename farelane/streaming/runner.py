@@ -1,15 +1,19 @@
 """Starting streams, and the sinks that make a replayed micro-batch harmless."""
 
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from farelane.functions.quoting import sql_table
+from farelane.functions.values import as_column
 from farelane.operators.joins import join_null_safe
+from farelane.sources.appends import append_once
+from farelane.sources.files import literal_path, mergeable_runs
 from farelane.sources.storage import list_names
 from farelane.sources.tables import ensure_table, read_table, replace_partitions, replace_rows, table_exists
 
@@ -18,13 +22,22 @@ FILES_PER_BATCH = 10_000
 # The partition column of tables that get one partition per micro-batch.
 MICRO_BATCH = "micro_batch"
 
+BatchHandler = Callable[[DataFrame, int], None]
+
+_FILE = "_landed_file"
+
 
 def read_file_stream(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Stream the Parquet files that land in a folder or match a glob, whatever their modification times."""
+    """Stream the Parquet files that land in a folder or match a glob, whatever their modification times.
+
+    A file may spell the columns of ``schema`` in any case, and with spaces for their underscores.
+    """
     options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-    return spark.readStream.schema(schema).options(**options).parquet(path)
+    spelled = StructType([StructField(name, field.dataType) for field in schema for name in _spellings(field.name)])
+    files = spark.readStream.schema(spelled).options(**options).parquet(path)
+    return files.select(*(_whichever_spelling(name).alias(name) for name in schema.names))
 
 
 def stream_dataset(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
@@ -55,16 +68,30 @@ class StreamRun:
         """Like :meth:`claim`, for a table that :func:`write_batch` fills."""
         self.claim(spark, table, StructType([*schema, StructField(MICRO_BATCH, LongType())]), [MICRO_BATCH])
 
-    def append_to(self, stream: DataFrame, table: str) -> StreamingQuery:
-        """Append a stream to a claimed table through Spark's exactly-once file sink."""
-        return self._writer(stream).format("parquet").toTable(sql_table(table))
+    def append(self, rows: DataFrame, table: str, batch_id: int) -> None:
+        """Append a micro-batch's rows exactly once. Other jobs may load or rewrite the table between two runs."""
+        append_once(rows, table, f"{self.checkpoint}/receipts/{table}/{batch_id}")
 
-    def for_each_batch(
-        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
-    ) -> StreamingQuery:
+    def for_each_batch(self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append") -> StreamingQuery:
         """Pass each micro-batch to ``handle``, which gets the last one again after a stop."""
         return self._writer(stream).outputMode(output_mode).foreachBatch(handle).start()
 
+    def for_each_checked_batch(
+        self, stream: DataFrame, declared: Sequence[str], handle: BatchHandler
+    ) -> StreamingQuery:
+        """Like :meth:`for_each_batch` for a projection of a file stream, refusing files with undeclared columns.
+
+        Spark would leave such a column out without a word.
+        """
+
+        def check_and_handle(batch: DataFrame, batch_id: int) -> None:
+            # A micro-batch has no more files than its source's limit per trigger.
+            files = [literal_path(row[0]) for row in batch.select(_FILE).distinct().collect()]
+            _check_columns(batch.sparkSession, files, declared)
+            handle(batch.drop(_FILE), batch_id)
+
+        return self.for_each_batch(stream.withColumn(_FILE, F.input_file_name()), check_and_handle)
+
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return stream.writeStream.option("checkpointLocation", self.checkpoint).trigger(**trigger)
@@ -75,16 +102,19 @@ def write_batch(rows: DataFrame, table: str, batch_id: int) -> None:
     replace_partitions(rows.withColumn(MICRO_BATCH, F.lit(batch_id)), table, MICRO_BATCH, [batch_id])
 
 
-def earlier_batches(spark: SparkSession, table: str, batch_id: int) -> DataFrame:
-    """The rows that :func:`write_batch` wrote before this micro-batch, so that a replay sees what the first try saw."""
-    return read_table(spark, table).where(F.col(MICRO_BATCH) < batch_id).drop(MICRO_BATCH)
+def rows_of_batches(spark: SparkSession, table: str, batch_ids: Sequence[int]) -> DataFrame:
+    """The partitions with the rows that :func:`write_batch` wrote for these micro-batches, even after a merge."""
+    values = [row[0].partition("=")[2] for row in spark.sql(f"SHOW PARTITIONS {sql_table(table)}").collect()]
+    stored = sorted(int(value) for value in values if value.isdigit())
+    holders = {stored[bisect_left(stored, batch_id)] for batch_id in batch_ids}
+    return read_table(spark, table).where(F.col(MICRO_BATCH).isin(holders)).drop(MICRO_BATCH)
 
 
 def merge_batches(spark: SparkSession, table: str, order: Sequence[str] = ()) -> None:
     """Rewrite the many small partitions of :func:`write_batch` as one. The table's stream must be stopped.
 
     The newest partition stays apart, because a restart may replay its micro-batch. Sorting by an
-    ``order`` such as ``message_id`` lets later micro-batches skip most of the merged files.
+    ``order`` such as ``message_id`` lets readers skip most of the merged files.
     """
     rows = read_table(spark, table)
     if newest := rows.agg(F.max(MICRO_BATCH)).first()[0]:
@@ -96,3 +126,22 @@ def upserted(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> Data
     """The stored rows, in the columns of ``updates``, with those of the same keys replaced and new ones added."""
     untouched = join_null_safe(stored.select(*updates.columns), updates.select(*keys), keys, "left_anti")
     return untouched.unionByName(updates)
+
+
+def _spellings(name: str) -> list[str]:
+    return list(dict.fromkeys([name, name.replace("_", " ")]))
+
+
+def _whichever_spelling(name: str) -> Column:
+    value, *others = map(as_column, _spellings(name))
+    for other in others:
+        complaint = F.raise_error(f"Several columns would be named {name}")
+        value = F.when(other.isNull(), value).when(value.isNull(), other).otherwise(complaint)
+    return value
+
+
+def _check_columns(spark: SparkSession, files: Sequence[str], declared: Sequence[str]) -> None:
+    known = {spelling.lower() for name in declared for spelling in _spellings(name)}
+    for schema, run in mergeable_runs(spark, files) if files else ():
+        if unknown := [name for name in schema.names if name.lower() not in known]:
+            raise ValueError(f"The stream has no column for {', '.join(unknown)}, in {run[0]} or a file beside it")

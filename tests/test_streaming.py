@@ -37,6 +37,7 @@ from farelane.streaming.cleaning import (
 )
 from farelane.streaming.corrections import start_applying_changes
 from farelane.streaming.ingest import start_deduplicating, start_loading
+from farelane.streaming.ledger import Ledger
 from farelane.streaming.messages import DailyCloseTables, start_daily_close, start_loading_messages
 from farelane.streaming.revenue import start_district_windows, start_revenue_trend
 from farelane.streaming.runner import MICRO_BATCH, StreamRun, merge_batches, read_file_stream
@@ -81,10 +82,10 @@ class Feed:
                 self._start(self._stream, StoppingRun(self._checkpoint)).awaitTermination()
         self._start(self._stream, StreamRun(self._checkpoint)).awaitTermination()
 
-    def deliver_in_halves(self, data_dir: str, dataset: str, replay: bool = True) -> None:
+    def deliver_in_halves(self, data_dir: str, dataset: str) -> None:
         rows = pq.read_table(dataset_path(data_dir, dataset))
         self.deliver(rows[: len(rows) // 2])
-        self.deliver(rows[len(rows) // 2 :], replay)
+        self.deliver(rows[len(rows) // 2 :], replay=True)
 
 
 @pytest.fixture
@@ -95,7 +96,7 @@ def new_feed(spark: SparkSession, tmp_path: Path) -> Callable[[StructType, Start
 def test_files_that_land_during_a_stop_are_loaded_once(spark, workspace, awkward_dir, new_feed):
     table = workspace.table("trips")
     feed = new_feed(RAW_TRIP_SCHEMA, lambda raw, run: start_loading(raw, table, run))
-    feed.deliver_in_halves(awkward_dir, "raw_trips", replay=False)
+    feed.deliver_in_halves(awkward_dir, "raw_trips")
     with pytest.raises(StreamingQueryException, match="does not fit column store_and_fwd_flag"):
         feed.deliver(raw_frame(spark, [trip(), trip(store_and_fwd_flag="No")]).toArrow())
     assert_matches_sql(read_table(spark, table), sql.FILED_TRIPS_SQL, awkward_dir)
@@ -127,7 +128,7 @@ def test_stored_fences_outlast_a_change_of_the_history(spark, workspace, awkward
     table, fences = workspace.table("cleaned"), workspace.table("fences")
     histories = iter([read_dataset(spark, awkward_dir, "trips"), trips_frame(spark, [trip(fare_amount=900.0)])])
     feed = new_feed(RAW_TRIP_SCHEMA, lambda raw, run: start_cleaning(raw, next(histories), table, fences, run))
-    feed.deliver_in_halves(awkward_dir, "raw_trips", replay=False)
+    feed.deliver_in_halves(awkward_dir, "raw_trips")
     assert_matches_sql(read_table(spark, table), sql.CLEANED_ARRIVALS_SQL, awkward_dir)
 
 
@@ -223,7 +224,7 @@ def test_without_a_history_the_audit_reports_no_survivors(spark, workspace, new_
 
 
 def test_a_stream_still_knows_its_messages_after_their_partitions_are_merged(spark, workspace, new_feed):
-    def deliver(*ids, replay=False):
+    def deliver(*ids):
         feed.deliver(frame(spark, [(n, datetime(2023, 7, 1), "{}") for n in ids], MESSAGE_SCHEMA).toArrow(), replay)
 
     table, quarantine = workspace.table("trips"), workspace.table("quarantine")
@@ -233,3 +234,35 @@ def test_a_stream_still_knows_its_messages_after_their_partitions_are_merged(spa
     merge_batches(spark, table, ["message_id"])
     deliver(1, 3, 4, replay=True)
     assert rows_of(read_table(spark, table), "message_id", MICRO_BATCH) == [(1, 1), (2, 1), (3, 2), (4, 3)]
+
+
+def test_a_stream_maps_spellings_and_refuses_an_unknown_column(spark, workspace, new_feed):
+    table = workspace.table("trips")
+    feed = new_feed(RAW_TRIP_SCHEMA, lambda raw, run: start_loading(raw, table, run))
+    feed.deliver(pa.table({"VendorID": [2], "Airport Fee": [1.25]}), replay=True)
+    with pytest.raises(StreamingQueryException, match="no column for Bridge Fee"):
+        feed.deliver(pa.table({"VendorID": [1], "Bridge Fee": [0.75]}))
+    assert rows_of(read_table(spark, table), "vendor_id", "airport_fee") == [(2, 1.25)]
+
+
+def test_a_trip_resent_after_its_partition_was_merged_is_recognised(spark, workspace, new_feed):
+    table = workspace.table("trips")
+    feed = new_feed(RAW_TRIP_SCHEMA, lambda raw, run: start_deduplicating(raw, table, run))
+    for vendor in (1, 2, 3):
+        feed.deliver(pa.table({"vendorid": [vendor]}))
+    merge_batches(spark, table)
+    feed.deliver(pa.table({"vendorid": [1, 4, 4]}))
+    assert values_of(read_table(spark, table), "vendor_id") == [1, 2, 3, 4]
+
+
+def test_a_ledger_keeps_few_files_and_forgets_nothing(spark, workspace):
+    ledger = Ledger(workspace.table("ids"), "id")
+    StreamRun(workspace.path("checkpoint")).claim_batched(spark, ledger.table, StructType.fromDDL("id long"))
+    probes = frame(spark, [(-(2**63),), (0,), (41,), (170,), (2**63 - 1,)], "id long")
+    for batch_id in range(18):
+        ledger.record(spark.range(10 * batch_id, 10 * batch_id + 10), batch_id)
+        assert len(read_table(spark, ledger.table).inputFiles()) <= 5
+    # The last micro-batch is replayed, and must not see its own entries.
+    assert values_of(ledger.matching(probes, 17), "id") == [0, 41]
+    ledger.record(spark.range(170, 180), 17)
+    assert values_of(ledger.matching(spark.range(200), 18), "id") == list(range(180))

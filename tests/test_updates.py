@@ -4,9 +4,12 @@ from datetime import date, datetime
 
 import pytest
 
+from farelane.functions.quoting import sql_table
 from farelane.operators.changes import ChangeCounts, apply_changes, latest_changes
+from farelane.plans.ingest.load import append_trips
 from farelane.plans.maintenance.corrections import merge_changes, reclean_touched_months, store_cleaned_months
 from farelane.plans.maintenance.features import fill_features
+from farelane.plans.maintenance.history import trip_versions, trips_as_of
 from farelane.plans.maintenance.layout import bucket_by_trip_id, compact_by_month
 from farelane.plans.maintenance.repairs import pair_refunds
 from farelane.plans.revenue.trend import labelled_trend, table_trend
@@ -14,7 +17,7 @@ from farelane.plans.revenue.updates import fold_into_trend, store_trend
 from farelane.plans.trips import standard_names, with_pickup_month
 from farelane.schema import CHANGE_SCHEMA, FEATURE_COLUMNS
 from farelane.sources.files import read_dataset
-from farelane.sources.tables import read_table, replace_table
+from farelane.sources.tables import Buckets, read_table, replace_table, superseded_folders, table_buckets
 from farelane.workspace import stage
 from tests.support import frame, physical_plan, raw_frame, rows_of, trip, trips_frame, values_of
 
@@ -30,7 +33,7 @@ CHANGES = [
 
 
 def january_files(spark, table):
-    return [path for path in read_table(spark, table).inputFiles() if "pickup_month=2023-01-01" in path]
+    return {path for path in read_table(spark, table).inputFiles() if "pickup_month=2023-01-01" in path}
 
 
 @pytest.mark.parametrize("by_month", [False, True])
@@ -115,3 +118,65 @@ def test_the_trend_reads_two_columns_and_sums_before_the_shuffle(spark, awkward_
     plan = physical_plan(labelled_trend(read_dataset(spark, awkward_dir, "trips")))
     assert "ReadSchema: struct<pickup_datetime:timestamp_ntz,total_amount:double>" in plan
     assert "partial_sum" in plan
+
+
+def upserts(spark, trip_ids, fare):
+    change = trip("2023-02-05", op="upsert", changed_at=NOON, fare_amount=fare)
+    return frame(spark, [change | {"change_id": key, "trip_id": key} for key in trip_ids], CHANGE_SCHEMA)
+
+
+@pytest.mark.parametrize("layout", [{}, {"partition_by": ["pickup_month"]}, {"buckets": Buckets(2, "trip_id")}])
+def test_a_hundred_changes_write_a_hundred_rows_until_another_write_folds_them_in(spark, workspace, layout):
+    table, fares = workspace.table("trips"), dict.fromkeys(range(1, 1501), 10)
+    replace_table(with_pickup_month(trips_frame(spark, THREE_MONTHS * 500)), table, **layout)
+    files, untouched = set(read_table(spark, table).inputFiles()), january_files(spark, table)
+    for trip_ids, fare in ((range(2, 200, 3), 20.0), (range(2, 100, 3), 30.0)):
+        merge_changes(upserts(spark, trip_ids, fare), table)
+        fares |= dict.fromkeys(trip_ids, fare)
+    merge_changes(frame(spark, CHANGES[1:2], CHANGE_SCHEMA), table)
+    del fares[3]
+    assert spark.read.parquet(*set(read_table(spark, table).inputFiles()) - files).count() == 100
+    assert dict(spark.sql(f"SELECT trip_id, fare_amount FROM {table}").collect()) == fares
+    assert superseded_folders(spark, table) == []
+
+    append_trips(trips_frame(spark, THREE_MONTHS[2:]).drop("trip_id"), table)
+    assert rows_of(read_table(spark, table), "trip_id", "fare_amount") == [*fares.items(), (1501, 10)]
+    assert [found.name for found in spark.catalog.listTables(workspace.database)] == ["trips"]
+    assert (january_files(spark, table), table_buckets(spark, table)) == (untouched, layout.get("buckets"))
+
+
+@pytest.mark.parametrize("by_month", [False, True])
+def test_changes_beyond_the_room_for_patches_rewrite_the_table(spark, workspace, by_month):
+    table = workspace.table("trips")
+    replace_table(with_pickup_month(trips_frame(spark, THREE_MONTHS * 4)), table, ["pickup_month"] if by_month else [])
+    merge_changes(upserts(spark, [1, 2], 20.0), table)
+    merge_changes(upserts(spark, [2, 13], 30.0), table)
+    assert values_of(read_table(spark, table), "fare_amount") == [10] * 10 + [20, 30, 30]
+    assert [found.name for found in spark.catalog.listTables(workspace.database)] == ["trips"]
+
+
+@pytest.mark.parametrize("stop_at", ["CREATE VIEW", "DROP VIEW", "RENAME TO {}"])
+def test_a_stop_while_patching_or_folding_loses_no_row(spark, workspace, monkeypatch, stop_at):
+    table, run = workspace.table("trips"), spark.sql
+
+    def run_until_the_stop(statement):
+        if stop_at.format(sql_table(table)) in statement:
+            raise RuntimeError("stopped")
+        return run(statement)
+
+    replace_table(trips_frame(spark, THREE_MONTHS * 2), table)
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
+        patched.setattr(spark, "sql", run_until_the_stop)
+        merge_changes(upserts(spark, [1], 20.0), table)
+        fill_features(spark, table)
+    assert values_of(read_table(spark, table), "fare_amount") == [10] * 5 + [10 if stop_at == "CREATE VIEW" else 20]
+
+
+def test_the_history_gives_the_table_as_of_any_moment(spark, workspace):
+    table, later = workspace.table("history"), datetime(2023, 7, 1)
+    changes = [*CHANGES, *CHANGES, trip("2023-05-05", change_id=4, trip_id=3, op="upsert", changed_at=later)]
+    replace_table(trip_versions(trips_frame(spark, THREE_MONTHS), frame(spark, changes, CHANGE_SCHEMA)), table)
+    moments = {datetime(2023, 1, 1): {1: 1, 2: 2, 3: 3}, NOON: {1: 1, 2: 4, 4: 4}, later: {1: 1, 2: 4, 3: 5, 4: 4}}
+    for moment, months in moments.items():
+        as_of = trips_as_of(spark, table, moment)
+        assert [(key, time.month) for key, time in rows_of(as_of, "trip_id", "pickup_datetime")] == list(months.items())
