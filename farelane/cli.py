@@ -1,14 +1,17 @@
 """The command line: load trip files, clean a trip table, and report its revenue trend."""
 
 import argparse
+import csv
 import logging
+import sys
 import time
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from farelane.operators.ranking import preview
 from farelane.operators.series import MOVING_AVERAGE_ROWS
+from farelane.plans.cleaning.chunks import CHUNK_ROWS
 from farelane.plans.cleaning.jobs import clean_database_table, clean_table
 from farelane.plans.end_to_end import StageTables, run_all_stages
 from farelane.plans.ingest.legacy import load_with_quarantine
@@ -18,6 +21,7 @@ from farelane.plans.maintenance.corrections import merge_changes
 from farelane.plans.maintenance.features import fill_features
 from farelane.plans.maintenance.layout import bucket_by_trip_id, compact_by_month
 from farelane.plans.maintenance.repairs import store_first_copies
+from farelane.plans.maintenance.upkeep import UpkeepTables, run_upkeep
 from farelane.plans.revenue.trend import table_trend
 from farelane.queries import find_queries
 from farelane.schema import CHANGE_SCHEMA, MESSAGE_SCHEMA, RAW_TRIP_SCHEMA
@@ -36,8 +40,6 @@ log = logging.getLogger(__name__)
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
-_SHOWN_ROWS = 400
-
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command. A failure is raised, so the process ends with an error status."""
@@ -50,10 +52,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    options = {"ignore": args.ignore, "with_ids": args.with_ids, "zone": args.source_zone}
     if database := _database(args):
-        load_trip_files_into_database(spark, args.paths, database, args.table, args.ignore)
+        load_trip_files_into_database(spark, args.paths, database, args.table, **options)
     else:
-        load_trip_files(spark, args.paths, args.table, args.ignore)
+        load_trip_files(spark, args.paths, args.table, **options)
 
 
 def _load_new(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -66,13 +69,17 @@ def _load_fitting(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
+    if args.audit_table and args.chunk_rows is None:
+        raise ValueError("--audit-table needs --chunk-rows")
     options = {"target": args.to_table, "csv_path": args.to_csv, "key": args.key, "chunk_rows": args.chunk_rows}
     if database := _database(args):
         report = clean_database_table(spark, database, args.table, **options)
     else:
         report = clean_table(spark, args.table, **options)
-    if report.chunk_audit is not None:
-        report.chunk_audit.orderBy("batch_id").show(_SHOWN_ROWS)
+    if args.audit_table:
+        save_result(report.chunk_audit, table=args.audit_table, database=database)
+    elif report.chunk_audit is not None:
+        _print_rows(report.chunk_audit.orderBy("batch_id"))
     preview(report.cleaned).show(truncate=False)
 
 
@@ -82,7 +89,7 @@ def _trend(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.to_table or args.to_csv:
         save_result(pin(trend), args.to_csv, args.to_table, database)
     else:
-        trend.show(_SHOWN_ROWS, truncate=False)
+        _print_rows(trend, args.preview)
 
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -93,6 +100,11 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     merge_changes(read_parquet(spark, args.changes), args.table)
 
 
+def _upkeep(spark: SparkSession, args: argparse.Namespace) -> None:
+    tables = UpkeepTables(args.table, args.cleaned, args.audit_table)
+    run_upkeep(args.paths, read_parquet(spark, args.changes), tables, args.chunk_rows, args.ignore)
+
+
 def _deduplicate(spark: SparkSession, args: argparse.Namespace) -> None:
     store_first_copies(read_table(spark, args.table), args.to_table)
 
@@ -137,7 +149,14 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.to_parquet:
         result.write.parquet(args.to_parquet)
     else:
-        result.show(_SHOWN_ROWS, truncate=False)
+        _print_rows(result, args.preview)
+
+
+def _print_rows(df: DataFrame, first: int | None = None) -> None:
+    """Print every row, or the ``first`` ones, separated by tabs. Only one partition is held at a time."""
+    writer = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    writer.writerow(df.columns)
+    writer.writerows(df.toLocalIterator() if first is None else df.take(first))
 
 
 def _database(args: argparse.Namespace) -> Database | None:
@@ -177,6 +196,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--checkpoint", required=True, help="the shared folder that records the progress")
     stream.add_argument("--interval", help="keep running and look this often, such as '1 minute'")
 
+    printed = argparse.ArgumentParser(add_help=False)
+    printed.add_argument("--preview", type=int, metavar="ROWS", help="print only this many rows instead of all")
+
     rejects = argparse.ArgumentParser(add_help=False)
     rejects.add_argument("--quarantine", required=True, help="the table for the rows that do not fit")
 
@@ -188,12 +210,15 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command("load", _load, "append Parquet trip files to the typed trip table", table, files, jdbc)
+    load = command("load", _load, "append Parquet trip files to the typed trip table", table, files, jdbc)
+    load.add_argument("--with-ids", action="store_true", help="give a new table a trip_id in load order")
+    load.add_argument("--source-zone", default="UTC", help="the time zone in which to read times stored as instants")
     command("load-new", _load_new, "append only the trips that the table does not hold yet", table, files)
     command("load-fitting", _load_fitting, "append the rows that fit and quarantine the others", table, files, rejects)
     clean = command("clean", _clean, "drop incomplete trips and outliers and add features", table, jdbc, result)
     clean.add_argument("--chunk-rows", type=int, help="give each run of this many trips its own fences")
-    trend = command("trend", _trend, "report daily revenue with moving average, peaks and troughs", table, jdbc, result)
+    clean.add_argument("--audit-table", help="replace this table with each chunk's removals instead of printing them")
+    trend = command("trend", _trend, "report daily revenue, its average and its extrema", table, jdbc, result, printed)
     trend.add_argument("--window", type=int, default=MOVING_AVERAGE_ROWS, help="rows in the moving average")
     rebuild = command("rebuild", _rebuild, "rebuild the trip, cleaned and trend tables, restartably", table, files)
     rebuild.add_argument("--cleaned", required=True, help="the cleaned table")
@@ -201,6 +226,11 @@ def _parser() -> argparse.ArgumentParser:
     rebuild.add_argument("--run-id", required=True, help="repeat an id to resume that run")
     merge = command("merge", _merge, "merge a log of upserts and deletes into the trip table", table)
     merge.add_argument("changes", help="the Parquet files of the log")
+    upkeep = command("upkeep", _upkeep, "load, deduplicate, correct and clean a trip table with ids", table, files)
+    upkeep.add_argument("--changes", required=True, help="the Parquet files of the log of corrections")
+    upkeep.add_argument("--cleaned", required=True, help="the cleaned table")
+    upkeep.add_argument("--audit-table", required=True, help="the table for each chunk's removals")
+    upkeep.add_argument("--chunk-rows", type=int, default=CHUNK_ROWS, help="the trips that share their fences")
     deduplicate = command("deduplicate", _deduplicate, "keep the copy of each trip with the least trip_id", table)
     deduplicate.add_argument("--to-table", required=True, help="replace this table with the result")
 
@@ -215,7 +245,7 @@ def _parser() -> argparse.ArgumentParser:
     batches = command("compact-stream", _compact_stream, "merge the micro-batches of a stopped stream's table", table)
     batches.add_argument("--order", action="append", default=[], metavar="COLUMN", help="a key to sort the files by")
 
-    query = command("query", _query, "run a query on a data folder")
+    query = command("query", _query, "run a query on a data folder", printed)
     query.epilog = "\n".join(f"{name:28} {run.__doc__}" for name, run in find_queries().items())
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.add_argument("name", choices=find_queries(), metavar="NAME", help="one of the queries below")

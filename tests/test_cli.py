@@ -1,6 +1,6 @@
 """The command line, against the catalog and against a SQL database."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -109,3 +109,64 @@ def test_queries_are_listed_with_their_purpose_and_run_by_name(spark, workspace,
     assert "Pair each refund with the charge" in capsys.readouterr().out
     main(["query", "iqr_fences", awkward_dir, "--to-parquet", workspace.path("fences")], spark)
     assert values_of(spark.read.parquet(workspace.path("fences")), "column_name") == ["fare_amount", "trip_distance"]
+
+
+def test_two_years_of_trend_print_whole_and_five_hundred_chunks_are_stored(spark, workspace, capsys):
+    table, audit = workspace.table("trips"), workspace.table("audit")
+    replace_table(trips_frame(spark, [trip(str(datetime(2021, 1, 1) + timedelta(day))) for day in range(1000)]), table)
+    for options, lines in (([], 1001), (["--preview", "3"], 4)):
+        main(["trend", "--table", table, *options], spark)
+        assert len(capsys.readouterr().out.splitlines()) == lines
+    main(["clean", "--table", table, "--chunk-rows", "2", "--audit-table", audit], spark)
+    assert rows_of(read_table(spark, audit), "batch_id", "rows_in") == [(number, 2) for number in range(500)]
+
+
+def test_loaded_trips_can_be_deduplicated_corrected_and_cleaned_in_chunks(spark, workspace, raw_path):
+    table, cleaned, log = workspace.table("trips"), workspace.table("cleaned"), workspace.path("log")
+    frame(spark, [(1, 2, "delete", datetime(2023, 2, 1), *[None] * 19)], CHANGE_SCHEMA).write.parquet(log)
+    main(["load", raw_path, "--table", table, "--ignore", "file_id", "--with-ids"], spark)
+    main(["load", raw_path, "--table", table, "--ignore", "file_id"], spark)
+    assert values_of(read_table(spark, table), "trip_id") == list(range(1, 9))
+    main(["deduplicate", "--table", table, "--to-table", table], spark)
+    main(["merge", log, "--table", table], spark)
+    main(["clean", "--table", table, "--to-table", cleaned, "--chunk-rows", "2"], spark)
+    assert rows_of(read_table(spark, cleaned), "trip_id", "batch_id") == [(1, 0), (4, 1)]
+
+    tables = ["--table", table, "--cleaned", cleaned, "--audit-table", workspace.table("audit")]
+    main(["upkeep", raw_path, "--ignore", "file_id", "--changes", log, "--chunk-rows", "3", *tables], spark)
+    assert values_of(read_table(spark, table), "trip_id") == [1, 3, 4, 6]
+    assert rows_of(read_table(spark, workspace.table("audit"))) == [(0, 3, 1, 0, 0, 2, 20), (1, 1, 0, 0, 0, 1, 10)]
+
+
+@pytest.mark.parametrize(
+    "upkeep", [["compact"], ["compact", "compact --buckets 2"], ["compact", "deduplicate --to-table {}"]]
+)
+def test_loading_only_new_trips_can_be_repeated_in_every_layout(spark, workspace, raw_path, upkeep):
+    table = workspace.table("trips")
+    replace_table(trips_frame(spark, [trip("2023-01-01")]), table)
+    for command in upkeep:
+        main([*command.format(table).split(), "--table", table], spark)
+    for _ in range(2):
+        main(["load-new", raw_path, "--table", table, "--ignore", "file_id"], spark)
+    assert values_of(read_table(spark, table), "trip_id") == [1, 2, 3, 4]
+
+
+def test_a_followed_table_can_be_loaded_and_rewritten_between_runs(spark, workspace, raw_path):
+    table, landing = workspace.table("trips"), workspace.path("landing")
+    between_runs = [["load", raw_path, "--ignore", "file_id"], ["backfill"], ["compact"], ["superseded"]]
+    for runs, command in enumerate(between_runs, start=1):
+        raw_frame(spark, [trip(), trip(None), trip(f"2023-0{runs}-01")]).write.mode("append").parquet(landing)
+        main(["follow", landing, "--table", table, "--checkpoint", workspace.path("checkpoint")], spark)
+        main([*command, "--table", table], spark)
+        assert read_table(spark, table).count() == 3 * runs + 4
+    assert read_table(spark, table).where("pickup_month <=> trunc(pickup_datetime, 'month')").count() == 16
+
+
+def test_a_database_table_with_ids_continues_them(spark, raw_path):
+    with embedded_database(spark) as database:
+        for options in (["--with-ids"], []):
+            main(
+                ["load", raw_path, "--ignore", "file_id", "--table", "trips", "--jdbc-url", database.url, *options],
+                spark,
+            )
+        assert values_of(read_jdbc(spark, database, "trips"), "trip_id") == list(range(1, 9))
