@@ -86,7 +86,7 @@ class StreamRun:
 
         def check_and_handle(batch: DataFrame, batch_id: int) -> None:
             # A micro-batch has no more files than its source's limit per trigger.
-            files = [literal_path(row[0]) for row in batch.select(_FILE).distinct().collect()]
+            files = [literal_path(row[0]) for row in batch.select(_FILE).distinct().collect() if row[0]]
             _check_columns(batch.sparkSession, files, declared)
             handle(batch.drop(_FILE), batch_id)
 

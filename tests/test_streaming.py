@@ -126,7 +126,8 @@ def test_seen_trips_are_remembered(spark, workspace, awkward_dir, new_feed):
 
 def test_stored_fences_outlast_a_change_of_the_history(spark, workspace, awkward_dir, new_feed):
     table, fences = workspace.table("cleaned"), workspace.table("fences")
-    histories = iter([read_dataset(spark, awkward_dir, "trips"), trips_frame(spark, [trip(fare_amount=900.0)])])
+    changed = trips_frame(spark, [trip(fare_amount=900.0)])
+    histories = iter([read_dataset(spark, awkward_dir, "trips"), changed, changed])
     feed = new_feed(RAW_TRIP_SCHEMA, lambda raw, run: start_cleaning(raw, next(histories), table, fences, run))
     feed.deliver_in_halves(awkward_dir, "raw_trips")
     assert_matches_sql(read_table(spark, table), sql.CLEANED_ARRIVALS_SQL, awkward_dir)
@@ -224,7 +225,7 @@ def test_without_a_history_the_audit_reports_no_survivors(spark, workspace, new_
 
 
 def test_a_stream_still_knows_its_messages_after_their_partitions_are_merged(spark, workspace, new_feed):
-    def deliver(*ids):
+    def deliver(*ids, replay=False):
         feed.deliver(frame(spark, [(n, datetime(2023, 7, 1), "{}") for n in ids], MESSAGE_SCHEMA).toArrow(), replay)
 
     table, quarantine = workspace.table("trips"), workspace.table("quarantine")
