@@ -15,10 +15,10 @@ from farelane.operators.changes import (
 )
 from farelane.plans.months import Month, in_months, monthly_totals, pickup_months
 from farelane.plans.trips import clean, with_features, with_pickup_month
+from farelane.sources.catalog import DELETED
 from farelane.sources.files import dataset_path, read_dataset
 from farelane.sources.patches import try_patch
 from farelane.sources.tables import (
-    DELETED,
     fold_patches,
     partition_columns,
     read_table,
@@ -66,8 +66,11 @@ def store_changes(latest: DataFrame, table: str) -> None:
 
 def merge_changes(changes: DataFrame, table: str) -> ChangeCounts:
     """Merge a log of changes into a trip table. A stop in mid-merge leaves the earlier rows readable."""
+    trips = read_table(changes.sparkSession, table)
+    if "trip_id" not in trips.columns:
+        raise ValueError(f"Table {table} has no trip_id for the changes to name; load it with ids")
     latest = stage(latest_changes(changes))
-    counts = count_changes(read_table(changes.sparkSession, table), latest)
+    counts = count_changes(trips, latest)
     store_changes(latest, table)
     log.info("Merged changes into %s: %s", table, counts)
     return counts

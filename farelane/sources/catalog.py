@@ -6,7 +6,11 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from farelane.functions.quoting import sql_table
+from farelane.functions.quoting import sql_name, sql_table
+
+# Besides its table's columns, key first, a patch says whether it deletes its row and when it was made.
+DELETED = "_deleted"
+SEQUENCE = "_sequence"
 
 _HELPER_MARK = "_farelane_"
 
@@ -36,16 +40,27 @@ def is_patched(spark: SparkSession, name: str) -> bool:
     return is_listed(spark, base_of(name)) and describe(spark, name)["type"] == "VIEW"
 
 
+def define_patched_view(spark: SparkSession, name: str) -> None:
+    """Make the name stand for its base without the patched keys, plus the latest upserts. Patches are bounded."""
+    base, patches = sql_table(base_of(name)), sql_table(patches_of(name))
+    columns, key = ", ".join(map(sql_name, spark.table(base).columns)), sql_name(spark.table(patches).columns[0])
+    spark.sql(f"""
+        CREATE OR REPLACE VIEW {sql_table(name)} AS
+        SELECT /*+ BROADCAST(patched) */ {columns} FROM {base} LEFT ANTI JOIN {patches} patched USING ({key})
+        UNION ALL
+        SELECT {columns}
+        FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {SEQUENCE} DESC) AS _age FROM {patches})
+        WHERE _age = 1 AND NOT {DELETED}""")
+
+
 def finish_swap(spark: SparkSession, name: str) -> bool:
     """Give a name that a stopped job left vacant to the table that waits for it. Return whether the name is taken."""
     if is_listed(spark, name):
         return True
-    if is_listed(spark, successor_of(name)):
-        rename(spark, successor_of(name), name)
-        return True
-    if is_listed(spark, base_of(name)):
-        rename(spark, base_of(name), name)
-        return True
+    for waiting in (successor_of(name), base_of(name)):
+        if is_listed(spark, waiting):
+            rename(spark, waiting, name)
+            return True
     return False
 
 

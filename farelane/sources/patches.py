@@ -2,17 +2,16 @@
 
 The first patch turns a table's name into a view: the table's files without the patched keys, plus the
 latest upserts. Any SQL reader therefore sees the corrected rows. Patches are few enough to broadcast,
-so reading shuffles none of the files. Every other kind of write first folds them into the table.
+so reading shuffles none of the files. Any other write of rows first folds them into the table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from farelane.functions.quoting import sql_name, sql_table
-from farelane.sources.catalog import base_of, is_patched, patches_of, rename
+from farelane.functions.quoting import sql_table
+from farelane.sources.catalog import DELETED, SEQUENCE, base_of, define_patched_view, is_patched, patches_of, rename
 from farelane.sources.tables import (
-    DELETED,
     append_table,
     ensure_table,
     read_table,
@@ -26,7 +25,6 @@ MAX_PATCH_ROWS = 2_000_000
 MAX_PATCH_SHARE = 0.2
 
 _MAX_PATCH_FILES = 32
-_SEQUENCE = "_sequence"
 _CAPACITY = "farelane.patch_capacity"
 
 
@@ -37,7 +35,7 @@ def try_patch(changes: DataFrame, name: str, key: str) -> bool:
     """
     spark, patches = changes.sparkSession, patches_of(name)
     if is_started := is_patched(spark, name):
-        held, last = read_table(spark, patches).agg(F.count("*"), F.zeroifnull(F.max(_SEQUENCE))).collect()[0]
+        held, last = read_table(spark, patches).agg(F.count("*"), F.zeroifnull(F.max(SEQUENCE))).collect()[0]
         capacity = int(table_property(spark, patches, _CAPACITY))
     else:
         held, last, capacity = 0, 0, min(MAX_PATCH_ROWS, int(MAX_PATCH_SHARE * read_table(spark, name).count()))
@@ -45,7 +43,7 @@ def try_patch(changes: DataFrame, name: str, key: str) -> bool:
         return False
     if not is_started:
         _start_patching(spark, name, key, capacity)
-    append_table(changes.withColumn(_SEQUENCE, F.lit(last + 1)).coalesce(1), patches)
+    append_table(changes.withColumn(SEQUENCE, F.lit(last + 1)).coalesce(1), patches)
     if (last + 1) % _MAX_PATCH_FILES == 0:
         replace_table(read_table(spark, patches).coalesce(1), patches)
     return True
@@ -57,17 +55,8 @@ def _start_patching(spark: SparkSession, name: str, key: str, capacity: int) ->
     for leftover in (base, patches):
         spark.sql(f"DROP TABLE IF EXISTS {sql_table(leftover)}")
     key_first = sorted(schema, key=lambda field: field.name != key)
-    marks = [StructField(DELETED, BooleanType()), StructField(_SEQUENCE, LongType())]
+    marks = [StructField(DELETED, BooleanType()), StructField(SEQUENCE, LongType())]
     ensure_table(spark, patches, StructType([*key_first, *marks]))
     set_table_property(spark, patches, _CAPACITY, str(capacity))
     rename(spark, name, base)
-    columns = ", ".join(map(sql_name, schema.names))
-    spark.sql(f"""
-        CREATE VIEW {sql_table(name)} AS
-        SELECT /*+ BROADCAST(patched) */ {columns}
-        FROM {sql_table(base)} LEFT ANTI JOIN {sql_table(patches)} patched USING ({sql_name(key)})
-        UNION ALL
-        SELECT {columns}
-        FROM (SELECT *, row_number() OVER (PARTITION BY {sql_name(key)} ORDER BY {_SEQUENCE} DESC) AS _age
-              FROM {sql_table(patches)})
-        WHERE _age = 1 AND NOT {DELETED}""")
+    define_patched_view(spark, name)

@@ -19,7 +19,9 @@ from farelane.functions.quoting import sql_name, sql_string, sql_table
 from farelane.functions.values import any_of, as_column
 from farelane.schema import MAX_LENGTH
 from farelane.sources.catalog import (
+    DELETED,
     base_of,
+    define_patched_view,
     describe,
     finish_swap,
     is_patched,
@@ -34,9 +36,6 @@ from farelane.sources.storage import list_names
 
 PartitionValue = int | date | None
 
-# The flag of a patch that deletes its row; see :mod:`farelane.sources.patches`.
-DELETED = "_deleted"
-
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -172,11 +171,13 @@ def fold_patches(spark: SparkSession, name: str) -> None:
 
 def add_missing_columns(spark: SparkSession, name: str, fields: Iterable[StructField]) -> list[str]:
     """Add the columns that a table lacks and return their names. Existing rows read null in them."""
-    present = {column.lower() for column in read_table(spark, name).columns}
-    missing = [field for field in fields if field.name.lower() not in present]
-    if missing:
-        fold_patches(spark, name)
-        spark.sql(f"ALTER TABLE {sql_table(name)} ADD COLUMNS ({column_definitions(missing)})")
+    fields = list(fields)
+    missing = _missing_fields(spark, name, fields)
+    for stored in _stored_tables(spark, name) if missing else ():
+        if lacking := _missing_fields(spark, stored, fields):
+            spark.sql(f"ALTER TABLE {sql_table(stored)} ADD COLUMNS ({column_definitions(lacking)})")
+    if missing and is_patched(spark, name):
+        define_patched_view(spark, name)
     return [field.name for field in missing]
 
 
@@ -230,6 +231,11 @@ def _create(spark: SparkSession, name: str, schema: StructType, folder: str, par
     )
 
 
+def _missing_fields(spark: SparkSession, name: str, fields: Sequence[StructField]) -> list[StructField]:
+    present = {column.lower() for column in read_table(spark, name).columns}
+    return [field for field in fields if field.name.lower() not in present]
+
+
 def _write_draft(df: DataFrame, name: str, folder: str, partition_by: Sequence[str], buckets: Buckets | None) -> str:
     """Write a table under a temporary name, and return that."""
     draft = f"{name}_{uuid.uuid4().hex}"

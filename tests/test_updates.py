@@ -6,6 +6,7 @@ import pytest
 
 from farelane.functions.quoting import sql_table
 from farelane.operators.changes import ChangeCounts, apply_changes, latest_changes
+from farelane.plans.cleaning.jobs import clean_table
 from farelane.plans.ingest.load import append_trips
 from farelane.plans.maintenance.corrections import merge_changes, reclean_touched_months, store_cleaned_months
 from farelane.plans.maintenance.features import fill_features
@@ -17,7 +18,7 @@ from farelane.plans.revenue.updates import fold_into_trend, store_trend
 from farelane.plans.trips import standard_names, with_pickup_month
 from farelane.schema import CHANGE_SCHEMA, FEATURE_COLUMNS
 from farelane.sources.files import read_dataset
-from farelane.sources.tables import Buckets, read_table, replace_table, superseded_folders, table_buckets
+from farelane.sources.tables import Buckets, fold_patches, read_table, replace_table, superseded_folders, table_buckets
 from farelane.workspace import stage
 from tests.support import frame, physical_plan, raw_frame, rows_of, trip, trips_frame, values_of
 
@@ -155,7 +156,7 @@ def test_changes_beyond_the_room_for_patches_rewrite_the_table(spark, workspace,
     assert [found.name for found in spark.catalog.listTables(workspace.database)] == ["trips"]
 
 
-@pytest.mark.parametrize("stop_at", ["CREATE VIEW", "DROP VIEW", "RENAME TO {}"])
+@pytest.mark.parametrize("stop_at", ["REPLACE VIEW", "DROP VIEW", "RENAME TO {}"])
 def test_a_stop_while_patching_or_folding_loses_no_row(spark, workspace, monkeypatch, stop_at):
     table, run = workspace.table("trips"), spark.sql
 
@@ -168,8 +169,18 @@ def test_a_stop_while_patching_or_folding_loses_no_row(spark, workspace, monkeyp
     with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
         patched.setattr(spark, "sql", run_until_the_stop)
         merge_changes(upserts(spark, [1], 20.0), table)
-        fill_features(spark, table)
-    assert values_of(read_table(spark, table), "fare_amount") == [10] * 5 + [10 if stop_at == "CREATE VIEW" else 20]
+        fold_patches(spark, table)
+    assert values_of(read_table(spark, table), "fare_amount") == [10] * 5 + [10 if stop_at == "REPLACE VIEW" else 20]
+
+
+def test_a_patched_table_is_cleaned_and_gains_columns_without_a_rewrite(spark, workspace):
+    table = workspace.table("trips")
+    replace_table(with_pickup_month(trips_frame(spark, THREE_MONTHS * 2)), table, ["pickup_month"])
+    merge_changes(upserts(spark, [1], 20.0), table)
+    files = set(read_table(spark, table).inputFiles())
+    assert clean_table(spark, table, workspace.table("cleaned")).cleaned.count() == 5
+    assert rows_of(read_table(spark, table), "fare_amount", "speed") == [(10, None)] * 5 + [(20, None)]
+    assert set(read_table(spark, table).inputFiles()) == files
 
 
 def test_the_history_gives_the_table_as_of_any_moment(spark, workspace):
