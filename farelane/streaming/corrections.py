@@ -22,8 +22,7 @@ def start_applying_changes(changes: DataFrame, table: str, ledger: str, run: Str
     The ledger remembers every applied change, deletes included, so an older change that arrives
     later neither overrides a newer one nor brings back a deleted trip.
     """
-    run.claim_batched(changes.sparkSession, ledger, changes.select(*_VERSION).schema)
-    applied = Ledger(ledger, "trip_id")
+    applied = Ledger.claim(run, ledger, changes.select(*_VERSION))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         # A cache would not do here: Spark drops it as soon as the ledger, which it reads, is refreshed.

@@ -36,9 +36,9 @@ def start_deduplicating(raw: DataFrame, table: str, run: StreamRun) -> Streaming
     A narrow ledger, ``<table>_hashes``, holds the pickup time and hash of every seen trip and the
     micro-batch that stored it. Whole trips are compared only with the micro-batches that it points to.
     """
-    trips, seen = typed_trips(raw, ignore=["file_id"]), Ledger(f"{table}_hashes", "pickup")
+    trips = typed_trips(raw, ignore=["file_id"])
     run.claim_batched(raw.sparkSession, table, TRIP_SCHEMA)
-    run.claim_batched(raw.sparkSession, seen.table, _hash_entries(trips, 0).schema)
+    seen = Ledger.claim(run, f"{table}_hashes", _hash_entries(trips, 0))
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
         fresh = pin(batch.distinct())

@@ -11,23 +11,32 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from farelane.functions.values import any_of
 from farelane.operators.joins import broadcast_if_small
 from farelane.sources.tables import read_table, replace_partitions
-from farelane.streaming.runner import MICRO_BATCH
+from farelane.streaming.runner import StreamRun
 
+_LAST_BATCH = "last_batch"
 _KEY_CELLS = 4096
 _KEY_RANGES = 16
 
 
 @dataclass(frozen=True)
 class Ledger:
-    """A table that ``StreamRun.claim_batched`` made, and the integer column, never null, that it is sorted by."""
+    """A stream's table of entries, and the integer column, never null, that it is sorted by."""
 
     table: str
     key: str
 
+    @classmethod
+    def claim(cls, run: StreamRun, table: str, entries: DataFrame) -> "Ledger":
+        """Create or resume a ledger with the columns of ``entries``, of which the first is the key."""
+        schema = StructType([*entries.schema, StructField(_LAST_BATCH, LongType())])
+        run.claim(entries.sparkSession, table, schema, [_LAST_BATCH])
+        return cls(table, entries.columns[0])
+
     def matching(self, probes: DataFrame, batch_id: int) -> DataFrame:
         """The entries of earlier micro-batches that equal a row of ``probes`` in all its columns.
 
@@ -39,14 +48,14 @@ class Ledger:
     def record(self, entries: DataFrame, batch_id: int) -> None:
         """Store a micro-batch's entries. The partitions that it takes in stay until it can no longer be replayed."""
         merged = self._read(entries.sparkSession, _taken_in_by(batch_id)).unionByName(entries)
-        rows = merged.withColumn(MICRO_BATCH, F.lit(batch_id)).repartitionByRange(self.key)
+        rows = merged.withColumn(_LAST_BATCH, F.lit(batch_id)).repartitionByRange(self.key)
         finished = _taken_in_by(batch_id - 1) if batch_id else set()
         replace_partitions(
-            rows.sortWithinPartitions(MICRO_BATCH, self.key), self.table, MICRO_BATCH, [batch_id, *finished]
+            rows.sortWithinPartitions(_LAST_BATCH, self.key), self.table, _LAST_BATCH, [batch_id, *finished]
         )
 
     def _read(self, spark: SparkSession, partitions: set[int]) -> DataFrame:
-        return read_table(spark, self.table).where(F.col(MICRO_BATCH).isin(partitions)).drop(MICRO_BATCH)
+        return read_table(spark, self.table).where(F.col(_LAST_BATCH).isin(partitions)).drop(_LAST_BATCH)
 
 
 def _partitions_before(batch_id: int) -> set[int]:

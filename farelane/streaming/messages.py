@@ -44,7 +44,7 @@ def start_loading_messages(messages: DataFrame, table: str, quarantine: str, run
     quarantine_schema = StructType([*MESSAGE_SCHEMA, StructField("status", StringType())])
     run.claim_batched(messages.sparkSession, table, trip_schema)
     run.claim_batched(messages.sparkSession, quarantine, quarantine_schema)
-    seen = _claim_ids(messages.sparkSession, table, run)
+    seen = Ledger.claim(run, f"{table}_ids", messages.select("message_id"))
     is_loaded = F.col("status") == LOADED
     # Only the payloads that the quarantine needs go through the shuffle.
     parsed = parse_messages(messages).withColumn("payload", F.when(~is_loaded, F.col("payload")))
@@ -66,7 +66,7 @@ def start_daily_close(messages: DataFrame, tables: DailyCloseTables, run: Stream
     run.claim_batched(spark, tables.on_time, bookings.schema)
     run.claim_batched(spark, tables.adjustments, bookings.schema)
     run.claim(spark, tables.daily, _daily_totals(bookings, 0).schema)
-    seen = _claim_ids(spark, tables.daily, run)
+    seen = Ledger.claim(run, f"{tables.daily}_ids", messages.select("message_id"))
 
     def book_batch(batch: DataFrame, batch_id: int) -> None:
         booked = _first_receipts(batch, batch_id, seen)
@@ -101,12 +101,6 @@ def stream_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_to_doubles(read_table(spark, tables.daily, ["pickup_date", *_CLOSE_TOTALS]))
 
 
-def _claim_ids(spark: SparkSession, table: str, run: StreamRun) -> Ledger:
-    ledger = Ledger(f"{table}_ids", "message_id")
-    run.claim_batched(spark, ledger.table, StructType([MESSAGE_SCHEMA[ledger.key]]))
-    return ledger
-
-
 def _first_receipts(batch: DataFrame, batch_id: int, seen: Ledger) -> DataFrame:
     """One copy of each message that no earlier micro-batch had. Their ids are entered in the ledger."""
     fresh = pin(batch.distinct())

@@ -15,7 +15,14 @@ from farelane.operators.joins import join_null_safe
 from farelane.sources.appends import append_once
 from farelane.sources.files import literal_path, mergeable_runs
 from farelane.sources.storage import list_names
-from farelane.sources.tables import ensure_table, read_table, replace_partitions, replace_rows, table_exists
+from farelane.sources.tables import (
+    ensure_table,
+    partition_columns,
+    read_table,
+    replace_partitions,
+    replace_table,
+    table_exists,
+)
 
 FILES_PER_BATCH = 10_000
 
@@ -62,6 +69,8 @@ class StreamRun:
             raise ValueError(f"The stream at {self.checkpoint} has run before, but its table {table} is missing")
         if exists and not is_resumed and not read_table(spark, table).isEmpty():
             raise ValueError(f"Table {table} holds rows that the stream at {self.checkpoint} did not write")
+        if exists and partition_by and partition_columns(spark, table) != list(partition_by):
+            raise ValueError(f"The stream at {self.checkpoint} needs {table} partitioned by {', '.join(partition_by)}")
         ensure_table(spark, table, schema, partition_by)
 
     def claim_batched(self, spark: SparkSession, table: str, schema: StructType) -> None:
@@ -117,9 +126,11 @@ def merge_batches(spark: SparkSession, table: str, order: Sequence[str] = ()) ->
     ``order`` such as ``message_id`` lets readers skip most of the merged files.
     """
     rows = read_table(spark, table)
-    if newest := rows.agg(F.max(MICRO_BATCH)).first()[0]:
-        merged = rows.withColumn(MICRO_BATCH, F.greatest(MICRO_BATCH, F.lit(newest - 1)))
-        replace_rows(merged.orderBy(MICRO_BATCH, *order) if order else merged, table)
+    if MICRO_BATCH not in rows.columns:
+        raise ValueError(f"Table {table} is not kept by micro-batch")
+    newest = rows.agg(F.max(MICRO_BATCH)).first()[0] or 0
+    merged = rows.withColumn(MICRO_BATCH, F.greatest(MICRO_BATCH, F.lit(newest - 1)))
+    replace_table(merged.orderBy(MICRO_BATCH, *order) if order else merged, table, [MICRO_BATCH])
 
 
 def upserted(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -257,8 +257,7 @@ def test_a_trip_resent_after_its_partition_was_merged_is_recognised(spark, works
 
 
 def test_a_ledger_keeps_few_files_and_forgets_nothing(spark, workspace):
-    ledger = Ledger(workspace.table("ids"), "id")
-    StreamRun(workspace.path("checkpoint")).claim_batched(spark, ledger.table, StructType.fromDDL("id long"))
+    ledger = Ledger.claim(StreamRun(workspace.path("checkpoint")), workspace.table("ids"), spark.range(0))
     probes = frame(spark, [(-(2**63),), (0,), (41,), (170,), (2**63 - 1,)], "id long")
     for batch_id in range(18):
         ledger.record(spark.range(10 * batch_id, 10 * batch_id + 10), batch_id)
@@ -267,3 +266,5 @@ def test_a_ledger_keeps_few_files_and_forgets_nothing(spark, workspace):
     assert values_of(ledger.matching(probes, 17), "id") == [0, 41]
     ledger.record(spark.range(170, 180), 17)
     assert values_of(ledger.matching(spark.range(200), 18), "id") == list(range(180))
+    with pytest.raises(ValueError, match="not kept by micro-batch"):
+        merge_batches(spark, ledger.table)
