@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from farelane.operators.changes import is_upsert, latest_changes
 from farelane.operators.columns import decimals_to_doubles
@@ -12,39 +13,42 @@ from farelane.operators.series import daily_total, extremum_kind, with_extrema
 from farelane.plans.revenue.trend import REVENUE_COLUMNS, TREND_COLUMNS, with_trend
 from farelane.plans.trips import standard_names
 from farelane.sources.files import read_dataset
-from farelane.sources.tables import read_table, replace_table
+from farelane.sources.tables import ensure_table, read_table, replace_partitions, replace_table
 from farelane.workspace import Workspace, pin, pin_and_measure
 
 log = logging.getLogger(__name__)
 
+_FOLDED_FILES = "file_id long, pickup_date date, refresh_no int"
+
 
 def store_trend(trips: DataFrame, table: str) -> None:
     """Write the trend table that :func:`fold_into_trend` keeps up to date. Its amounts are exact decimals."""
-    unrefreshed = {"earlier_amount": F.col("total_amount"), "folded_files": F.array().cast("array<long>")}
+    unrefreshed = {"earlier_amount": F.col("total_amount"), "refresh_no": F.lit(0)}
     _write_trend(daily_total(trips).withColumns(unrefreshed), table)
 
 
 def fold_into_trend(arriving: DataFrame, table: str) -> int:
     """Add trips with a ``file_id`` to a stored trend, reading no history. Return the number of changed dates.
 
-    Each date lists the files that it already includes, one entry per delivery and not per trip. That
-    list is replaced together with the amounts, so a retry never adds a file twice.
+    ``<table>_files`` lists the files and dates of each refresh. An entry counts only once the trend
+    carries its refresh's number, so a retry neither skips a file nor adds it twice.
     """
-    stored = read_table(arriving.sparkSession, table)
-    folded = stored.select("pickup_date", F.explode("folded_files").alias("file_id"))
-    additions = (
-        daily_total(arriving, by=["file_id"])
-        .join(folded, ["file_id", "pickup_date"], "left_anti")
-        .groupBy("pickup_date")
-        .agg(F.sum("total_amount").alias("added_amount"), F.collect_list("file_id").alias("added_files"))
-    )
-    additions, changed_dates = pin_and_measure(additions, F.count("*"))
+    spark, files = arriving.sparkSession, f"{table}_files"
+    stored = read_table(spark, table)
+    refresh_no = stored.agg(F.zeroifnull(F.max("refresh_no")) + 1).collect()[0][0]
+    ensure_table(spark, files, StructType.fromDDL(_FOLDED_FILES), ["refresh_no"])
+    folded = read_table(spark, files).where(F.col("refresh_no") < refresh_no)
+    unfolded = daily_total(arriving, by=["file_id"]).join(folded, ["file_id", "pickup_date"], "left_anti")
+    unfolded, changed_dates = pin_and_measure(unfolded, F.count_distinct("pickup_date"))
     if changed_dates:
+        number = F.lit(refresh_no).alias("refresh_no")
+        replace_partitions(unfolded.select("file_id", "pickup_date", number), files, "refresh_no", [refresh_no])
+        additions = unfolded.groupBy("pickup_date").agg(F.sum("total_amount").alias("added_amount"))
         upserted = stored.join(additions, "pickup_date", "full").select(
             "pickup_date",
             (F.zeroifnull("total_amount") + F.zeroifnull("added_amount")).alias("total_amount"),
             F.col("total_amount").alias("earlier_amount"),
-            F.flatten(F.array_compact(F.array("folded_files", "added_files"))).alias("folded_files"),
+            number,
         )
         _write_trend(upserted, table)
     log.info("Changed %d dates of %s", changed_dates, table)
@@ -78,7 +82,7 @@ def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 def _write_trend(daily: DataFrame, table: str) -> None:
     """Store the trend; ``previous_amount`` is a date's revenue before the latest refresh."""
     trend = with_trend(daily)
-    replace_table(trend.select(*TREND_COLUMNS, F.col("earlier_amount").alias("previous_amount"), "folded_files"), table)
+    replace_table(trend.select(*TREND_COLUMNS, F.col("earlier_amount").alias("previous_amount"), "refresh_no"), table)
 
 
 def _version(parts: DataFrame, version: str) -> DataFrame:
