@@ -12,13 +12,14 @@ from farelane.llm.core.batches import batch_udf, list_array, struct_array
 from farelane.llm.core.documents import unused_name, with_fields
 from farelane.llm.core.words import Words
 from farelane.llm.language.mixture import select_languages
-from farelane.llm.language.model import LanguageModel
+from farelane.llm.language.model import UNFAMILIAR, LanguageModel
 
 UNDETERMINED = "und"
 LANGUAGE_PENALTY = 3.0
-MIN_SCORE = 0.4
+MIN_CONFIDENCE = 0.5
+MIN_SCORE = 0.25
 
-_SCHEMA = "lang_pred string, score double, languages array<struct<lang string, share double>>"
+_SCHEMA = "lang_pred string, score double, confidence double, languages array<struct<lang string, share double>>"
 _SLICE_BYTES = 2**18
 
 # No single word, such as a name or a long code, makes a language less likely than this relative to the best.
@@ -26,26 +27,31 @@ _LEAST_LIKELIHOOD = 1e-4
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = LANGUAGE_PENALTY) -> DataFrame:
-    """Add ``lang_pred``, ``score`` and ``languages``, from the whole ``text`` alone and without a shuffle.
+    """Add ``lang_pred``, ``score``, ``confidence`` and ``languages``, from the whole ``text`` alone.
 
     ``languages`` lists the selected languages with their shares of the words, largest first and ties
-    by name; ``lang_pred`` is the first. ``score`` is its share times the probability that the selected
-    set, rather than any one language outside it, wrote the text. A text that is null or has no letter,
-    and every text under a model that learned no language, gets ``und``, 0 and an empty list.
+    by name; ``lang_pred`` is the first. ``confidence`` is the probability that this set, and no single
+    language outside it, wrote the text, times the share of words that resemble any learned language.
+    ``score`` is that times the first share. A text that is null or has no letter, and every text under a
+    model that learned no language, gets ``und``, zeros and an empty list. Nothing is shuffled.
     """
     return with_fields(docs, _identification(model, penalty))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows whose main language has a score of at least ``min_score``, unchanged.
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_confidence: float = MIN_CONFIDENCE, min_score: float = MIN_SCORE
+) -> DataFrame:
+    """The rows, unchanged, for which :func:`identify_languages` finds a language and reaches both minimums.
 
+    The defaults keep mixtures of a few learned languages; a higher ``min_score`` asks for purer texts.
     A model without languages cannot reject a language, so it rejects only texts without a letter.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    name = unused_name(docs.columns, "score")
-    scored = with_fields(docs, F.struct(_identification(model, LANGUAGE_PENALTY)["score"].alias(name)))
-    return scored.where((F.col(name) > 0) & (F.col(name) >= min_score)).drop(name)
+    name = unused_name(docs.columns, "identified")
+    identified = docs.withColumn(name, F.explode(F.array(_identification(model, LANGUAGE_PENALTY))))
+    score, confidence = F.col(name)["score"], F.col(name)["confidence"]
+    return identified.where((score > 0) & (score >= min_score) & (confidence >= min_confidence)).drop(name)
 
 
 def _identification(model: LanguageModel, penalty: float) -> Column:
@@ -59,8 +65,11 @@ def _identify(model: LanguageModel, penalty: float, texts: pa.Array) -> pa.Array
     shares, confidence = np.zeros((len(texts), 1 + len(model.languages))), np.zeros(len(texts))
     if known.any():
         lengths = np.diff(words.offsets)
-        scores = model.word_log_likelihoods(words).compress(np.repeat(known, lengths), axis=1)
+        scores = model.word_log_likelihoods(words)
+        familiar = offsets_of(scores.max(axis=0) > UNFAMILIAR * (words.ends - words.starts + 1))
+        scores = scores.compress(np.repeat(known, lengths), axis=1)
         shares[known, 1:], confidence[known] = _infer_mixtures(scores, lengths[known], penalty)
+        confidence *= (np.diff(familiar[words.offsets]) + 1) / (lengths + 1)
 
     names = pa.array([UNDETERMINED, *model.languages])
     ranking = np.argsort(-shares, axis=1, kind="stable")
@@ -69,6 +78,7 @@ def _identify(model: LanguageModel, penalty: float, texts: pa.Array) -> pa.Array
     return struct_array(
         lang_pred=names.take(ranking[:, 0]),
         score=np.clip(ranked[:, 0] * confidence, 0, 1),
+        confidence=confidence,
         languages=list_array(selected, offsets_of((ranked > 0).sum(axis=1))),
     )
 

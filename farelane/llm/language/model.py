@@ -1,5 +1,6 @@
 """Character n-gram likelihoods per language, counted over every labelled text of a corpus."""
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,6 +20,10 @@ MAX_LANGUAGES = 128
 
 # The weight of the uniform distribution that is mixed into each language, for n-grams it never showed.
 _SMOOTHING = 0.01
+
+# Per character, the log-likelihood halfway between that of a random n-gram and that of an unseen one.
+UNFAMILIAR = math.log(math.sqrt(_SMOOTHING) / 2**BUCKET_BITS)
+
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 

@@ -10,7 +10,7 @@ from farelane.llm.language.mixture import fit_shares, select_languages
 from farelane.llm.language.model import fit_language_model
 from farelane.llm.queries import document_languages
 from tests.llm.corpus import assert_extra_columns_kept, documents, given, odd_documents, prose, records
-from tests.support import data_folder, frame
+from tests.support import data_folder, frame, physical_plan
 
 LABELLED = "lang string, text string"
 SYLLABLES = {"aa": "ba do ki lu me na", "bb": "sch ung keit ver ö ch", "cc": "жи ла ко ст ов ны"}
@@ -47,9 +47,16 @@ def test_proportions_come_from_the_whole_text(spark, model):
         assert (row["lang_pred"], row["score"]) == (next(iter(mix)), pytest.approx(shares[0], abs=0.02))
 
 
+def test_a_script_that_was_never_learned_is_rejected(spark, model):
+    docs = documents(spark, enumerate([prose(1, 500, SYLLABLES["cc"]), prose(1, 500, "αλ φα βη τα"), "日本語の文" * 99]))
+    kept = keep_identified(docs, model)
+    assert physical_plan(kept).count(") ArrowEvalPython") == 1
+    assert [row["doc_id"] for row in records(kept)] == [0]
+
+
 def test_odd_rows(spark, model):
     assert model.languages == tuple(SYLLABLES)
-    docs = documents(spark, [*odd_documents(), (1, "́")], "score")
+    docs = documents(spark, [*odd_documents(), (1, "\u0301")], "score")
     rows = records(identify_languages(docs, model))
     assert len(rows) == docs.count()
     assert_extra_columns_kept(rows)
