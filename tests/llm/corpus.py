@@ -31,7 +31,7 @@ def odd_documents() -> list[Document]:
         (1004, "12 345 -- !!"),
         (1005, prose(1005, 60_000)),
         (1006, "x" * 30_000),
-        (1007, "İstanbul ΟΔΟΣ naïve é 日本語のテキスト 😀\x00 no break line\x1cend <|endoftext|>"),
+        (1007, "İstanbul ΟΔΟΣ naïve e\u0301 日本語のテキスト 😀\x00 no\xa0break\u2028line\x1cend <|endoftext|>"),
         (1008, prose(1008, 60)),
         (1008, prose(1008, 60)),
         (1009, prose(1009, 60)),

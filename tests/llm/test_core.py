@@ -32,7 +32,7 @@ def test_bytes_of_a_slice_with_nulls_and_broken_text():
     texts = pa.array([b"skip", b"ab", None, b"c\xff"]).view(pa.string())[1:]
     content, offsets = flat_bytes(texts)
     assert (content.tobytes(), offsets.tolist()) == (b"abc\xff", [0, 2, 2, 4])
-    assert strings(texts) == ["ab", "", "c�"]
+    assert strings(texts) == ["ab", "", "c\ufffd"]
 
 
 def test_the_library_is_shipped_once_through_the_shared_folder(spark):

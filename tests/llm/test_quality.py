@@ -35,7 +35,7 @@ def plain_counts(text):
     }
 
 
-@for_all(st.lists(st.none() | st.text("aé# \n\x0b\x1c ", max_size=40), min_size=1, max_size=4))
+@for_all(st.lists(st.none() | st.text("aé# \n\x0b\x1c\xa0", max_size=40), min_size=1, max_size=4))
 def test_statistics_equal_plain_python(texts):
     texts = [*texts, " ".join(2 * [texts[0] or ""])]
     counts = count_statistics(pa.array(["left out", *texts], pa.string())[1:])
