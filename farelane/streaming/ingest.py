@@ -1,20 +1,20 @@
 """Loading trip files continuously as they land."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farelane.functions.money import exact_sum
-from farelane.functions.times import date_of, epoch_micros
-from farelane.functions.values import row_hash
+from farelane.functions.times import date_of, epoch_micros, time_from_micros
+from farelane.functions.values import any_of, row_hash
 from farelane.operators.duplicates import unseen_rows
 from farelane.plans.ingest.load import with_table_columns
 from farelane.plans.trips import typed_trips
 from farelane.schema import FILED_TRIP_SCHEMA, RAW_TRIP_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
 from farelane.sources.tables import read_table
-from farelane.streaming.ledger import Ledger
+from farelane.streaming.ledger import Ledger, covering_ranges
 from farelane.streaming.runner import StreamRun, rows_of_batches, stream_dataset, write_batch
-from farelane.workspace import Workspace, pin
+from farelane.workspace import Workspace, pin, pin_and_measure
 
 
 def start_loading(raw: DataFrame, table: str, run: StreamRun) -> StreamingQuery:
@@ -43,8 +43,10 @@ def start_deduplicating(raw: DataFrame, table: str, run: StreamRun) -> Streaming
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
         fresh = pin(batch.distinct())
         hits = seen.matching(_hash_entries(fresh, batch_id).drop("stored_by"), batch_id)
-        if holders := [row[0] for row in hits.select("stored_by").distinct().collect()]:
-            fresh = pin(unseen_rows(fresh, rows_of_batches(batch.sparkSession, table, holders)))
+        hits, holders = pin_and_measure(hits, F.collect_set("stored_by"))
+        if holders:
+            held = rows_of_batches(batch.sparkSession, table, holders).where(_picked_up_near(hits))
+            fresh = pin(unseen_rows(fresh, held))
         write_batch(fresh, table, batch_id)
         seen.record(_hash_entries(fresh, batch_id), batch_id)
 
@@ -82,3 +84,10 @@ def _hash_entries(trips: DataFrame, batch_id: int) -> DataFrame:
         row_hash(TRIP_COLUMNS).alias("hash"),
         F.lit(batch_id).cast("long").alias("stored_by"),
     )
+
+
+def _picked_up_near(entries: DataFrame) -> Column:
+    """A condition on the pickup time that the trips of these entries meet, and that reaches the file scan."""
+    pickup = F.col("pickup_datetime")
+    spans = [[time_from_micros(F.lit(end)) for end in ends] for ends in covering_ranges(entries, "pickup")]
+    return pickup.isNull() | any_of(pickup.between(*span) for span in spans)

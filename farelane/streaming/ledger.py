@@ -9,7 +9,7 @@ that it needs. Nothing ever expires, so a resend is recognised however late it c
 from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -42,7 +42,10 @@ class Ledger:
 
         A replayed micro-batch gets the same answer as its first try. ``probes`` is read several times.
         """
-        nearby = self._read(probes.sparkSession, _partitions_before(batch_id)).where(_near(probes, self.key))
+        earlier = self._read(probes.sparkSession, _partitions_before(batch_id))
+        if not batch_id:
+            return earlier
+        nearby = earlier.where(any_of(F.col(self.key).between(*ends) for ends in covering_ranges(probes, self.key)))
         return nearby.join(broadcast_if_small(probes), probes.columns, "left_semi")
 
     def record(self, entries: DataFrame, batch_id: int) -> None:
@@ -58,6 +61,18 @@ class Ledger:
         return read_table(spark, self.table).where(F.col(_LAST_BATCH).isin(partitions)).drop(_LAST_BATCH)
 
 
+def covering_ranges(rows: DataFrame, key: str) -> list[tuple[int, int]]:
+    """A few closed ranges that cover an integer key and leave out the widest gaps, so one stray key costs little."""
+    low, high = rows.agg(F.min(key), F.max(key)).collect()[0]
+    if low is None:
+        return []
+    cell = F.shiftright(key, ((high - low) // _KEY_CELLS).bit_length())
+    cells = sorted(row[1:] for row in rows.groupBy(cell).agg(F.min(key), F.max(key)).collect())
+    widest_first = sorted(range(1, len(cells)), key=lambda after: cells[after - 1][1] - cells[after][0])
+    borders = [0, *sorted(widest_first[: _KEY_RANGES - 1]), len(cells)]
+    return [(cells[first][0], cells[stop - 1][1]) for first, stop in pairwise(borders)]
+
+
 def _partitions_before(batch_id: int) -> set[int]:
     """The partitions that together hold each earlier micro-batch once: one for every bit set in ``batch_id``."""
     return {(batch_id >> bit << bit) - 1 for bit in range(batch_id.bit_length()) if batch_id >> bit & 1}
@@ -65,15 +80,3 @@ def _partitions_before(batch_id: int) -> set[int]:
 
 def _taken_in_by(batch_id: int) -> set[int]:
     return _partitions_before(batch_id) - _partitions_before(batch_id + 1)
-
-
-def _near(probes: DataFrame, key: str) -> Column:
-    """A few ranges that cover the probes' keys and leave out the widest gaps, so one stray key costs little."""
-    low, high = probes.agg(F.min(key), F.max(key)).collect()[0]
-    if low is None:
-        return F.lit(False)
-    cell = F.shiftright(key, ((high - low) // _KEY_CELLS).bit_length())
-    cells = sorted(row[1:] for row in probes.groupBy(cell).agg(F.min(key), F.max(key)).collect())
-    widest_first = sorted(range(1, len(cells)), key=lambda after: cells[after - 1][1] - cells[after][0])
-    borders = [0, *sorted(widest_first[: _KEY_RANGES - 1]), len(cells)]
-    return any_of(F.col(key).between(cells[first][0], cells[stop - 1][1]) for first, stop in pairwise(borders))

@@ -63,7 +63,7 @@ class StreamRun:
     interval: str | None = None
 
     def claim(self, spark: SparkSession, table: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
-        """Create a table that this stream alone fills, or check that an existing one goes with the checkpoint."""
+        """Create a table for this stream to fill, or check that an existing one goes with the checkpoint."""
         is_resumed, exists = bool(list_names(spark, self.checkpoint)), table_exists(spark, table)
         if is_resumed and not exists:
             raise ValueError(f"The stream at {self.checkpoint} has run before, but its table {table} is missing")
