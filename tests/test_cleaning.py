@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from farelane.plans.cleaning import chunks
-from farelane.plans.cleaning.chunks import clean_in_chunks, compare_chunk_sizes, judge_chunks
+from farelane.plans.cleaning.chunks import clean_in_chunks, compare_chunk_sizes, mark_chunks
 from farelane.plans.cleaning.jobs import Removals, clean_table, run_cleaning
 from farelane.plans.cleaning.reports import dropped_trips
 from farelane.plans.cleaning.tuning import clean_until_stable
@@ -85,7 +85,7 @@ def test_a_chunk_may_be_of_any_size(spark):
 
 def test_trips_are_shuffled_once_for_any_number_of_chunks(spark, awkward_dir, as_if_large):
     trips = read_dataset(spark, awkward_dir, "trips")
-    for result in (judge_chunks(trips, 3), judge_chunks(trips, 900), compare_chunk_sizes(trips, (2, 10, 100))):
+    for result in (mark_chunks(trips, 3), mark_chunks(trips, 900), compare_chunk_sizes(trips, (2, 10, 100))):
         assert physical_plan(result).count("Arguments: hashpartitioning") == 1
 
 
