@@ -24,7 +24,7 @@ from farelane.llm.core.documents import KEY, KEY_SCHEMA, document_key, settle, w
 _HASH = ("high", "low")
 _ORDER = (*_HASH, *KEY, "position")
 _HASHED_SCHEMA = "n_lines long, lines array<struct<high long, low long, position int>>"
-_VERDICT_SCHEMA = f"high long, low long, {KEY_SCHEMA}, position int, is_open boolean"
+_DECISION_SCHEMA = f"high long, low long, {KEY_SCHEMA}, position int, is_open boolean"
 
 
 @dataclass(frozen=True)
@@ -109,16 +109,16 @@ def decode_bitmap(bitmap: bytes) -> Iterator[bool]:
 
 
 def _dropped_lines(lines: DataFrame, rules: LineRules) -> DataFrame:
-    """A key at the edge of a range may go on in the next one, so its first few documents are judged again together."""
+    """A key at the edge of a range may go on in the next one, so its first few documents are decided together."""
     ranges = lines.repartitionByRange(*_HASH, *KEY).sortWithinPartitions(*_ORDER)
-    verdicts = settle(map_partitions(ranges, partial(_judge_stream, rules, True), _VERDICT_SCHEMA))
-    at_edges = verdicts.where("is_open").select(*_ORDER).repartition(*_HASH).sortWithinPartitions(*_ORDER)
-    rejudged = map_partitions(at_edges, partial(_judge_stream, rules, False), _VERDICT_SCHEMA)
-    return verdicts.where("NOT is_open").unionByName(rejudged)
+    decisions = settle(map_partitions(ranges, partial(_decide_stream, rules, True), _DECISION_SCHEMA))
+    at_edges = decisions.where("is_open").select(*_ORDER).repartition(*_HASH).sortWithinPartitions(*_ORDER)
+    decided_later = map_partitions(at_edges, partial(_decide_stream, rules, False), _DECISION_SCHEMA)
+    return decisions.where("NOT is_open").unionByName(decided_later)
 
 
-def _judge_stream(rules: LineRules, open_edges: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Emit the sorted lines that go, and those that this partition cannot judge alone.
+def _decide_stream(rules: LineRules, open_edges: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Emit the sorted lines that go, and those that this partition cannot decide alone.
 
     Lines beyond a key's first ``min_documents`` documents go at once, so only those first documents
     are held while the key may continue.
