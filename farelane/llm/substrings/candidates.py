@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from farelane.llm.core.arrays import changes, mix, owners, run_offsets
 from farelane.llm.core.batches import byte_strings, flat_bytes, map_batches, numpy_columns
-from farelane.llm.core.documents import KEY, KEY_SCHEMA, document_key, gathered, with_facts
+from farelane.llm.core.documents import KEY, KEY_SCHEMA, document_key, gathered, settle, with_facts
 
 MIN_LENGTH = 12
 PIECE_SCHEMA = f"{KEY_SCHEMA}, start int, group long, piece binary"
@@ -39,7 +39,7 @@ def candidate_pieces(docs: DataFrame, length: int) -> DataFrame:
     by_anchor = spans.repartitionByRange("group", "doc", "start").sortWithinPartitions("group")
     shared = map_batches(by_anchor, _group_shared, _RUN_SCHEMA)
     runs = map_batches(shared.repartition(*KEY).sortWithinPartitions(*KEY, "start"), _join_adjacent, _RUN_SCHEMA)
-    per_document = runs.groupBy(*KEY).agg(gathered(["start", "stop", "group"]).alias("runs"))
+    per_document = settle(runs.groupBy(*KEY).agg(gathered(["start", "stop", "group"]).alias("runs")))
     joined = with_facts(texts, per_document, "inner", once=True).select(*document_key(), "text", "runs")
     return map_batches(joined, partial(_cut_pieces, length), PIECE_SCHEMA)
 

@@ -38,7 +38,7 @@ from farelane.llm.substrings.difference_cover import TaskSorter, repeated_prefix
 from farelane.operators.joins import join_lookup
 
 REPEAT_BYTES = 100
-TASK_BYTES = 2**21
+TASK_BYTES = 2**18
 
 _TEXT_ORDER = (*KEY, "start")
 _SPAN_SCHEMA = f"{KEY_SCHEMA}, start long, end long"
@@ -84,17 +84,17 @@ def _mark_copies(pieces: DataFrame) -> DataFrame:
 
 
 def _sort_in_tasks(pieces: DataFrame, size: int, length: int, task_bytes: int) -> DataFrame:
-    """Small groups share a suffix array, in bins that on average leave most of a task's room free."""
-    bins = max(1, math.ceil(16 * size / task_bytes))
+    """Small groups share a suffix array, in bins that on average leave half of a task's room free."""
+    bins = max(1, math.ceil(2 * size / task_bytes))
     binned = pieces.select(*_TEXT_ORDER, "piece", F.pmod(F.xxhash64("group"), F.lit(bins)).alias("bin"))
     return map_groups(binned, "bin", partial(_sort_bin, length), _SPAN_SCHEMA)
 
 
 def _sort_across_cluster(pieces: DataFrame, size: int, length: int, task_bytes: int) -> DataFrame:
     ordered = sorted_ranges(pieces.select(*_TEXT_ORDER, "piece"), *_TEXT_ORDER)
-    cut = partial(_cut_blocks, length, task_bytes // 16)
+    cut = partial(_cut_blocks, length, task_bytes // 2)
     blocks = settle(map_partitions(ordered, cut, "block long, text binary, wanted binary, places binary"))
-    sorter = ClusterSorter(size, bucket_records=math.ceil(task_bytes / 8))
+    sorter = ClusterSorter(size, bucket_records=task_bytes)
     repeats = repeated_prefixes(sorter, blocks.select("block", "text"), blocks.select("block", "wanted"), length)
     return map_batches(
         blocks.select("block", "places").join(repeats, "block"), partial(_block_spans, length), _SPAN_SCHEMA

@@ -57,7 +57,7 @@ def test_the_difference_cover_sorts_suffixes_by_their_prefixes(periods, length):
     assert repeated_prefixes(TaskSorter(), text, wanted, length).tolist() == expected
 
 
-@pytest.mark.parametrize(("length", "task_bytes"), [(100, 2**21), (100, 6000), (20, 1500)])
+@pytest.mark.parametrize(("length", "task_bytes"), [(100, 2**18), (100, 2000), (20, 800)])
 def test_equals_a_set_of_all_windows_in_tasks_and_across_the_cluster(spark, monkeypatch, length, task_bytes):
     sorted_across = []
     original = ClusterSorter.repeats
@@ -72,14 +72,14 @@ def test_equals_a_set_of_all_windows_in_tasks_and_across_the_cluster(spark, monk
         result = drop_repeated_substrings(documents(spark, enumerate(texts)), length, task_bytes)
         rows = sorted(records(result), key=lambda row: row["doc_id"])
     assert [(row["kept_bytes"], row["removed"]) for row in rows] == list(plainly_removed(texts, length))
-    assert bool(sorted_across) == (task_bytes < 2**21)
+    assert bool(sorted_across) == (task_bytes < 2**18)
 
 
 def test_odd_rows(spark):
     text = prose(1, 40)
     odd = [*odd_documents(), (1, f"{text}é"), (2, f"{text}è"), (2, f"{text}è"), (None, text)]
     rows = records(drop_repeated_substrings(documents(spark, odd, "removed", "n_bytes")))
-    changed = {1006: "x", 2: "�"}
+    changed = {1006: "x", 2: "\ufffd"}
     expected = [(key, changed.get(key, original)) for key, original in odd[:-1]] + [(None, "")]
     assert sorted(str((row["doc_id"], row["text"])) for row in rows) == sorted(map(str, expected))
     assert sum(row["n_bytes"] for row in rows) == sum(len((original or "").encode()) for _, original in odd)
