@@ -13,12 +13,13 @@ from farelane.llm.core.arrays import offsets_of
 from farelane.llm.core.batches import binary_array, byte_strings, flat_bytes, strings
 
 CACHED_WORDS = 680_000
+CACHED_WORD_BYTES = 64
 
 _WORDS_PER_CALL = 512
 _MARKER = "^"
 
 # A tokenizer that gives this text the ids of its separate words drops white space and never looks across it.
-_SPACING_PROBE = "  It's a\ttest,\n\nof 12 345 spaces .\r\n\x0bÉtude ́x\x0c(end) 's "
+_SPACING_PROBE = "  It's a\ttest, Mostly. Yes,\n\nof 12 345 spaces .\r\n\x0bÉtude \u0301x\x0c(end) 's "
 
 
 class TextEncoder:
@@ -28,16 +29,18 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._known: dict[bytes, bytes] = {}
         self._marker_ids = self._ids(_MARKER)
         self.by_word = len(self._marker_ids) == 1 and self._drops_white_space()
+        self._bares_words = self._ignores_capitals_and_stops()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets of the texts. Null counts as empty."""
         if not self.by_word:
             encoded = [self._ids(text) for text in strings(texts)]
             return np.fromiter(chain.from_iterable(encoded), np.uint32), offsets_of([len(ids) for ids in encoded])
-        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        split = pc.ascii_split_whitespace(_bare_words(texts) if self._bares_words else texts.fill_null(""))
         words = pc.dictionary_encode(split.values)
         content, word_offsets = flat_bytes(self._look_up(words.dictionary).take(words.indices))
         return content.view(np.uint32), word_offsets[split.offsets.to_numpy()] // 4
@@ -48,7 +51,7 @@ class TextEncoder:
         found = pa.array(list(map(self._known.get, words)), pa.binary())
         missing = byte_strings(distinct.filter(found.is_null()))
         fresh = self._encode_words(missing)
-        learned = zip(missing, byte_strings(fresh), strict=True)
+        learned = (pair for pair in zip(missing, byte_strings(fresh), strict=True) if len(pair[0]) <= CACHED_WORD_BYTES)
         self._known.update(islice(learned, max(0, CACHED_WORDS - len(self._known))))
         return pc.replace_with_mask(found, found.is_null(), fresh)
 
@@ -69,9 +72,13 @@ class TextEncoder:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _drops_white_space(self) -> bool:
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         by_word = [token for word in _SPACING_PROBE.split() for token in self._ids(word)]
-        return by_word == self._ids(_SPACING_PROBE) and all(content.split() == [content] for content in added)
+        return by_word == self._ids(_SPACING_PROBE) and all(content.split() == [content] for content in self._added)
+
+    def _ignores_capitals_and_stops(self) -> bool:
+        (bared,) = strings(_bare_words(pa.array([_SPACING_PROBE])))
+        at_risk = any(content[0].isalpha() or content[-1] in ".," for content in self._added)
+        return self._ids(bared) == self._ids(_SPACING_PROBE) and not at_risk
 
 
 @lru_cache(maxsize=1)
@@ -80,3 +87,15 @@ def load_encoder(definition: str) -> TextEncoder:
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return TextEncoder(definition)
+
+
+def _bare_words(texts: pa.Array) -> pa.Array:
+    """Lower initial capitals and detach final commas and full stops, so that the forms of a word share one entry."""
+    content, offsets = flat_bytes(texts)
+    is_small, is_space, inner = content - ord("a") < 26, content == ord(" "), content[1:-1]
+    capitals = np.flatnonzero(is_space[:-2] & (inner - ord("A") < 26) & is_small[2:]) + 1
+    stops = np.flatnonzero(is_small[:-2] & ((inner == ord(",")) | (inner == ord("."))) & is_space[2:]) + 1
+    lowered = content.copy()
+    lowered[capitals] += ord("a") - ord("A")
+    spaced = np.insert(lowered, stops, ord(" "))
+    return binary_array(spaced, offsets + np.searchsorted(stops, offsets)).view(pa.string())

@@ -18,6 +18,8 @@ from farelane.llm.token_files.shard import ShardReader, open_shard, write_shard
 from tests.llm.corpus import documents, given, odd_documents, prose, records
 from tests.support import data_folder
 
+FRAGMENTS = [*"aAΣ's1.! \n\x1c\xa0\u0301", " Ja", "a, ", "a. ", "<|endoftext|>"]
+
 
 @pytest.fixture(scope="module")
 def tokenizer():
@@ -49,7 +51,7 @@ def test_words_take_as_many_ids_as_fit():
     assert packed.escapes.tolist() == [2**32 - 1] + [40_000] * 240
 
 
-@for_all(st.lists(st.lists(st.sampled_from([*"aAΣ's1.! \n\x1c ́", "<|endoftext|>"])).map("".join), min_size=1))
+@for_all(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
 def test_cached_words_give_the_library_ids(tokenizer, word_encoder, texts):
     assert word_encoder.by_word
     ids, offsets = word_encoder.encode(pa.array(texts))
