@@ -1,8 +1,8 @@
 """The lattice of all segmentations of a batch of texts, and random paths through it.
 
-Pieces never span words, so the lattice is built once per distinct word. A word falls further into
-segments wherever no piece spans a position. All segments are independent, which lets numpy work on
-every segment of the batch in step.
+A word ends between two bytes that are adjacent in no piece, such as a letter and a space or a comma,
+so the lattice is built once per distinct word. A word falls further into segments wherever no piece
+spans a position. All segments are independent, which lets numpy work on all of a batch's in step.
 """
 
 from itertools import pairwise
@@ -32,7 +32,7 @@ class Lattice:
     def __init__(self, vocabulary: Vocabulary, texts: list[bytes], alpha: float):
         self.text_offsets = offsets_of([len(text) for text in texts])
         content = np.frombuffer(b"".join(texts), np.uint8)
-        word_offsets = _word_offsets(content, self.text_offsets)
+        word_offsets = _word_offsets(vocabulary, content, self.text_offsets)
         words = pc.dictionary_encode(binary_array(content, word_offsets))
         letters, node_offsets = flat_bytes(words.dictionary)
 
@@ -99,11 +99,9 @@ class Lattice:
         self._last_draw[edge_offsets[1:] - 1] = _DRAW_RANGE - 1
 
 
-def _word_offsets(content: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """A word starts with the spaces before it."""
-    is_space = content == _SPACE
+def _word_offsets(vocabulary: Vocabulary, content: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     is_border = np.zeros(len(content) + 1, bool)
-    is_border[1:-1] = is_space[1:] & ~is_space[:-1]
+    is_border[1:-1] = vocabulary.never_adjacent.take(content[:-1].astype(np.uint16) << 8 | content[1:])
     is_border[text_offsets] = True
     return np.flatnonzero(is_border)
 

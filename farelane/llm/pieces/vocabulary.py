@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +62,8 @@ class Vocabulary:
         special = (self._model.is_byte, self._model.is_control, self._model.is_unknown, self._model.is_unused)
         ordinary = [piece for piece in range(len(surfaces)) if not any(test(piece) for test in special)]
         self.trie = PieceTrie({surfaces[piece]: piece for piece in ordinary})
+        self.never_adjacent = np.ones(_ALPHABET**2, bool)
+        self.never_adjacent[[a * _ALPHABET + b for piece in ordinary for a, b in pairwise(surfaces[piece])]] = False
         self.sizes = np.array([len(surface) for surface in surfaces])
         self.log_probabilities = self._log_probabilities(ordinary)
         self._surfaces, self._ordinary = pa.array(surfaces, pa.binary()), set(ordinary)
