@@ -1,6 +1,6 @@
 """The sorting steps of the difference cover as sample sorts over the whole cluster.
 
-A string is a DataFrame of numbered blocks. Each block ranks its own records and sends every distinct
+The text lies in numbered blocks. Each block ranks its own records and sends every distinct
 one once, to the bucket that sampled splitters choose, so a prefix that fills the text reaches its
 bucket once per block. The buckets rank what they receive and send the answers back to the blocks.
 """
@@ -8,7 +8,7 @@ bucket once per block. The buckets rank what they receive and send the answers b
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -41,25 +41,33 @@ def unpack(packed: bytes) -> np.ndarray:
     return np.frombuffer(planes.T.tobytes(), np.int64).reshape(packed[0], -1)
 
 
-@dataclass(frozen=True)
+@dataclass
 class ClusterSorter:
-    """Sorts strings (``block``, packed ``values``) that derive from a text of ``symbols`` symbols."""
+    """Sorts the strings that are packed columns of ``blocks``, which hold ``symbols`` symbols of text in all.
 
+    A string is known by the name of its column. Each step stores ``blocks`` anew with one column more.
+    """
+
+    blocks: DataFrame
     symbols: int
     bucket_records: int
 
-    def ranks(self, step: Step, *strings: DataFrame) -> DataFrame:
+    def ranks(self, step: Step, *strings: str) -> str:
         return self._sort(step, strings, as_repeats=False)
 
-    def repeats(self, step: Step, *strings: DataFrame) -> DataFrame:
+    def repeats(self, step: Step, *strings: str) -> str:
         return self._sort(step, strings, as_repeats=True)
 
-    def _sort(self, step: Step, strings: Sequence[DataFrame], as_repeats: bool) -> DataFrame:
-        named = [string.toDF("block", f"string_{number}") for number, string in enumerate(strings)]
-        blocks = reduce(lambda left, right: left.join(right, "block"), named)
-        requests = map_batches(blocks, partial(_send, step, self._splitters(step, blocks)), _MESSAGE_SCHEMA)
+    def _sort(self, step: Step, strings: Sequence[str], as_repeats: bool) -> str:
+        inputs, result = self.blocks.select("block", *strings), f"string_{len(self.blocks.columns)}"
+        requests = map_batches(inputs, partial(_send, step, self._splitters(step, inputs)), _MESSAGE_SCHEMA)
         replies = map_groups(requests, "bucket", partial(_answer, step, as_repeats), _MESSAGE_SCHEMA)
-        return settle(map_groups(replies, "block", partial(_receive, as_repeats), "block long, values binary"))
+        receive = partial(_receive, step, strings, as_repeats, result)
+        with_replies = self.blocks.unionByName(replies, allowMissingColumns=True)
+        self.blocks = settle(
+            map_groups(with_replies, "block", receive, f"{self.blocks.schema.toDDL()}, {result} binary")
+        )
+        return result
 
     def _splitters(self, step: Step, blocks: DataFrame) -> np.ndarray | None:
         """Fewer than ``MAX_BUCKETS`` records in order. They balance the work and never affect the result."""
@@ -88,24 +96,19 @@ def _sample(step: Step, fraction: float, batch: pa.RecordBatch) -> pa.RecordBatc
 
 
 def _send(step: Step, splitters: np.ndarray | None, batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Besides its requests, a block sends itself the place of each record among them, through a negative bucket."""
     messages = []
     for block, records in _block_records(step, batch):
         together = records if splitters is None else np.concatenate([records, splitters], axis=1)
         ranks, splitter_ranks = np.split(step.rank(together), [records.shape[1]])
-        distinct, examples, places = np.unique(ranks, return_index=True, return_inverse=True)
+        distinct, examples = np.unique(ranks, return_index=True)
         buckets = np.searchsorted(splitter_ranks, distinct)
-        messages.append((-1 - block, block, pack([places])))
         for first, stop in pairwise(run_offsets(buckets)):
             messages.append((buckets[first], block, pack(records[:, examples[first:stop]])))
     return _as_batch(messages)
 
 
 def _answer(step: Step, as_repeats: bool, requests: pa.RecordBatch) -> pa.RecordBatch:
-    bucket = requests["bucket"][0].as_py()
-    if bucket < 0:
-        return requests
-    requests = requests.sort_by("block")
+    bucket, requests = requests["bucket"][0].as_py(), requests.sort_by("block")
     records = [unpack(values) for values in byte_strings(requests["values"])]
     ranks = step.rank(np.concatenate(records, axis=1)).astype(np.int64)
     answers = follows_equal(ranks) if as_repeats else bucket << _RANK_BITS | ranks
@@ -115,12 +118,17 @@ def _answer(step: Step, as_repeats: bool, requests: pa.RecordBatch) -> pa.Record
     )
 
 
-def _receive(as_repeats: bool, replies: pa.RecordBatch) -> pa.RecordBatch:
-    places, *answers = (unpack(values)[0] for values in byte_strings(replies.sort_by("bucket")["values"]))
+def _receive(step: Step, strings: Sequence[str], as_repeats: bool, result: str, rows: pa.RecordBatch) -> pa.RecordBatch:
+    """In bucket order, the replies answer a block's distinct records in their order. The block itself comes last."""
+    rows = rows.sort_by("bucket")
+    block = rows[-1:].drop_columns(["bucket", "values"])
+    ((_, records),) = _block_records(step, block.select(["block", *strings]))
+    places = np.unique(step.rank(records), return_inverse=True)[1]
+    answers = [unpack(values)[0] for values in byte_strings(rows[:-1]["values"])]
     values = np.concatenate([places[:0], *answers])[places]
     if as_repeats:
         values = values | follows_equal(places)
-    return pa.record_batch({"block": replies["block"][:1], "values": [pack([values])]})
+    return block.append_column(result, pa.array([pack([values])]))
 
 
 def _as_batch(messages: list[tuple[int, int, bytes]]) -> pa.RecordBatch:

@@ -6,13 +6,11 @@ ones, such as a passage in a third of all documents, are sorted across the clust
 """
 
 import math
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +23,7 @@ from farelane.llm.core.batches import (
     list_array,
     map_batches,
     map_groups,
-    map_partitions,
     numpy_columns,
-    slices,
     sorted_ranges,
     struct_array,
 )
@@ -36,12 +32,14 @@ from farelane.llm.substrings.candidates import MIN_LENGTH, PIECE_SCHEMA, candida
 from farelane.llm.substrings.cluster_sort import ClusterSorter, pack, unpack
 from farelane.llm.substrings.difference_cover import TaskSorter, repeated_prefixes
 from farelane.operators.joins import join_lookup
+from farelane.operators.ordering import running_total
 
 REPEAT_BYTES = 100
 TASK_BYTES = 2**18
 
 _TEXT_ORDER = (*KEY, "start")
 _SPAN_SCHEMA = f"{KEY_SCHEMA}, start long, end long"
+_BLOCK_SCHEMA = "block long, text binary, wanted binary, places binary"
 _CUT_SCHEMA = "kept_bytes binary, removed array<struct<start long, end long>>"
 
 
@@ -91,14 +89,13 @@ def _sort_in_tasks(pieces: DataFrame, size: int, length: int, task_bytes: int) -
 
 
 def _sort_across_cluster(pieces: DataFrame, size: int, length: int, task_bytes: int) -> DataFrame:
-    ordered = sorted_ranges(pieces.select(*_TEXT_ORDER, "piece"), *_TEXT_ORDER)
-    cut = partial(_cut_blocks, length, task_bytes // 2)
-    blocks = settle(map_partitions(ordered, cut, "block long, text binary, wanted binary, places binary"))
-    sorter = ClusterSorter(size, bucket_records=task_bytes)
-    repeats = repeated_prefixes(sorter, blocks.select("block", "text"), blocks.select("block", "wanted"), length)
-    return map_batches(
-        blocks.select("block", "places").join(repeats, "block"), partial(_block_spans, length), _SPAN_SCHEMA
-    )
+    """Blocks hold whole pieces, so no wanted prefix crosses into the next. Their numbers keep the text order."""
+    placed = running_total(settle(pieces), F.col("size"), "doc", "end", then=["digest", "start"])
+    numbered = placed.select(*_TEXT_ORDER, "piece", F.expr(f"end DIV {math.ceil(task_bytes / 4):d}").alias("block"))
+    blocks = settle(map_groups(numbered, "block", partial(_pack_block, length), _BLOCK_SCHEMA))
+    sorter = ClusterSorter(blocks, size, bucket_records=task_bytes)
+    repeats = repeated_prefixes(sorter, "text", "wanted", length)
+    return map_batches(sorter.blocks.select("places", repeats), partial(_block_spans, length), _SPAN_SCHEMA)
 
 
 def _blank_copies(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -109,27 +106,25 @@ def _blank_copies(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _sort_bin(length: int, pieces: pa.RecordBatch) -> pa.RecordBatch:
-    text, wanted, places = _concatenate(pieces.sort_by([(name, "ascending") for name in _TEXT_ORDER]), length)
+    text, wanted, places = _concatenate(pieces, length)
     return _covered_spans(places, repeated_prefixes(TaskSorter(), text, wanted, length), length)
 
 
-def _cut_blocks(length: int, block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks hold whole pieces, so no wanted prefix crosses into the next. Their numbers keep the text order."""
-    for number, pieces in enumerate(slices(batches, block_bytes), TaskContext.get().partitionId() << 32):
-        text, wanted, places = _concatenate(pieces, length)
-        block = {"block": number, "text": pack([text]), "wanted": pack([wanted]), "places": pack(places)}
-        yield pa.RecordBatch.from_pylist([block])
+def _pack_block(length: int, pieces: pa.RecordBatch) -> pa.RecordBatch:
+    text, wanted, places = _concatenate(pieces, length)
+    strings = {"text": [pack([text])], "wanted": [pack([wanted])], "places": [pack(places)]}
+    return pa.record_batch({"block": pieces["block"][:1], **strings})
 
 
 def _block_spans(length: int, blocks: pa.RecordBatch) -> pa.RecordBatch:
-    packed = zip(byte_strings(blocks["places"]), byte_strings(blocks["values"]), strict=True)
-    return pa.concat_batches(
-        [_covered_spans(unpack(places), unpack(repeats)[0] > 0, length) for places, repeats in packed]
-    )
+    packed = zip(*map(byte_strings, blocks.columns), strict=True)
+    spans = [_covered_spans(unpack(places), unpack(repeats)[0] > 0, length) for places, repeats in packed]
+    return pa.concat_batches(spans)
 
 
 def _concatenate(pieces: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The pieces as one text, where a whole window starts in it, and each piece's key, start and number of windows."""
+    pieces = pieces.sort_by([(name, "ascending") for name in _TEXT_ORDER])
     text, offsets = flat_bytes(pieces["piece"])
     windows = np.diff(offsets) - length + 1
     wanted = np.zeros(len(text), bool)
