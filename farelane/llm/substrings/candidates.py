@@ -25,7 +25,9 @@ _WORD_BYTES = 8
 _REGION_BITS = 10
 _PIECE_BITS = 15
 _POSITION_MASK = 2**32 - 1
-_RUN_SCHEMA = f"{KEY_SCHEMA}, start int, stop int, group long"
+
+# A run of windows ``[start, stop)`` is the most numerous row, so both ends share one ``span``, the start in front.
+_RUN_SCHEMA = f"{KEY_SCHEMA}, span long, group long"
 
 
 def candidate_pieces(docs: DataFrame, length: int) -> DataFrame:
@@ -36,10 +38,12 @@ def candidate_pieces(docs: DataFrame, length: int) -> DataFrame:
     texts = docs.select("doc_id", "text")
     anchor = partial(_anchor_windows, length)
     spans = map_batches(texts.select(*document_key(), "text"), anchor, _RUN_SCHEMA, slice_bytes=2**17)
-    by_anchor = spans.repartitionByRange("group", "doc", "start").sortWithinPartitions("group")
+    by_anchor = spans.repartitionByRange("group", "doc", "span").sortWithinPartitions("group")
     shared = map_batches(by_anchor, _group_shared, _RUN_SCHEMA)
-    runs = map_batches(shared.repartition(*KEY).sortWithinPartitions(*KEY, "start"), _join_adjacent, _RUN_SCHEMA)
-    per_document = settle(runs.groupBy(*KEY).agg(gathered(["start", "stop", "group"]).alias("runs")))
+    # One integer sorts much faster than three. Documents that collide in it only get shorter pieces.
+    text_order = F.shiftleft(F.xxhash64(*KEY), 32) + F.shiftright("span", 32)
+    runs = map_batches(shared.repartition(*KEY).sortWithinPartitions(text_order), _join_adjacent, _RUN_SCHEMA)
+    per_document = settle(runs.groupBy(*KEY).agg(gathered(["span", "group"]).alias("runs")))
     joined = with_facts(texts, per_document, "inner", once=True).select(*document_key(), "text", "runs")
     return map_batches(joined, partial(_cut_pieces, length), PIECE_SCHEMA)
 
@@ -81,7 +85,7 @@ def _group_shared(batch: pa.RecordBatch) -> pa.RecordBatch:
     An anchor at an end of the batch may go on in another. It is kept as a group of its own, on which
     all batches agree; that is how a hot anchor is handled by many tasks.
     """
-    anchors, digests, starts, stops = numpy_columns(batch, "group", "digest", "start", "stop")
+    (anchors, digests), (starts, stops) = numpy_columns(batch, "group", "digest"), _ends(batch["span"])
     runs = run_offsets(anchors)
     groups = np.minimum.reduceat(digests >> 24 << 24 | starts >> _REGION_BITS, runs[:-1])
     is_shared = np.diff(runs) > 1
@@ -92,7 +96,7 @@ def _group_shared(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _join_adjacent(batch: pa.RecordBatch) -> pa.RecordBatch:
-    starts, stops, groups = numpy_columns(batch, "start", "stop", "group")
+    groups, (starts, stops) = batch["group"].to_numpy(), _ends(batch["span"])
     is_first = changes(*numpy_columns(batch, *KEY), groups, starts >> _PIECE_BITS)
     is_first[1:] |= starts[1:] > stops[:-1]
     rows = np.flatnonzero(is_first)
@@ -101,18 +105,27 @@ def _join_adjacent(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 def _cut_pieces(length: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     rows = batch["runs"].value_parent_indices().to_numpy()
-    starts, stops, groups = (field.to_numpy() for field in batch["runs"].flatten().flatten())
+    runs = batch["runs"].flatten()
+    groups, (starts, stops) = runs.field("group").to_numpy(), _ends(runs.field("span"))
     # The runs of repeated rows can overlap.
     starts = np.where(changes(rows), starts, np.maximum(starts, np.roll(stops, 1)))
     rows, groups, starts, stops = (values[starts < stops] for values in (rows, groups, starts, stops))
     texts = byte_strings(batch["text"])
     places = zip(rows.tolist(), starts.tolist(), stops.tolist(), strict=True)
     pieces = pa.array([texts[row][start : stop + length - 1] for row, start, stop in places], pa.binary())
-    return _runs(batch, rows, starts, stops, groups).drop_columns("stop").append_column("piece", pieces)
+    return pa.record_batch(_keys(batch, rows) | {"start": starts.astype(np.int32), "group": groups, "piece": pieces})
 
 
 def _runs(
     batch: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, stops: np.ndarray, groups: np.ndarray
 ) -> pa.RecordBatch:
-    key = {name: batch[name].to_numpy()[rows] for name in KEY}
-    return pa.record_batch(key | {"start": starts.astype(np.int32), "stop": stops.astype(np.int32), "group": groups})
+    return pa.record_batch(_keys(batch, rows) | {"span": starts << 32 | stops, "group": groups})
+
+
+def _keys(batch: pa.RecordBatch, rows: np.ndarray) -> dict[str, np.ndarray]:
+    return {name: batch[name].to_numpy()[rows] for name in KEY}
+
+
+def _ends(spans: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    packed = spans.to_numpy()
+    return packed >> 32, packed & _POSITION_MASK
