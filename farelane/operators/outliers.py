@@ -174,7 +174,7 @@ def with_drop_rule(df: DataFrame, required: Sequence[str], fences: Sequence[Fenc
 def with_batch_outliers(
     marked: DataFrame, columns: Sequence[str], batch: Sequence[str], k: float = FENCE_MULTIPLIER
 ) -> DataFrame:
-    """Fill in ``dropped_by`` for the outliers of each ``batch``.
+    """Fill in ``dropped_by`` for the outliers of each ``batch``, and add its fences as :func:`limit_names`.
 
     Each batch is brought to one task, where all passes run without a further shuffle, so the caller
     must bound its size.
@@ -184,14 +184,15 @@ def with_batch_outliers(
         found = F.percentile(remaining, list(OUTER_QUARTILES.values())).over(Window.partitionBy(*batch))
         limits = fence_limits(F.col("_quartiles")[0], F.col("_quartiles")[1], k)
         rule = F.coalesce("dropped_by", first_failed({column: is_inside(column, *limits)}))
-        marked = marked.withColumn("_quartiles", found).withColumn("dropped_by", rule).drop("_quartiles")
+        added = {"dropped_by": rule, **dict(zip(limit_names(column), limits, strict=True))}
+        marked = marked.withColumn("_quartiles", found).withColumns(added).drop("_quartiles")
     return marked
 
 
 def with_group_outliers(
     marked: DataFrame, columns: Sequence[str], by: Sequence[str], k: float = FENCE_MULTIPLIER
 ) -> DataFrame:
-    """Like :func:`with_batch_outliers` for groups of any size. ``marked`` is read twice."""
+    """Fill in ``dropped_by`` for the outliers of each group, which may have any size. ``marked`` is read twice."""
     counts = value_counts(marked.where(F.col("dropped_by").isNull()), [*by, *columns])
     fenced = join_lookup(marked, fit_group_fences(counts, columns, by, k), by)
     tests = {column: is_inside(column, *limit_names(column)) for column in columns}
