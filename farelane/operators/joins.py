@@ -1,6 +1,7 @@
 """Joins to lookup tables whose size is measured before anything is broadcast."""
 
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,33 @@ HOT_KEY_SHARE = 0.002
 _HOT_KEY_SAMPLE = 0.01
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A flat table with its keys, and what one aggregate over it has shown."""
+
+    table: DataFrame
+    on: Sequence[str]
+    row_count: int
+    is_small: bool
+    never_null: Collection[str]
+
+    @classmethod
+    def measure(cls, table: DataFrame, on: Sequence[str]) -> "Lookup":
+        """Evaluate ``table`` once for its number of rows, its size and the nulls among its keys."""
+        null_counts = [F.count_if(as_column(name).isNull()) for name in on]
+        row_count, is_small, *nulls = table.agg(F.count("*"), _is_small(table), *null_counts).collect()[0]
+        never_null = [name for name, count in zip(on, nulls, strict=True) if not count]
+        return cls(table, on, row_count, is_small, never_null)
+
+    def attach_to(self, df: DataFrame, how: str = "left") -> DataFrame:
+        """Join as :func:`join_lookup` does, without measuring again."""
+        if self.is_small:
+            return join_null_safe(df, F.broadcast(self.table), self.on, how, self.never_null)
+        if df.isStreaming:
+            return join_null_safe(df, self.table.hint("merge"), self.on, how, self.never_null)
+        return join_salted(df, self.table, self.on, how, self.never_null)
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure a flat table, texts included. That evaluates it, so pin it first if it is costly."""
     return df.agg(_is_small(df)).collect()[0][0]
@@ -30,14 +58,7 @@ def join_lookup(df: DataFrame, lookup: DataFrame, on: Sequence[str], how: str =
     A small lookup is broadcast. A large one is joined through a shuffle in which the hot keys of
     ``df`` are salted. ``how`` is an inner join or any kind of left join.
     """
-    null_counts = [F.count_if(as_column(name).isNull()) for name in on]
-    is_small, *nulls = lookup.agg(_is_small(lookup), *null_counts).collect()[0]
-    never_null = [name for name, count in zip(on, nulls, strict=True) if not count]
-    if is_small:
-        return join_null_safe(df, F.broadcast(lookup), on, how, never_null)
-    if df.isStreaming:
-        return join_null_safe(df, lookup.hint("merge"), on, how, never_null)
-    return join_salted(df, lookup, on, how, never_null)
+    return Lookup.measure(lookup, on).attach_to(df, how)
 
 
 def join_salted(

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from farelane.functions.values import ColumnOrName, as_column
 from farelane.operators.columns import as_rows, literal_table, union_all
-from farelane.operators.joins import join_lookup
-from farelane.workspace import pin_and_measure
+from farelane.operators.joins import Lookup
+from farelane.workspace import pin
 
 OUTER_QUARTILES = {"q1": 0.25, "q3": 0.75}
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -72,12 +72,12 @@ def group_quantiles(
     is_open = F.col("open_slices").isNotNull()
     slices, settled = _first_slices(values, by, _WIDE_BITS if continuous else _FINE_BITS), []
     while True:
-        found, open_groups = pin_and_measure(_locate(slices, by, probabilities), F.count("open_slices"))
+        found = pin(_locate(slices, by, probabilities))
         settled.append(found.where(~is_open).drop("open_slices"))
-        if not open_groups:
+        open_slices = Lookup.measure(found.where(is_open).select(*by, "row_count", F.inline("open_slices")), by)
+        if not open_slices.row_count:
             return union_all(settled)
-        open_slices = found.where(is_open).select(*by, "row_count", F.inline("open_slices"))
-        slices = _finer_slices(join_lookup(values, open_slices, by, "inner"), by)
+        slices = _finer_slices(open_slices.attach_to(values, "inner"), by)
 
 
 def quartiles(df: DataFrame, column: ColumnOrName, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
