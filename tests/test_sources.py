@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelane.functions.quoting import sql_table
+from farelane.operators.series import daily_total
+from farelane.plans.revenue.trend import REVENUE_COLUMNS, labelled_trend, table_trend
 from farelane.schema import FEATURE_COLUMNS, FEATURE_SCHEMA, TRIP_SCHEMA
 from farelane.sources import appends
 from farelane.sources.database import (
@@ -20,11 +22,13 @@ from farelane.sources.database import (
     embedded_database,
     key_predicates,
     read_jdbc,
+    read_jdbc_subtotals,
     replace_jdbc,
+    subtotal_query,
     swap_statements,
     would_shift,
 )
-from farelane.sources.files import read_csv, read_parquet, write_csv
+from farelane.sources.files import read_csv, read_dataset, read_parquet, write_csv
 from farelane.sources.routing import Sink, save_result
 from farelane.sources.storage import move
 from farelane.sources.tables import (
@@ -39,7 +43,7 @@ from farelane.sources.tables import (
     table_exists,
 )
 from farelane.workspace import shared_folder
-from tests.support import INF, frame, rows_of, trip, values_of
+from tests.support import INF, NAN, data_folder, frame, rows_of, trip, values_of
 
 
 @pytest.fixture(scope="module")
@@ -301,3 +305,32 @@ def test_the_statements_and_the_time_check_for_postgresql(spark):
     skipped, repeated = datetime(2023, 3, 12, 2, 30), datetime(2022, 11, 6, 1, 30)
     times = frame(spark, [(skipped,), (repeated,), (datetime(2022, 11, 6, 5, 30),)], "t timestamp_ntz")
     assert values_of(times.where(would_shift(F.col("t"), "America/New_York", postgres)), "t") == [skipped]
+
+
+@pytest.mark.parametrize("key", [None, "trip_id"])
+def test_the_database_sums_amounts_exactly_and_sends_only_subtotals(spark, database, key):
+    times = [datetime(2023, 1, 1, 23, 59, 59, 999_999), datetime(2023, 1, 2), datetime(2023, 3, 12, 2, 30), None]
+    amounts = [0.1, 0.2, -18.5, 2.5, 0.0000005, -0.0000015, 19.9999996, 123456789.01, NAN, None]
+    pairs = [(time, amount) for time in times for amount in amounts] * 25
+    pairs += [(datetime(2023, 5, 1), None), (datetime(2023, 5, 2), 1e31)]
+    rows = [(number, *pair) for number, pair in enumerate(pairs)]
+    trips = frame(spark, rows, "trip_id long, pickup_datetime timestamp_ntz, total_amount double")
+    replace_jdbc(trips, database, "amounts")
+    subtotals = read_jdbc_subtotals(spark, database, "amounts", *REVENUE_COLUMNS, key, chunk_rows=300)
+    found, expected = (dict(daily_total(df).drop("trip_count").collect()) for df in (subtotals, trips))
+    assert found == expected
+    assert subtotals.rdd.getNumPartitions() > 2
+    assert subtotals.count() < 40
+
+
+def test_the_trend_of_a_database_table_equals_that_of_its_rows(spark, database):
+    trips = read_dataset(spark, data_folder("sf0.001"), "trips").select(*REVENUE_COLUMNS)
+    for stored in (trips, trips.limit(0)):
+        replace_jdbc(stored, database, "revenue", indexes=["pickup_datetime"])
+        assert table_trend(spark, "revenue", database=database).collect() == labelled_trend(stored).collect()
+
+
+def test_postgresql_subtotals_skip_nan_and_use_its_own_date_functions():
+    query = subtotal_query(Database("jdbc:postgresql://host/db"), "trips", "at", "paid", '"id" < 5')
+    assert """NULLIF(CAST("paid" AS DOUBLE PRECISION), 'NaN') AS v FROM trips WHERE "id" < 5""" in query
+    assert query.endswith("CAST(t AS DATE), EXTRACT(HOUR FROM t), FLOOR(EXTRACT(MINUTE FROM t) / 15)")
