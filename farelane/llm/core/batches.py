@@ -2,7 +2,7 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -12,23 +12,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import farelane
-from farelane.llm.core.arrays import bounded_groups
+from farelane.llm.core.arrays import bounded_groups, offsets_of
 from farelane.sources.storage import write_bytes
 from farelane.workspace import scratch_path
 
 SLICE_BYTES = 2**19
 
 _ARCHIVE = "farelane-library.zip"
+_ELEMENT_BYTES = 4
 
 
 def batch_udf(function: Callable[..., pa.Array], schema: str, slice_bytes: int = SLICE_BYTES) -> Callable[..., Column]:
-    """A column function that calls ``function`` on Arrow arrays with about ``slice_bytes`` of text at a time."""
+    """A column function that calls ``function`` on Arrow arrays of about ``slice_bytes`` at a time."""
     ship_library(SparkSession.active())
 
     def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
-            for first, stop in bounded_groups(_text_sizes(columns), slice_bytes):
+            for first, stop in bounded_groups(_row_sizes(columns), slice_bytes):
                 yield function(*(column[first:stop] for column in columns))
 
     return F.arrow_udf(apply, schema)
@@ -45,7 +46,7 @@ def map_partitions(
 def map_batches(
     df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
-    """Turn each run of rows with about ``slice_bytes`` of text into any number of new rows."""
+    """Turn each run of rows with about ``slice_bytes`` of texts and lists into any number of new rows."""
     return map_partitions(df, lambda batches: map(function, slices(batches, slice_bytes)), schema)
 
 
@@ -61,9 +62,9 @@ def sorted_ranges(df: DataFrame, *order: str) -> DataFrame:
 
 
 def slices(batches: Iterator[pa.RecordBatch], slice_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most ``slice_bytes`` of text, or a single row."""
+    """Cut batches so that each holds at most ``slice_bytes`` of texts and lists, or a single row."""
     for batch in batches:
-        for first, stop in bounded_groups(_text_sizes(batch.columns), slice_bytes):
+        for first, stop in bounded_groups(_row_sizes(batch.columns), slice_bytes):
             yield batch[first:stop]
 
 
@@ -120,9 +121,15 @@ def ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(path)
 
 
-def _text_sizes(columns: tuple[pa.Array, ...]) -> np.ndarray:
+def _row_sizes(columns: Sequence[pa.Array]) -> np.ndarray:
+    """The bytes of each row's texts and lists, however deeply nested. Other values take too little to matter."""
     sizes = np.zeros(len(columns[0]), np.int64)
     for column in columns:
         if column.type in (pa.string(), pa.large_string(), pa.binary(), pa.large_binary()):
             sizes += pc.binary_length(column).fill_null(0).to_numpy()
+        elif pa.types.is_list(column.type):
+            so_far = offsets_of(_row_sizes([column.flatten()]) + _ELEMENT_BYTES)
+            sizes += np.diff(so_far[offsets_of(column.value_lengths().fill_null(0).to_numpy())])
+        elif pa.types.is_struct(column.type):
+            sizes += _row_sizes(column.flatten())
     return sizes

@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from farelane.llm.core.arrays import bounded_groups
-from farelane.llm.core.batches import flat_bytes, ship_library, strings
+from farelane.llm.core.batches import flat_bytes, ship_library, slices, strings
 from farelane.llm.core.words import Words
 
 
@@ -27,6 +27,12 @@ def test_groups_stay_within_the_limit_unless_one_segment_exceeds_it():
     assert bounded_groups(np.array([3, 0, 2, 9, 1, 4, 1]), 5) == [(0, 3), (3, 4), (4, 6), (6, 7)]
 
 
+def test_texts_and_numbers_inside_lists_count_towards_the_size_of_a_slice():
+    turns = [[{"text": "skip"}], [{"text": "a" * 40}] * 2, None, [None, {"text": None}], [{"text": "b" * 500}], [], []]
+    batch = pa.record_batch({"turns": turns, "ids": [[], [], [], None, [], [7] * 20, [7] * 20]})[1:]
+    assert [part.num_rows for part in slices(iter([batch]), 100)] == [3, 1, 1, 1]
+
+
 def test_bytes_of_a_slice_with_nulls_and_broken_text():
     # The last text is deliberately not UTF-8.
     texts = pa.array([b"skip", b"ab", None, b"c\xff"]).view(pa.string())[1:]
