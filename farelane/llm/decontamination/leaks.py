@@ -16,7 +16,7 @@ from farelane.llm.core.words import Words
 from farelane.llm.decontamination.alignment import MATCH, align
 from farelane.llm.decontamination.seeds import rare_seeds, seeded_passages, with_ngrams
 from farelane.operators.joins import join_lookup
-from farelane.workspace import pin_and_measure
+from farelane.workspace import pin
 
 _ALIGNMENT_SLICE_BYTES = 2**17
 
@@ -69,16 +69,15 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
 
 def _leaks_by_document(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     texts = benchmark.groupBy(F.col("text").alias("item_text")).agg(F.min("item_id").alias("item_id"))
-    described = with_ngrams(texts.withColumn("item", F.xxhash64("item_text")), rules.seed_words)
-    items, longest = pin_and_measure(described, F.max("item_words"))
+    items = pin(with_ngrams(texts.withColumn("item", F.xxhash64("item_text")), rules.seed_words))
     seeds = rare_seeds(docs, items, rules.seed_words, rules.rare_documents, rules.common_share)
-    # A copy with more added words than the item has cannot keep half the score.
-    passages = settle(seeded_passages(docs, seeds, rules.seed_words, reach=2 * (longest or 1)).distinct())
+    passages = settle(seeded_passages(docs, items, seeds, rules.seed_words).distinct())
 
-    place = [*KEY, "tile"]
-    hits = join_lookup(passages.select(*place, F.explode("seeds").alias("seed")), seeds, ["seed"], "inner")
+    place = [*KEY, "size_class", "tile"]
+    possible_seeds = passages.select(*place, F.explode("seeds").alias("seed"))
+    hits = join_lookup(possible_seeds, seeds, ["seed", "size_class"], "inner")
     candidates = hits.select(*place, "item").distinct().join(passages.drop("seeds"), place)
-    pairs = join_lookup(candidates, items.drop("ngrams"), ["item"], "inner")
+    pairs = join_lookup(candidates, items.drop("ngrams", "size_class"), ["item"], "inner")
     aligned = batch_udf(_align_texts, "score long, start long, end long", _ALIGNMENT_SLICE_BYTES)
     scored = with_fields(pairs, aligned("item_text", "passage"))
 

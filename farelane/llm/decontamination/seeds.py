@@ -20,6 +20,10 @@ MAX_FILTER_BITS = 28
 _FILTER_BITS_PER_SEED = 256
 _PROBE_SHIFTS = (0, 18, 36)
 
+# Items of up to 128 words form size class 0, and each further class takes items four times as long.
+_SHORT_ITEM_WORDS = 128
+_CLASS_GROWTH = 4.0
+
 
 @dataclass(frozen=True)
 class SeedFilter:
@@ -31,8 +35,8 @@ class SeedFilter:
     words: np.ndarray
 
     @classmethod
-    def of(cls, seeds: DataFrame) -> "SeedFilter":
-        bits = min(MAX_FILTER_BITS, math.ceil(math.log2(_FILTER_BITS_PER_SEED * max(1, seeds.count()))))
+    def of(cls, seeds: DataFrame, max_bits: int = MAX_FILTER_BITS) -> "SeedFilter":
+        bits = min(max_bits, math.ceil(math.log2(_FILTER_BITS_PER_SEED * max(1, seeds.count()))))
         slots = [F.shiftrightunsigned("seed", shift).bitwiseAND(2**bits - 1) for shift in _PROBE_SHIFTS]
         filled = (
             seeds.select(F.explode(F.array(*slots)).alias("slot"))
@@ -53,22 +57,32 @@ class SeedFilter:
         return found
 
 
+@dataclass(frozen=True)
+class _SizeClass:
+    """The seeds of items of similar length, and how many words from a seed a copy of such an item can reach."""
+
+    number: int
+    seeds: SeedFilter
+    reach: int
+
+
 def with_ngrams(items: DataFrame, seed_words: int) -> DataFrame:
-    """Add ``item_words`` and the hashes of the ``ngrams`` of each ``item_text``."""
+    """Add ``item_words``, the ``size_class`` and the hashes of the ``ngrams`` of each ``item_text``."""
     describe = batch_udf(partial(_item_ngrams, seed_words), "item_words long, ngrams array<long>")
-    return with_fields(items, describe("item_text"))
+    size_class = F.ceil(F.log(_CLASS_GROWTH, F.greatest(F.col("item_words") / _SHORT_ITEM_WORDS, F.lit(1.0))))
+    return with_fields(items, describe("item_text")).withColumn("size_class", size_class)
 
 
 def rare_seeds(
     docs: DataFrame, items: DataFrame, seed_words: int, rare_documents: int, common_share: float
 ) -> DataFrame:
-    """The pairs of ``item`` and ``seed`` that are worth looking for.
+    """The pairs of ``item`` and ``seed`` that are worth looking for, with the item's ``size_class``.
 
     An n-gram is left out if more than ``rare_documents`` documents hold it and it is among the
     commonest ``common_share`` of its item's n-grams. The second condition keeps an item findable
     when it has leaked so widely that none of its n-grams is rare any more.
     """
-    seeds = pin(items.select("item", F.explode(F.array_distinct("ngrams")).alias("seed")))
+    seeds = pin(items.select("item", "size_class", F.explode(F.array_distinct("ngrams")).alias("seed")))
     count = partial(_count_documents, SeedFilter.of(seeds), seed_words)
     counts = map_batches(docs.select("text"), count, "seed long, documents long")
     frequencies = pin(counts.groupBy("seed").agg(F.sum("documents").alias("documents")))
@@ -78,15 +92,24 @@ def rare_seeds(
         .withColumn("share_as_common", share_as_common)
         .where(F.col("documents").isNotNull())
         .where((F.col("documents") <= rare_documents) | (F.col("share_as_common") > common_share))
-        .select("item", "seed")
+        .select("item", "size_class", "seed")
     )
 
 
-def seeded_passages(docs: DataFrame, seeds: DataFrame, seed_words: int, reach: int) -> DataFrame:
-    """Each ``passage`` around possible ``seeds``, with ``reach`` words on both sides and its character ``offset``."""
-    cut = partial(_cut_passages, SeedFilter.of(seeds), seed_words, reach)
-    schema = f"{KEY_SCHEMA}, tile long, offset long, passage string, seeds array<long>"
-    return map_batches(docs.select(*document_key(), "text"), cut, schema)
+def seeded_passages(docs: DataFrame, items: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame:
+    """Each ``passage`` around possible ``seeds`` of one ``size_class``, with its character ``offset``.
+
+    A copy with more added words than the item has cannot keep half the score, so a passage reaches twice
+    as far as the longest item of its class. A very long item does not widen the passages of short ones.
+    """
+    longest = dict(items.groupBy("size_class").agg(F.max("item_words")).collect()) or {0: 0}
+    bits_each = MAX_FILTER_BITS - math.ceil(math.log2(len(longest)))
+    classes = [
+        _SizeClass(number, SeedFilter.of(seeds.where(F.col("size_class") == number), bits_each), 2 * max(words, 1))
+        for number, words in sorted(longest.items())
+    ]
+    schema = f"{KEY_SCHEMA}, size_class long, tile long, offset long, passage string, seeds array<long>"
+    return map_batches(docs.select(*document_key(), "text"), partial(_cut_passages, classes, seed_words), schema)
 
 
 def _item_ngrams(seed_words: int, texts: pa.Array) -> pa.Array:
@@ -104,11 +127,17 @@ def _count_documents(seeds: SeedFilter, seed_words: int, batch: pa.RecordBatch)
     return pa.record_batch(list(np.unique(once_per_text, return_counts=True)), ["seed", "documents"])
 
 
-def _cut_passages(seeds: SeedFilter, seed_words: int, reach: int, batch: pa.RecordBatch) -> pa.RecordBatch:
-    """The hits within one tile of ``reach`` words share a passage, which bounds its length."""
+def _cut_passages(classes: list[_SizeClass], seed_words: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     words = Words.of(batch["text"], digits=True)
-    hashes, firsts = words.ngrams(seed_words)
-    hits = seeds.find(hashes)
+    cut = partial(_cut_class, batch, words, *words.ngrams(seed_words), seed_words)
+    return pa.concat_batches([cut(size_class) for size_class in classes])
+
+
+def _cut_class(
+    batch: pa.RecordBatch, words: Words, hashes: np.ndarray, firsts: np.ndarray, seed_words: int, size_class: _SizeClass
+) -> pa.RecordBatch:
+    """The hits within one tile of ``reach`` words share a passage, which bounds its length."""
+    hits, reach = size_class.seeds.find(hashes), size_class.reach
     hit_words = firsts[hits]
     hit_texts = words.texts_of(hit_words)
     tiles = (hit_words - words.offsets[hit_texts]) // reach
@@ -122,6 +151,7 @@ def _cut_passages(seeds: SeedFilter, seed_words: int, reach: int, batch: pa.Reco
     return pa.record_batch(
         {name: batch[name].take(rows) for name in KEY}
         | {
+            "size_class": np.full(len(rows), size_class.number),
             "tile": tiles[runs[:-1]],
             "offset": starts,
             "passage": pa.array(passages, pa.string()),
