@@ -1,4 +1,4 @@
-"""Benchmark decontamination: rare n-grams pair passages with test items, and local alignment scores each pair.
+"""Benchmark decontamination: shared n-grams pair passages with test items, and local alignment scores each pair.
 
 Texts are compared as lower-cased words of letters and digits, so case, spacing and punctuation
 never hide a copy. Only the passages around a seed are shuffled.
@@ -14,7 +14,7 @@ from farelane.llm.core.batches import batch_udf, struct_array
 from farelane.llm.core.documents import KEY, document_key, settle, with_facts, with_fields
 from farelane.llm.core.words import Words
 from farelane.llm.decontamination.alignment import MATCH, align
-from farelane.llm.decontamination.seeds import rare_seeds, seeded_passages, with_ngrams
+from farelane.llm.decontamination.seeds import item_seeds, seeded_passages, with_ngrams
 from farelane.operators.joins import join_lookup
 from farelane.workspace import pin
 
@@ -31,15 +31,13 @@ class LeakRules:
     """
 
     seed_words: int = 3
-    rare_documents: int = 10
-    common_share: float = 0.25
     min_similarity: float = 0.5
     min_words: int = 8
     ample_words: int = 13
 
     def __post_init__(self) -> None:
-        if self.seed_words < 1 or not 0 <= self.common_share < 1:
-            raise ValueError("A seed has at least one word, and the share of common n-grams lies in [0, 1)")
+        if self.seed_words < 1:
+            raise ValueError("A seed has at least one word")
 
     def least_score(self, item_words: Column) -> Column:
         wanted = F.greatest(item_words * self.min_similarity, F.lit(self.min_words))
@@ -70,7 +68,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
 def _leaks_by_document(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     texts = benchmark.groupBy(F.col("text").alias("item_text")).agg(F.min("item_id").alias("item_id"))
     items = pin(with_ngrams(texts.withColumn("item", F.xxhash64("item_text")), rules.seed_words))
-    seeds = rare_seeds(docs, items, rules.seed_words, rules.rare_documents, rules.common_share)
+    seeds = item_seeds(items)
     passages = settle(seeded_passages(docs, items, seeds, rules.seed_words).distinct())
 
     place = [*KEY, "size_class", "tile"]

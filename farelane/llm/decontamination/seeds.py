@@ -1,4 +1,4 @@
-"""Word n-grams of benchmark items as seeds: choosing the rare ones and cutting out the passages that hold them."""
+"""Word n-grams of benchmark items as seeds, and cutting out the passages that hold them."""
 
 import math
 from dataclasses import dataclass
@@ -6,14 +6,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.llm.core.arrays import run_offsets
 from farelane.llm.core.batches import batch_udf, list_array, map_batches, strings, struct_array
 from farelane.llm.core.documents import KEY, KEY_SCHEMA, document_key, with_fields
 from farelane.llm.core.words import Words
-from farelane.operators.joins import join_lookup
 from farelane.workspace import pin
 
 MAX_FILTER_BITS = 28
@@ -73,27 +72,12 @@ def with_ngrams(items: DataFrame, seed_words: int) -> DataFrame:
     return with_fields(items, describe("item_text")).withColumn("size_class", size_class)
 
 
-def rare_seeds(
-    docs: DataFrame, items: DataFrame, seed_words: int, rare_documents: int, common_share: float
-) -> DataFrame:
-    """The pairs of ``item`` and ``seed`` that are worth looking for, with the item's ``size_class``.
+def item_seeds(items: DataFrame) -> DataFrame:
+    """Every pair of ``item`` and ``seed``, with the item's ``size_class``.
 
-    An n-gram is left out if more than ``rare_documents`` documents hold it and it is among the
-    commonest ``common_share`` of its item's n-grams. The second condition keeps an item findable
-    when it has leaked so widely that none of its n-grams is rare any more.
+    Common n-grams are seeds too: a widely copied excerpt has no others.
     """
-    seeds = pin(items.select("item", "size_class", F.explode(F.array_distinct("ngrams")).alias("seed")))
-    count = partial(_count_documents, SeedFilter.of(seeds), seed_words)
-    counts = map_batches(docs.select("text"), count, "seed long, documents long")
-    frequencies = pin(counts.groupBy("seed").agg(F.sum("documents").alias("documents")))
-    share_as_common = F.cume_dist().over(Window.partitionBy("item").orderBy(F.desc_nulls_last("documents")))
-    return pin(
-        join_lookup(seeds, frequencies, ["seed"])
-        .withColumn("share_as_common", share_as_common)
-        .where(F.col("documents").isNotNull())
-        .where((F.col("documents") <= rare_documents) | (F.col("share_as_common") > common_share))
-        .select("item", "size_class", "seed")
-    )
+    return pin(items.select("item", "size_class", F.explode(F.array_distinct("ngrams")).alias("seed")))
 
 
 def seeded_passages(docs: DataFrame, items: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame:
@@ -119,14 +103,6 @@ def _item_ngrams(seed_words: int, texts: pa.Array) -> pa.Array:
     return struct_array(item_words=np.diff(words.offsets), ngrams=ngrams)
 
 
-def _count_documents(seeds: SeedFilter, seed_words: int, batch: pa.RecordBatch) -> pa.RecordBatch:
-    words = Words.of(batch["text"], digits=True)
-    hashes, firsts = words.ngrams(seed_words)
-    hits = seeds.find(hashes)
-    once_per_text = np.unique(np.stack([hashes[hits], words.texts_of(firsts[hits])]), axis=1)[0]
-    return pa.record_batch(list(np.unique(once_per_text, return_counts=True)), ["seed", "documents"])
-
-
 def _cut_passages(classes: list[_SizeClass], seed_words: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     words = Words.of(batch["text"], digits=True)
     cut = partial(_cut_class, batch, words, *words.ngrams(seed_words), seed_words)
