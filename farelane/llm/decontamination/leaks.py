@@ -1,7 +1,8 @@
-"""Benchmark decontamination: shared n-grams pair passages with test items, and local alignment scores each pair.
+"""Benchmark decontamination: shared word pairs pick passages for each test item, and local alignment scores them.
 
 Texts are compared as lower-cased words of letters and digits, so case, spacing and punctuation
-never hide a copy. Only the passages around a seed are shuffled.
+never hide a copy. Only the passages that may score enough are shuffled, and the result is that
+of aligning every item with every document.
 """
 
 from dataclasses import dataclass
@@ -11,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.llm.core.batches import batch_udf, struct_array
-from farelane.llm.core.documents import KEY, document_key, settle, with_facts, with_fields
+from farelane.llm.core.documents import KEY, document_key, with_facts, with_fields
 from farelane.llm.core.words import Words
 from farelane.llm.decontamination.alignment import MATCH, align
-from farelane.llm.decontamination.seeds import item_seeds, seeded_passages, with_ngrams
+from farelane.llm.decontamination.seeds import seeded_passages, with_words
 from farelane.operators.joins import join_lookup
 from farelane.workspace import pin
 
@@ -30,14 +31,14 @@ class LeakRules:
     always enough, and less than ``min_words`` is enough only if that is the whole item.
     """
 
-    seed_words: int = 3
+    min_item_words: int = 3
     min_similarity: float = 0.5
     min_words: int = 8
     ample_words: int = 13
 
     def __post_init__(self) -> None:
-        if self.seed_words < 1:
-            raise ValueError("A seed has at least one word")
+        if min(self.min_item_words, self.min_words, self.ample_words) < 2:
+            raise ValueError("A copy has at least two words")
 
     def least_score(self, item_words: Column) -> Column:
         wanted = F.greatest(item_words * self.min_similarity, F.lit(self.min_words))
@@ -53,7 +54,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = DEFAULT
     The columns are ``doc_id``, ``contaminated`` and ``leaks``: per copied item, most similar first, its
     ``similarity`` (1 for a verbatim copy), alignment ``score``, ``item_id`` and the characters
     ``[start, end)`` of its best copy. Items with the same text are reported once, under their smallest
-    id. Null and empty texts, and texts shorter than a seed, match nothing on either side.
+    id. Null and empty texts match nothing on either side, nor do items of fewer than ``min_item_words``.
     """
     rows = docs.select("doc_id", *document_key()).join(_leaks_by_document(docs, benchmark, rules), list(KEY), "left")
     leaks = F.col("leaks")
@@ -67,15 +68,12 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
 
 def _leaks_by_document(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     texts = benchmark.groupBy(F.col("text").alias("item_text")).agg(F.min("item_id").alias("item_id"))
-    items = pin(with_ngrams(texts.withColumn("item", F.xxhash64("item_text")), rules.seed_words))
-    seeds = item_seeds(items)
-    passages = settle(seeded_passages(docs, items, seeds, rules.seed_words).distinct())
-
-    place = [*KEY, "size_class", "tile"]
-    possible_seeds = passages.select(*place, F.explode("seeds").alias("seed"))
-    hits = join_lookup(possible_seeds, seeds, ["seed", "size_class"], "inner")
-    candidates = hits.select(*place, "item").distinct().join(passages.drop("seeds"), place)
-    pairs = join_lookup(candidates, items.drop("ngrams", "size_class"), ["item"], "inner")
+    items = (
+        pin(with_words(texts.withColumn("item", F.xxhash64("item_text"))))
+        .where(F.col("item_words") >= rules.min_item_words)
+        .withColumn("least_score", rules.least_score(F.col("item_words")))
+    )
+    pairs = join_lookup(seeded_passages(docs, items), items.drop("words"), ["item"], "inner")
     aligned = batch_udf(_align_texts, "score long, start long, end long", _ALIGNMENT_SLICE_BYTES)
     scored = with_fields(pairs, aligned("item_text", "passage"))
 
@@ -86,7 +84,7 @@ def _leaks_by_document(docs: DataFrame, benchmark: DataFrame, rules: LeakRules)
         (F.col("offset") + F.col("start")).alias("start"),
         (F.col("offset") + F.col("end")).alias("end"),
     )
-    copies = scored.where(F.col("score") >= rules.least_score(F.col("item_words")))
+    copies = scored.where(F.col("score") >= F.col("least_score"))
     best = copies.groupBy(*KEY, "item").agg(F.max(leak).alias("leak"))
     return best.groupBy(*KEY).agg(F.sort_array(F.collect_list("leak"), asc=False).alias("leaks"))
 

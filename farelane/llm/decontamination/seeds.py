@@ -1,136 +1,157 @@
-"""Word n-grams of benchmark items as seeds, and cutting out the passages that hold them."""
+"""Pairs of nearby words as seeds, which bound the score of an alignment and so rule out passages without loss.
+
+An alignment is a chain of equal words. A link of the chain that advances ``step`` words, in the item or the text,
+whichever is more, adds ``MATCH + GAP * (step - 1)`` to the score. Links of up to three words are seeds. Every longer
+one loses at least a quarter point per word of text, so the seeds of a text tell the most it can score.
+"""
 
 import math
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelane.llm.core.arrays import run_offsets
-from farelane.llm.core.batches import batch_udf, list_array, map_batches, strings, struct_array
-from farelane.llm.core.documents import KEY, KEY_SCHEMA, document_key, with_fields
+from farelane.llm.core.arrays import bounded_groups, changes, mix, offsets_of, owners, ranges, run_offsets
+from farelane.llm.core.batches import batch_udf, list_array, map_batches, strings
+from farelane.llm.core.documents import KEY, KEY_SCHEMA, document_key, settle
 from farelane.llm.core.words import Words
-from farelane.workspace import pin
+from farelane.llm.decontamination.alignment import GAP, MATCH
 
-MAX_FILTER_BITS = 28
-_FILTER_BITS_PER_SEED = 256
-_PROBE_SHIFTS = (0, 18, 36)
+INDEX_WORDS = 2**19
 
-# Items of up to 128 words form size class 0, and each further class takes items four times as long.
-_SHORT_ITEM_WORDS = 128
-_CLASS_GROWTH = 4.0
+_MAX_STEP = 3
+_QUARTERS = 4
+_WEIGHT_BITS = 4
+_HITS_AT_ONCE = 2**18
 
 
 @dataclass(frozen=True)
-class SeedFilter:
-    """A Bloom filter of at most ``2 ** MAX_FILTER_BITS`` bits that spares the shuffle most n-grams of the corpus.
-
-    A larger benchmark lets more n-grams through to the join that follows, and changes no result.
-    """
-
-    words: np.ndarray
+class SeedIndex:
+    """The seeds of some items. Each item has one entry per distinct seed, with the smallest step it has there."""
+
+    items: np.ndarray
+    least_scores: np.ndarray
+    reaches: np.ndarray
+    """The most words that a copy of each item can span before added words take it below its least score."""
+    seeds: pa.Array
+    entry_offsets: np.ndarray
+    entry_seeds: np.ndarray
+    entry_steps: np.ndarray
 
     @classmethod
-    def of(cls, seeds: DataFrame, max_bits: int = MAX_FILTER_BITS) -> "SeedFilter":
-        bits = min(max_bits, math.ceil(math.log2(_FILTER_BITS_PER_SEED * max(1, seeds.count()))))
-        slots = [F.shiftrightunsigned("seed", shift).bitwiseAND(2**bits - 1) for shift in _PROBE_SHIFTS]
-        filled = (
-            seeds.select(F.explode(F.array(*slots)).alias("slot"))
-            .groupBy(F.shiftright("slot", 6).alias("word"))
-            .agg(F.bit_or(F.expr("shiftleft(1L, int(slot % 64))")).alias("bits"))
-            .toArrow()
+    def of(cls, items: pa.Table) -> "SeedIndex":
+        """Index a table of ``item``, the hashes of its ``words`` and the ``least_score`` of a copy."""
+        words, least_scores = items["words"].combine_chunks(), items["least_score"].to_numpy()
+        offsets = offsets_of(words.value_lengths().to_numpy())
+        hashes, firsts, steps = _word_pairs(words.flatten().to_numpy().view(np.uint64), offsets)
+        seeds, numbers = np.unique(hashes, return_inverse=True)
+        holders = owners(offsets)[firsts]
+        order = np.lexsort((steps, numbers, holders))
+        entries = order[changes(holders[order], numbers[order])]
+        return cls(
+            items=items["item"].to_numpy(),
+            least_scores=least_scores,
+            reaches=(np.diff(offsets) + (MATCH * np.diff(offsets) - least_scores) // -GAP).astype(np.int64),
+            seeds=pa.array(seeds),
+            entry_offsets=offsets_of(np.bincount(holders[entries], minlength=len(items))),
+            entry_seeds=numbers[entries],
+            entry_steps=steps[entries],
         )
-        words = np.zeros(2**bits // 64, np.int64)
-        words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-        return cls(words)
-
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        """The positions of the hashes that may be seeds."""
-        found = np.arange(len(hashes))
-        for shift in _PROBE_SHIFTS:
-            slots = (hashes[found] >> shift) & (64 * len(self.words) - 1)
-            found = found[(self.words[slots >> 6] >> (slots & 63)) & 1 == 1]
-        return found
-
-
-@dataclass(frozen=True)
-class _SizeClass:
-    """The seeds of items of similar length, and how many words from a seed a copy of such an item can reach."""
-
-    number: int
-    seeds: SeedFilter
-    reach: int
-
 
-def with_ngrams(items: DataFrame, seed_words: int) -> DataFrame:
-    """Add ``item_words``, the ``size_class`` and the hashes of the ``ngrams`` of each ``item_text``."""
-    describe = batch_udf(partial(_item_ngrams, seed_words), "item_words long, ngrams array<long>")
-    size_class = F.ceil(F.log(_CLASS_GROWTH, F.greatest(F.col("item_words") / _SHORT_ITEM_WORDS, F.lit(1.0))))
-    return with_fields(items, describe("item_text")).withColumn("size_class", size_class)
-
-
-def item_seeds(items: DataFrame) -> DataFrame:
-    """Every pair of ``item`` and ``seed``, with the item's ``size_class``.
-
-    Common n-grams are seeds too: a widely copied excerpt has no others.
+    def possible_starts(self, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of items, and of the ``words`` at which a copy of them may start, sorted in that order."""
+        hashes, firsts, steps = _word_pairs(words, offsets)
+        numbers = pc.index_in(hashes, self.seeds).fill_null(-1).to_numpy()
+        hits = np.flatnonzero(numbers >= 0)
+        hits = hits[np.argsort(numbers[hits])]
+        firsts, steps, texts = firsts[hits], steps[hits], owners(offsets)
+        hit_offsets = offsets_of(np.bincount(numbers[hits], minlength=len(self.seeds)))
+        entry_hits = np.diff(hit_offsets)[self.entry_seeds]
+        item_hits = np.diff(offsets_of(entry_hits)[self.entry_offsets])
+
+        found = [np.empty((2, 0), np.int64)]
+        for first, stop in bounded_groups(item_hits, _HITS_AT_ONCE):
+            entries = slice(self.entry_offsets[first], self.entry_offsets[stop])
+            shared = ranges(hit_offsets[self.entry_seeds[entries]], entry_hits[entries])
+            longer_steps = np.maximum(steps[shared], np.repeat(self.entry_steps[entries], entry_hits[entries]))
+            weights = _QUARTERS * (MATCH + GAP * (longer_steps - 1)) + steps[shared]
+            items = np.repeat(np.arange(first, stop), item_hits[first:stop])
+            found.append(self._promising(items, firsts[shared], weights, texts))
+        return tuple(np.concatenate(found, axis=1))
+
+    def _promising(self, items: np.ndarray, firsts: np.ndarray, weights: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        """The items and first words of the seeds from which some stretch of their text may score enough.
+
+        Every word of a stretch costs a quarter point, which the ``weights`` of seeds give back for the words they
+        span. Only the best seed at a word counts, and ``barrier`` keeps a stretch within one item and text.
+        """
+        word_bits = len(texts).bit_length()
+        coded = np.sort((items << word_bits | firsts) << _WEIGHT_BITS | weights)
+        coded = coded[run_offsets(coded >> _WEIGHT_BITS)[1:] - 1]
+        places, weights = coded >> _WEIGHT_BITS, coded & (2**_WEIGHT_BITS - 1)
+        items, firsts = places >> word_bits, places & (2**word_bits - 1)
+        gained = offsets_of(weights)
+        barrier = gained[-1] + len(texts)
+        spent = firsts + barrier * np.cumsum(changes(items, texts[firsts]))
+        best_end = np.maximum.accumulate((gained[1:] - spent - 1)[::-1])[::-1]
+        enough = best_end - (gained[:-1] - spent) >= _QUARTERS * (self.least_scores[items] - MATCH)
+        return np.stack([items[enough], firsts[enough]])
+
+
+def with_words(items: DataFrame) -> DataFrame:
+    """Add the hashes of the ``words`` of each ``item_text`` and their number, ``item_words``."""
+    hashed = items.withColumn("words", batch_udf(_word_hashes, "array<long>")("item_text"))
+    return hashed.withColumn("item_words", F.size("words"))
+
+
+def seeded_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Each ``passage`` that may reach the ``least_score`` of an ``item``, with its character ``offset``.
+
+    The items are indexed about ``INDEX_WORDS`` words at a time, so a larger benchmark takes more passes over
+    ``docs`` and no more memory. A very long item does not widen the passages of short ones.
     """
-    return pin(items.select("item", "size_class", F.explode(F.array_distinct("ngrams")).alias("seed")))
-
-
-def seeded_passages(docs: DataFrame, items: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame:
-    """Each ``passage`` around possible ``seeds`` of one ``size_class``, with its character ``offset``.
-
-    A copy with more added words than the item has cannot keep half the score, so a passage reaches twice
-    as far as the longest item of its class. A very long item does not widen the passages of short ones.
-    """
-    longest = dict(items.groupBy("size_class").agg(F.max("item_words")).collect()) or {0: 0}
-    bits_each = MAX_FILTER_BITS - math.ceil(math.log2(len(longest)))
-    classes = [
-        _SizeClass(number, SeedFilter.of(seeds.where(F.col("size_class") == number), bits_each), 2 * max(words, 1))
-        for number, words in sorted(longest.items())
-    ]
-    schema = f"{KEY_SCHEMA}, size_class long, tile long, offset long, passage string, seeds array<long>"
-    return map_batches(docs.select(*document_key(), "text"), partial(_cut_passages, classes, seed_words), schema)
+    parts = math.ceil((items.agg(F.sum("item_words")).first()[0] or 1) / INDEX_WORDS)
+    texts = docs.select(*document_key(), "text")
+    schema = f"{KEY_SCHEMA}, item long, offset long, passage string"
+    passages = []
+    for part in range(parts):
+        indexed = items.where(F.pmod("item", F.lit(parts)) == part).select("item", "words", "least_score")
+        cut = partial(_cut_passages, SeedIndex.of(indexed.toArrow()))
+        passages.append(settle(map_batches(texts, cut, schema).distinct()))
+    return reduce(DataFrame.unionByName, passages)
+
+
+def _word_hashes(texts: pa.Array) -> pa.Array:
+    words = Words.of(texts, digits=True)
+    return list_array(words.hashes().view(np.int64), words.offsets)
 
 
-def _item_ngrams(seed_words: int, texts: pa.Array) -> pa.Array:
-    words = Words.of(texts, digits=True)
-    hashes, firsts = words.ngrams(seed_words)
-    ngrams = list_array(hashes, np.searchsorted(firsts, words.offsets))
-    return struct_array(item_words=np.diff(words.offsets), ngrams=ngrams)
+def _word_pairs(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash, first word and step of all pairs of words that lie at most ``_MAX_STEP`` apart in one text."""
+    remaining = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(words))
+    steps, leading = np.arange(1, _MAX_STEP + 1, dtype=np.int8), mix(words)
+    firsts = [np.flatnonzero(remaining > step) for step in steps]
+    hashes = [(leading[:-step] + words[step:])[first] for step, first in zip(steps, firsts, strict=True)]
+    return np.concatenate(hashes), np.concatenate(firsts), np.repeat(steps, [len(first) for first in firsts])
 
 
-def _cut_passages(classes: list[_SizeClass], seed_words: int, batch: pa.RecordBatch) -> pa.RecordBatch:
+def _cut_passages(index: SeedIndex, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The starts within one tile of an item's reach share a passage, which bounds its length."""
     words = Words.of(batch["text"], digits=True)
-    cut = partial(_cut_class, batch, words, *words.ngrams(seed_words), seed_words)
-    return pa.concat_batches([cut(size_class) for size_class in classes])
-
-
-def _cut_class(
-    batch: pa.RecordBatch, words: Words, hashes: np.ndarray, firsts: np.ndarray, seed_words: int, size_class: _SizeClass
-) -> pa.RecordBatch:
-    """The hits within one tile of ``reach`` words share a passage, which bounds its length."""
-    hits, reach = size_class.seeds.find(hashes), size_class.reach
-    hit_words = firsts[hits]
-    hit_texts = words.texts_of(hit_words)
-    tiles = (hit_words - words.offsets[hit_texts]) // reach
-    runs = run_offsets(hit_texts, tiles)
-    rows = hit_texts[runs[:-1]]
-    first = np.maximum(hit_words[runs[:-1]] - reach, words.offsets[rows])
-    stop = np.minimum(hit_words[runs[1:] - 1] + seed_words + reach, words.offsets[rows + 1])
+    items, firsts = index.possible_starts(words.hashes(), words.offsets)
+    holders, reaches = words.texts_of(firsts), index.reaches[items]
+    runs = run_offsets(items, holders, (firsts - words.offsets[holders]) // reaches)
+    heads, tails = runs[:-1], runs[1:] - 1
+    rows = holders[heads]
+    first, stop = firsts[heads], np.minimum(firsts[tails] + reaches[tails], words.offsets[rows + 1])
     starts, ends = words.starts[first] - words.text_starts[rows], words.ends[stop - 1] - words.text_starts[rows]
     texts = strings(batch["text"])
     passages = [texts[row][start:end] for row, start, end in zip(rows, starts, ends, strict=True)]
     return pa.record_batch(
         {name: batch[name].take(rows) for name in KEY}
-        | {
-            "size_class": np.full(len(rows), size_class.number),
-            "tile": tiles[runs[:-1]],
-            "offset": starts,
-            "passage": pa.array(passages, pa.string()),
-            "seeds": list_array(hashes[hits], runs),
-        }
+        | {"item": index.items[items[heads]], "offset": starts, "passage": pa.array(passages, pa.string())}
     )
