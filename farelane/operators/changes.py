@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.operators.joins import broadcast_if_small
+from farelane.operators.membership import drop_keys
 
 UPSERT = "upsert"
 DELETE = "delete"
@@ -46,10 +47,10 @@ def changed_rows(rows: DataFrame, latest: DataFrame, key: str = "trip_id") -> Da
 def apply_changes(rows: DataFrame, latest: DataFrame, key: str = "trip_id") -> DataFrame:
     """Return ``rows`` after the changes of :func:`latest_changes`, which should be pinned.
 
-    Only the changed keys meet the table, so it is not shuffled while they fit a broadcast. An
-    upserted row is null in the columns that the log lacks.
+    Only the changed keys, or a filter of them, meet the table, so it is not shuffled. An upserted
+    row is null in the columns that the log lacks.
     """
-    untouched = rows.join(broadcast_if_small(latest.select(key)), key, "left_anti").select(*rows.columns)
+    untouched = drop_keys(rows, latest.select(key), key).select(*rows.columns)
     upserts = latest.where(is_upsert()).select(*(name for name in rows.columns if name in latest.columns))
     return untouched.unionByName(upserts, allowMissingColumns=True)
 

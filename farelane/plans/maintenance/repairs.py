@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from farelane.functions.values import row_hash
 from farelane.operators.changes import DELETE
-from farelane.operators.columns import nans_to_nulls
+from farelane.operators.columns import nans_to_nulls, with_computed_once
 from farelane.operators.duplicates import first_copies
 from farelane.operators.joins import join_lookup
+from farelane.operators.membership import sift
 from farelane.operators.ordering import with_position
 from farelane.operators.outliers import drop_incomplete
 from farelane.plans.maintenance.corrections import store_changes
@@ -35,15 +36,17 @@ def store_first_copies(trips: DataFrame, table: str) -> None:
 def delete_later_copies(spark: SparkSession, table: str) -> None:
     """Of trips that are equal in all 19 values, leave only the one with the least id in the table.
 
-    Hashes of the trips find the suspects, so only the rows that have a copy are shuffled whole.
+    A filter of the repeated hashes finds the suspects, so little more than the rows that have a copy
+    is shuffled whole, and only once. Suspects are compared by their values and deleted by their ids.
     """
-    trips = nans_to_nulls(read_table(spark, table, ["trip_id", *TRIP_COLUMNS])).withColumn(
-        "hash", row_hash(TRIP_COLUMNS)
-    )
-    repeated = stage(trips.groupBy("hash").count().where("count > 1").select("hash"))
-    suspects = stage(join_lookup(trips, repeated, ["hash"], "left_semi").drop("hash"))
-    later = suspects.join(first_copies(suspects, "trip_id").select("trip_id"), "trip_id", "left_anti")
-    store_changes(stage(later.withColumn("op", F.lit(DELETE))), table)
+    trips = nans_to_nulls(read_table(spark, table, ["trip_id", *TRIP_COLUMNS]))
+    hashed = with_computed_once(trips, {"hash": row_hash(TRIP_COLUMNS)})
+    repeated = stage(hashed.groupBy("hash").count().where("count > 1").select("hash"))
+    suspects = sift(hashed, repeated, "hash").candidates.drop("hash")
+    firsts = first_copies(suspects, "trip_id").select("trip_id")
+    later = stage(suspects.select("trip_id").join(firsts.hint("merge"), "trip_id", "left_anti"))
+    no_values = {name: F.lit(None).cast(trips.schema[name].dataType) for name in TRIP_COLUMNS}
+    store_changes(later.withColumns({**no_values, "op": F.lit(DELETE)}), table)
 
 
 def pair_refunds(trips: DataFrame) -> DataFrame:

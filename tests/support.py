@@ -1,11 +1,12 @@
 """Helpers that the tests share: data folders, made-up trips and comparisons with DuckDB."""
 
 import os
-from collections.abc import Iterator
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, redirect_stdout, suppress
 from datetime import datetime, timedelta
 from io import StringIO
 from pathlib import Path
+from threading import Event, Thread
 
 import duckdb
 import numpy as np
@@ -120,6 +121,32 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     plans += [run.physicalPlanDescription() for run in since if run.executionId() > last_before]
 
 
+def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run ``job`` and return the size of the shuffle files that it writes to the local session's folders."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def files() -> set[Path]:
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    def watch() -> None:
+        is_last = False
+        while not is_last:
+            is_last = ended.wait(0.02)
+            for path in files() - earlier:
+                with suppress(FileNotFoundError):
+                    sizes[path] = path.stat().st_size
+
+    # Spark may remove a shuffle's files before the job ends.
+    earlier, sizes, ended, watcher = files(), {}, Event(), Thread(target=watch)
+    watcher.start()
+    try:
+        job()
+    finally:
+        ended.set()
+        watcher.join()
+    return sum(sizes.values())
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a DuckDB statement over the datasets of a folder."""
     with duckdb.connect() as connection:

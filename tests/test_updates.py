@@ -3,24 +3,27 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from farelane.functions.quoting import sql_table
 from farelane.operators.changes import ChangeCounts, apply_changes, latest_changes
 from farelane.plans.cleaning.jobs import clean_table
 from farelane.plans.ingest.load import append_trips
+from farelane.plans.maintenance import repairs
 from farelane.plans.maintenance.corrections import merge_changes, reclean_touched_months, store_cleaned_months
 from farelane.plans.maintenance.features import fill_features
 from farelane.plans.maintenance.history import trip_versions, trips_as_of
 from farelane.plans.maintenance.layout import bucket_by_trip_id, compact_by_month
-from farelane.plans.maintenance.repairs import pair_refunds
+from farelane.plans.maintenance.repairs import delete_later_copies, pair_refunds
 from farelane.plans.revenue.trend import labelled_trend, table_trend
 from farelane.plans.revenue.updates import fold_into_trend, store_trend
 from farelane.plans.trips import standard_names, with_pickup_month
 from farelane.schema import CHANGE_SCHEMA, FEATURE_COLUMNS
+from farelane.sources import patches
 from farelane.sources.files import read_dataset
 from farelane.sources.tables import Buckets, fold_patches, read_table, replace_table, superseded_folders, table_buckets
 from farelane.workspace import stage
-from tests.support import frame, physical_plan, raw_frame, rows_of, trip, trips_frame, values_of
+from tests.support import NAN, frame, physical_plan, raw_frame, rows_of, shuffled_bytes, trip, trips_frame, values_of
 
 THREE_MONTHS = [trip("2023-01-05"), trip("2023-02-05"), trip("2023-03-05")]
 NOON = datetime(2023, 6, 1, 12)
@@ -156,6 +159,43 @@ def test_changes_beyond_the_room_for_patches_rewrite_the_table(spark, workspace,
     assert [found.name for found in spark.catalog.listTables(workspace.database)] == ["trips"]
 
 
+def varied_trips(spark, rows, different):
+    """Made-up trips with over 80 bytes that do not compress; they repeat after ``different`` rows."""
+    ordinary, kind = trips_frame(spark, [trip()]).drop("trip_id"), F.col("trip_id") % different
+    amounts = {name: F.xxhash64(kind, F.lit(name)) / 1e17 for name, dtype in ordinary.dtypes if dtype == "double"}
+    return spark.range(rows).toDF("trip_id").crossJoin(ordinary).withColumns(amounts)
+
+
+def test_deleting_more_copies_than_fit_a_broadcast_does_not_shuffle_the_table(
+    spark, workspace, as_if_large, monkeypatch
+):
+    monkeypatch.setattr(patches, "MAX_PATCH_ROWS", 0)
+    table, trips = workspace.table("trips"), varied_trips(spark, 21_000, different=20_000)
+    replace_table(trips, table)
+    assert shuffled_bytes(spark, lambda: delete_later_copies(spark, table)) < 40 * 21_000
+    assert rows_of(read_table(spark, table)) == rows_of(trips.where("trip_id < 20000"))
+
+
+def test_merging_more_changes_than_fit_a_broadcast_does_not_shuffle_the_table(
+    spark, workspace, as_if_large, monkeypatch
+):
+    monkeypatch.setattr(patches, "MAX_PATCH_ROWS", 0)
+    table, changed = workspace.table("trips"), range(0, 20_000, 50)
+    replace_table(varied_trips(spark, 20_000, different=20_000), table)
+    assert shuffled_bytes(spark, lambda: merge_changes(upserts(spark, changed, 20.0), table)) < 40 * 20_000
+    assert values_of(read_table(spark, table), "trip_id") == list(range(20_000))
+    assert values_of(read_table(spark, table).where("fare_amount = 20"), "trip_id") == list(changed)
+
+
+@pytest.mark.parametrize("layout", [{}, {"partition_by": ["pickup_month"]}, {"buckets": Buckets(2, "trip_id")}])
+def test_trips_that_share_only_their_hash_are_not_copies(spark, workspace, monkeypatch, layout):
+    monkeypatch.setattr(repairs, "row_hash", lambda names: F.xxhash64("vendor_id"))
+    table, trips = workspace.table("trips"), [*THREE_MONTHS * 2, trip(tip_amount=NAN), trip(tip_amount=None)]
+    replace_table(with_pickup_month(trips_frame(spark, trips)), table, **layout)
+    delete_later_copies(spark, table)
+    assert values_of(read_table(spark, table), "trip_id") == [1, 2, 3, 7]
+
+
 @pytest.mark.parametrize("stop_at", ["REPLACE VIEW", "DROP VIEW", "RENAME TO {}"])
 def test_a_stop_while_patching_or_folding_loses_no_row(spark, workspace, monkeypatch, stop_at):
     table, run = workspace.table("trips"), spark.sql
